@@ -49,7 +49,8 @@ def cluster_profiles(
     """
     profiles = materialize(profiles)
     assigned = profiles.withColumn("prediction", F.lit(0))
-    if not profiles.isEmpty():
+    # K-means needs at least two different profiles.
+    if profiles.select("profile").distinct().limit(2).count() == 2:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         attempts = (partial(KMeans(k=k, seed=seed).fit, vectors) for seed in range(restarts))
         models = concurrently(profiles.sparkSession, *attempts)

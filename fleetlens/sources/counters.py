@@ -2,6 +2,7 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,14 +16,18 @@ class Counted:
     """
 
     def __init__(self, rows: DataFrame, **conditions: Column):
-        self._names = list(conditions)
+        self._counts = [F.count_if(test).alias(name) for name, test in conditions.items()]
+        self._uncounted = rows
         self._observation = Observation()
-        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-        self.rows = rows.observe(self._observation, *counts)
+        self.rows = rows.observe(self._observation, *self._counts)
 
     def report(self, subject: str) -> dict[str, int]:
         """Log and return the counts. Call this after an action on ``rows``."""
-        observed = self._observation.get
-        counts = {name: observed.get(name, 0) for name in self._names}
+        try:
+            counts = self._observation.get
+        except Py4JJavaError:
+            # Spark drops a stage that yields no rows together with its counts, for instance when
+            # every document is unreadable. Only then do they take a pass of their own.
+            counts = self._uncounted.agg(*self._counts).first().asDict()
         log.info("%s: %s", subject, ", ".join(f"{name}={n}" for name, n in counts.items()))
         return counts

@@ -20,6 +20,10 @@ class FileSystem:
         """Whether a file or folder exists."""
         return self._fs.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The qualified paths that match a pattern, in ascending order."""
         return [status.getPath().toString() for status in self._matches(pattern)]

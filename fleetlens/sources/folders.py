@@ -69,7 +69,9 @@ def write_folders(payloads: DataFrame, root: str, hours_per_file: int = 6) -> in
     """
     if 24 % hours_per_file:
         raise ValueError("hours_per_file must divide a day")
-    root_uri = FileSystem(payloads.sparkSession, root).qualify(root).replace("s3a://", "s3://", 1)
+    file_system = FileSystem(payloads.sparkSession, root)
+    file_system.make_folder(root)
+    root_uri = file_system.qualify(root).replace("s3a://", "s3://", 1)
 
     # Self-contained, so that executors need no copy of this package.
     def write_bundles(batches):

@@ -50,4 +50,4 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
     """Like ``materialize``, and take one aggregate in the same pass. It is 0 if there is none."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure") or 0
+    return stored, observation.get["measure"] or 0

@@ -47,6 +47,10 @@ class DryStationAlerts:
 
     def apply_load(self, load_id: str, closed_windows: DataFrame) -> None:
         """Store the alerts of closed windows, and withdraw those that ``finish`` anticipated."""
+        if self._alerts.has_load(load_id):
+            # A replayed batch must still be computed, or the stream's state would not advance.
+            closed_windows.write.format("noop").mode("overwrite").save()
+            return
         day = day_part(F.unix_seconds("window_start"))
         alerts = _judge(closed_windows).withColumn(PART, day)
         self._alerts.commit(load_id, alerts, replacing=[_PROVISIONAL])
