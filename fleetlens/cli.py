@@ -37,6 +37,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         history_from=options.history_from,
         holdout_from=options.holdout_from,
         output_root=options.output_root,
+        warehouse_root=options.warehouse_root,
+        stream_interval=options.stream_interval,
     )
     result = all_jobs()[options.job](spark, options.data_dir, settings)
     if options.save:
@@ -67,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="a folder of input tables, or a raw folder tree")
     run.add_argument("--output-root", help="where the job keeps its tables")
+    run.add_argument("--warehouse-root", help="a built warehouse to read tables from")
+    run.add_argument("--stream-interval", help="keep a stream running, e.g. '60 seconds'")
     run.add_argument("--save", help="a new folder for the job's result, as Parquet")
     run.add_argument("--time-zone", default=DEFAULTS.time_zone)
     run.add_argument("--jitter-m", type=float, default=DEFAULTS.trip_rules.jitter_m)

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def is_finite(*columns: str) -> Column:
-    """True if none of the named columns is NaN or infinite; null if one is null."""
-    return F.expr(f"abs({' + '.join(columns)}) < double('inf')")
+def is_finite_sql(*values: str) -> str:
+    """SQL that is true if none of the values is NaN or infinite, and null if one is null."""
+    return f"abs({' + '.join(values)}) < double('inf')"
 
 
-def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """Great-circle metres between two points, given as names of columns in degrees.
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL for the great-circle metres between two points in degrees.
 
     The distance is null unless all four coordinates are finite numbers. The squared half chord
     is clamped because rounding can push it past 1 for points on opposite sides of the globe.
@@ -22,15 +22,20 @@ def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
         f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
     arc = f"{2 * EARTH_RADIUS_M}D * asin(sqrt(least(greatest({half_chord_squared}, 0D), 1D)))"
-    return F.when(is_finite(lat1, lon1, lat2, lon2), F.expr(arc))
+    return f"if({is_finite_sql(lat1, lon1, lat2, lon2)}, {arc}, NULL)"
+
+
+def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """The same distance as a column, between the points in four named columns."""
+    return F.expr(haversine_sql(lat1, lon1, lat2, lon2))
 
 
-def earth_centred_m(lat: str, lon: str) -> tuple[Column, Column, Column]:
-    """A point's x, y and z in metres from the centre of the Earth."""
+def earth_centred_sql(lat: str, lon: str) -> tuple[str, str, str]:
+    """SQL for a point's x, y and z in metres from the centre of the Earth."""
     return (
-        F.expr(f"{EARTH_RADIUS_M}D * cos(radians({lat})) * cos(radians({lon}))"),
-        F.expr(f"{EARTH_RADIUS_M}D * cos(radians({lat})) * sin(radians({lon}))"),
-        F.expr(f"{EARTH_RADIUS_M}D * sin(radians({lat}))"),
+        f"{EARTH_RADIUS_M}D * cos(radians({lat})) * cos(radians({lon}))",
+        f"{EARTH_RADIUS_M}D * cos(radians({lat})) * sin(radians({lon}))",
+        f"{EARTH_RADIUS_M}D * sin(radians({lat}))",
     )
 
 

@@ -76,24 +76,19 @@ class LowBatteryList:
         self._per_vehicle = StoredTotals(
             LedgerTable(stations.sparkSession, f"{path}/per_vehicle"),
             ["fetch_hour", "station_id", "bike_id"],
-            {"battery": Measure(F.col("battery"), F.min)},
+            {"battery": Measure(F.col("current_fuel_percent"), F.min)},
             self._day,
         )
         self._list = LedgerTable(stations.sparkSession, f"{path}/list")
 
     def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Add the located reports with a low battery. Those away from stations get a null one."""
-        point_key = ["lat", "lon", "fetch_hour", "bike_id"]
-        positions = (
+        low = (
             vehicle_reports.where("bike_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
             .where(marts.is_low_battery(self._settings.low_battery))
             .withColumn("fetch_hour", clock.utc_hour("fetched_at"))
-            .groupBy(*point_key)
-            .agg(F.min("current_fuel_percent").alias("battery"))
-        )
-        snapped = snap_to_nearest_station(
-            positions, self._stations, point_key, self._settings.snap_radius_m
         )
+        snapped = snap_to_nearest_station(low, self._stations, self._settings.snap_radius_m)
         days = self._per_vehicle.merge(load_id, snapped)
         refreshed = (
             self._per_vehicle.table.read(days)

@@ -44,13 +44,9 @@ class VehicleTrips:
         """
         if self._trips.has_load(load_id):
             return
-        observed = (
-            vehicle_snapshots(vehicle_reports, self._settings.time_zone)
-            .where("local_s IS NOT NULL")
-            .select("vehicle_id", "local_s", *trips.OBSERVED)
-        )
+        observed = trips.observations_of(vehicle_snapshots(vehicle_reports, self._settings.time_zone))
         day = day_part("local_s")
-        self._observations.commit(load_id, observed.distinct().withColumn(PART, day))
+        self._observations.commit(load_id, observed.withColumn(PART, day))
 
         with cached(observed.select("vehicle_id", day.alias("day")).distinct()) as touched:
             days = distinct_parts(touched, F.col("day"))

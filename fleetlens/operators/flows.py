@@ -1,24 +1,26 @@
 """Rides and vehicles attributed to stations, and the flows between stations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
 from fleetlens.operators.asof import join_recent_reading
 from fleetlens.operators.relational import top_k
-from fleetlens.operators.snapshots import hour_as_time, measured_hour, measured_seconds
+from fleetlens.operators.snapshots import dated, hour_as_time, measured_hour, measured_seconds
 from fleetlens.operators.spatial import nearness, snap_to_nearest_station, stations_within_radius
 from fleetlens.operators.timeline import so_far
 from fleetlens.operators.trips import IN_SERVICE, TRIP_KEY
 from fleetlens.settings import SNAP_RADIUS_M
 
 
-def snap_trip_end(
-    trips: DataFrame, stations: DataFrame, end: str, radius_m: float = SNAP_RADIUS_M
+def snap_trips(
+    trips: DataFrame, stations: DataFrame, ends: Sequence[str], radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
-    """Add ``<end>_station_id``, the station nearest to a trip's ``"start"`` or ``"end"``."""
-    at = (f"{end}_lat", f"{end}_lon")
-    return snap_to_nearest_station(trips, stations, TRIP_KEY, radius_m, at, f"{end}_station_id")
+    """Add ``<end>_station_id``, the nearest station, for the ``"start"``, ``"end"`` or both."""
+    positions = {f"{end}_station_id": (f"{end}_lat", f"{end}_lon") for end in ends}
+    return snap_to_nearest_station(trips, stations, radius_m, positions)
 
 
 def identified(trips: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def station_departures(
     trips: DataFrame, stations: DataFrame, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
     """The trips of known vehicles that start at a station, wherever they end."""
-    snapped = snap_trip_end(identified(trips), stations, "start", radius_m)
+    snapped = snap_trips(identified(trips), stations, ["start"], radius_m)
     return snapped.where("start_station_id IS NOT NULL")
 
 
@@ -42,15 +44,16 @@ def snap_trip_endpoints(
         "CASE WHEN start_station_id = end_station_id THEN 'same_station' "
         "WHEN start_station_id != end_station_id THEN 'flow' ELSE 'unsnapped' END"
     )
-    started = snap_trip_end(identified(trips), stations, "start", radius_m)
-    return snap_trip_end(started, stations, "end", radius_m).withColumn("kind", kind)
+    snapped = snap_trips(identified(trips), stations, ["start", "end"], radius_m)
+    return snapped.withColumn("kind", kind)
 
 
 def trip_od_pairs(
     trips: DataFrame, stations: DataFrame, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
     """The trips that go from one station to another."""
-    return snap_trip_endpoints(trips, stations, radius_m).where("kind = 'flow'").drop("kind")
+    snapped = snap_trip_endpoints(trips, stations, radius_m).drop("kind")
+    return snapped.where("start_station_id != end_station_id")
 
 
 def mart_station_od_flows_hourly(
@@ -112,7 +115,7 @@ def stations_near_trip_ends(
     point_key = [*TRIP_KEY, "endpoint"]
     located = stations.select("station_id", "latitude", "longitude")
     return stations_within_radius(trip_endpoints(trips), located, radius_m).select(
-        *point_key, nearness(point_key).cast("long").alias("nearness"), "station_id", "dist_m"
+        *point_key, nearness(*point_key).cast("long").alias("nearness"), "station_id", "dist_m"
     )
 
 
@@ -120,19 +123,11 @@ def snap_vehicle_positions(
     snapshots: DataFrame, stations: DataFrame, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
     """The reports and vehicles per hour and nearest station, null for those away from any."""
-    # A parked vehicle repeats its position, which is snapped only once per hour.
-    point_key = ["lat", "lon", "hour", "vehicle_id"]
-    positions = (
-        snapshots.where("lat IS NOT NULL AND lon IS NOT NULL")
-        .withColumn("hour", measured_hour(snapshots))
-        .where("hour IS NOT NULL")
-        .groupBy(*point_key)
-        .agg(F.count("*").alias("reports"), F.expr(f"bool_or({IN_SERVICE}) AS available"))
-    )
+    located = dated(snapshots).where("lat IS NOT NULL AND lon IS NOT NULL")
     return (
-        snap_to_nearest_station(positions, stations, point_key, radius_m)
-        .groupBy("station_id", "hour", "vehicle_id")
-        .agg(F.sum("reports").alias("reports"), F.bool_or("available").alias("available"))
+        snap_to_nearest_station(located, stations, radius_m)
+        .groupBy("station_id", measured_hour(snapshots), "vehicle_id")
+        .agg(F.count("*").alias("reports"), F.expr(f"bool_or({IN_SERVICE}) AS available"))
         .groupBy("station_id", "hour")
         .agg(
             F.sum("reports").alias("reports"),

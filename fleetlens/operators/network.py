@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.flows import identified, snap_trip_end, station_pair_totals
+from fleetlens.operators.flows import identified, snap_trips, station_pair_totals
 from fleetlens.operators.graph import connected_components, page_rank, propagate_labels
 from fleetlens.settings import SNAP_RADIUS_M
 from fleetlens.sources.parquet import materialize
@@ -75,7 +75,7 @@ def off_station_hotspots(
         F.floor(F.col("end_lon") * cells_per_degree).alias("cell_lon"),
     )
     dense = materialize(
-        snap_trip_end(identified(trips), stations, "end", radius_m)
+        snap_trips(identified(trips), stations, ["end"], radius_m)
         .where("end_station_id IS NULL")
         .groupBy(cell.alias("node"))
         .agg(

@@ -47,7 +47,7 @@ def rebalancing_donors(
     )
     return (
         stations_within_radius(dry, donors, radius_m)
-        .withColumn("nearness", nearness(["station_id"], "donor_station_id"))
+        .withColumn("nearness", nearness("station_id", station_id="donor_station_id"))
         .where(F.col("nearness") <= donors_each)
         .selectExpr(
             "station_id",

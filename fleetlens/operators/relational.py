@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def is_smaller_than(rows: DataFrame, size_bytes: int) -> bool:
+    """Whether the optimizer estimates rows below a size. It costs no job; unknown means large."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < size_bytes
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, optionally filling the columns that one lacks with nulls."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
@@ -26,9 +31,9 @@ def latest_per_key(
 
     This is an aggregate, so every task forwards one row per key, however often the key repeats.
     """
-    values = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
+    # One aggregate per column, so that columns which nothing uses are not even read.
+    winners = (F.expr(f"max_by({c}, _order) AS {c}") for c in rows.columns if c not in keys)
+    return rows.withColumn("_order", F.struct(*order)).groupBy(*keys).agg(*winners)
 
 
 def top_k(rows: DataFrame, k: int, *order: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.operators.flows import snap_trip_end
+from fleetlens.operators.flows import snap_trips
 from fleetlens.settings import SNAP_RADIUS_M
 
 # Spark SQL over the stored mart. The hour is built from its parts because date_trunc would pass
@@ -44,7 +44,7 @@ def station_revenue_daily(
     Rides that start away from any station, or have no vehicle id, count under a null station.
     """
     station_days = (
-        snap_trip_end(priced_trips, stations, "start", radius_m)
+        snap_trips(priced_trips, stations, ["start"], radius_m)
         .groupBy(
             F.expr("if(vehicle_id IS NULL, NULL, start_station_id) AS station_id"),
             F.expr("date(departed_at) AS dt"),

@@ -62,6 +62,12 @@ def measured_seconds(snapshots: DataFrame) -> Column:
     return clock.wall_seconds("measured_at").alias("local_s")
 
 
+def dated(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that have a time. Where possible, the test avoids the zone conversion."""
+    time = "reported_at_utc" if "local_s" in snapshots.columns else "measured_at"
+    return snapshots.where(f"{time} IS NOT NULL")
+
+
 def measured_hour(snapshots: DataFrame) -> Column:
     """The hour of ``measured_at`` as a grouping key, ``hour``; see ``hour_as_time``."""
     return clock.floor_to(measured_seconds(snapshots), clock.HOUR_S).alias("hour")

@@ -9,13 +9,20 @@ No join is hinted. Spark broadcasts the stations while their size allows it; bey
 shuffles by cube and splits the cubes in which points crowd.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import earth_centred_m, haversine_m, is_finite
+from fleetlens.functions.geo import earth_centred_sql, haversine_m, haversine_sql, is_finite_sql
+from fleetlens.operators.relational import is_smaller_than
 from fleetlens.settings import SNAP_RADIUS_M
+from fleetlens.sources.parquet import materialize
+
+# The most stations that are kept as one list, and an input too small to be worth checking for it.
+_MAX_STATIONS_PER_CUBE = 1_000
+_UNCHECKED_BYTES = 64 << 10
 
 # With cubes at least this wide, the three indexes of a cube fit one 64-bit key.
 _MIN_SIDE_M = 8.0
@@ -23,6 +30,38 @@ _INDEX_BITS = 21
 _ROUNDING_MARGIN_M = 0.001
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The cubes for a search within ``radius_m``."""
+
+    radius_m: float
+
+    @property
+    def side_m(self) -> float:
+        return max(self.radius_m, _MIN_SIDE_M)
+
+    def cube_of(self, lat: str, lon: str) -> Column:
+        """The key of the cube that holds a point."""
+        return _cube_key(*(f"floor({axis} / {self.side_m}D)" for axis in earth_centred_sql(lat, lon)))
+
+    def list_under_cubes(self, stations: DataFrame) -> DataFrame:
+        """Repeat each located station for every ``_cube`` that has a point within its radius."""
+        side, reach = f"{self.side_m}D", f"{self.radius_m + _ROUNDING_MARGIN_M}D"
+        axes = dict(zip(("_x", "_y", "_z"), earth_centred_sql("latitude", "longitude")))
+        listed = stations.where(is_finite_sql("latitude", "longitude")).selectExpr(
+            "*", *(f"{metres} AS {axis}" for axis, metres in axes.items())
+        )
+        for axis in axes:
+            indexes = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
+            listed = listed.selectExpr("*", f"explode({indexes}) AS {axis}_index")
+        squared_gap = " + ".join(
+            f"pow(greatest(abs({axis} - ({axis}_index + 0.5D) * {side}) - {side} / 2, 0), 2)"
+            for axis in axes
+        )
+        cube = _cube_key(*(f"{axis}_index" for axis in axes)).alias("_cube")
+        return listed.where(f"{squared_gap} <= pow({reach}, 2)").select(*stations.columns, cube)
+
+
 def haversine_distance(pairs: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str) -> DataFrame:
     """Add ``distance_m``, the great-circle distance between the two points of each row."""
     return pairs.withColumn("distance_m", haversine_m(lat1, lon1, lat2, lon2))
@@ -33,25 +72,23 @@ def stations_within_radius(
     stations: DataFrame,
     radius_m: float = SNAP_RADIUS_M,
     at: tuple[str, str] = ("lat", "lon"),
-    how: str = "inner",
 ) -> DataFrame:
     """Pair points with the stations strictly closer than the radius, and add ``dist_m``.
 
     ``at`` names the points' coordinates. Stations have ``latitude`` and ``longitude``, and share
-    no column name with the points. With ``how="left"`` a point without stations keeps one row.
+    no column name with the points.
     """
-    side_m = max(radius_m, _MIN_SIDE_M)
-    own_cube = _cube_key([F.floor(axis / side_m) for axis in earth_centred_m(*at)])
-    distance = haversine_m(*at, "latitude", "longitude")
-    listed = _list_under_cubes(stations, radius_m + _ROUNDING_MARGIN_M, side_m)
+    grid = _Grid(radius_m)
     return (
-        points.withColumn("_own_cube", own_cube)
-        .join(listed, F.expr("_own_cube = _cube") & (distance < radius_m), how)
-        .select(*points.columns, *stations.columns, distance.alias("dist_m"))
+        points.withColumn("_cube", grid.cube_of(*at))
+        .join(grid.list_under_cubes(stations), "_cube")
+        .withColumn("dist_m", haversine_m(*at, "latitude", "longitude"))
+        .where(F.col("dist_m") < radius_m)
+        .drop("_cube")
     )
 
 
-def nearness(point_key: Sequence[str], station_id: str = "station_id") -> Column:
+def nearness(*point_key: str, station_id: str = "station_id") -> Column:
     """Number a point's stations from 1 by ``dist_m``, then by id with null last."""
     window = Window.partitionBy(*point_key).orderBy("dist_m", F.asc_nulls_last(station_id))
     return F.row_number().over(window)
@@ -60,44 +97,62 @@ def nearness(point_key: Sequence[str], station_id: str = "station_id") -> Column
 def snap_to_nearest_station(
     points: DataFrame,
     stations: DataFrame,
-    point_key: Sequence[str],
     radius_m: float = SNAP_RADIUS_M,
-    at: tuple[str, str] = ("lat", "lon"),
-    name: str = "station_id",
+    positions: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Add the id of each point's nearest station within the radius, or null, as ``name``.
+    """Add the id of the nearest station within the radius, or null. Ties go to the lowest id.
+
+    ``positions`` maps each new column to the coordinates it is found from; by default that is
+    ``station_id`` from ``lat`` and ``lon``.
 
-    ``point_key`` must identify a point. Stations that share a position are first reduced to the
-    one that would win, so a default position given to many stations does not multiply the pairs.
+    A point meets its cube's stations as one short list, so points are neither repeated nor
+    regrouped. Stations that share a position are first reduced to the one that would win. If a
+    cube is crowded even then, the lists give way to a join and an aggregation.
     """
-    sites = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias(name))
-    return (
-        stations_within_radius(points, sites, radius_m, at, how="left")
-        .withColumn("_nearness", nearness(point_key, name))
-        .where("_nearness = 1")
-        .select(*points.columns, name)
+    positions = positions or {"station_id": ("lat", "lon")}
+    grid = _Grid(radius_m)
+    sites = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias("station_id"))
+    if not is_smaller_than(sites, _UNCHECKED_BYTES):
+        # Listings repeat each station many times. Stored, the sites show Spark their true size.
+        sites = materialize(sites)
+        sizes = grid.list_under_cubes(sites).groupBy("_cube").count()
+        if not sizes.where(F.col("count") > _MAX_STATIONS_PER_CUBE).isEmpty():
+            return _snap_by_pairs(points, sites, radius_m, positions)
+
+    lists = (
+        grid.list_under_cubes(sites)
+        .groupBy("_cube")
+        .agg(F.expr("collect_list(struct(latitude, longitude, station_id)) AS _sites"))
     )
+    for name, at in positions.items():
+        rank = _rank_sql(haversine_sql(*at, "site.latitude", "site.longitude"), "site.station_id")
+        points = (
+            points.withColumn("_cube", grid.cube_of(*at))
+            .join(lists, "_cube", "left")
+            .withColumn("_best", F.expr(f"array_min(transform(_sites, site -> {rank}))"))
+            .selectExpr(*points.columns, f"if(_best.dist_m < {radius_m}D, _best.id, NULL) AS {name}")
+        )
+    return points
+
+
+def _snap_by_pairs(
+    points: DataFrame, sites: DataFrame, radius_m: float, positions: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    snapped = points = materialize(points)
+    for name, at in positions.items():
+        nearest = (
+            stations_within_radius(points.select(*at).distinct(), sites, radius_m, at)
+            .groupBy(*at)
+            .agg(F.expr(f"min({_rank_sql('dist_m', 'station_id')}).id AS {name}"))
+        )
+        snapped = snapped.join(nearest, list(at), "left")
+    return snapped.select(*points.columns, *positions)
 
 
-def _list_under_cubes(stations: DataFrame, reach_m: float, side_m: float) -> DataFrame:
-    """Repeat each located station for every cube that has a point within ``reach_m`` of it."""
-    axes = ("_x", "_y", "_z")
-    listed = stations.where(is_finite("latitude", "longitude")).withColumns(
-        dict(zip(axes, earth_centred_m("latitude", "longitude")))
-    )
-    for axis in axes:
-        first, last = (f"floor(({axis} {sign} {reach_m}D) / {side_m}D)" for sign in "-+")
-        listed = listed.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_index")
-    squared_gap = " + ".join(
-        f"pow(greatest(abs({axis} - ({axis}_index + 0.5D) * {side_m}D) - {side_m / 2}D, 0), 2)"
-        for axis in axes
-    )
-    cube = _cube_key([F.col(f"{axis}_index") for axis in axes])
-    return listed.where(f"{squared_gap} <= {reach_m**2}D").select(
-        *stations.columns, cube.alias("_cube")
-    )
+def _rank_sql(dist_m: str, station_id: str) -> str:
+    """A struct that sorts stations by distance, then by id with null last."""
+    return f"struct({dist_m} AS dist_m, {station_id} IS NULL AS nameless, {station_id} AS id)"
 
 
-def _cube_key(indexes: Sequence[Column]) -> Column:
-    x, y, z = indexes
-    return F.shiftleft(x, 2 * _INDEX_BITS) + F.shiftleft(y, _INDEX_BITS) + z
+def _cube_key(x: str, y: str, z: str) -> Column:
+    return F.expr(f"shiftleft({x}, {2 * _INDEX_BITS}) + shiftleft({y}, {_INDEX_BITS}) + {z}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from fleetlens.functions.clock import HOUR_S
-from fleetlens.operators.relational import join_null_safe
+from fleetlens.operators.relational import is_smaller_than, join_null_safe
 from fleetlens.sources.parquet import materialize, materialize_measured
 
 SLICE = "_slice"
@@ -71,13 +71,14 @@ class Timeline:
         into one second. So an input that is large enough for that to matter is sampled first,
         and slices with more than about ``max_slice_rows`` rows are cut further, by range.
         """
-        repeated = cls.by_value(rows.select(*keys, *order), keys, order).rows
-        distinct = cls.by_value(rows.select(*keys, *order).distinct(), keys, order)
-        if _estimated_bytes(repeated) < max_slice_rows * _MIN_STORED_BYTES_PER_ROW:
+        repeated = rows.select(*keys, *order)
+        distinct = cls.by_value(repeated.distinct(), keys, order)
+        if is_smaller_than(repeated, max_slice_rows * _MIN_STORED_BYTES_PER_ROW):
             return distinct
 
         slice_key = [*keys, SLICE]
-        crowded, crowded_rows = _crowded_slices(repeated, slice_key, max_slice_rows)
+        sliced = cls.by_value(repeated, keys, order).rows
+        crowded, crowded_rows = _crowded_slices(sliced, slice_key, max_slice_rows)
         if not crowded_rows:
             return distinct
         parts = math.ceil(4 * crowded_rows / max_slice_rows)
@@ -182,11 +183,6 @@ class Timeline:
         )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which costs no job. An unknown size counts as huge."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _crowded_slices(
     rows: DataFrame, slice_key: Sequence[str], max_slice_rows: int
 ) -> tuple[DataFrame, float]:

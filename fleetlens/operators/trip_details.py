@@ -19,9 +19,10 @@ from fleetlens.operators.trips import (
     IN_SERVICE,
     TRIP_KEY,
     filter_plausible_trips,
+    is_trip,
     measure_segments,
     movement_rule,
-    segment_verdict,
+    observations_of,
     speed_kmh,
     vehicle_tracks,
 )
@@ -115,14 +116,12 @@ def trip_threshold_sweep(
         by_distance = _with_each(rows, "min_trip_m", min_trips_m)
         return _with_each(by_distance, "min_speed_kmh", min_speeds_kmh)
 
-    tracks = vehicle_tracks(snapshots)
+    tracks = vehicle_tracks(observations_of(snapshots))
     per_jitter = replace(
         tracks, rows=_with_each(tracks.rows, "jitter_m", jitters_m), keys=(*tracks.keys, "jitter_m")
     )
     segments = measure_segments(collapse_runs(per_jitter, movement_rule(F.col("jitter_m"))))
-    trips = with_each_limit(segments).where(
-        segment_verdict(F.col("min_trip_m"), F.col("min_speed_kmh")) == "trip"
-    )
+    trips = with_each_limit(segments).where(is_trip(F.col("min_trip_m"), F.col("min_speed_kmh")))
     # One row of nulls per setting keeps the settings that find no rides.
     one_row = snapshots.sparkSession.range(1, numPartitions=1).drop("id")
     settings = with_each_limit(_with_each(one_row, "jitter_m", jitters_m))
@@ -145,7 +144,8 @@ def _measured_trips(
 ) -> DataFrame:
     movement = movement_rule(rules.jitter_m)
     rule = replace(movement, measures={**movement.measures, **measures}, bridge=bridge)
-    return filter_plausible_trips(collapse_runs(vehicle_tracks(snapshots), rule), rules)
+    tracks = vehicle_tracks(observations_of(snapshots))
+    return filter_plausible_trips(collapse_runs(tracks, rule), rules)
 
 
 def _bridge_path(parts: DataFrame, run: WindowSpec) -> DataFrame:

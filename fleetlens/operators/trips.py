@@ -16,6 +16,8 @@ reach the same rides row by row, to show why each movement was or was not counte
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from fleetlens.functions.geo import haversine_m
 from fleetlens.functions.logic import holds
 from fleetlens.operators.measures import Measure, aggregate
 from fleetlens.operators.runs import RunRule, collapse_runs, first_known, last_known
-from fleetlens.operators.snapshots import measured_seconds
+from fleetlens.operators.snapshots import dated, measured_seconds
 from fleetlens.operators.timeline import MAX_SLICE_ROWS, Timeline
 from fleetlens.settings import TripRules
 
@@ -49,7 +51,7 @@ def fct_vehicle_trips(
     snapshots: DataFrame, rules: TripRules = TripRules(), max_slice_rows: int = MAX_SLICE_ROWS
 ) -> DataFrame:
     """One row per ride, with its two ends, its duration and its straight-line distance."""
-    tracks = vehicle_tracks(snapshots, max_slice_rows=max_slice_rows)
+    tracks = vehicle_tracks(observations_of(snapshots), max_slice_rows=max_slice_rows)
     segments = collapse_runs(tracks, movement_rule(rules.jitter_m))
     return filter_plausible_trips(segments, rules).select(*TRIP_COLUMNS)
 
@@ -64,16 +66,18 @@ def dedupe_observations(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def observations_of(snapshots: DataFrame) -> DataFrame:
+    """What ride reconstruction needs of the dated snapshots, with their time as ``local_s``."""
+    return dated(snapshots).select("vehicle_id", measured_seconds(snapshots), *OBSERVED)
+
+
 def vehicle_tracks(
-    snapshots: DataFrame,
+    observations: DataFrame,
     keys: Sequence[str] = ("vehicle_id",),
     max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> Timeline:
     """Each vehicle's distinct observations in order of time, then position and flags."""
-    timed = snapshots.select(*keys, measured_seconds(snapshots), *OBSERVED)
-    return Timeline.of_distinct(
-        timed.where("local_s IS NOT NULL"), keys, ("local_s", *OBSERVED), max_slice_rows
-    )
+    return Timeline.of_distinct(observations, keys, ("local_s", *OBSERVED), max_slice_rows)
 
 
 def movement_rule(jitter_m: float | Column) -> RunRule:
@@ -97,7 +101,8 @@ def assign_movement_groups(tracks: Timeline, jitter_m: float) -> DataFrame:
 
 def position_steps(snapshots: DataFrame, jitter_m: float = TripRules.jitter_m) -> DataFrame:
     """Every observation with the position before it, the step from there and its group."""
-    return assign_movement_groups(vehicle_tracks(snapshots), jitter_m).select(
+    tracks = vehicle_tracks(observations_of(snapshots))
+    return assign_movement_groups(tracks, jitter_m).select(
         "vehicle_id",
         clock.wall_time("local_s").alias("measured_at"),
         *OBSERVED,
@@ -140,30 +145,32 @@ def speed_kmh() -> Column:
     return F.expr("try_divide(distance_m / 1000, duration_min / 60)")
 
 
-def segment_verdict(min_trip_m: float | Column, min_speed_kmh: float | Column) -> Column:
-    """``'trip'`` for a measured segment that is a ride, or the first reason why it is none."""
-    distance_m = F.col("distance_m")
-    metres_per_hour = F.expr("try_divide(distance_m, duration_min / 60D)")
-    return (
-        F.when(distance_m.isNull(), "no_position")
-        .when(distance_m <= min_trip_m, "too_short")
-        .when(F.expr("duration_min = 0"), "zero_minutes")
-        .when(metres_per_hour < min_speed_kmh * 1000, "too_slow")
-        .otherwise("trip")
-    )
+def is_trip(min_trip_m: float | Column, min_speed_kmh: float | Column) -> Column:
+    """Whether a measured segment is a ride."""
+    return reduce(and_, _requirements(min_trip_m, min_speed_kmh).values())
 
 
 def filter_plausible_trips(segments: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """Measure segments and keep those that go far enough and fast enough to be rides."""
-    verdict = segment_verdict(rules.min_trip_m, rules.min_speed_kmh)
-    return measure_segments(segments).where(verdict == "trip")
+    return measure_segments(segments).where(is_trip(rules.min_trip_m, rules.min_speed_kmh))
 
 
 def movement_segments(snapshots: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
-    """Every candidate ride with its group number, its number of points and its verdict."""
+    """Every candidate ride with its ``verdict``: ``'trip'``, or the first reason why it is none."""
+    verdict = F.when(F.isnull("distance_m"), "no_position")
+    for reason, requirement in _requirements(rules.min_trip_m, rules.min_speed_kmh).items():
+        verdict = verdict.when(~requirement, reason)
     segments = measure_segments(collapse_segments(position_steps(snapshots, rules.jitter_m)))
-    verdict = segment_verdict(rules.min_trip_m, rules.min_speed_kmh)
-    return segments.select(*TRIP_COLUMNS, "grp", "points", verdict.alias("verdict"))
+    return segments.select(*TRIP_COLUMNS, "grp", "points", verdict.otherwise("trip").alias("verdict"))
+
+
+def _requirements(min_trip_m: float | Column, min_speed_kmh: float | Column) -> dict[str, Column]:
+    """What a ride must meet, each under the verdict for a segment that does not."""
+    return {
+        "too_short": F.col("distance_m") > min_trip_m,
+        "zero_minutes": F.expr("duration_min > 0"),
+        "too_slow": speed_kmh() >= min_speed_kmh,
+    }
 
 
 def _step_m() -> Column:

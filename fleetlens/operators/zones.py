@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import inside_ring, ring_edges
+from fleetlens.functions.geo import inside_ring, is_finite_sql, ring_edges
 from fleetlens.operators.listings import latest_by_fetch_time
 
 # Grid cells are 4 ** level degrees wide. The finest are about 100 m.
@@ -18,7 +18,7 @@ def current_zones(zone_listings: DataFrame) -> DataFrame:
         "name AS zone_name",
         "ride_allowed",
         "maximum_speed_kph",
-        "filter(boundary, corner -> abs(corner.lon + corner.lat) < double('inf')) AS ring",
+        f"filter(boundary, corner -> {is_finite_sql('corner.lon', 'corner.lat')}) AS ring",
     ).where("size(ring) >= 3")
 
 

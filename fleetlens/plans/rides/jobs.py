@@ -11,7 +11,7 @@ def dedupe_observations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Collapse the vehicle reports that recur in several polls into one observation each."""
-    return trips.dedupe_observations(Run(spark, data_dir, settings).vehicle_snapshots)
+    return trips.dedupe_observations(Run(spark, data_dir, settings).polled_vehicles)
 
 
 def position_steps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,7 @@
 """The inputs, shared intermediate results and outputs of one run of a job."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +9,34 @@ from fleetlens.operators import flows, listings, marts, pricing, snapshots, trip
 from fleetlens.plans.warehouse.build import WarehouseBuild
 from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources import folders
+from fleetlens.sources import warehouse as tables
 from fleetlens.sources.documents import documents_of
 from fleetlens.sources.feeds import Feed
 from fleetlens.sources.filesystem import FileSystem
 from fleetlens.sources.inputs import read_input, stream_input
 from fleetlens.sources.parquet import new_shared_folder, write_parquet
-from fleetlens.sources.warehouse import Warehouse
 
 # The most input that a stream which needs no order takes into one batch.
 _BATCH_BYTES = 64 << 30
 
 
+def _warehouse_table(table: tables.Table) -> Callable[[Callable], cached_property]:
+    """Declare a property of ``Run`` whose rows a built warehouse may already hold."""
+
+    def declare(derive: Callable[["Run"], DataFrame]) -> cached_property:
+        @wraps(derive)
+        def stored_or_derived(run: "Run") -> DataFrame:
+            if run.settings.warehouse_root:
+                built = tables.Warehouse(run.spark, run.settings.warehouse_root)
+                if built.holds(table):
+                    return built.read_table(table)
+            return derive(run)
+
+        return cached_property(stored_or_derived)
+
+    return declare
+
+
 class Run:
     """Names the DataFrames that jobs start from. Nothing is cached or shared between runs."""
 
@@ -27,6 +44,9 @@ class Run:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
+        output_root = settings.output_root or new_shared_folder(spark, "run")
+        self.warehouse = tables.Warehouse(spark, output_root)
+        self.build = WarehouseBuild(self.warehouse, self.documents, settings)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -57,32 +77,26 @@ class Run:
         return write_parquet(rows, self.output(name), partition_by)
 
     @cached_property
-    def warehouse(self) -> Warehouse:
-        """The warehouse at the output root."""
-        root = self.settings.output_root or new_shared_folder(self.spark, "run")
-        return Warehouse(self.spark, root)
-
-    @cached_property
-    def build(self) -> WarehouseBuild:
-        """The writer of that warehouse's tables."""
-        return WarehouseBuild(self.warehouse, self.documents, self.settings)
+    def polled_vehicles(self) -> DataFrame:
+        """The vehicle reports on the local clock, each with the time of its poll."""
+        return snapshots.vehicle_snapshots(self.table("vehicle_reports"), self.settings.time_zone)
 
-    @cached_property
+    @_warehouse_table(tables.FCT_VEHICLE_SNAPSHOTS)
     def vehicle_snapshots(self) -> DataFrame:
         """The vehicle reports on the local clock."""
-        return snapshots.vehicle_snapshots(self.table("vehicle_reports"), self.settings.time_zone)
+        return self.polled_vehicles
 
-    @cached_property
+    @_warehouse_table(tables.FCT_STATION_SNAPSHOTS)
     def station_snapshots(self) -> DataFrame:
         """The station reports on the local clock."""
         return snapshots.station_snapshots(self.table("station_reports"), self.settings.time_zone)
 
-    @cached_property
+    @_warehouse_table(tables.DIM_STATIONS)
     def stations(self) -> DataFrame:
         """The latest version of every station."""
         return listings.current_stations(self.table("station_listings"))
 
-    @cached_property
+    @_warehouse_table(tables.BRONZE_PRICING_PLANS)
     def plans(self) -> DataFrame:
         """The latest version of every pricing plan."""
         return listings.current_plans(self.table("plan_listings"))
@@ -92,7 +106,7 @@ class Run:
         """The bounded tiers of those plans."""
         return pricing.plan_tiers(self.plans)
 
-    @cached_property
+    @_warehouse_table(tables.FCT_VEHICLE_TRIPS)
     def trips(self) -> DataFrame:
         """The reconstructed rides."""
         return trips.fct_vehicle_trips(self.vehicle_snapshots, self.settings.trip_rules)
@@ -102,7 +116,7 @@ class Run:
         """Each ride once, with its fare."""
         return pricing.attach_fare(self.trips, self.vehicle_snapshots, self.tiers)
 
-    @cached_property
+    @_warehouse_table(tables.MART_TRIPS_ENRICHED)
     def enriched_trips(self) -> DataFrame:
         """The ride mart, which lists a ride once per plan reported at its departure."""
         return pricing.mart_trips_enriched(self.trips, self.vehicle_snapshots, self.tiers)
@@ -122,18 +136,18 @@ class Run:
         """The rides from one station to another."""
         return flows.trip_od_pairs(self.trips, self.stations, self.settings.snap_radius_m)
 
-    @cached_property
+    @_warehouse_table(tables.MART_STATION_OD_FLOWS_HOURLY)
     def flows_hourly(self) -> DataFrame:
         """The mart of hourly flows between stations."""
         radius_m = self.settings.snap_radius_m
         return flows.mart_station_od_flows_hourly(self.trips, self.stations, radius_m)
 
-    @cached_property
+    @_warehouse_table(tables.MART_STATION_UTILIZATION_HOURLY)
     def utilization(self) -> DataFrame:
         """The hourly station mart."""
         return marts.mart_station_utilization_hourly(self.station_snapshots)
 
-    @cached_property
+    @_warehouse_table(tables.MART_FLEET_HEALTH_HOURLY)
     def fleet_health(self) -> DataFrame:
         """The hourly fleet mart."""
         return marts.mart_fleet_health_hourly(self.vehicle_snapshots, self.settings.low_battery)

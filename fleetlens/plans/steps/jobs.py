@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import clock
 from fleetlens.operators import flows, insights, listings, pricing, quality, spatial, trips
 from fleetlens.operators.runs import collapse_runs
+from fleetlens.operators.timeline import Timeline
 from fleetlens.operators.trips import OBSERVED, TRIP_KEY
 from fleetlens.plans.run import Run
 from fleetlens.settings import DEFAULTS, Settings
@@ -26,14 +27,14 @@ def filter_in_service(
 ) -> DataFrame:
     """Keep the observations of vehicles that are known to be neither disabled nor reserved."""
     run = Run(spark, data_dir, settings)
-    return trips.filter_in_service(trips.dedupe_observations(run.vehicle_snapshots))
+    return trips.filter_in_service(trips.dedupe_observations(run.polled_vehicles))
 
 
 def assign_movement_groups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give every observation the number of its vehicle's movement group."""
-    tracks = trips.vehicle_tracks(Run(spark, data_dir, settings).vehicle_snapshots)
+    tracks = _tracks(Run(spark, data_dir, settings))
     return trips.assign_movement_groups(tracks, settings.trip_rules.jitter_m).select(
         "vehicle_id", clock.wall_time("local_s").alias("measured_at"), *OBSERVED, "grp"
     )
@@ -126,8 +127,8 @@ def snap_to_nearest_station(
 ) -> DataFrame:
     """Give the nearest station, if any, for each start and each end of a ride."""
     run = Run(spark, data_dir, settings)
-    points, point_key = flows.trip_endpoints(run.trips), [*TRIP_KEY, "endpoint"]
-    return spatial.snap_to_nearest_station(points, run.stations, point_key, settings.snap_radius_m)
+    points = flows.trip_endpoints(run.trips)
+    return spatial.snap_to_nearest_station(points, run.stations, settings.snap_radius_m)
 
 
 def trip_od_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -185,7 +186,7 @@ def read_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """Open the stored fleet mart as a dashboard would, building it first if it is missing."""
     run = Run(spark, data_dir, settings)
     mart = tables.MART_FLEET_HEALTH_HOURLY
-    if mart not in run.warehouse.stored_tables():
+    if not run.warehouse.holds(mart):
         run.warehouse.write_table(mart, run.fleet_health)
     return run.warehouse.read_table(mart)
 
@@ -198,9 +199,12 @@ def query_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return run.warehouse.query_catalog(EMPTY_HOURS_BY_STATION_SQL)
 
 
+def _tracks(run: Run) -> Timeline:
+    return trips.vehicle_tracks(trips.observations_of(run.vehicle_snapshots))
+
+
 def _segments(run: Run) -> DataFrame:
-    rule = trips.movement_rule(run.settings.trip_rules.jitter_m)
-    return collapse_runs(trips.vehicle_tracks(run.vehicle_snapshots), rule)
+    return collapse_runs(_tracks(run), trips.movement_rule(run.settings.trip_rules.jitter_m))
 
 
 def _planned_trips(run: Run) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that run a stream over everything that has landed, and return its stored table.
 
 With an output root in the settings, the next run resumes and reads only the files that are new.
+With a stream interval, a job keeps running until its stream is stopped.
 """
 
 import logging
@@ -15,7 +16,7 @@ from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources import feeds
 from fleetlens.streaming.alerts import DryStationAlerts
 from fleetlens.streaming.bronze import SnapshotStream
-from fleetlens.streaming.observations import ObservationStream
+from fleetlens.streaming.observations import TimelyObservations
 from fleetlens.streaming.runner import await_all, stream_into
 from fleetlens.streaming.trips import LiveTrips
 
@@ -42,10 +43,9 @@ def stream_dedupe_observations(
 ) -> DataFrame:
     """Store each timely vehicle observation once, although the feed repeats it."""
     run = Run(spark, data_dir, settings)
-    reports = run.stream("vehicle_reports", in_fetch_order=True)
-    stream = ObservationStream(reports, run.output("live/vehicle_observations"))
-    await_all(*stream.start())
-    return stream.read()
+    table = TimelyObservations(spark, run.output("live/vehicle_observations"))
+    await_all(stream_into(table, run.stream("vehicle_reports"), settings.stream_interval))
+    return table.read()
 
 
 def stream_station_utilization_hourly(
@@ -54,7 +54,8 @@ def stream_station_utilization_hourly(
     """Keep the hourly station mart up to date as status reports arrive."""
     run = Run(spark, data_dir, settings)
     table = StationUtilization(spark, run.output("live/station_utilization"), settings)
-    await_all(stream_into(table, run.stream("station_reports")))
+    reports = run.stream("station_reports").drop("vehicle_types_available")
+    await_all(stream_into(table, reports, settings.stream_interval))
     return table.read().drop("last_fetched_at")
 
 
@@ -64,7 +65,7 @@ def stream_fleet_health_hourly(
     """Keep the hourly fleet mart, with exact vehicle counts, up to date as reports arrive."""
     run = Run(spark, data_dir, settings)
     table = FleetHealth(spark, run.output("live/fleet_health"), settings)
-    await_all(stream_into(table, run.stream("vehicle_reports")))
+    await_all(stream_into(table, run.stream("vehicle_reports"), settings.stream_interval))
     return table.read()
 
 
@@ -74,7 +75,8 @@ def stream_vehicle_trips(
     """Reconstruct rides live, storing each once it has ended or the input has."""
     run = Run(spark, data_dir, settings)
     table = LiveTrips(spark, run.output("live/vehicle_trips"), settings.trip_rules)
-    await_all(stream_into(table, run.stream("vehicle_reports", in_fetch_order=True)))
+    reports = run.stream("vehicle_reports", in_fetch_order=True)
+    await_all(stream_into(table, reports.select(*LiveTrips.COLUMNS), settings.stream_interval))
     table.finish()
     log.info("live trips: %d reports left out", table.rows_left_out())
     return table.read()
@@ -86,7 +88,7 @@ def stream_latest_vehicle_state(
     """Keep a live table of every vehicle's latest position, battery and status."""
     run = Run(spark, data_dir, settings)
     table = LatestVehicleState(spark, run.output("live/vehicle_state"))
-    await_all(stream_into(table, run.stream("vehicle_reports")))
+    await_all(stream_into(table, run.stream("vehicle_reports"), settings.stream_interval))
     return table.read()
 
 
@@ -96,7 +98,8 @@ def stream_dry_station_alerts(
     """Raise an alert for each sliding two-hour window in which a renting station stayed empty."""
     run = Run(spark, data_dir, settings)
     alerts = DryStationAlerts(spark, run.output("live/dry_station_alerts"))
-    await_all(alerts.start(run.stream("station_reports", in_fetch_order=True)))
+    reports = run.stream("station_reports", in_fetch_order=True)
+    await_all(alerts.start(reports, settings.stream_interval))
     alerts.finish()
     return alerts.read()
 
@@ -107,12 +110,12 @@ def stream_low_battery_by_station(
     """Keep a work list for battery crews: low vehicles per hour and nearest station."""
     run = Run(spark, data_dir, settings)
     table = LowBatteryList(run.stations, run.output("live/low_battery"), settings)
-    await_all(stream_into(table, run.stream("vehicle_reports")))
+    await_all(stream_into(table, run.stream("vehicle_reports"), settings.stream_interval))
     return table.read()
 
 
 def _stream_snapshots(run: Run, feed: feeds.Feed) -> DataFrame:
     path = run.output(f"live/{feed.name}")
     stream = SnapshotStream(run.document_stream(feed), feed, path, run.settings.time_zone)
-    await_all(*stream.start())
+    await_all(*stream.start(run.settings.stream_interval))
     return stream.read()

@@ -120,7 +120,12 @@ class WarehouseBuild:
             documents=F.lit(True),
             unreadable=F.isnull("entries"),
         )
-        return self._write_counted(table, to_rows(flatten_entries(parsed.rows)), parsed)
+        rows = to_rows(flatten_entries(parsed.rows))
+        if table.partition_by:
+            # Raw files are small and mix days. Gathering each day here, split where it is large,
+            # gives well-sized files, which the later layers inherit without another shuffle.
+            rows = rows.to(table.schema).hint("rebalance", *table.partition_by)
+        return self._write_counted(table, rows, parsed)
 
     def _write_counted(self, table: tables.Table, rows: DataFrame, counted: Counted) -> DataFrame:
         stored = self.warehouse.write_table(table, rows)

@@ -36,6 +36,10 @@ class Settings:
         holdout_from: Models learn from before this local time and are scored from it on.
         output_root: Where tables are written. If unset, each run takes a new folder under
             ``spark.checkpoint.dir``.
+        warehouse_root: A warehouse that has been built. If set, jobs read the tables that it
+            holds, such as the rides, instead of deriving them from the inputs again.
+        stream_interval: If set, such as ``"60 seconds"``, streams keep running at this interval.
+            Otherwise they work through what has landed and stop.
     """
 
     time_zone: str = TIME_ZONE
@@ -45,6 +49,13 @@ class Settings:
     history_from: datetime = datetime(2025, 10, 22)
     holdout_from: datetime = datetime(2025, 10, 27)
     output_root: str | None = None
+    warehouse_root: str | None = None
+    stream_interval: str | None = None
+
+    def __post_init__(self) -> None:
+        roots = [root.rstrip("/") for root in (self.output_root, self.warehouse_root) if root]
+        if len(set(roots)) < len(roots):
+            raise ValueError("a job cannot write to the warehouse that it reads its tables from")
 
 
 DEFAULTS = Settings()

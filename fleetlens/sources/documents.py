@@ -24,7 +24,9 @@ def parse_documents(documents: DataFrame, feed: Feed, entry_type: str | None = N
     name, absent ones are null and unknown ones are skipped.
     """
     entry_type = entry_type or f"struct<{feed.columns_ddl}>"
-    schema = f"struct<data: struct<{feed.array}: array<{entry_type}>>>"
+    schema = f"array<{entry_type}>"
+    for key in reversed(f"data.{feed.array}".split(".")):
+        schema = f"struct<{key}: {schema}>"
     return (
         with_parsed_json(documents, F.col("payload"), schema, "_document")
         .withColumn("entries", F.col(f"_document.data.{feed.array}"))
@@ -38,17 +40,20 @@ def count_entries(documents: DataFrame, feed: Feed) -> DataFrame:
     return skimmed.withColumn("entry_count", F.array_size("entries")).drop("entries")
 
 
-def explode_entries(parsed: DataFrame) -> DataFrame:
-    """One row per entry: ``fetch_id``, ``fetched_at``, ``entry_pos`` from 0, and ``entry``."""
+def explode_entries(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``entry``, with its ``entry_pos`` from 0 and its document's id and time.
+
+    ``keep`` names further columns of the document to carry along.
+    """
     # Before an inner explode Catalyst adds a filter on the array, which would parse every
     # document again. It leaves an outer explode alone.
     return parsed.select(
-        "fetch_id", "fetched_at", F.posexplode_outer("entries").alias("entry_pos", "entry")
+        "fetch_id", "fetched_at", *keep, F.posexplode_outer("entries").alias("entry_pos", "entry")
     ).where("entry_pos IS NOT NULL")
 
 
-def flatten_entries(parsed: DataFrame) -> DataFrame:
+def flatten_entries(parsed: DataFrame, *keep: str) -> DataFrame:
     """Like ``explode_entries``, with a column for each field of the entry."""
-    return explode_entries(parsed).selectExpr(
-        "fetch_id", "fetched_at", "bigint(entry_pos) AS entry_pos", "entry.*"
+    return explode_entries(parsed, *keep).selectExpr(
+        "fetch_id", "fetched_at", *keep, "bigint(entry_pos) AS entry_pos", "entry.*"
     )

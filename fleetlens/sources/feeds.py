@@ -15,7 +15,7 @@ class Feed:
 
     Attributes:
         name: The feed's name in the GBFS standard.
-        array: The key under ``data`` that holds the entries.
+        array: The dotted path from ``data`` to the list of entries.
         is_static: Static feeds change rarely and share their folders.
         fields: The name and SQL type of each entry field that is read.
     """
@@ -103,7 +103,19 @@ VEHICLE_TYPES = Feed(
         "max_range_meters": "double",
     },
 )
-GEOFENCING_ZONES = Feed("geofencing_zones", array="geofencing_zones", is_static=True)
+GEOFENCING_ZONES = Feed(
+    "geofencing_zones",
+    array="geofencing_zones.features",
+    is_static=True,
+    fields={
+        "id": "string",
+        "geometry": "struct<coordinates: array<array<array<array<double>>>>>",
+        "properties": (
+            "struct<name: string, "
+            "rules: array<struct<ride_allowed: boolean, maximum_speed_kph: bigint>>>"
+        ),
+    },
+)
 
 WAREHOUSE_FEEDS = (VEHICLE_STATUS, STATION_STATUS, STATION_INFORMATION, PRICING_PLANS)
 ALL_FEEDS = (*WAREHOUSE_FEEDS, VEHICLE_TYPES, GEOFENCING_ZONES)

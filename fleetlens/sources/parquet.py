@@ -12,13 +12,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> DataFrame:
-    """Store rows and return them as read back, with the same columns, order and types.
-
-    A partitioned write is rebalanced first. That gives each partition a few well-sized files,
-    not one from every task, while a partition that holds much of the data is still split.
-    """
-    spread = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = spread.write.mode(mode).option("partitionOverwriteMode", "static")
+    """Store rows and return them as read back, with the same columns, order and types."""
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

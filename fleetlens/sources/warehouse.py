@@ -138,10 +138,13 @@ class Warehouse:
         schema = table.schema
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
+    def holds(self, table: Table) -> bool:
+        """Whether a table has been written."""
+        return FileSystem(self.spark, self.root).exists(self.path(table))
+
     def stored_tables(self) -> list[Table]:
         """The declared tables that have been written."""
-        files = FileSystem(self.spark, self.root)
-        return [table for table in TABLES if files.exists(self.path(table))]
+        return [table for table in TABLES if self.holds(table)]
 
     def read_all(self) -> dict[str, DataFrame]:
         """The stored tables by name."""

@@ -1,12 +1,15 @@
 """Each timely vehicle observation once, although the feed repeats it from poll to poll."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions import clock
+from fleetlens.incremental.loads import day_part, distinct_parts
+from fleetlens.operators.relational import join_null_safe
 from fleetlens.operators.trips import OBSERVED
-from fleetlens.streaming.runner import append_to_parquet, disk_backed_state
+from fleetlens.sources.ledger import PART, LedgerTable
+
+_PART_S = 3 * clock.HOUR_S
 
 
 def is_timely(tolerance_s: int) -> Column:
@@ -16,47 +19,40 @@ def is_timely(tolerance_s: int) -> Column:
     return F.isnotnull("bike_id") & on_time.eqNullSafe(True)
 
 
-class ObservationStream:
-    """Splits vehicle reports, arriving in order of download, into observations and the rest.
+class TimelyObservations:
+    """Splits vehicle reports into distinct timely observations and the reports that are not timely.
 
-    Distinct timely observations go to ``<path>/observations``, and reports that are not timely to
-    ``<path>/set_aside``. A timely report lags the newest one by at most twice the tolerance, so
-    that is as long as an observation has to be remembered.
+    Feed it with ``stream_into``. A batch is deduplicated and then compared with the few stored
+    hours that it overlaps. Spark's ``dropDuplicates`` on a stream would send all copies of an
+    observation to one task, and lose observations that arrive out of order.
     """
 
-    def __init__(self, vehicle_reports: DataFrame, path: str, tolerance_s: int = clock.HOUR_S):
+    def __init__(self, spark: SparkSession, path: str, tolerance_s: int = clock.HOUR_S):
         self.path = path
-        self._spark = vehicle_reports.sparkSession
-        self._observations = (
-            vehicle_reports.where(is_timely(tolerance_s))
-            .select(
-                F.col("bike_id").alias("vehicle_id"),
-                clock.instant("last_reported").alias("reported_at_utc"),
-                *OBSERVED,
-            )
-            .withWatermark("reported_at_utc", f"{2 * tolerance_s + 1} seconds")
-            .dropDuplicates()
-            .withColumn("report_date", clock.utc_date("reported_at_utc"))
-        )
-        self._set_aside = vehicle_reports.where(~is_timely(tolerance_s)).withColumn(
-            "fetch_date", clock.utc_date("fetched_at")
+        self._timely = is_timely(tolerance_s)
+        self._observations = LedgerTable(spark, f"{path}/observations")
+        self._set_aside = LedgerTable(spark, f"{path}/set_aside")
+
+    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+        """Append a batch's new observations to one table and its other reports to a second."""
+        arrived = vehicle_reports.where(self._timely).select(
+            F.col("bike_id").alias("vehicle_id"),
+            clock.instant("last_reported").alias("reported_at_utc"),
+            *OBSERVED,
         )
+        part = clock.floor_to(F.unix_seconds("reported_at_utc"), _PART_S).cast("string")
+        known = self._observations.read(distinct_parts(arrived, part), like=arrived)
+        new = join_null_safe(arrived.distinct(), known, arrived.columns, "left_anti")
+        self._observations.commit(load_id, new.withColumn(PART, part))
 
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        """Start the two streams that fill the two tables."""
-        observations, set_aside = f"{self.path}/observations", f"{self.path}/set_aside"
-        with disk_backed_state(self._spark):
-            return [
-                append_to_parquet(self._observations, observations, "report_date", interval),
-                append_to_parquet(self._set_aside, set_aside, "fetch_date", interval),
-            ]
+        fetch_day = day_part(F.unix_seconds("fetched_at"))
+        untimely = vehicle_reports.where(~self._timely)
+        self._set_aside.commit(load_id, untimely.withColumn(PART, fetch_day))
 
     def read(self) -> DataFrame:
         """The observations so far."""
-        reader = self._spark.read.schema(self._observations.schema.toDDL())
-        return reader.parquet(f"{self.path}/observations").drop("report_date")
+        return self._observations.read()
 
     def read_set_aside(self) -> DataFrame:
         """The reports that were not timely, unchanged."""
-        reader = self._spark.read.schema(self._set_aside.schema)
-        return reader.parquet(f"{self.path}/set_aside").drop("fetch_date")
+        return self._set_aside.read()

@@ -30,6 +30,9 @@ class LiveTrips:
     from their download, are left out and counted.
     """
 
+    # Spark cannot prune columns inside a batch, so a stream should select these beforehand.
+    COLUMNS = ("bike_id", "last_reported", "fetched_at", *trips.OBSERVED)
+
     def __init__(
         self, spark: SparkSession, path: str, rules: TripRules = TripRules(), tolerance_s: int = 600
     ):

@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from fleetlens.operators.drift import merge_by_field_name
+from fleetlens.operators.zones import current_zones, points_in_zones
 from fleetlens.plans.catalog import all_jobs, expected_sql
 from fleetlens.sources import archive, feeds, folders
+from fleetlens.sources.flat_tables import flat_table
 from fleetlens.sources.inputs import read_input
-from tests.builders import NOON, at, input_frame
+from tests.builders import NOON, at, frame, input_frame
 from tests.compare import assert_same, records, rows_of, run_duckdb, utc
 
 
@@ -87,6 +89,33 @@ def test_a_missing_tree_is_an_error(spark, tmp_path):
         folders.scan_feed(spark, str(tmp_path / "mistyped"), feeds.VEHICLE_STATUS)
 
 
+def test_a_zone_with_a_hole_and_a_second_part_keeps_its_shape(spark):
+    def square(west: int, south: int, side: int) -> list[list[int]]:
+        return [[west, south], [west + side, south], [west + side, south + side], [west, south + side]]
+
+    feature = {
+        "id": "z",
+        "geometry": {"coordinates": [[square(0, 0, 6), square(2, 1, 2)], [square(9, 7, 3)]]},
+        "properties": {"name": "Park", "rules": [{"ride_allowed": False}]},
+    }
+    document = json.dumps({"data": {"geofencing_zones": {"features": [feature, {"id": "bare"}]}}})
+    listed = flat_table(downloads(spark, document, feed="geofencing_zones"), "zone_listings")
+    assert rows_of(listed, "zone_id", "name", "ride_allowed") == [
+        ("bare", None, None),
+        ("z", "Park", False),
+    ]
+
+    cells = [(x, y) for x in range(-1, 13) for y in range(-1, 11)]
+    points = frame(spark, "lon double, lat double", [(x + 0.5, y + 0.4) for x, y in cells])
+    inside = rows_of(points_in_zones(points, current_zones(listed), "lat", "lon"), "lon", "lat")
+    assert [(int(lon), int(lat)) for lon, lat in inside] == [
+        (x, y)
+        for x, y in cells
+        if (0 <= x < 6 and 0 <= y < 6 and not (2 <= x < 4 and 1 <= y < 3))
+        or (9 <= x < 12 and 7 <= y < 10)
+    ]
+
+
 def test_drifting_entries_are_merged_by_field_name(spark):
     entries = [
         {"station_id": "a", "lat": 1.5, "vehicle_capacity": {"x": 2}},

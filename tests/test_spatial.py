@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from fleetlens.operators import spatial
 from fleetlens.operators.spatial import snap_to_nearest_station, stations_within_radius
 from tests.builders import HOME, frame, great_circle_m, offset
 from tests.compare import rows_of
@@ -14,6 +15,15 @@ STATIONS = "station_id string, latitude double, longitude double"
 AWKWARD_PLACES = [HOME, (0.0, 0.0), (-33.0, 180.0), (89.9999, 10.0), (-89.998, -120.0)]
 
 
+@pytest.fixture(autouse=True, params=["few stations", "many stations", "crowded cubes"])
+def regime(request, monkeypatch):
+    """Make the small inputs take each of the ways that larger ones would."""
+    if request.param != "few stations":
+        monkeypatch.setattr(spatial, "_UNCHECKED_BYTES", 0)
+    if request.param == "crowded cubes":
+        monkeypatch.setattr(spatial, "_MAX_STATIONS_PER_CUBE", 1)
+
+
 @pytest.mark.parametrize("radius_m", [2.0, 200.0, 30_000.0])
 def test_no_pair_is_missed_anywhere(spark, radius_m):
     rng = random.Random(4)
@@ -41,7 +51,7 @@ def test_no_pair_is_missed_anywhere(spark, radius_m):
     assert pairs == sorted((point, station) for point, _, station in close)
 
     nearest = dict.fromkeys(range(len(positions))) | {p: station for p, _, station in close[::-1]}
-    snapped = snap_to_nearest_station(points, stations, ["point"], radius_m)
+    snapped = snap_to_nearest_station(points, stations, radius_m)
     assert rows_of(snapped, "point", "station_id") == list(nearest.items())
 
 
@@ -66,5 +76,5 @@ def test_snapping_rules(spark):
         ((math.nan, math.inf), None),
     ]
     points = frame(spark, POINTS, [(n, *position) for n, (position, _) in enumerate(expected)])
-    snapped = snap_to_nearest_station(points, frame(spark, STATIONS, stations), ["point"])
+    snapped = snap_to_nearest_station(points, frame(spark, STATIONS, stations))
     assert rows_of(snapped, "point", "station_id") == list(enumerate(s for _, s in expected))

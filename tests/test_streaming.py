@@ -14,7 +14,7 @@ from fleetlens.sources import feeds, folders
 from fleetlens.sources.inputs import stream_input
 from fleetlens.streaming.alerts import DryStationAlerts
 from fleetlens.streaming.bronze import SnapshotStream
-from fleetlens.streaming.observations import ObservationStream
+from fleetlens.streaming.observations import TimelyObservations
 from fleetlens.streaming.runner import await_all, stream_into
 from fleetlens.streaming.trips import LiveTrips
 from tests.builders import NOON, at, input_frame, report, write_input
@@ -78,11 +78,10 @@ def test_the_most_delayed_timely_observation_is_not_lost(spark, tmp_path):
     for offsets in ([3_600, 3_601], [3_600], [-3_600, -3_601, 3_600]):
         reports = [report(seconds, 0, fetched_at=at(NOON)) for seconds in offsets]
         write_input(tmp_path, "vehicle_reports", reports)
-        source = stream_input(spark, str(tmp_path), "vehicle_reports")
-        stream = ObservationStream(source, str(tmp_path / "out"))
-        await_all(*stream.start())
-    assert rows_of(stream.read(), "reported_at_utc") == [(at(NOON - 3_600),), (at(NOON + 3_600),)]
-    assert rows_of(stream.read_set_aside(), "last_reported") == [(NOON - 3_601,), (NOON + 3_601,)]
+        table = TimelyObservations(spark, str(tmp_path / "out"))
+        await_all(stream_into(table, stream_input(spark, str(tmp_path), "vehicle_reports")))
+    assert rows_of(table.read(), "reported_at_utc") == [(at(NOON - 3_600),), (at(NOON + 3_600),)]
+    assert rows_of(table.read_set_aside(), "last_reported") == [(NOON - 3_601,), (NOON + 3_601,)]
 
 
 def test_alerts_are_stored_as_windows_close(spark, tmp_path):

@@ -81,6 +81,38 @@ def test_one_day_is_read_without_the_others(rebuilt):
     assert "PartitionFilters: [isnotnull(dt" in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "station_status_map",
+        "fleet_battery_weighted",
+        "revenue_by_hour_of_day",
+        "strongest_station_flows",
+        "station_supply_at_departure",
+        "vehicle_daily_usage",
+    ],
+)
+def test_questions_are_answered_from_a_built_warehouse_alone(spark, rebuilt, flattened_dir, name):
+    settings = replace(DEFAULTS, warehouse_root=rebuilt[0].root)
+    answer = all_jobs()[name](spark, "no inputs here", settings)
+    assert_same(answer, run_duckdb(expected_sql(name), flattened_dir))
+
+
+def test_a_job_cannot_overwrite_the_warehouse_it_reads():
+    with pytest.raises(ValueError, match="cannot write"):
+        replace(DEFAULTS, warehouse_root="s3a://lake/fleet", output_root="s3a://lake/fleet/")
+
+
+def test_flattened_feeds_hold_every_entry(spark, messy_dir, flattened_dir, tmp_path):
+    settings = replace(DEFAULTS, output_root=str(tmp_path))
+    counts = dict(rows_of(all_jobs()["flatten_feeds"](spark, messy_dir, settings)))
+    for table in FLAT_TABLES:
+        assert counts[table] == pq.read_metadata(flattened_dir / f"{table}.parquet").num_rows
+    for name in ("dedupe_observations", "fct_station_snapshots", "station_history"):
+        sql = expected_sql(name)
+        assert_same(run_duckdb(sql, tmp_path / "flat"), run_duckdb(sql, flattened_dir))
+
+
 def test_raw_feeds_to_priced_trips(spark, messy_dir, flattened_dir):
     expected = run_duckdb(expected_sql("mart_trips_enriched"), flattened_dir)
     assert_same(jobs.raw_feeds_to_priced_trips(spark, messy_dir), expected)
