@@ -29,7 +29,7 @@ class StationUtilization:
 
     def apply_load(self, load_id: str, station_reports: DataFrame) -> None:
         """Add every report to the hour of its own time, however long ago that is."""
-        rows = snapshots.station_snapshots(station_reports, self._time_zone)
+        rows = snapshots.bronze_station_status(station_reports, self._time_zone)
         self._totals.merge(load_id, rows.withColumn("hour", snapshots.measured_hour(rows)))
 
     def read(self) -> DataFrame:
@@ -53,7 +53,7 @@ class FleetHealth:
 
     def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Add every report to the hour of its own time, however long ago that is."""
-        rows = snapshots.vehicle_snapshots(vehicle_reports, self._time_zone)
+        rows = snapshots.bronze_vehicle_status(vehicle_reports, self._time_zone)
         hourly = rows.withColumn("hour", snapshots.measured_hour(rows))
         days = self._per_vehicle.merge(load_id, hourly)
         refreshed = marts.fleet_health_from_totals(self._per_vehicle.table.read(days))

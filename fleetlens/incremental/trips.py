@@ -44,7 +44,8 @@ class VehicleTrips:
         """
         if self._trips.has_load(load_id):
             return
-        observed = trips.observations_of(vehicle_snapshots(vehicle_reports, self._settings.time_zone))
+        snapshots = vehicle_snapshots(vehicle_reports, self._settings.time_zone)
+        observed = trips.observations_of(snapshots)
         day = day_part("local_s")
         self._observations.commit(load_id, observed.withColumn(PART, day))
 
@@ -76,10 +77,11 @@ class VehicleTrips:
     ) -> None:
         vehicles = touched.select(*_VEHICLE)
         ends = join_null_safe(self._day_ends.read(), vehicles, _VEHICLE, "left_semi")
-        stitched = stitch_runs(ends, _VEHICLE, "day", self._rule).withColumn("day", F.lit(_STITCHED))
-        redone = trips.filter_plausible_trips(
-            groups.where(f"NOT ({_IS_DAY_END})").unionByName(stitched), self._settings.trip_rules
-        ).select(*trips.TRIP_COLUMNS, "day")
+        stitched = stitch_runs(ends, _VEHICLE, "day", self._rule)
+        inside_days = groups.where(f"NOT ({_IS_DAY_END})")
+        segments = inside_days.unionByName(stitched.withColumn("day", F.lit(_STITCHED)))
+        rides = trips.filter_plausible_trips(segments, self._settings.trip_rules)
+        redone = rides.select(*trips.TRIP_COLUMNS, "day")
 
         stored_inside = self._trips.read(days, like=redone)
         stored_stitched = self._trips.read([_STITCHED], like=redone)

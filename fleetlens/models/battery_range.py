@@ -20,7 +20,9 @@ def range_from_battery_model(
     levels = materialize(
         range_readings(vehicle_reports)
         .groupBy("vehicle_type_id", F.col("battery").alias("x"))
-        .agg(F.count("*").alias("n"), F.avg("range_m").alias("y"), F.var_pop("range_m").alias("var"))
+        .agg(
+            F.count("*").alias("n"), F.avg("range_m").alias("y"), F.var_pop("range_m").alias("var")
+        )
     )
 
     def per_type(known: DataFrame, *aggregates: str) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetlens.settings import TripRules
 
 # Each symptom with the least spread that counts as normal variation. Without one, a symptom that
 # most vehicles never show would make a single occurrence infinitely unusual.
-_MIN_SPREAD = {"flood": 0.1, "freeze": 0.1, "drift": 0.01, "jump": 0.002, "clock": 0.03}
+_MIN_SPREAD = {"flood": 0.1, "freeze": 0.1, "drift": 0.01, "jump": 0.003, "clock": 0.01}
 SYMPTOMS = tuple(_MIN_SPREAD)
 
 _JUMP_M = 200
@@ -32,24 +32,46 @@ def tracker_symptoms(vehicle_reports: DataFrame, rules: TripRules = TripRules())
     * ``freeze``: the logarithm of the polls per new report time or, if higher, per new position.
     * ``drift``: the share of steps that are longer than jitter but shorter than a ride.
     * ``jump``: the share of long steps that are faster than any van in town.
-    * ``clock``: the share of polls whose best entry is undated, or far from the time of the poll.
+    * ``clock``: the share of entries whose time was missing or far off when it was first seen.
     """
-    reports = vehicle_reports.where("bike_id IS NOT NULL").withColumnRenamed("bike_id", "vehicle_id")
-    polls = (
-        reports.groupBy("vehicle_id", "fetched_at")
-        .agg(
-            F.count("*").alias("entries"),
-            F.expr("min(abs(unix_seconds(fetched_at) - double(last_reported))) AS offset_s"),
+    reports = vehicle_reports.selectExpr("bike_id AS vehicle_id", "*").where("bike_id IS NOT NULL")
+    polls = reports.groupBy("vehicle_id").agg(
+        F.count("*").alias("reports"), F.approx_count_distinct("fetched_at").alias("polls")
+    )
+    return (
+        polls.join(_clock_counts(reports), "vehicle_id")
+        .join(_step_counts(reports, rules), "vehicle_id", "left")
+        .fillna(0)
+        .withColumn("prior", F.lit(_PRIOR_CASES))
+        .selectExpr(
+            "vehicle_id",
+            "reports",
+            "ln((reports + prior) / (polls + prior)) AS flood",
+            "ln((polls + prior) / (least(report_times, new_positions) + prior)) AS freeze",
+            "creeps / (steps + prior) AS drift",
+            "leaps / (steps + prior) AS jump",
+            "mistimed / (reports + prior) AS clock",
         )
+    )
+
+
+def _clock_counts(reports: DataFrame) -> DataFrame:
+    # A parked vehicle's report ages from poll to poll, so only its first sighting tests the clock.
+    return (
+        reports.groupBy("vehicle_id", "last_reported")
+        .agg(F.count("*").alias("entries"), F.min(F.unix_seconds("fetched_at")).alias("seen_s"))
+        .selectExpr("*", f"abs(seen_s - double(last_reported)) <= {_CLOCK_TOLERANCE_S} AS on_time")
         .groupBy("vehicle_id")
         .agg(
-            F.sum("entries").alias("reports"),
-            F.count("*").alias("polls"),
-            F.expr(f"count_if(offset_s IS NULL OR offset_s > {_CLOCK_TOLERANCE_S}) AS mistimed"),
+            F.count("last_reported").alias("report_times"),
+            F.expr("sum(if(on_time, 0, entries)) AS mistimed"),
         )
     )
+
+
+def _step_counts(reports: DataFrame, rules: TripRules) -> DataFrame:
     fix = ["last_reported", "lat", "lon"]
-    steps = (
+    return (
         Timeline.of_distinct(reports.dropna(subset=fix), ["vehicle_id"], fix)
         .walk(previous=fix)
         .withColumns(
@@ -61,26 +83,11 @@ def tracker_symptoms(vehicle_reports: DataFrame, rules: TripRules = TripRules())
         .groupBy("vehicle_id")
         .agg(
             F.count("step_m").alias("steps"),
-            F.expr("count_if(step_s > 0) AS new_times"),
             F.expr("count_if(step_m > 0) AS new_positions"),
             F.expr(f"count_if(step_m > {rules.jitter_m} AND step_m <= {rules.min_trip_m}) creeps"),
             F.expr(f"count_if(step_m > greatest({_JUMP_M}, step_s * {_JUMP_KMH / 3.6})) AS leaps"),
         )
     )
-    return (
-        polls.join(steps, "vehicle_id", "left")
-        .fillna(0)
-        .selectExpr(
-            "vehicle_id",
-            "reports",
-            f"ln((reports + {_PRIOR_CASES}) / (polls + {_PRIOR_CASES})) AS flood",
-            f"ln((polls + {_PRIOR_CASES}) / (least(new_times, new_positions) + {_PRIOR_CASES})) "
-            "AS freeze",
-            f"creeps / (steps + {_PRIOR_CASES}) AS drift",
-            f"leaps / (steps + {_PRIOR_CASES}) AS jump",
-            f"mistimed / (polls + {_PRIOR_CASES}) AS clock",
-        )
-    )
 
 
 @dataclass(frozen=True)
@@ -109,7 +116,8 @@ class NormalTelemetry(TableModel):
         ``score`` is the length of the vector of those, and ``main_symptom`` names the greatest.
         """
         scores = {name: f"{name}_score" for name in SYMPTOMS}
-        named = ", ".join(f"struct({score} AS z, '{name}' AS name)" for name, score in scores.items())
+        named = ", ".join(f"struct({scores[name]} AS z, '{name}' AS name)" for name in SYMPTOMS)
+        length = f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores.values())})"
         scored = (
             symptoms.withColumn("norm", self.norms.select(F.struct("*")).scalar())
             .selectExpr(
@@ -120,19 +128,16 @@ class NormalTelemetry(TableModel):
                     for name, score in scores.items()
                 ),
             )
-            .selectExpr(
-                "*",
-                f"-sqrt({' + '.join(f'pow({score}, 2)' for score in scores.values())}) AS calm",
-                f"greatest({named}) AS worst",
-            )
+            .selectExpr("*", f"{length} AS score", f"greatest({named}) AS worst")
+            .selectExpr("*", "-score AS descending_score")
         )
-        ranked = Timeline.by_range(scored, [], ["calm", "vehicle_id"])
+        ranked = Timeline.by_range(scored, keys=[], order=["descending_score", "vehicle_id"])
         return ranked.walk(running={"position": F.lit(1)}).selectExpr(
             "position",
             "vehicle_id",
             "reports",
-            "abs(calm) AS score",
-            f"abs(calm) > {suspect_above} AS is_suspect",
+            "score",
+            f"score > {suspect_above} AS is_suspect",
             "if(worst.z > 0, worst.name, NULL) AS main_symptom",
             *scores.values(),
         )

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
@@ -12,7 +12,7 @@ from fleetlens.sources.parquet import materialize
 _PRIOR_DAYS = 0.5
 # A station's own habits lean on the network's, as if by this many departures.
 _PRIOR_DEPARTURES = 12
-_STATION_SLOT = ("weekend", "time_of_day")
+_SLOT = ("weekend", "day_part")
 
 
 def station_demand_forecast(
@@ -21,8 +21,8 @@ def station_demand_forecast(
     """The ``forecast`` and the true ``departures`` for the coming hours of each known station.
 
     The forecast is the network's usual demand at that hour of a weekday or weekend, times the
-    station's share of all departures, times how much busier than that the station tends to be at
-    that time of day. Only departures between the two times, which are full hours, inform it.
+    station's share of all departures, times how much busier than that the station tends to be in
+    that part of the day. Only departures between the two times, which are full hours, inform it.
     """
     horizon = forecast_from + timedelta(hours=hours)
     hour = clock.wall_time(clock.floor_to(clock.wall_seconds("departed_at"), clock.HOUR_S))
@@ -34,53 +34,53 @@ def station_demand_forecast(
     )
     is_past = F.col("hour") < clock.wall_literal(forecast_from)
     history = _with_calendar(counts.where(is_past))
-    all_hours = counts.sparkSession.range(1).select(_each_hour(history_from, horizon))
+    calendar = _for_each_hour(counts.sparkSession.range(1, numPartitions=1), history_from, horizon)
 
     total = F.sum("departures")
-    shares = history.groupBy("station_id").agg(total.alias("own"))
-    shares = shares.select("station_id", (F.col("own") / history.agg(total).scalar()).alias("share"))
-    network_slots = history.groupBy(*_STATION_SLOT).agg(total.alias("network_then"))
-    station_slots = history.groupBy("station_id", *_STATION_SLOT).agg(total.alias("station_then"))
-    habit = (
-        f"(coalesce(station_then, 0) + {_PRIOR_DEPARTURES}) "
-        f"/ (share * coalesce(network_then, 0) + {_PRIOR_DEPARTURES})"
+    shares = (
+        history.groupBy("station_id")
+        .agg(total.alias("station_total"))
+        .withColumn("share", F.col("station_total") / history.agg(total).scalar())
+    )
+    network_slots = history.groupBy(*_SLOT).agg(total.alias("network_in_slot"))
+    station_slots = history.groupBy("station_id", *_SLOT).agg(total.alias("station_in_slot"))
+    habit = (F.col("station_in_slot") + _PRIOR_DEPARTURES) / (
+        F.expr("share * network_in_slot") + _PRIOR_DEPARTURES
     )
     return (
-        _with_calendar(shares.select("*", _each_hour(forecast_from, horizon)))
-        .join(_network_rhythm(history, all_hours, is_past), ["weekend", "hour_of_day"])
-        .join(network_slots, list(_STATION_SLOT), "left")
-        .join(station_slots, ["station_id", *_STATION_SLOT], "left")
+        _for_each_hour(shares, forecast_from, horizon)
+        .join(_network_rhythm(history, calendar, is_past), ["weekend", "hour_of_day"])
+        .join(network_slots, list(_SLOT), "left")
+        .join(station_slots, ["station_id", *_SLOT], "left")
         .join(counts, ["station_id", "hour"], "left")
-        .selectExpr(
-            "station_id",
-            "hour",
-            "coalesce(departures, 0) AS departures",
-            f"network_rate * share * {habit} AS forecast",
-        )
+        .fillna(0, ["network_in_slot", "station_in_slot", "departures"])
+        .withColumn("forecast", F.expr("network_rate * share") * habit)
+        .select("station_id", "hour", "departures", "forecast")
     )
 
 
-def _network_rhythm(history: DataFrame, all_hours: DataFrame, is_past: Column) -> DataFrame:
+def _network_rhythm(history: DataFrame, calendar: DataFrame, is_past: Column) -> DataFrame:
     """The whole network's usual departures per kind of day and hour, quiet hours included."""
     hourly = history.groupBy("hour").agg(F.sum("departures").alias("departures"))
-    any_day = "try_divide(sum(seen) OVER (PARTITION BY hour_of_day), sum(days) OVER (PARTITION BY hour_of_day))"
+    both_kinds = Window.partitionBy("hour_of_day")
+    on_any_day = F.try_divide(F.sum("seen").over(both_kinds), F.sum("days").over(both_kinds))
+    rate = (F.col("seen") + _PRIOR_DAYS * F.zeroifnull(on_any_day)) / (F.col("days") + _PRIOR_DAYS)
     return (
-        _with_calendar(all_hours.join(hourly, "hour", "left"))
+        calendar.join(hourly, "hour", "left")
         .groupBy("weekend", "hour_of_day")
-        .agg(F.expr("coalesce(sum(departures), 0) AS seen"), F.count_if(is_past).alias("days"))
-        .selectExpr(
-            "weekend",
-            "hour_of_day",
-            f"(seen + {_PRIOR_DAYS}D * coalesce({any_day}, 0)) / (days + {_PRIOR_DAYS}D) "
-            "AS network_rate",
-        )
+        .agg(F.zeroifnull(F.sum("departures")).alias("seen"), F.count_if(is_past).alias("days"))
+        .select("weekend", "hour_of_day", rate.alias("network_rate"))
     )
 
 
-def _each_hour(start: datetime, end: datetime) -> Column:
-    first, last = clock.wall_literal(start), clock.wall_literal(end - timedelta(hours=1))
-    offsets = F.sequence(clock.wall_seconds(first), clock.wall_seconds(last), F.lit(clock.HOUR_S))
-    return F.explode(F.transform(offsets, lambda seconds: clock.wall_time(seconds))).alias("hour")
+def _for_each_hour(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Repeat rows for every ``hour`` from ``start`` up to, not including, ``end``."""
+    count = (end - start) // timedelta(hours=1)
+    return (
+        rows.withColumn("hours_on", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        .withColumn("hour", F.timestamp_add("HOUR", "hours_on", clock.wall_literal(start)))
+        .transform(_with_calendar)
+    )
 
 
 def _with_calendar(hourly: DataFrame) -> DataFrame:
@@ -88,6 +88,6 @@ def _with_calendar(hourly: DataFrame) -> DataFrame:
         {
             "weekend": clock.is_weekend("hour"),
             "hour_of_day": F.hour("hour"),
-            "time_of_day": F.expr("hour(hour) DIV 6"),
+            "day_part": F.expr("hour(hour) DIV 6"),
         }
     )

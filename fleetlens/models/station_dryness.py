@@ -40,7 +40,9 @@ def station_hours(utilization: DataFrame) -> DataFrame:
     return (
         utilization.where("station_id IS NOT NULL AND hour IS NOT NULL")
         .selectExpr(
-            "*", "timestampadd(HOUR, 1, hour) AS next_hour", "greatest(avg_bikes_available, 0) stock"
+            "*",
+            "timestampadd(HOUR, 1, hour) AS next_hour",
+            "greatest(avg_bikes_available, 0) AS stock",
         )
         .withColumns(
             {

@@ -15,7 +15,7 @@ _DAY_PARTS = 4
 _DAY_PART = f"int(hour(departed_at) DIV {24 // _DAY_PARTS})"
 # A past ride counts once, and this much more if it left in the same part of the day.
 _SAME_DAY_PART_BONUS = 0.5
-_IN_ORDER = "transform(array_sort(collect_list(struct(position, end_station_id))), s -> s.end_station_id)"
+_IN_ORDER = "array_sort(collect_list(struct(position, end_station_id))).end_station_id"
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class TripDestinationModel(TableModel):
             .join(self.favourites, ["start_station_id", "day_part"], "left")
             .withColumn("guesses", guesses)
             .selectExpr(
-                *departures.columns, *(f"get(guesses, {n}) AS guess_{n + 1}" for n in range(GUESSES))
+                *departures.columns,
+                *(f"get(guesses, {n}) AS guess_{n + 1}" for n in range(GUESSES)),
             )
         )

@@ -10,19 +10,22 @@ from fleetlens.models.base import TableModel
 from fleetlens.sources.parquet import materialize
 
 # An effect learned from n rides counts n / (n + this), so rare groups stay near the overall pace.
-_PRIOR_RIDES = 8
-# The terms in the order in which they are learned: half octaves of distance, the vehicle, and
-# stretches of three hours of the day.
+_PRIOR_RIDES = 4
+# Unlocking and parking take about as long as riding this far.
+_OVERHEAD_M = 200
+# The terms in the order in which they are learned: the vehicle, half octaves of distance, and
+# stretches of three hours of the day. "Rides" without a vehicle id mix up several vehicles and
+# follow laws of their own, so they get their own factors. In a struct, null ids match each other.
 _TERMS = {
-    "band": "floor(2 * log2(usual_distance_m))",
-    "vehicle": "vehicle_id",
+    "vehicle": "struct(vehicle_id)",
+    "band": "struct(vehicle_id IS NULL AS anonymous, floor(2 * log2(effective_m)) AS half_octave)",
     "time_of_day": "hour(departed_at) DIV 3",
 }
 
 
 @dataclass(frozen=True)
 class TripDurationModel(TableModel):
-    """Duration as distance times a typical pace, with factors for distance, vehicle and hour.
+    """Duration as distance times a typical pace, with factors for vehicle, distance and hour.
 
     Each factor is the median of what the earlier ones leave unexplained. Medians minimize the
     absolute error, and ignore the van moves and clock changes among the rides. Distances are
@@ -39,7 +42,7 @@ class TripDurationModel(TableModel):
         """Learn from rides with a known duration. They are read four times."""
         overall = materialize(
             trips.selectExpr(
-                "percentile_approx(ln(duration_min / distance_m), 0.5) AS log_pace",
+                f"percentile_approx(ln(duration_min / (distance_m + {_OVERHEAD_M})), 0.5) log_pace",
                 "percentile_approx(distance_m, 0.002) AS shortest_m",
                 "percentile_approx(distance_m, 0.99) * 1.5 AS longest_m",
             )
@@ -68,10 +71,10 @@ def _at_overall_pace(trips: DataFrame, overall: DataFrame) -> DataFrame:
     usual = "least(greatest(distance_m, overall.shortest_m), overall.longest_m)"
     return (
         trips.withColumn("overall", overall.select(F.struct("*")).scalar())
-        .selectExpr("*", f"{usual} AS usual_distance_m")
+        .selectExpr("*", f"{usual} + {_OVERHEAD_M} AS effective_m")
         .selectExpr(
             "*",
-            "ln(usual_distance_m) + overall.log_pace AS log_minutes",
+            "ln(effective_m) + overall.log_pace AS log_minutes",
             *(f"{expression} AS {term}" for term, expression in _TERMS.items()),
         )
     )

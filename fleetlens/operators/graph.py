@@ -64,8 +64,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min_by("dst", F.struct(priority, "dst")).alias("target"))
         )
         merges.append(merge)
-        contracted = _relabel(_relabel(remaining, "src", merge), "dst", merge)
-        remaining, count = materialize_measured(_simple(contracted), F.count("*"))
+        smaller = _relabel(_relabel(remaining, "src", merge), "dst", merge)
+        remaining, count = materialize_measured(_simple(smaller), F.count("*"))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not merges:

@@ -38,11 +38,12 @@ class _Grid:
 
     @property
     def side_m(self) -> float:
+        """The length of a cube's edge."""
         return max(self.radius_m, _MIN_SIDE_M)
 
     def cube_of(self, lat: str, lon: str) -> Column:
         """The key of the cube that holds a point."""
-        return _cube_key(*(f"floor({axis} / {self.side_m}D)" for axis in earth_centred_sql(lat, lon)))
+        return _cube_key(*map(self._index_sql, earth_centred_sql(lat, lon)))
 
     def list_under_cubes(self, stations: DataFrame) -> DataFrame:
         """Repeat each located station for every ``_cube`` that has a point within its radius."""
@@ -52,8 +53,8 @@ class _Grid:
             "*", *(f"{metres} AS {axis}" for axis, metres in axes.items())
         )
         for axis in axes:
-            indexes = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
-            listed = listed.selectExpr("*", f"explode({indexes}) AS {axis}_index")
+            first, last = self._index_sql(f"{axis} - {reach}"), self._index_sql(f"{axis} + {reach}")
+            listed = listed.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_index")
         squared_gap = " + ".join(
             f"pow(greatest(abs({axis} - ({axis}_index + 0.5D) * {side}) - {side} / 2, 0), 2)"
             for axis in axes
@@ -61,6 +62,9 @@ class _Grid:
         cube = _cube_key(*(f"{axis}_index" for axis in axes)).alias("_cube")
         return listed.where(f"{squared_gap} <= pow({reach}, 2)").select(*stations.columns, cube)
 
+    def _index_sql(self, metres: str) -> str:
+        return f"floor(({metres}) / {self.side_m}D)"
+
 
 def haversine_distance(pairs: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str) -> DataFrame:
     """Add ``distance_m``, the great-circle distance between the two points of each row."""
@@ -124,13 +128,14 @@ def snap_to_nearest_station(
         .groupBy("_cube")
         .agg(F.expr("collect_list(struct(latitude, longitude, station_id)) AS _sites"))
     )
+    winner = f"if(_best.dist_m < {radius_m}D, _best.id, NULL)"
     for name, at in positions.items():
         rank = _rank_sql(haversine_sql(*at, "site.latitude", "site.longitude"), "site.station_id")
         points = (
             points.withColumn("_cube", grid.cube_of(*at))
             .join(lists, "_cube", "left")
             .withColumn("_best", F.expr(f"array_min(transform(_sites, site -> {rank}))"))
-            .selectExpr(*points.columns, f"if(_best.dist_m < {radius_m}D, _best.id, NULL) AS {name}")
+            .selectExpr(*points.columns, f"{winner} AS {name}")
         )
     return points
 

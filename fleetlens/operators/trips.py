@@ -6,7 +6,7 @@ departs at the last report at rest and arrives at the last one in motion. Things
 
 * Disabled and reserved reports take part in the grouping and are left out afterwards, so a ride
   can span them. A null flag counts as set.
-* ``distance_m`` is the straight line between the ends, so a round trip is no ride.
+* ``distance_m`` is the straight line between the ends, so there and back is no ride.
 * ``duration_min`` counts the minute boundaries crossed on the local wall clock. A ride across a
   clock change gains or loses an hour; use the time zone ``UTC`` to avoid that.
 * There is no top speed and no longest silence, so a move by van can look like a ride.
@@ -160,8 +160,10 @@ def movement_segments(snapshots: DataFrame, rules: TripRules = TripRules()) -> D
     verdict = F.when(F.isnull("distance_m"), "no_position")
     for reason, requirement in _requirements(rules.min_trip_m, rules.min_speed_kmh).items():
         verdict = verdict.when(~requirement, reason)
-    segments = measure_segments(collapse_segments(position_steps(snapshots, rules.jitter_m)))
-    return segments.select(*TRIP_COLUMNS, "grp", "points", verdict.otherwise("trip").alias("verdict"))
+    segments = collapse_segments(position_steps(snapshots, rules.jitter_m))
+    return measure_segments(segments).select(
+        *TRIP_COLUMNS, "grp", "points", verdict.otherwise("trip").alias("verdict")
+    )
 
 
 def _requirements(min_trip_m: float | Column, min_speed_kmh: float | Column) -> dict[str, Column]:

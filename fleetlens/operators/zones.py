@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import inside_ring, is_finite_sql, ring_edges
+from fleetlens.functions.geo import haversine_m, inside_ring, is_finite_sql, ring_edges
 from fleetlens.operators.listings import latest_by_fetch_time
+from fleetlens.operators.trips import IN_SERVICE, observations_of, vehicle_tracks
+from fleetlens.settings import TripRules
+from fleetlens.sources.parquet import materialize
 
 # Grid cells are 4 ** level degrees wide. The finest are about 100 m.
 _FINEST_LEVEL = -5
@@ -29,16 +32,14 @@ def points_in_zones(points: DataFrame, zones: DataFrame, lat: str, lon: str) ->
     the size of a country costs no more than one the size of a square. A point looks up its cell
     on each grid in use, and only points inside a zone's box are tested against its ring.
     """
+    extent = "greatest(_north - _south, _east - _west)"
     boxes = zones.selectExpr(
         "zone_id",
         "array_min(ring.lat) AS _south",
         "array_max(ring.lat) AS _north",
         "array_min(ring.lon) AS _west",
         "array_max(ring.lon) AS _east",
-    ).selectExpr(
-        "*",
-        f"greatest(floor(log(4, greatest(_north - _south, _east - _west))), {_FINEST_LEVEL}) _level",
-    )
+    ).selectExpr("*", f"greatest(floor(log(4, {extent})), {_FINEST_LEVEL}) AS _level")
 
     def cell(degrees: str) -> str:
         return f"floor({degrees} / pow(4, _level))"
@@ -65,7 +66,7 @@ def points_in_zones(points: DataFrame, zones: DataFrame, lat: str, lon: str) ->
 
 def no_parking_zone_endings(trips: DataFrame, zone_listings: DataFrame) -> DataFrame:
     """For each zone that forbids ending a ride, the rides and vehicles that did so anyway."""
-    zones = current_zones(zone_listings).where("NOT ride_allowed")
+    zones = materialize(current_zones(zone_listings).where("NOT ride_allowed"))
     ends = trips.select("vehicle_id", "end_lat", "end_lon")
     counts = (
         points_in_zones(ends, zones, "end_lat", "end_lon")
@@ -73,3 +74,40 @@ def no_parking_zone_endings(trips: DataFrame, zone_listings: DataFrame) -> DataF
         .agg(F.count("*").alias("trips_ended"), F.count_distinct("vehicle_id").alias("vehicles"))
     )
     return zones.select("zone_id", "zone_name").join(counts, "zone_id", "left").fillna(0)
+
+
+def slow_zone_speeding(
+    snapshots: DataFrame,
+    zone_listings: DataFrame,
+    jitter_m: float = TripRules.jitter_m,
+    step_s: tuple[int, int] = (20, 300),
+    max_speed_kmh: float = 45.0,
+) -> DataFrame:
+    """For each zone with a speed limit, the ridden steps that ended in it and those too fast.
+
+    A step is ridden if the vehicle is in service and moves more than jitter. Only steps that take
+    a number of seconds within ``step_s`` measure a speed, and none above ``max_speed_kmh``, which
+    is a van or a GPS fault.
+    """
+    steps = (
+        vehicle_tracks(observations_of(snapshots.where("vehicle_id IS NOT NULL")))
+        .walk(previous=["local_s", "lat", "lon"])
+        .where(IN_SERVICE)
+        .where(F.expr("local_s - prev_local_s").between(*step_s))
+        .withColumn("step_m", haversine_m("prev_lat", "prev_lon", "lat", "lon"))
+        .where(F.col("step_m") > jitter_m)
+        .selectExpr("lat", "lon", "try_divide(3.6D * step_m, local_s - prev_local_s) AS speed_kmh")
+        .where(F.col("speed_kmh") <= max_speed_kmh)
+    )
+    zones = materialize(current_zones(zone_listings).where("maximum_speed_kph IS NOT NULL"))
+    limits = zones.select("zone_id", "zone_name", "maximum_speed_kph")
+    counts = (
+        points_in_zones(steps, zones, "lat", "lon")
+        .join(limits, "zone_id")
+        .groupBy("zone_id")
+        .agg(
+            F.count("*").alias("steps"),
+            F.expr("count_if(speed_kmh > maximum_speed_kph) AS speeding_steps"),
+        )
+    )
+    return limits.join(counts, "zone_id", "left").fillna(0)

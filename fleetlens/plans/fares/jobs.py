@@ -11,7 +11,7 @@ from fleetlens.sources.warehouse import MART_TRIPS_ENRICHED
 def current_plan_tiers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the tiers of each plan's latest version, with the minutes at which they start and end."""
+    """List the tiers of each plan's latest version, with their start and end minutes."""
     return Run(spark, data_dir, settings).tiers
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import batteries, insights, revenue, sketches, vehicles
+from fleetlens.operators import batteries, demand, insights, revenue, sketches, vehicles
 from fleetlens.plans.run import Run
 from fleetlens.settings import DEFAULTS, Settings
 
@@ -53,6 +53,13 @@ def vehicle_daily_usage(
     return revenue.vehicle_daily_usage(run.priced_trips, run.vehicle_snapshots)
 
 
+def concurrent_rides_hourly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the most rides under way at once in each hour, which the fleet must be sized for."""
+    return demand.concurrent_rides_hourly(Run(spark, data_dir, settings).trips)
+
+
 def battery_recharge_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -64,6 +64,16 @@ def no_parking_zone_endings(
     return zones.no_parking_zone_endings(run.trips, run.table("zone_listings"))
 
 
+def slow_zone_speeding(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count how often riders go faster than allowed in each zone with a speed limit."""
+    run = Run(spark, data_dir, settings)
+    return zones.slow_zone_speeding(
+        run.vehicle_snapshots, run.table("zone_listings"), settings.trip_rules.jitter_m
+    )
+
+
 def station_flow_rank(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

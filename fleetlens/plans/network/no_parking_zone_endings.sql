@@ -1,27 +1,6 @@
-WITH zones AS (
-    SELECT
-        zone_id,
-        name AS zone_name,
-        [corner FOR corner IN boundary IF corner.lon + corner.lat IS NOT NULL] AS ring
-    FROM (
-        SELECT DISTINCT ON (zone_id) * FROM zone_listings
-        ORDER BY fetched_at DESC, filename DESC, entry_pos DESC
-    )
-    WHERE zone_id IS NOT NULL AND NOT ride_allowed
-),
-edges AS (
-    SELECT zone_id, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM zones
-),
-inside AS (
-    SELECT zone_id, vehicle_id, departed_at
-    FROM edges
-    JOIN fct_vehicle_trips ON end_lat >= least(a.lat, b.lat) AND end_lat < greatest(a.lat, b.lat)
-    WHERE end_lon > a.lon + (b.lon - a.lon) * (end_lat - a.lat) / nullif(b.lat - a.lat, 0)
-    GROUP BY zone_id, vehicle_id, departed_at
-    HAVING count(*) % 2 = 1
-)
 SELECT zone_id, zone_name, count(departed_at) AS trips_ended, count(DISTINCT vehicle_id) AS vehicles
-FROM zones
-LEFT JOIN inside USING (zone_id)
-WHERE len(ring) >= 3
+FROM current_zones
+LEFT JOIN zones_at_positions USING (zone_id)
+LEFT JOIN fct_vehicle_trips ON end_lat = lat AND end_lon = lon
+WHERE NOT ride_allowed
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- The stations within 200 m of every position that a vehicle reports or a ride ends or starts at.
+-- The stations within 200 m of each position, numbered from the nearest.
 SELECT
     lat,
     lon,
@@ -8,10 +8,6 @@ SELECT
         + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2
     )) AS dist_m,
     row_number() OVER (PARTITION BY lat, lon ORDER BY dist_m, station_id) AS nearness
-FROM (
-    SELECT lat, lon FROM vehicle_reports
-    UNION
-    SELECT lat, lon FROM trip_endpoints
-)
+FROM known_positions
 JOIN current_stations ON lat BETWEEN latitude - 0.002 AND latitude + 0.002
 WHERE dist_m < 200

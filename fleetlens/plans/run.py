@@ -54,7 +54,8 @@ class Run:
 
     def stream(self, name: str, in_fetch_order: bool = False) -> DataFrame:
         """An input table as a stream. In fetch order, a backlog of files has to be one batch."""
-        return stream_input(self.spark, self.data_dir, name, None if in_fetch_order else _BATCH_BYTES)
+        batch_bytes = None if in_fetch_order else _BATCH_BYTES
+        return stream_input(self.spark, self.data_dir, name, batch_bytes)
 
     def documents(self, feed: Feed) -> DataFrame:
         """A feed's raw documents: from the payload table, or else from a raw folder tree."""

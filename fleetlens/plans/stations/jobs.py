@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import availability, insights, listings, rebalancing
+from fleetlens.operators import availability, demand, insights, listings, rebalancing
 from fleetlens.plans.run import Run
 from fleetlens.settings import DEFAULTS, Settings
 
@@ -71,6 +71,15 @@ def station_occupancy_daily(
     return availability.station_occupancy_daily(run.station_snapshots, run.stations)
 
 
+def station_lost_demand(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Estimate the rides that each station lost while it stood empty."""
+    run = Run(spark, data_dir, settings)
+    weighted = availability.station_time_weighted_availability(run.table("station_reports"))
+    return demand.station_lost_demand(run.departures, weighted)
+
+
 def rebalancing_donors(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

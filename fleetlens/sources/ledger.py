@@ -56,7 +56,8 @@ class LedgerTable:
                 raise FileNotFoundError(f"no load has been applied to {self.path}")
             return like.limit(0)
         current = entry["folders"]
-        folders = [f for part in (current if parts is None else parts) for f in current.get(part, [])]
+        wanted = current if parts is None else parts
+        folders = [folder for part in wanted for folder in current.get(part, [])]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 

@@ -52,11 +52,11 @@ class DryStationAlerts:
             closed_windows.write.format("noop").mode("overwrite").save()
             return
         day = day_part(F.unix_seconds("window_start"))
-        alerts = _judge(closed_windows).withColumn(PART, day)
+        alerts = _dry_windows(closed_windows).withColumn(PART, day)
         self._alerts.commit(load_id, alerts, replacing=[_PROVISIONAL])
 
     def finish(self) -> None:
-        """After the input has ended, judge the open windows on what they hold.
+        """After the input has ended, assess the open windows on what they hold.
 
         The stream's state is only read, so the stream can still be resumed.
         """
@@ -71,7 +71,7 @@ class DryStationAlerts:
             "value.max AS last_poll",
             "value.sum AS stocked_reports",
         )
-        alerts = _judge(open_windows).withColumn(PART, F.lit(_PROVISIONAL))
+        alerts = _dry_windows(open_windows).withColumn(PART, F.lit(_PROVISIONAL))
         self._alerts.commit(f"finish-{len(loads)}", alerts, replacing=[_PROVISIONAL])
 
     def read(self) -> DataFrame:
@@ -79,7 +79,7 @@ class DryStationAlerts:
         return self._alerts.read()
 
 
-def _judge(windows: DataFrame) -> DataFrame:
+def _dry_windows(windows: DataFrame) -> DataFrame:
     return windows.where("stocked_reports = 0 AND first_poll < last_poll").selectExpr(
         "station_id", "window.start AS window_start", "window.end AS window_end", "reports"
     )

@@ -31,9 +31,8 @@ class SnapshotStream:
         table, to_bronze = _BRONZE[feed]
         self.path = path
         self._spark: SparkSession = documents.sparkSession
-        self._bronze = to_bronze(flatten_entries(parse_documents(documents, feed)), time_zone).select(
-            "fetch_id", "entry_pos", *table.schema.names
-        )
+        rows = to_bronze(flatten_entries(parse_documents(documents, feed)), time_zone)
+        self._bronze = rows.select("fetch_id", "entry_pos", *table.schema.names)
         self._unreadable = (
             count_entries(documents, feed)
             .where(F.isnull("entry_count"))

@@ -73,7 +73,7 @@ class LiveTrips:
         _replace(self._waiting, load_id, observations.where(~is_ripe).distinct())
 
     def finish(self) -> None:
-        """After the input has ended, close all open groups and judge them like any other.
+        """After the input has ended, close all open groups and treat them like any other.
 
         The state is only read. If the stream resumes, its next batch withdraws these rides.
         """

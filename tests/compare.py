@@ -1,6 +1,8 @@
 """Comparing results with each other and with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -44,6 +46,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The formatted physical plan of a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def utc(text: str) -> datetime:
     """The instant that an ISO time names in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

@@ -195,8 +195,9 @@ def _zone_listings() -> list[dict]:
         "shapeless": None,
         None: square,
     }
+    rules = {"ride_allowed": False, "maximum_speed_kph": 10}
     rows = [
-        listing(0, position, zone_id=zone, name=zone, ride_allowed=False, boundary=outline)
+        listing(0, position, zone_id=zone, name=zone, boundary=outline, **rules)
         for position, (zone, outline) in enumerate(outlines.items())
     ]
     return rows + [listing(60, zone_id="lifted", ride_allowed=None, boundary=square)]
@@ -216,7 +217,8 @@ def _payloads(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
         in_order = sorted(tables[table], key=lambda row: row["fetched_at"])
         for fetched_at, polled in groupby(in_order, key=lambda row: row["fetched_at"]):
             entries = [_as_entry(rng, row) for row in polled]
-            text = json.dumps({"ttl": 60, "data": {array: entries}}, ensure_ascii=rng.random() < 0.5)
+            document = {"ttl": 60, "data": {array: entries}}
+            text = json.dumps(document, ensure_ascii=rng.random() < 0.5)
             # Deliberately corrupted downloads.
             broken = [None, "", " ", text[:-1], text[:-2], text + "}", text * 2, f"[{text}]"]
             odd = [text, '{"error": 503}', '{"data": 1}', json.dumps({"data": {array: []}})]

@@ -15,7 +15,8 @@ from tests.compare import records, utc
 
 
 def evaluate(spark, ddl, rows, expression) -> list:
-    return [row["value"] for row in records(frame(spark, ddl, rows).select(expression.alias("value")))]
+    values = frame(spark, ddl, rows).select(expression.alias("value"))
+    return [row["value"] for row in records(values)]
 
 
 def test_local_time_follows_the_clock_changes(spark):

@@ -86,7 +86,8 @@ def test_one_name_gives_its_lowest_station_in_hour_order(spark):
 def test_a_reading_holds_until_the_next_for_an_hour_at_most(spark):
     reports = station_reports(spark, ("s", 3_600 + 1_800, 0), ("s", 7_200 + 900, 4))
     weighted = availability.station_time_weighted_availability(reports)
-    assert [row[2:] for row in rows_of(weighted)] == [(1_800, 1_800, 0), (3_600, 900, 3), (900, 0, 4)]
+    hours = [row[2:] for row in rows_of(weighted)]
+    assert hours == [(1_800, 1_800, 0), (3_600, 900, 3), (900, 0, 4)]
 
 
 def test_spells_end_at_the_refill_or_stay_open(spark):
@@ -99,7 +100,8 @@ def test_spells_end_at_the_refill_or_stay_open(spark):
 def test_every_check_runs_and_the_verdict_is_returned(spark):
     rows = [("a", ""), ("a", "x"), ("a", "y"), ("A", "z"), (None, "v"), (None, "w")]
     tables = {"t": frame(spark, "id string, name string", rows)}
-    checks = [quality.Check("t", c, rule) for c in ("id", "name") for rule in ("not_null", "unique")]
+    rules = ("not_null", "unique")
+    checks = [quality.Check("t", column, rule) for column in ("id", "name") for rule in rules]
     results = quality.run_checks(tables, checks)
     assert rows_of(results) == [
         ("t", "id", "not_null", 2, False),

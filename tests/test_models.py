@@ -52,11 +52,12 @@ def settings(tmp_path):
 
 def test_duration_beats_the_median_of_its_distance_band(spark, week_dir, settings):
     trips = records(run_duckdb(expected_sql("fct_vehicle_trips"), week_dir))
-    held_out = {(t["vehicle_id"], t["departed_at"]): t for t in trips if t["departed_at"] >= HOLDOUT}
-    by_band = defaultdict(list)
+    by_band, held_out = defaultdict(list), {}
     for trip in trips:
         if trip["departed_at"] < HOLDOUT:
             by_band[trip["distance_m"] // 500].append(trip["duration_min"])
+        else:
+            held_out[trip["vehicle_id"], trip["departed_at"]] = trip
     overall = median(minutes for band in by_band.values() for minutes in band)
     typical = {band: median(minutes) for band, minutes in by_band.items()}
     baseline = mean(
@@ -122,7 +123,8 @@ def test_dryness_does_not_depend_on_later_hours(spark, messy_dir, settings):
     mart, so_far = Run(spark, messy_dir).utilization, F.col("hour") <= wall_literal(HOLDOUT)
     with_future = model.predict(station_hours(mart)).where(so_far)
     without = model.predict(station_hours(mart.where(so_far)))
-    assert_same(*(rows.select("station_id", "hour", "probability") for rows in (with_future, without)))
+    columns = ["station_id", "hour", "probability"]
+    assert_same(with_future.select(columns), without.select(columns))
 
 
 @pytest.mark.parametrize("outcome", [False, True])
@@ -209,7 +211,8 @@ def test_planted_tracker_faults_rank_first_with_their_symptom(spark):
             "jump": [report(second, north_m + 9_000 * (minute % 7 == 0))],
             "clock": [report(second, north_m, last_reported=NOON + second - 10**7)],
         }
-        return [{**row, "bike_id": vehicle} for row in faults.get(vehicle, [report(second, north_m)])]
+        sound = [report(second, north_m)]
+        return [{**row, "bike_id": vehicle} for row in faults.get(vehicle, sound)]
 
     fleet = [*SYMPTOMS, *(f"sound-{n}" for n in range(30))]
     rows = [row for vehicle in fleet for minute in range(200) for row in entries(vehicle, minute)]

@@ -90,10 +90,11 @@ def test_station_flow_communities(spark, request, folder):
     for _ in range(10):
         labels = {station: choose(station, labels) for station in labels}
     sizes = Counter(labels.values())
-    expected = [
-        (s, label, sizes[label], sum(w for o, w in near.items() if labels[o] == label) / near.total())
-        for (s, label), near in zip(labels.items(), neighbours.values())
-    ]
+    expected = []
+    for station, label in labels.items():
+        near = neighbours[station]
+        internal = sum(weight for other, weight in near.items() if labels[other] == label)
+        expected.append((station, label, sizes[label], internal / near.total()))
     ddl = "station_id string, district_id string, district_size bigint, internal_share double"
     assert_same(network.station_flow_communities(spark, data_dir), frame(spark, ddl, expected))
 

@@ -1,7 +1,5 @@
 """The billing rules, on fares worked out by hand."""
 
-import pytest
-
 from fleetlens.operators import listings, pricing, trips
 from fleetlens.operators.snapshots import vehicle_snapshots
 from tests.builders import input_frame, listing, report, tiers

@@ -17,9 +17,10 @@ from tests.compare import assert_same, records, rows_of, run_duckdb, utc
 
 
 def downloads(spark, *payloads: str | None, feed: str = "station_status"):
+    source = {"area_id": "a", "feed": feed}
     rows = [
-        {"fetch_id": n, "area_id": "a", "feed": feed, "fetched_at": at(NOON + n * 40_000), "payload": p}
-        for n, p in enumerate(payloads)
+        {"fetch_id": n, "fetched_at": at(NOON + n * 40_000), "payload": text, **source}
+        for n, text in enumerate(payloads)
     ]
     return input_frame(spark, "feed_payloads", rows)
 
@@ -33,9 +34,9 @@ def test_landing_adds_each_download_once_and_counts_failures(spark, tmp_path):
     path = str(tmp_path / "archive")
     # The second payload is cut off on purpose.
     payloads = ["{}", '{"cut', None, "", "{}"]
-    assert archive.land_snapshots(downloads(spark, *payloads[:3]), path) == {"landed": 2, "failed": 1}
-    assert archive.land_snapshots(downloads(spark, *payloads), path) == {"landed": 2, "failed": 1}
-    assert archive.land_snapshots(downloads(spark, *payloads), path) == {"landed": 0, "failed": 1}
+    for offered, landed in [(payloads[:3], 2), (payloads, 2), (payloads, 0)]:
+        counts = archive.land_snapshots(downloads(spark, *offered), path)
+        assert counts == {"landed": landed, "failed": 1}
     stored = rows_of(archive.read_archive(spark, path), "fetch_id", "payload")
     assert stored == [(n, text) for n, text in enumerate(payloads) if text is not None]
     assert (tmp_path / "archive/feed=station_status/fetch_date=2025-10-22").is_dir()
@@ -49,7 +50,8 @@ def messy_tree(spark, messy_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "name", ["bronze_vehicle_status", "bronze_station_status", "bronze_pricing_plans", "dim_stations"]
+    "name",
+    ["bronze_vehicle_status", "bronze_station_status", "bronze_pricing_plans", "dim_stations"],
 )
 def test_a_folder_tree_gives_the_same_tables_as_the_payloads(spark, messy_dir, messy_tree, name):
     assert_same(all_jobs()[name](spark, messy_tree), run_duckdb(expected_sql(name), messy_dir))
@@ -67,9 +69,10 @@ def test_writing_the_tree_again_changes_nothing(spark, tmp_path):
 
 
 def test_a_single_area_s_tree_needs_no_area_folder(spark, tmp_path):
+    oldest = "static/restored/station_information_20240101T220000.json"
     newest = "static/2024-01-02/station_information_20240102T000000.json"
     versions = [[{"station_id": "s", "name": name}] for name in ("old", "superseded", "new")]
-    put(tmp_path, "static/restored/station_information_20240101T220000.json", "stations", versions[0])
+    put(tmp_path, oldest, "stations", versions[0])
     put(tmp_path, newest, "stations", *versions[1:])
     put(tmp_path, "static/2024-01-02/vehicle_types_20240102T000001.json", "stations", versions[0])
     put(tmp_path, "station_status/2024-01-02/deeper/any.json", "stations", versions[0])
@@ -91,7 +94,8 @@ def test_a_missing_tree_is_an_error(spark, tmp_path):
 
 def test_a_zone_with_a_hole_and_a_second_part_keeps_its_shape(spark):
     def square(west: int, south: int, side: int) -> list[list[int]]:
-        return [[west, south], [west + side, south], [west + side, south + side], [west, south + side]]
+        east, north = west + side, south + side
+        return [[west, south], [east, south], [east, north], [west, north]]
 
     feature = {
         "id": "z",

@@ -103,14 +103,18 @@ def test_live_rides_are_stored_once_ended_wherever_a_batch_stops(spark, tmp_path
         ([report(1_700, 3_001)], [2_000]),
     ]
     live = LiveTrips(spark, str(tmp_path))
+
+    def stored_metres() -> list[int]:
+        return [round(distance_m) for (distance_m,) in rows_of(live.read(), "distance_m")]
+
     for number, (reports, metres) in enumerate(batches):
         batch = input_frame(spark, "vehicle_reports", reports)
         with stopped_at_commit(3 - number):
             live.apply_load(str(number), batch)
         live.apply_load(str(number), batch)
-        assert [round(distance_m) for (distance_m,) in rows_of(live.read(), "distance_m")] == metres
+        assert stored_metres() == metres
     live.finish()
-    assert [round(distance_m) for (distance_m,) in rows_of(live.read(), "distance_m")] == [1_000, 2_000]
+    assert stored_metres() == [1_000, 2_000]
     assert live.rows_left_out() == 2
 
 

@@ -36,7 +36,7 @@ CASES = {
         [(2, 200)],
     ),
     "null flag counts as set": ([report(0, 0), report(60, 100, is_disabled=None)], []),
-    "round trip": (each_minute(0, 300, 0), []),
+    "there and back": (each_minute(0, 300, 0), []),
     "one second across a minute": ([report(59, 0), report(60, 100)], [(1, 100)]),
     "within one minute": ([report(0, 0), report(59, 100)], []),
     "no top speed": (each_minute(0, 5_000), [(1, 5_000)]),
@@ -79,7 +79,7 @@ def test_rejected_segments_say_why(case_snapshots):
     rejected = trips.movement_segments(case_snapshots).where("verdict != 'trip'")
     assert dict(rows_of(rejected, "vehicle_id", "verdict")) == {
         "short shift": "too_short",
-        "round trip": "too_short",
+        "there and back": "too_short",
         "within one minute": "zero_minutes",
         "too slow": "too_slow",
     }
@@ -87,8 +87,8 @@ def test_rejected_segments_say_why(case_snapshots):
 
 def test_thresholds_are_parameters(case_snapshots):
     lenient = TripRules(jitter_m=1, min_trip_m=5, min_speed_kmh=0.1)
-    found = {name for (name,) in rows_of(trips.fct_vehicle_trips(case_snapshots, lenient), "vehicle_id")}
-    assert {"jitter", "short shift", "too slow"} <= found
+    rides = records(trips.fct_vehicle_trips(case_snapshots, lenient))
+    assert {"jitter", "short shift", "too slow"} <= {ride["vehicle_id"] for ride in rides}
 
 
 def test_utc_has_no_clock_change(spark):
@@ -121,7 +121,7 @@ def test_only_a_disabled_report_under_way_marks_a_relocation(spark, messy_dir):
     def moving(disabled_at: int) -> list[dict]:
         return [report(3_540, 0), report(disabled_at, 100, is_disabled=True), report(3_660, 200)]
 
-    tracks = {"at departure": moving(3_540), "under way": moving(3_600), "at arrival": moving(3_660)}
+    tracks = {"at start": moving(3_540), "under way": moving(3_600), "at end": moving(3_660)}
     tiers = Run(spark, messy_dir).tiers
     suspects = trip_details.suspected_relocations(snapshots_of(spark, tracks), tiers)
     assert rows_of(suspects, "vehicle_id", "moved_disabled") == [("under way", True)]

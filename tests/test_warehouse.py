@@ -15,7 +15,7 @@ from fleetlens.settings import DEFAULTS
 from fleetlens.sources import feeds
 from fleetlens.sources.warehouse import TABLES, Warehouse
 from tests.builders import NOON, at, report, write_input
-from tests.compare import assert_same, rows_of, run_duckdb
+from tests.compare import assert_same, physical_plan, rows_of, run_duckdb
 
 # The flat input tables with the feed that fills each, and the nested fields' types in DuckDB.
 FLAT_TABLES = {
@@ -65,7 +65,8 @@ def rebuilt(spark, sample_dir, messy_dir, tmp_path_factory):
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_a_rebuild_stores_exactly_the_declared_table(rebuilt, flattened_dir, table):
     warehouse, counts = rebuilt
-    stored, expected = warehouse.read_table(table), run_duckdb(expected_sql(table.name), flattened_dir)
+    stored = warehouse.read_table(table)
+    expected = run_duckdb(expected_sql(table.name), flattened_dir)
     assert stored.schema == table.schema
     assert expected.num_rows > 0
     assert (table.layer, table.name, expected.num_rows) in counts
@@ -76,9 +77,9 @@ def test_a_rebuild_stores_exactly_the_declared_table(rebuilt, flattened_dir, tab
 
 
 def test_one_day_is_read_without_the_others(rebuilt):
-    one_day = rebuilt[0].query_catalog("SELECT * FROM fct_vehicle_snapshots WHERE dt = '2025-10-22'")
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(dt" in plan
+    warehouse, _ = rebuilt
+    one_day = warehouse.query_catalog("SELECT * FROM fct_vehicle_snapshots WHERE dt = '2025-10-22'")
+    assert "PartitionFilters: [isnotnull(dt" in physical_plan(one_day)
 
 
 @pytest.mark.parametrize(
