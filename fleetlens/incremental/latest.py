@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.incremental.loads import hash_part
+from fleetlens.incremental.loads import LoadedTable, hash_part
 from fleetlens.incremental.totals import StoredTotals
 from fleetlens.operators.listings import snapshot_stamp_order, station_attributes
 from fleetlens.operators.measures import Measure
@@ -18,11 +18,10 @@ from fleetlens.sources.ledger import LedgerTable
 _BUCKETS = 8
 
 
-class StationDimension:
+class StationDimension(LoadedTable):
     """Each station's latest attributes, and when it was first and last listed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         measures = {
             "listing": Measure(F.struct(*snapshot_stamp_order(), *station_attributes()), F.max),
             "first_seen_at": Measure(F.col("fetched_at"), F.min),
@@ -31,10 +30,7 @@ class StationDimension:
         self._totals = StoredTotals(
             LedgerTable(spark, path), ["station_id"], measures, hash_part("station_id", _BUCKETS)
         )
-
-    def apply_load(self, load_id: str, station_listings: DataFrame) -> None:
-        """Insert new stations and update known ones. Nothing is deleted."""
-        self._totals.merge(load_id, station_listings)
+        super().__init__(path, self._totals.table)
 
     def read(self) -> DataFrame:
         """One row per station."""
@@ -46,12 +42,15 @@ class StationDimension:
             "last_seen_at",
         )
 
+    def _apply(self, load_id: str, station_listings: DataFrame) -> None:
+        """Insert new stations and update known ones. Nothing is deleted."""
+        self._totals.merge(load_id, station_listings)
+
 
-class LatestVehicleState:
+class LatestVehicleState(LoadedTable):
     """Each vehicle's most recent position, battery and status."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
         # The fields in the order in which they decide between two reports.
         state = F.struct(
             clock.instant("last_reported").alias("reported_at_utc"),
@@ -68,14 +67,15 @@ class LatestVehicleState:
             {"state": Measure(state, F.max)},
             hash_part("vehicle_id", _BUCKETS),
         )
+        super().__init__(path, self._totals.table)
+
+    def read(self) -> DataFrame:
+        """One row per vehicle ever seen."""
+        return self._totals.table.read().select("vehicle_id", "state.*")
 
-    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+    def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Take in reports, except those dated after their download, which would never be beaten."""
         credible = vehicle_reports.withColumnRenamed("bike_id", "vehicle_id").where(
             "vehicle_id IS NOT NULL AND last_reported <= unix_seconds(fetched_at)"
         )
         self._totals.merge(load_id, credible)
-
-    def read(self) -> DataFrame:
-        """One row per vehicle ever seen."""
-        return self._totals.table.read().select("vehicle_id", "state.*")

@@ -1,52 +1,71 @@
 """Loads, and what all incrementally kept tables have in common."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
+from fleetlens.session import temporary_conf
+from fleetlens.sources.ledger import LedgerTable
 
+_STRETCH = "fetched_"
+_COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-class LoadedTable(Protocol):
-    """A stored table that is brought up to date one load at a time."""
 
-    path: str
+class LoadedTable(ABC):
+    """A stored table under ``path`` that is brought up to date one load at a time.
+
+    ``ledger`` is the stored table that a load commits to last, and so lists the complete loads.
+    """
+
+    def __init__(self, path: str, ledger: LedgerTable):
+        self.path = path
+        self._ledger = ledger
+
+    def loads(self) -> list[str]:
+        """The ids of the loads that have been applied in full, oldest first."""
+        return self._ledger.loads()
 
     def apply_load(self, load_id: str, rows: DataFrame) -> None:
-        """Take in a load, unless one with this id has been applied."""
+        """Take in a load, or complete one that was stopped. An applied one changes nothing."""
+        if not self._ledger.has_load(load_id):
+            self._apply(load_id, rows)
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table after all loads so far."""
 
+    @abstractmethod
+    def _apply(self, load_id: str, rows: DataFrame) -> None:
+        """Make a load's commits. Those that an earlier attempt made are skipped by their ledger."""
+
 
 def split_by_fetch_time(rows: DataFrame, count: int) -> list[tuple[str, DataFrame]]:
     """Cut a backlog into ``count`` equally long stretches of ``fetched_at``, oldest first.
 
-    A load's id names its stretch, so the same backlog always gives the same ids.
+    A load's id names its stretch in epoch microseconds, so the same backlog gives the same ids.
     """
     fetched_us = F.unix_micros("fetched_at")
     first, last = (bound or 0 for bound in rows.agg(F.min(fetched_us), F.max(fetched_us)).first())
-    step = (last - first) // count + 1
-    fetched_at = F.col("fetched_at")
+    cuts = (first + (last + 1 - first) * index // count for index in range(count + 1))
     return [
-        (
-            f"fetched-{start}-{end}",
-            rows.where(
-                (fetched_at >= F.timestamp_micros(F.lit(start)))
-                & (fetched_at < F.timestamp_micros(F.lit(end)))
-            ),
-        )
-        for start, end in pairwise(first + index * step for index in range(count + 1))
+        (f"{_STRETCH}{start}_{end}", rows.where(_fetched_from(start) & ~_fetched_from(end)))
+        for start, end in pairwise(cuts)
     ]
 
 
 def backfill(table: LoadedTable, rows: DataFrame, loads: int = 3) -> DataFrame:
-    """Apply a backlog to a table in several loads, and return the table."""
-    for load_id, load in split_by_fetch_time(rows, loads):
+    """Apply a backlog to a table in several loads, and return the table.
+
+    A later call goes on where the last applied stretch ended, so the input may grow in between.
+    """
+    ends = [int(load.rpartition("_")[2]) for load in table.loads() if load.startswith(_STRETCH)]
+    backlog = rows.where(_fetched_from(max(ends))) if ends else rows
+    for load_id, load in split_by_fetch_time(backlog, loads):
         table.apply_load(load_id, load)
     return table.read()
 
@@ -69,8 +88,13 @@ def distinct_parts(rows: DataFrame, part: Column) -> list[str]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one load uses several times. Lost blocks are recomputed from the input."""
-    rows.persist()
+    with temporary_conf(rows.sparkSession, _COALESCE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _fetched_from(epoch_us: int) -> Column:
+    return F.col("fetched_at") >= F.timestamp_micros(F.lit(epoch_us))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.incremental.loads import day_part
+from fleetlens.incremental.loads import LoadedTable, day_part
 from fleetlens.incremental.totals import StoredTotals
 from fleetlens.operators import marts, snapshots
 from fleetlens.operators.measures import Measure
@@ -13,11 +13,10 @@ from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources.ledger import PART, LedgerTable
 
 
-class StationUtilization:
+class StationUtilization(LoadedTable):
     """The hourly station mart, with the time at which each row's last report was fetched."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        self.path = path
         self._time_zone = settings.time_zone
         measures = {
             **marts.utilization_measures(),
@@ -26,22 +25,22 @@ class StationUtilization:
         self._totals = StoredTotals(
             LedgerTable(spark, path), ["station_id", "hour"], measures, day_part("hour")
         )
-
-    def apply_load(self, load_id: str, station_reports: DataFrame) -> None:
-        """Add every report to the hour of its own time, however long ago that is."""
-        rows = snapshots.bronze_station_status(station_reports, self._time_zone)
-        self._totals.merge(load_id, rows.withColumn("hour", snapshots.measured_hour(rows)))
+        super().__init__(path, self._totals.table)
 
     def read(self) -> DataFrame:
         """One row per station and hour."""
         return marts.utilization_from_totals(self._totals.table.read(), "last_fetched_at")
 
+    def _apply(self, load_id: str, station_reports: DataFrame) -> None:
+        """Add every report to the hour of its own time, however long ago that is."""
+        rows = snapshots.bronze_station_status(station_reports, self._time_zone)
+        self._totals.merge(load_id, rows.withColumn("hour", snapshots.measured_hour(rows)))
+
 
-class FleetHealth:
+class FleetHealth(LoadedTable):
     """The hourly fleet mart. Totals are kept per vehicle, so that its vehicle counts are exact."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        self.path = path
         self._time_zone = settings.time_zone
         self._per_vehicle = StoredTotals(
             LedgerTable(spark, f"{path}/per_vehicle"),
@@ -50,8 +49,13 @@ class FleetHealth:
             day_part("hour"),
         )
         self._mart = LedgerTable(spark, f"{path}/mart")
+        super().__init__(path, self._mart)
+
+    def read(self) -> DataFrame:
+        """One row per hour and vehicle type."""
+        return self._mart.read()
 
-    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+    def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Add every report to the hour of its own time, however long ago that is."""
         rows = snapshots.bronze_vehicle_status(vehicle_reports, self._time_zone)
         hourly = rows.withColumn("hour", snapshots.measured_hour(rows))
@@ -60,16 +64,11 @@ class FleetHealth:
         day = day_part(clock.wall_seconds("hour"))
         self._mart.commit(load_id, refreshed.withColumn(PART, day), replacing=days)
 
-    def read(self) -> DataFrame:
-        """One row per hour and vehicle type."""
-        return self._mart.read()
 
-
-class LowBatteryList:
+class LowBatteryList(LoadedTable):
     """The work list of battery crews: low vehicles per UTC hour of download and nearest station."""
 
     def __init__(self, stations: DataFrame, path: str, settings: Settings = DEFAULTS):
-        self.path = path
         self._stations = stations
         self._settings = settings
         self._day = day_part(F.unix_seconds("fetch_hour"))
@@ -80,8 +79,13 @@ class LowBatteryList:
             self._day,
         )
         self._list = LedgerTable(stations.sparkSession, f"{path}/list")
+        super().__init__(path, self._list)
+
+    def read(self) -> DataFrame:
+        """One row per hour and station."""
+        return self._list.read()
 
-    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+    def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Add the located reports with a low battery. Those away from stations get a null one."""
         low = (
             vehicle_reports.where("bike_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
@@ -96,7 +100,3 @@ class LowBatteryList:
             .agg(F.count("*").alias("vehicles"), F.min("battery").alias("min_battery_pct"))
         )
         self._list.commit(load_id, refreshed.withColumn(PART, self._day), replacing=days)
-
-    def read(self) -> DataFrame:
-        """One row per hour and station."""
-        return self._list.read()

@@ -10,7 +10,7 @@ The observations of all other days are never read.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.incremental.loads import cached, day_part, distinct_parts
+from fleetlens.incremental.loads import LoadedTable, cached, day_part, distinct_parts
 from fleetlens.operators import trips
 from fleetlens.operators.relational import join_null_safe, union_all
 from fleetlens.operators.runs import open_ended_runs, stitch_runs
@@ -25,29 +25,31 @@ _IS_DAY_END = "is_first OR is_last"
 _STITCHED = "stitched"
 
 
-class VehicleTrips:
+class VehicleTrips(LoadedTable):
     """The ride table. After each load it equals a full rebuild over all reports so far."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
-        self.path = path
         self._settings = settings
         self._rule = trips.movement_rule(settings.trip_rules.jitter_m)
         self._observations = LedgerTable(spark, f"{path}/observations")
         self._day_ends = LedgerTable(spark, f"{path}/day_ends")
         self._trips = LedgerTable(spark, f"{path}/trips")
+        super().__init__(path, self._trips)
 
-    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+    def read(self) -> DataFrame:
+        """One row per ride."""
+        return self._trips.read().select(*trips.TRIP_COLUMNS)
+
+    def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Insert, replace and delete the rides of the vehicles that have new reports.
 
         Each of the three stored tables is derived from the current state of the one before, so a
         load that stopped between them is completed by applying it again.
         """
-        if self._trips.has_load(load_id):
-            return
         snapshots = vehicle_snapshots(vehicle_reports, self._settings.time_zone)
         observed = trips.observations_of(snapshots)
         day = day_part("local_s")
-        self._observations.commit(load_id, observed.withColumn(PART, day))
+        self._observations.commit(load_id, observed.withColumn(PART, day), gather=False)
 
         with cached(observed.select("vehicle_id", day.alias("day")).distinct()) as touched:
             days = distinct_parts(touched, F.col("day"))
@@ -55,10 +57,6 @@ class VehicleTrips:
                 self._update_day_ends(load_id, groups, touched, days)
                 self._update_trips(load_id, groups, touched, days)
 
-    def read(self) -> DataFrame:
-        """One row per ride."""
-        return self._trips.read().select(*trips.TRIP_COLUMNS)
-
     def _groups_per_day(self, touched: DataFrame, days: list[str]) -> DataFrame:
         stored = self._observations.read(days).withColumn("day", day_part("local_s"))
         relevant = join_null_safe(stored, touched, _VEHICLE_DAY, "left_semi")

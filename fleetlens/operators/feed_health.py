@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
 from fleetlens.functions.json_text import with_parsed_json
-from fleetlens.operators.relational import union_all
+from fleetlens.operators.relational import join_null_safe, union_all
 from fleetlens.operators.timeline import Timeline
 
 
@@ -79,7 +79,7 @@ def report_staleness_hourly(
         return F.expr(f"min(if(100 * up_to_here >= {percent} * (reports - undated), age_s, NULL))")
 
     return (
-        ranked.join(counts, keys)
+        join_null_safe(ranked, counts, keys, "inner")
         .groupBy(*counts.columns)
         .agg(percentile(50).alias("median_age_s"), percentile(95).alias("p95_age_s"))
     )

@@ -1,15 +1,12 @@
 """Where to take vehicles from, and where to bring them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.logic import share
-from fleetlens.operators.relational import union_all
+from fleetlens.operators.assignment import shortest_moves_first
 from fleetlens.operators.spatial import nearness, stations_within_radius
-from fleetlens.operators.timeline import so_far
-from fleetlens.sources.parquet import materialize, materialize_measured
-
-_MOVE_ORDER = ("dist_m", "from_station_id", "to_station_id")
+from fleetlens.sources.parquet import materialize
 
 
 def rebalancing_donors(
@@ -71,58 +68,18 @@ def rebalancing_moves(
 
     Stations are judged by their latest plausible count, and shorter moves are served first.
     """
-    stock = materialize(
+    stock = (
         station_reports.where("last_reported IS NOT NULL AND num_bikes_available >= 0")
         .groupBy("station_id", F.col("num_bikes_available").alias("bikes"))
         .agg(F.max("last_reported").alias("last_reported"))
         .groupBy("station_id")
         .agg(F.expr("max_by(bikes, struct(last_reported, -bikes)) AS bikes"))
+        .selectExpr(
+            "station_id",
+            f"bikes > {keep_bikes} AS gives",
+            f"greatest(bikes - {keep_bikes}, {want_bikes} - bikes) AS amount",
+        )
+        .where("amount > 0")
         .join(stations.select("station_id", "latitude", "longitude"), "station_id")
     )
-    givers = stock.selectExpr(
-        "station_id AS from_station_id",
-        f"bikes - {keep_bikes} AS spare",
-        "latitude AS lat",
-        "longitude AS lon",
-    ).where("spare > 0")
-    takers = stock.selectExpr(
-        "station_id AS to_station_id", f"{want_bikes} - bikes AS need", "latitude", "longitude"
-    ).where("need > 0")
-    candidates = stations_within_radius(givers, takers, radius_m)
-    return assign_shortest_first(candidates.select(*_MOVE_ORDER, "spare", "need"))
-
-
-def assign_shortest_first(candidates: DataFrame) -> DataFrame:
-    """The moves that result from serving candidates one by one, shortest first, found in parallel.
-
-    A candidate has ``from_station_id`` with its ``spare``, ``to_station_id`` with its ``need``,
-    and ``dist_m``. It would move the lesser of the two amounts. It is certain to do so if both
-    stations could afford that even after all their shorter candidates had done the same. Each
-    pass settles all such candidates at once, and the shortest one is always among them.
-    """
-    settled = []
-    while True:
-        judged, undecided = materialize_measured(
-            candidates.withColumn("vehicles", F.least("spare", "need")).withColumn(
-                "certain", _affords("from_station_id", "spare") & _affords("to_station_id", "need")
-            ),
-            F.expr("count_if(NOT certain)"),
-        )
-        settled.append(judged.where("certain"))
-        if not undecided:
-            moves = union_all(settled)
-            return moves.select("from_station_id", "to_station_id", "vehicles", "dist_m")
-        candidates = (
-            judged.withColumn("need", _left_over("to_station_id", "need"))
-            .withColumn("spare", _left_over("from_station_id", "spare"))
-            .where("spare > 0 AND need > 0")
-        )
-
-
-def _affords(station: str, amount: str) -> Column:
-    in_turn = so_far(Window.partitionBy(station).orderBy(*_MOVE_ORDER))
-    return F.sum("vehicles").over(in_turn) <= F.col(amount)
-
-
-def _left_over(station: str, amount: str) -> Column:
-    return F.expr(f"{amount} - sum(if(certain, vehicles, 0)) OVER (PARTITION BY {station})")
+    return shortest_moves_first(materialize(stock), radius_m)

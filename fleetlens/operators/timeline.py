@@ -136,7 +136,10 @@ class Timeline:
         running: Mapping[str, Column],
     ) -> DataFrame:
         """Neighbours and sums as far as a slice knows them; its first row adds nothing yet."""
-        window = Window.partitionBy("_hash", "_lane").orderBy(*self.sort_order)
+        # The other columns never decide the order. Naming them keeps the optimizer from pruning
+        # the two uses of this window differently, so that they share one scan and one shuffle.
+        others = [name for name in lanes.columns if name not in ("_hash", "_lane", *self.order)]
+        window = Window.partitionBy("_hash", "_lane").orderBy(*self.sort_order, *others)
         neighbours = {
             "_is_first": F.lag(F.lit(False), 1, True).over(window),
             "_is_last": F.lead(F.lit(False), 1, True).over(window),

@@ -61,10 +61,14 @@ class LedgerTable:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
-    def commit(self, load_id: str, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
+    def commit(
+        self, load_id: str, rows: DataFrame, replacing: Iterable[str] = (), gather: bool = True
+    ) -> None:
         """Empty the partitions in ``replacing`` and add ``rows``, unless the load was applied.
 
         The column ``PART`` of ``rows`` names their partitions, in text that suits a folder name.
+        Each partition's rows are gathered into a few well-sized files. Rows that already arrive
+        roughly partition by partition can do without that shuffle.
         """
         if self.has_load(load_id):
             return
@@ -75,6 +79,8 @@ class LedgerTable:
                 rows = rows.unionByName(self.read([part]).withColumn(PART, F.lit(part)))
                 replaced.add(part)
 
+        if gather:
+            rows = rows.hint("rebalance", PART)
         number = entry["number"] + 1
         written = self._write(rows, f"{number}-{uuid.uuid4().hex[:12]}")
         current = {part: old for part, old in entry["folders"].items() if part not in replaced}
@@ -99,7 +105,7 @@ class LedgerTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new folder, and return the folder of each partition among them."""
         target = f"{self.path}/data/{folder}"
-        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(target)
+        rows.write.partitionBy(PART).parquet(target)
         parts = (path.rpartition("=")[2] for path in self._files.glob(f"{target}/{PART}=*"))
         return {part: f"{folder}/{PART}={part}" for part in parts}
 

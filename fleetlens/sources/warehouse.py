@@ -139,8 +139,8 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
     def holds(self, table: Table) -> bool:
-        """Whether a table has been written."""
-        return FileSystem(self.spark, self.root).exists(self.path(table))
+        """Whether a table has been written to the end."""
+        return FileSystem(self.spark, self.root).exists(f"{self.path(table)}/_SUCCESS")
 
     def stored_tables(self) -> list[Table]:
         """The declared tables that have been written."""

@@ -5,12 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.incremental.loads import day_part
+from fleetlens.session import temporary_conf
 from fleetlens.sources.ledger import PART, LedgerTable
-from fleetlens.streaming.runner import disk_backed_state, stream_into
+from fleetlens.streaming import runner
 
 # The partition of alerts on windows that were still open when the input ended.
 _PROVISIONAL = "provisional"
 
+# The default store keeps all state on the heap, which the windows of a long backlog would exhaust.
+# These apply unless the session has settings of its own.
+_DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class DryStationAlerts:
     """Watches station reports that arrive in order of download.
@@ -22,13 +33,23 @@ class DryStationAlerts:
     def __init__(
         self, spark: SparkSession, path: str, length: str = "2 hours", slide: str = "30 minutes"
     ):
-        self.path = path
+        self._checkpoint = f"{path}/checkpoint"
         self._spark = spark
         self._window = F.window("fetched_at", length, slide)
         self._alerts = LedgerTable(spark, f"{path}/alerts")
 
-    def start(self, station_reports: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start storing alerts as their windows close."""
+    def start(
+        self,
+        station_reports: DataFrame,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start storing alerts as their windows close.
+
+        The state is a few windows per station, and every state partition costs files in every
+        batch. So there is one per core by default, however many the session shuffles into. The
+        number is fixed when the stream first starts.
+        """
         windows = (
             station_reports.where(
                 "station_id IS NOT NULL AND is_renting AND num_bikes_available IS NOT NULL"
@@ -42,18 +63,11 @@ class DryStationAlerts:
                 F.expr("sum(int(num_bikes_available != 0)) AS stocked_reports"),
             )
         )
-        with disk_backed_state(self._spark):
-            return stream_into(self, windows, interval)
-
-    def apply_load(self, load_id: str, closed_windows: DataFrame) -> None:
-        """Store the alerts of closed windows, and withdraw those that ``finish`` anticipated."""
-        if self._alerts.has_load(load_id):
-            # A replayed batch must still be computed, or the stream's state would not advance.
-            closed_windows.write.format("noop").mode("overwrite").save()
-            return
-        day = day_part(F.unix_seconds("window_start"))
-        alerts = _dry_windows(closed_windows).withColumn(PART, day)
-        self._alerts.commit(load_id, alerts, replacing=[_PROVISIONAL])
+        writer = windows.writeStream.foreachBatch(self._store)
+        conf = {key: self._spark.conf.get(key, value) for key, value in _DISK_BACKED_STATE.items()}
+        partitions = state_partitions or self._spark.sparkContext.defaultParallelism
+        with temporary_conf(self._spark, {**conf, "spark.sql.shuffle.partitions": str(partitions)}):
+            return runner.start(writer, self._checkpoint, interval)
 
     def finish(self) -> None:
         """After the input has ended, assess the open windows on what they hold.
@@ -63,7 +77,7 @@ class DryStationAlerts:
         loads = self._alerts.loads()
         if not loads:
             return
-        state = self._spark.read.format("statestore").load(f"{self.path}/checkpoint")
+        state = self._spark.read.format("statestore").load(self._checkpoint)
         open_windows = state.selectExpr(
             "key.*",
             "value.count AS reports",
@@ -78,6 +92,17 @@ class DryStationAlerts:
         """One row per station and window with an alert."""
         return self._alerts.read()
 
+    def _store(self, closed_windows: DataFrame, batch: int) -> None:
+        """Store the alerts of closed windows, and withdraw those that ``finish`` anticipated."""
+        load_id = f"batch-{batch}"
+        if self._alerts.has_load(load_id):
+            # A replayed batch must still be computed, or the stream's state would not advance.
+            closed_windows.write.format("noop").mode("overwrite").save()
+            return
+        day = day_part(F.unix_seconds("window_start"))
+        alerts = _dry_windows(closed_windows).withColumn(PART, day)
+        self._alerts.commit(load_id, alerts, replacing=[_PROVISIONAL])
+
 
 def _dry_windows(windows: DataFrame) -> DataFrame:
     return windows.where("stocked_reports = 0 AND first_poll < last_poll").selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.incremental.loads import day_part, distinct_parts
+from fleetlens.incremental.loads import LoadedTable, day_part, distinct_parts
 from fleetlens.operators.relational import join_null_safe
 from fleetlens.operators.trips import OBSERVED
 from fleetlens.sources.ledger import PART, LedgerTable
@@ -19,7 +19,7 @@ def is_timely(tolerance_s: int) -> Column:
     return F.isnotnull("bike_id") & on_time.eqNullSafe(True)
 
 
-class TimelyObservations:
+class TimelyObservations(LoadedTable):
     """Splits vehicle reports into distinct timely observations and the reports that are not timely.
 
     Feed it with ``stream_into``. A batch is deduplicated and then compared with the few stored
@@ -28,12 +28,20 @@ class TimelyObservations:
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance_s: int = clock.HOUR_S):
-        self.path = path
         self._timely = is_timely(tolerance_s)
         self._observations = LedgerTable(spark, f"{path}/observations")
         self._set_aside = LedgerTable(spark, f"{path}/set_aside")
+        super().__init__(path, self._set_aside)
 
-    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+    def read(self) -> DataFrame:
+        """The observations so far."""
+        return self._observations.read()
+
+    def read_set_aside(self) -> DataFrame:
+        """The reports that were not timely, unchanged."""
+        return self._set_aside.read()
+
+    def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Append a batch's new observations to one table and its other reports to a second."""
         arrived = vehicle_reports.where(self._timely).select(
             F.col("bike_id").alias("vehicle_id"),
@@ -48,11 +56,3 @@ class TimelyObservations:
         fetch_day = day_part(F.unix_seconds("fetched_at"))
         untimely = vehicle_reports.where(~self._timely)
         self._set_aside.commit(load_id, untimely.withColumn(PART, fetch_day))
-
-    def read(self) -> DataFrame:
-        """The observations so far."""
-        return self._observations.read()
-
-    def read_set_aside(self) -> DataFrame:
-        """The reports that were not timely, unchanged."""
-        return self._set_aside.read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.incremental.loads import cached, day_part
+from fleetlens.incremental.loads import LoadedTable, cached, day_part
 from fleetlens.operators import trips
 from fleetlens.operators.runs import open_ended_runs, stitch_runs
 from fleetlens.settings import TripRules
@@ -23,7 +23,7 @@ _WHOLE = "all"
 _PROVISIONAL = "provisional"
 
 
-class LiveTrips:
+class LiveTrips(LoadedTable):
     """Rides on the UTC clock, each stored once a report shows that it has ended.
 
     Feed it with ``stream_into``. Reports without a vehicle id, or dated more than ``tolerance_s``
@@ -36,7 +36,6 @@ class LiveTrips:
     def __init__(
         self, spark: SparkSession, path: str, rules: TripRules = TripRules(), tolerance_s: int = 600
     ):
-        self.path = path
         self._rules = rules
         self._rule = trips.movement_rule(rules.jitter_m)
         self._tolerance_s = tolerance_s
@@ -44,15 +43,32 @@ class LiveTrips:
         self._trips = LedgerTable(spark, f"{path}/trips")
         self._open_groups = LedgerTable(spark, f"{path}/open_groups")
         self._waiting = LedgerTable(spark, f"{path}/waiting")
+        super().__init__(path, self._waiting)
 
-    def apply_load(self, load_id: str, vehicle_reports: DataFrame) -> None:
+    def finish(self) -> None:
+        """After the input has ended, close all open groups and treat them like any other.
+
+        The state is only read. If the stream resumes, its next batch withdraws these rides.
+        """
+        loads = self.loads()
+        if loads:
+            closed = self._as_trips(self._continue_groups(self._waiting.read()))
+            _replace(self._trips, f"finish-{len(loads)}", closed, _PROVISIONAL)
+
+    def read(self) -> DataFrame:
+        """One row per ride."""
+        return self._trips.read()
+
+    def rows_left_out(self) -> int:
+        """The number of reports so far that had no vehicle id or were not timely."""
+        return self._progress.read().agg(F.sum("left_out")).first()[0]
+
+    def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Take in one batch.
 
         A table is committed before those that it is derived from. When a stopped batch is
         replayed, whatever remains to be written thus still finds its inputs unchanged.
         """
-        if self._waiting.has_load(load_id):
-            return
         timely = is_timely(self._tolerance_s)
         progress = vehicle_reports.agg(
             F.count_if(~timely).alias("left_out"), F.max("fetched_at").alias("fetched_at")
@@ -72,24 +88,6 @@ class LiveTrips:
             _replace(self._open_groups, load_id, groups.where("is_last"))
         _replace(self._waiting, load_id, observations.where(~is_ripe).distinct())
 
-    def finish(self) -> None:
-        """After the input has ended, close all open groups and treat them like any other.
-
-        The state is only read. If the stream resumes, its next batch withdraws these rides.
-        """
-        loads = self._waiting.loads()
-        if loads:
-            closed = self._as_trips(self._continue_groups(self._waiting.read()))
-            _replace(self._trips, f"finish-{len(loads)}", closed, _PROVISIONAL)
-
-    def read(self) -> DataFrame:
-        """One row per ride."""
-        return self._trips.read()
-
-    def rows_left_out(self) -> int:
-        """The number of reports so far that had no vehicle id or were not timely."""
-        return self._progress.read().agg(F.sum("left_out")).first()[0]
-
     def _continue_groups(self, observations: DataFrame) -> DataFrame:
         new = open_ended_runs(trips.vehicle_tracks(observations), self._rule)
         carried = self._open_groups.read(like=new)

@@ -4,15 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.incremental.latest import StationDimension
-from fleetlens.incremental.loads import split_by_fetch_time
+from fleetlens.incremental.loads import backfill, split_by_fetch_time
 from fleetlens.incremental.marts import StationUtilization
 from fleetlens.incremental.trips import VehicleTrips
 from fleetlens.plans.catalog import expected_sql
 from fleetlens.sources import ledger
 from fleetlens.sources.inputs import read_input
 from fleetlens.sources.ledger import LedgerTable
-from tests.builders import NOON, frame, input_frame, report
+from tests.builders import NOON, at, frame, input_frame, report
 from tests.compare import assert_same, rows_of, run_duckdb
+from tests.messy_fleet import AUTUMN_CHANGE
 from tests.stops import stopped_at_commit
 
 MIDNIGHT = 12 * 3_600
@@ -79,6 +80,16 @@ def test_order_repeats_and_stops_change_nothing(spark, messy_dir, tmp_path, kind
     assert_same(kind(spark, str(tmp_path)).read(), run_duckdb(expected_sql(job), messy_dir))
 
 
+def test_a_backfill_goes_on_after_a_stop_and_when_the_input_has_grown(spark, messy_dir, tmp_path):
+    reports = read_input(spark, messy_dir, "station_reports")
+    mart = StationUtilization(spark, str(tmp_path))
+    with stopped_at_commit(1):
+        backfill(mart, reports.where(F.col("fetched_at") < at(AUTUMN_CHANGE)))
+    for _ in range(2):
+        stored = backfill(mart, reports)
+    assert_same(stored, run_duckdb(expected_sql("incremental_station_utilization"), messy_dir))
+
+
 def test_a_late_report_rewrites_only_its_own_day(spark, tmp_path):
     def load(*days: int):
         rows = [{"station_id": "s", "last_reported": NOON + DAY * day} for day in days]

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from fleetlens.operators import graph
-from fleetlens.operators.rebalancing import assign_shortest_first
+from fleetlens.operators.assignment import assign_in_order, shortest_moves_first
+from fleetlens.operators.spatial import stations_within_radius
 from fleetlens.plans.catalog import expected_sql
 from fleetlens.plans.network import jobs as network
 from fleetlens.plans.stations import jobs as stations
@@ -106,10 +107,31 @@ def test_parallel_assignment_equals_serving_candidates_one_by_one(spark):
     candidates = [(rng.randint(1, 40), g, t) for g in spare for t in need if rng.random() < 0.2]
     ddl = "dist_m double, from_station_id string, to_station_id string, spare bigint, need bigint"
     rows = frame(spark, ddl, [(dist_m, g, t, spare[g], need[t]) for dist_m, g, t in candidates])
-    moves = rows_of(assign_shortest_first(rows), "from_station_id", "to_station_id", "vehicles")
+    moves = rows_of(assign_in_order(rows), "from_station_id", "to_station_id", "vehicles")
     assert moves == one_by_one(candidates, spare, need)
 
 
+def test_pooling_stations_at_one_position_changes_no_move(spark):
+    rng, step = random.Random(8), 2**-9
+    # A crowd with two neighbours, and elsewhere two positions exactly as far from a third.
+    crowds = {(0.0, 0.0): 300, (0.001, 0.0): 5, (0.0, 0.003): 1}
+    crowds |= {(0.0, 8 - step): 6, (0.0, 8.0): 6, (0.0, 8 + step): 6}
+    rows = [
+        (f"{rng.random():.9f}", *site, rng.random() < 0.4, rng.randint(1, 3))
+        for site, count in crowds.items()
+        for _ in range(count)
+    ]
+    rows += [("well stocked", 0.0, 8.0, True, 7), ("absurd", 0.002, 0.002, True, 10**12)]
+    ddl = "station_id string, latitude double, longitude double, gives boolean, amount bigint"
+    stock = frame(spark, ddl, rows)
+    givers = stock.where("gives").selectExpr("station_id giver", "latitude lat", "longitude lon")
+    pairs = stations_within_radius(givers, stock.where("NOT gives"), 1_000)
+    amounts = dict(rows_of(stock, "station_id", "amount"))
+    expected = one_by_one(rows_of(pairs, "dist_m", "giver", "station_id"), amounts, amounts)
+    moves = shortest_moves_first(stock, 1_000, pool_above=1)
+    assert rows_of(moves, "from_station_id", "to_station_id", "vehicles") == expected
+
+
 def test_rebalancing_moves(spark, messy_dir):
     latest = f"""
         SELECT DISTINCT ON (station_id) station_id, latitude, longitude, num_bikes_available

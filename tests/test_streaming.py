@@ -89,7 +89,9 @@ def test_alerts_are_stored_as_windows_close(spark, tmp_path):
     polls = [{**empty, "fetched_at": at(NOON + second)} for second in (0, 60, 4_000, 4_060)]
     write_input(tmp_path, "station_reports", polls)
     alerts = DryStationAlerts(spark, str(tmp_path / "out"), length="1 hour", slide="1 hour")
-    await_all(alerts.start(stream_input(spark, str(tmp_path), "station_reports")))
+    conf = spark.conf.getAll
+    await_all(alerts.start(stream_input(spark, str(tmp_path), "station_reports"), None, 2))
+    assert spark.conf.getAll == conf
     assert rows_of(alerts.read(), "window_start") == [(at(NOON),)]
     alerts.finish()
     assert rows_of(alerts.read(), "window_start") == [(at(NOON),), (at(NOON + 3_600),)]
