@@ -11,23 +11,22 @@ def is_finite_sql(*values: str) -> str:
     return f"abs({' + '.join(values)}) < double('inf')"
 
 
-def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """SQL for the great-circle metres between two points in degrees.
+def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """The great-circle metres between two points, given as names of columns in degrees.
 
     The distance is null unless all four coordinates are finite numbers. The squared half chord
     is clamped because rounding can push it past 1 for points on opposite sides of the globe.
     """
-    half_chord_squared = (
-        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
-        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    )
-    arc = f"{2 * EARTH_RADIUS_M}D * asin(sqrt(least(greatest({half_chord_squared}, 0D), 1D)))"
-    return f"if({is_finite_sql(lat1, lon1, lat2, lon2)}, {arc}, NULL)"
+    clamped = f"least(greatest({_half_chord_squared(lat1, lon1, lat2, lon2)}, 0D), 1D)"
+    return F.expr(f"if({is_finite_sql(lat1, lon1, lat2, lon2)}, {_arc_m(clamped)}, NULL)")
 
 
-def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """The same distance as a column, between the points in four named columns."""
-    return F.expr(haversine_sql(lat1, lon1, lat2, lon2))
+def nearby_haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL for the same distance without the guards, for join conditions that must stay small.
+
+    It is NaN where a guard would have acted, and NaN is never below a radius.
+    """
+    return _arc_m(_half_chord_squared(lat1, lon1, lat2, lon2))
 
 
 def earth_centred_sql(lat: str, lon: str) -> tuple[str, str, str]:
@@ -63,3 +62,14 @@ def inside_ring(edges: Column, lat: Column, lon: Column) -> Column:
         return spans_latitude & (lon < edge["lon1"] + along * (edge["lon2"] - edge["lon1"]))
 
     return F.size(F.filter(edges, crossed)) % 2 == 1
+
+
+def _half_chord_squared(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (
+        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    )
+
+
+def _arc_m(half_chord_squared: str) -> str:
+    return f"{2 * EARTH_RADIUS_M}D * asin(sqrt({half_chord_squared}))"

@@ -15,12 +15,20 @@ from fleetlens.operators.trips import IN_SERVICE, TRIP_KEY
 from fleetlens.settings import SNAP_RADIUS_M
 
 
-def snap_trips(
-    trips: DataFrame, stations: DataFrame, ends: Sequence[str], radius_m: float = SNAP_RADIUS_M
+def snap_trip_end(
+    trips: DataFrame, stations: DataFrame, end: str, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
-    """Add ``<end>_station_id``, the nearest station, for the ``"start"``, ``"end"`` or both."""
-    positions = {f"{end}_station_id": (f"{end}_lat", f"{end}_lon") for end in ends}
-    return snap_to_nearest_station(trips, stations, radius_m, positions)
+    """Add ``<end>_station_id``, the station nearest to each trip's ``"start"`` or ``"end"``."""
+    at = (f"{end}_lat", f"{end}_lon")
+    return snap_to_nearest_station(trips, stations, radius_m, at, f"{end}_station_id")
+
+
+def trip_endpoints(trips: DataFrame, keep: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """Two points per trip, with ``endpoint`` saying which is the ``'start'`` and the ``'end'``."""
+    return trips.selectExpr(
+        *keep,
+        "stack(2, 'start', start_lat, start_lon, 'end', end_lat, end_lon) AS (endpoint, lat, lon)",
+    )
 
 
 def identified(trips: DataFrame) -> DataFrame:
@@ -32,7 +40,7 @@ def station_departures(
     trips: DataFrame, stations: DataFrame, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
     """The trips of known vehicles that start at a station, wherever they end."""
-    snapped = snap_trips(identified(trips), stations, ["start"], radius_m)
+    snapped = snap_trip_end(identified(trips), stations, "start", radius_m)
     return snapped.where("start_station_id IS NOT NULL")
 
 
@@ -44,8 +52,16 @@ def snap_trip_endpoints(
         "CASE WHEN start_station_id = end_station_id THEN 'same_station' "
         "WHEN start_station_id != end_station_id THEN 'flow' ELSE 'unsnapped' END"
     )
-    snapped = snap_trips(identified(trips), stations, ["start", "end"], radius_m)
-    return snapped.withColumn("kind", kind)
+    points = trip_endpoints(identified(trips), keep=trips.columns)
+    return (
+        snap_to_nearest_station(points, stations, radius_m)
+        .groupBy(*trips.columns)
+        .agg(
+            F.expr("max(if(endpoint = 'start', station_id, NULL)) AS start_station_id"),
+            F.expr("max(if(endpoint = 'end', station_id, NULL)) AS end_station_id"),
+        )
+        .withColumn("kind", kind)
+    )
 
 
 def trip_od_pairs(
@@ -100,14 +116,6 @@ def strongest_station_flows(flows_hourly: DataFrame, stations: DataFrame, k: int
     ).orderBy("position")
 
 
-def trip_endpoints(trips: DataFrame) -> DataFrame:
-    """Two points per trip, with ``endpoint`` saying which is the ``'start'`` and the ``'end'``."""
-    return trips.selectExpr(
-        *TRIP_KEY,
-        "stack(2, 'start', start_lat, start_lon, 'end', end_lat, end_lon) AS (endpoint, lat, lon)",
-    )
-
-
 def stations_near_trip_ends(
     trips: DataFrame, stations: DataFrame, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:

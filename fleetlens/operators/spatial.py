@@ -5,70 +5,30 @@ comes within the radius of it, and a point looks only in its own cube. A chord i
 than its arc, so no pair is missed, and neither the poles nor the 180th meridian are special. The
 exact distance then decides.
 
-No join is hinted. Spark broadcasts the stations while their size allows it; beyond that it
+No join is hinted. Spark broadcasts the listed stations while their size allows it; beyond that it
 shuffles by cube and splits the cubes in which points crowd.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import earth_centred_sql, haversine_m, haversine_sql, is_finite_sql
+from fleetlens.functions import geo
 from fleetlens.operators.relational import is_smaller_than
 from fleetlens.settings import SNAP_RADIUS_M
 from fleetlens.sources.parquet import materialize
 
-# The most stations that are kept as one list, and an input too small to be worth checking for it.
-_MAX_STATIONS_PER_CUBE = 1_000
-_UNCHECKED_BYTES = 64 << 10
-
 # With cubes at least this wide, the three indexes of a cube fit one 64-bit key.
 _MIN_SIDE_M = 8.0
 _INDEX_BITS = 21
 _ROUNDING_MARGIN_M = 0.001
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """The cubes for a search within ``radius_m``."""
-
-    radius_m: float
-
-    @property
-    def side_m(self) -> float:
-        """The length of a cube's edge."""
-        return max(self.radius_m, _MIN_SIDE_M)
-
-    def cube_of(self, lat: str, lon: str) -> Column:
-        """The key of the cube that holds a point."""
-        return _cube_key(*map(self._index_sql, earth_centred_sql(lat, lon)))
-
-    def list_under_cubes(self, stations: DataFrame) -> DataFrame:
-        """Repeat each located station for every ``_cube`` that has a point within its radius."""
-        side, reach = f"{self.side_m}D", f"{self.radius_m + _ROUNDING_MARGIN_M}D"
-        axes = dict(zip(("_x", "_y", "_z"), earth_centred_sql("latitude", "longitude")))
-        listed = stations.where(is_finite_sql("latitude", "longitude")).selectExpr(
-            "*", *(f"{metres} AS {axis}" for axis, metres in axes.items())
-        )
-        for axis in axes:
-            first, last = self._index_sql(f"{axis} - {reach}"), self._index_sql(f"{axis} + {reach}")
-            listed = listed.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_index")
-        squared_gap = " + ".join(
-            f"pow(greatest(abs({axis} - ({axis}_index + 0.5D) * {side}) - {side} / 2, 0), 2)"
-            for axis in axes
-        )
-        cube = _cube_key(*(f"{axis}_index" for axis in axes)).alias("_cube")
-        return listed.where(f"{squared_gap} <= pow({reach}, 2)").select(*stations.columns, cube)
-
-    def _index_sql(self, metres: str) -> str:
-        return f"floor(({metres}) / {self.side_m}D)"
+# Stations from an input this small are safe to broadcast however many cubes they are listed under.
+_SMALL_INPUT_BYTES = 256 << 10
+_AXES = ("_x", "_y", "_z")
 
 
 def haversine_distance(pairs: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str) -> DataFrame:
     """Add ``distance_m``, the great-circle distance between the two points of each row."""
-    return pairs.withColumn("distance_m", haversine_m(lat1, lon1, lat2, lon2))
+    return pairs.withColumn("distance_m", geo.haversine_m(lat1, lon1, lat2, lon2))
 
 
 def stations_within_radius(
@@ -82,14 +42,7 @@ def stations_within_radius(
     ``at`` names the points' coordinates. Stations have ``latitude`` and ``longitude``, and share
     no column name with the points.
     """
-    grid = _Grid(radius_m)
-    return (
-        points.withColumn("_cube", grid.cube_of(*at))
-        .join(grid.list_under_cubes(stations), "_cube")
-        .withColumn("dist_m", haversine_m(*at, "latitude", "longitude"))
-        .where(F.col("dist_m") < radius_m)
-        .drop("_cube")
-    )
+    return _StationGrid(stations, radius_m).within_radius(points, at, "inner")
 
 
 def nearness(*point_key: str, station_id: str = "station_id") -> Column:
@@ -102,62 +55,83 @@ def snap_to_nearest_station(
     points: DataFrame,
     stations: DataFrame,
     radius_m: float = SNAP_RADIUS_M,
-    positions: Mapping[str, tuple[str, str]] | None = None,
+    at: tuple[str, str] = ("lat", "lon"),
+    name: str = "station_id",
 ) -> DataFrame:
-    """Add the id of the nearest station within the radius, or null. Ties go to the lowest id.
-
-    ``positions`` maps each new column to the coordinates it is found from; by default that is
-    ``station_id`` from ``lat`` and ``lon``.
+    """Add as ``name`` the id of the nearest station within the radius, or null.
 
-    A point meets its cube's stations as one short list, so points are neither repeated nor
-    regrouped. Stations that share a position are first reduced to the one that would win. If a
-    cube is crowded even then, the lists give way to a join and an aggregation.
+    Ties go to the lowest id, null last. The nearest station is the one that no rival beats, and
+    asking that with an anti-join spares the points a sort and a regrouping. Stations that share a
+    position are first reduced to the one that would win, so a default position given to many
+    stations does not multiply the pairs.
     """
-    positions = positions or {"station_id": ("lat", "lon")}
-    grid = _Grid(radius_m)
-    sites = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias("station_id"))
-    if not is_smaller_than(sites, _UNCHECKED_BYTES):
-        # Listings repeat each station many times. Stored, the sites show Spark their true size.
-        sites = materialize(sites)
-        sizes = grid.list_under_cubes(sites).groupBy("_cube").count()
-        if not sizes.where(F.col("count") > _MAX_STATIONS_PER_CUBE).isEmpty():
-            return _snap_by_pairs(points, sites, radius_m, positions)
-
-    lists = (
-        grid.list_under_cubes(sites)
-        .groupBy("_cube")
-        .agg(F.expr("collect_list(struct(latitude, longitude, station_id)) AS _sites"))
+    sites = (
+        stations.groupBy("latitude", "longitude")
+        .agg(F.min("station_id").alias("id"))
+        .selectExpr("latitude", "longitude", "struct(isnull(id), id, latitude, longitude) AS _site")
+    )
+    grid = _StationGrid(sites, radius_m)
+    rivals = grid.listed.toDF("_rival_lat", "_rival_lon", "_rival", "_cube")
+    rival_m = geo.nearby_haversine_sql(*at, "_rival_lat", "_rival_lon")
+    is_beaten = f"struct({rival_m} AS dist_m, _rival AS _site) < struct(dist_m, _site)"
+    return (
+        grid.with_own_cube(grid.within_radius(points, at, "left"), at)
+        .join(rivals, F.expr(f"_own_cube = _cube AND {is_beaten}"), "left_anti")
+        .selectExpr(*points.columns, f"_site.id AS {name}")
     )
-    winner = f"if(_best.dist_m < {radius_m}D, _best.id, NULL)"
-    for name, at in positions.items():
-        rank = _rank_sql(haversine_sql(*at, "site.latitude", "site.longitude"), "site.station_id")
-        points = (
-            points.withColumn("_cube", grid.cube_of(*at))
-            .join(lists, "_cube", "left")
-            .withColumn("_best", F.expr(f"array_min(transform(_sites, site -> {rank}))"))
-            .selectExpr(*points.columns, f"{winner} AS {name}")
-        )
-    return points
 
 
-def _snap_by_pairs(
-    points: DataFrame, sites: DataFrame, radius_m: float, positions: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    snapped = points = materialize(points)
-    for name, at in positions.items():
-        nearest = (
-            stations_within_radius(points.select(*at).distinct(), sites, radius_m, at)
-            .groupBy(*at)
-            .agg(F.expr(f"min({_rank_sql('dist_m', 'station_id')}).id AS {name}"))
+class _StationGrid:
+    """Stations ``listed`` once for every ``_cube`` in which a point could be within the radius."""
+
+    def __init__(self, stations: DataFrame, radius_m: float):
+        self._radius_m = radius_m
+        self._side = f"{max(radius_m, _MIN_SIDE_M)}D"
+        self.listed = self._list_under_cubes(stations)
+        if not is_smaller_than(stations, _SMALL_INPUT_BYTES):
+            # Spark can foresee neither how listings collapse into stations nor how the cubes
+            # multiply them. Once they are stored, it decides on a broadcast by their true size.
+            self.listed = materialize(self.listed)
+
+    def with_own_cube(self, points: DataFrame, at: tuple[str, str]) -> DataFrame:
+        """Add ``_own_cube``, the key of the cube that holds each point."""
+        indexes = map(self._index, geo.earth_centred_sql(*at))
+        return points.selectExpr("*", f"{_cube_key(*indexes)} AS _own_cube")
+
+    def within_radius(self, points: DataFrame, at: tuple[str, str], how: str) -> DataFrame:
+        """Join points with the stations within the radius, and add ``dist_m``."""
+        dist_m = geo.nearby_haversine_sql(*at, "latitude", "longitude")
+        return (
+            self.with_own_cube(points, at)
+            .join(self.listed, F.expr(f"_own_cube = _cube AND {dist_m} < {self._radius_m}D"), how)
+            .selectExpr("* EXCEPT (_own_cube, _cube)", f"{dist_m} AS dist_m")
+        )
+
+    def _list_under_cubes(self, stations: DataFrame) -> DataFrame:
+        reach = f"{self._radius_m + _ROUNDING_MARGIN_M}D"
+        position = zip(_AXES, geo.earth_centred_sql("latitude", "longitude"))
+        cubes = stations.where(geo.is_finite_sql("latitude", "longitude")).selectExpr(
+            "*", *(f"{metres} AS {axis}" for axis, metres in position)
         )
-        snapped = snapped.join(nearest, list(at), "left")
-    return snapped.select(*points.columns, *positions)
+        for axis in _AXES:
+            first, last = self._index(f"{axis} - {reach}"), self._index(f"{axis} + {reach}")
+            cubes = cubes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_index")
+
+        centre = {axis: f"({axis}_index + 0.5D) * {self._side}" for axis in _AXES}
+        gap = (f"greatest(abs({axis} - {centre[axis]}) - {self._side} / 2, 0)" for axis in _AXES)
+        # Points lie on the surface, which misses a cube whose centre is a whole side away from it.
+        altitude = f"{_length(*centre.values())} - {geo.EARTH_RADIUS_M}D"
+        key = _cube_key(*(f"{axis}_index" for axis in _AXES))
+        useful = cubes.where(f"{_length(*gap)} <= {reach} AND abs({altitude}) < {self._side}")
+        return useful.selectExpr(*stations.columns, f"{key} AS _cube")
+
+    def _index(self, metres: str) -> str:
+        return f"floor(({metres}) / {self._side})"
 
 
-def _rank_sql(dist_m: str, station_id: str) -> str:
-    """A struct that sorts stations by distance, then by id with null last."""
-    return f"struct({dist_m} AS dist_m, {station_id} IS NULL AS nameless, {station_id} AS id)"
+def _length(x: str, y: str, z: str) -> str:
+    return f"hypot({x}, hypot({y}, {z}))"
 
 
-def _cube_key(x: str, y: str, z: str) -> Column:
-    return F.expr(f"shiftleft({x}, {2 * _INDEX_BITS}) + shiftleft({y}, {_INDEX_BITS}) + {z}")
+def _cube_key(x: str, y: str, z: str) -> str:
+    return f"shiftleft({x}, {2 * _INDEX_BITS}) + shiftleft({y}, {_INDEX_BITS}) + {z}"

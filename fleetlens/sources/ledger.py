@@ -31,6 +31,10 @@ class LedgerTable:
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
 
+    def is_new(self) -> bool:
+        """Whether no load has been applied yet."""
+        return self._last_entry() is None
+
     def loads(self) -> list[str]:
         """The ids of the applied loads, oldest first."""
         names = (path.rpartition("/")[2] for path in self._files.glob(self._entry_path("*", "*")))

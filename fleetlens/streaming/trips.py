@@ -18,6 +18,7 @@ from fleetlens.settings import TripRules
 from fleetlens.sources.ledger import PART, LedgerTable
 from fleetlens.streaming.observations import is_timely
 
+_BEGINNING_S = -(2**63)
 _WHOLE = "all"
 # The partition of rides that were closed only because the input ended.
 _PROVISIONAL = "provisional"
@@ -27,7 +28,8 @@ class LiveTrips(LoadedTable):
     """Rides on the UTC clock, each stored once a report shows that it has ended.
 
     Feed it with ``stream_into``. Reports without a vehicle id, or dated more than ``tolerance_s``
-    from their download, are left out and counted.
+    from their download, are left out and counted. So are those that break the order of download
+    by more than the tolerance; ``VehicleTrips`` is the table that takes reports however late.
     """
 
     # Spark cannot prune columns inside a batch, so a stream should select these beforehand.
@@ -69,15 +71,18 @@ class LiveTrips(LoadedTable):
         A table is committed before those that it is derived from. When a stopped batch is
         replayed, whatever remains to be written thus still finds its inputs unchanged.
         """
-        timely = is_timely(self._tolerance_s)
+        # Only a file that lands out of order can hold a timely report that is behind the horizon.
+        earlier_horizon_s = self._horizon_s(without=load_id)
+        usable = is_timely(self._tolerance_s) & (F.col("last_reported") >= earlier_horizon_s)
         progress = vehicle_reports.agg(
-            F.count_if(~timely).alias("left_out"), F.max("fetched_at").alias("fetched_at")
+            F.lit(load_id).alias("load_id"),
+            F.count_if(~usable).alias("left_out"),
+            (F.max(F.unix_seconds("fetched_at")) - self._tolerance_s).alias("horizon_s"),
         )
-        self._progress.commit(load_id, progress.withColumn(PART, F.lit(_WHOLE)))
-        now_s = self._progress.read().agg(F.max(F.unix_seconds("fetched_at"))).first()[0]
-        is_ripe = F.col("local_s") < (now_s or 0) - self._tolerance_s
+        self._progress.commit(load_id, progress.withColumn(PART, F.lit(_WHOLE)), gather=False)
+        is_ripe = F.col("local_s") < self._horizon_s()
 
-        arrived = vehicle_reports.where(timely).selectExpr(
+        arrived = vehicle_reports.where(usable).selectExpr(
             "bike_id AS vehicle_id", "last_reported AS local_s", *trips.OBSERVED
         )
         observations = self._waiting.read(like=arrived).unionByName(arrived)
@@ -88,6 +93,13 @@ class LiveTrips(LoadedTable):
             _replace(self._open_groups, load_id, groups.where("is_last"))
         _replace(self._waiting, load_id, observations.where(~is_ripe).distinct())
 
+    def _horizon_s(self, without: str = "") -> int:
+        """The time before which no report can still arrive, going by all batches but one."""
+        if self._progress.is_new():
+            return _BEGINNING_S
+        batches = self._progress.read().where(F.col("load_id") != without)
+        return batches.agg(F.coalesce(F.max("horizon_s"), F.lit(_BEGINNING_S))).first()[0]
+
     def _continue_groups(self, observations: DataFrame) -> DataFrame:
         new = open_ended_runs(trips.vehicle_tracks(observations), self._rule)
         carried = self._open_groups.read(like=new)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from fleetlens.session import build_session
+from fleetlens.session import build_session, temporary_conf
 from fleetlens.sources.inputs import SCHEMAS
 from tests.builders import write_input
 from tests.messy_fleet import messy_tables
@@ -28,6 +28,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plan as for inputs that are all too large to broadcast."""
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at its three sizes."""

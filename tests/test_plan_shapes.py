@@ -10,6 +10,7 @@ from fleetlens.operators.snapshots import vehicle_snapshots
 from fleetlens.operators.timeline import SLICE
 from fleetlens.plans.catalog import all_jobs
 from fleetlens.plans.run import Run
+from fleetlens.session import temporary_conf
 from fleetlens.sources import feeds
 from fleetlens.sources.documents import flatten_entries, parse_documents
 from tests.compare import physical_plan
@@ -20,14 +21,6 @@ def run(spark, sample_dir) -> Run:
     return Run(spark, sample_dir)
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Plan as for inputs that are all too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -77,6 +70,15 @@ def test_no_broadcast_is_forced(spark, sample_dir, nothing_is_small, name):
     assert "Broadcast" not in physical_plan(all_jobs()[name](spark, sample_dir))
 
 
+@pytest.mark.parametrize("frame", ["enriched_trips", "departures", "flows_hourly"])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, run, capsys, frame):
+    """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    with temporary_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        getattr(run, frame).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
+
+
 def test_a_vehicle_with_all_the_reports_is_spread_over_many_slices(run):
     one_vehicle = vehicle_snapshots(run.table("vehicle_reports").withColumn("bike_id", F.lit("v")))
     tracks = trips.vehicle_tracks(trips.observations_of(one_vehicle))

@@ -15,13 +15,12 @@ STATIONS = "station_id string, latitude double, longitude double"
 AWKWARD_PLACES = [HOME, (0.0, 0.0), (-33.0, 180.0), (89.9999, 10.0), (-89.998, -120.0)]
 
 
-@pytest.fixture(autouse=True, params=["few stations", "many stations", "crowded cubes"])
+@pytest.fixture(autouse=True, params=["few stations", "too many to broadcast"])
 def regime(request, monkeypatch):
-    """Make the small inputs take each of the ways that larger ones would."""
+    """Make the small inputs also take the way that large ones would."""
     if request.param != "few stations":
-        monkeypatch.setattr(spatial, "_UNCHECKED_BYTES", 0)
-    if request.param == "crowded cubes":
-        monkeypatch.setattr(spatial, "_MAX_STATIONS_PER_CUBE", 1)
+        monkeypatch.setattr(spatial, "_SMALL_INPUT_BYTES", 0)
+        request.getfixturevalue("nothing_is_small")
 
 
 @pytest.mark.parametrize("radius_m", [2.0, 200.0, 30_000.0])

@@ -102,7 +102,7 @@ def test_live_rides_are_stored_once_ended_wherever_a_batch_stops(spark, tmp_path
         ([report(0, 0), report(60, 200), report(60, 0, bike_id=None)], []),
         ([report(1_000, 2_000), report(100, 9_000, fetched_at=at(NOON + 1_005))], []),
         ([report(1_060, 2_001), report(900, 1_800, fetched_at=at(NOON + 1_065))], []),
-        ([report(1_700, 3_001)], [2_000]),
+        ([report(1_700, 3_001), report(30, 9_000)], [2_000]),
     ]
     live = LiveTrips(spark, str(tmp_path))
 
@@ -117,7 +117,7 @@ def test_live_rides_are_stored_once_ended_wherever_a_batch_stops(spark, tmp_path
         assert stored_metres() == metres
     live.finish()
     assert stored_metres() == [1_000, 2_000]
-    assert live.rows_left_out() == 2
+    assert live.rows_left_out() == 3
 
 
 def test_a_stream_on_an_interval_keeps_running(spark, tmp_path):
