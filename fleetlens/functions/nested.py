@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def total(counts: Column) -> Column:
-    """The sum of an integer array's non-null elements; 0 if there are none or no array."""
-    zero = F.lit(0).cast("long")
-    return F.coalesce(F.aggregate(counts, zero, lambda sum_, n: sum_ + F.coalesce(n, zero)), zero)
+    """The sum of an integer array's non-null elements: 0 without any, and null if it overflows."""
+    known = F.coalesce(F.array_compact(counts), F.array())
+    return F.aggregate(known, F.lit(0).cast("long"), lambda sum_, count: F.try_add(sum_, count))
 
 
 def type_counts_text(vehicle_types: Column | str) -> Column:

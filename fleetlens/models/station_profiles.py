@@ -49,10 +49,11 @@ def cluster_profiles(
     """
     profiles = materialize(profiles)
     assigned = profiles.withColumn("prediction", F.lit(0))
-    # K-means needs at least two different profiles.
-    if profiles.select("profile").distinct().limit(2).count() == 2:
+    if not profiles.isEmpty():
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        attempts = (partial(KMeans(k=k, seed=seed).fit, vectors) for seed in range(restarts))
+        # The default solver fails where fewer than k different starting points are found.
+        starts = (KMeans(k=k, seed=seed, solver="row") for seed in range(restarts))
+        attempts = (partial(start.fit, vectors) for start in starts)
         models = concurrently(profiles.sparkSession, *attempts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 

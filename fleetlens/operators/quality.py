@@ -56,6 +56,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for check in checks:
         if check.rule not in _RULES:
             raise ValueError(f"unknown rule {check.rule!r}; known rules are {sorted(_RULES)}")
+        if check.table not in tables:
+            raise ValueError(f"there is no table {check.table!r} to check")
         columns_by_rule.setdefault((check.table, check.rule), []).append(check.column)
     return union_all(
         _RULES[rule](tables[table], columns).select(

@@ -82,9 +82,11 @@ class Timeline:
         if not crowded_rows:
             return distinct
         parts = math.ceil(4 * crowded_rows / max_slice_rows)
-        spaced = distinct.rows.withColumn(SLICE, F.col(SLICE) * parts)
-        calm = join_null_safe(spaced, crowded, slice_key, "left_anti")
-        flood = join_null_safe(spaced, crowded, slice_key, "left_semi")
+        spaced_out = F.col(SLICE) * parts
+        calm, flood = (
+            join_null_safe(distinct.rows, crowded, slice_key, how).withColumn(SLICE, spaced_out)
+            for how in ("left_anti", "left_semi")
+        )
         return cls(calm.unionByName(_split_into_ranges(flood, keys, order, parts)), keys, order)
 
     @property

@@ -120,9 +120,8 @@ def _scan(spark: SparkSession, root: str, feed: Feed, file_pattern: str) -> Data
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"no raw folder tree at {root}")
-    pattern = _folders(root, feed)
     lines = spark.read.text(
-        [pattern] if files.last_match(pattern) else [],
+        files.glob(_folders(root, feed)),
         lineSep="\n",
         pathGlobFilter=file_pattern,
         recursiveFileLookup=True,

@@ -73,8 +73,8 @@ def test_haversine_on_the_whole_globe(spark):
 
 
 def test_total_skips_nulls(spark):
-    rows = [(None,), ([],), ([None],), ([1, None, 2],)]
-    assert evaluate(spark, "a array<bigint>", rows, total(F.col("a"))) == [0, 0, 0, 3]
+    rows = [(None,), ([],), ([None],), ([1, None, 2],), ([2**63 - 1, 1],)]
+    assert evaluate(spark, "a array<bigint>", rows, total(F.col("a"))) == [0, 0, 0, 3, None]
 
 
 def test_type_counts_show_nulls_as_nothing(spark):

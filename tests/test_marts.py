@@ -113,3 +113,5 @@ def test_every_check_runs_and_the_verdict_is_returned(spark):
     assert quality.report_checks(quality.run_checks(tables, checks[2:]))
     with pytest.raises(ValueError, match="unknown rule"):
         quality.run_checks(tables, [quality.Check("t", "id", "positive")])
+    with pytest.raises(ValueError, match="no table"):
+        quality.run_checks({}, checks)

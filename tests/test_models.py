@@ -189,13 +189,13 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_many_tries(spark, week_dir,
     assert np.square(found).sum() <= 1.1 * min(map(settle, range(200)))
 
 
-@pytest.mark.parametrize("count", [1, 3])
-def test_stations_with_one_shape_form_one_cluster(spark, count):
+@pytest.mark.parametrize("shapes", [[0], [0, 0, 0], [0, 1, 1]])
+def test_fewer_shapes_than_clusters_form_one_cluster_each(spark, shapes):
     ddl = "station_id string, peak_avg_bikes double, profile array<double>"
-    profiles = frame(spark, ddl, [(f"s{n}", 2.0, [1.0] * 24) for n in range(count)])
-    stations, clusters = cluster_profiles(profiles, restarts=1)
-    assert rows_of(stations, "cluster", "distance") == [(0, 0.0)] * count
-    assert rows_of(clusters) == [(0, count, [1.0] * 24)]
+    rows = [(f"s{n}", 2.0, [float(shape)] * 24) for n, shape in enumerate(shapes)]
+    stations, clusters = cluster_profiles(frame(spark, ddl, rows), restarts=1)
+    assert rows_of(stations, "cluster", "distance") == [(shape, 0.0) for shape in shapes]
+    assert rows_of(clusters) == [(s, shapes.count(s), [s] * 24) for s in sorted(set(shapes))]
 
 
 def test_planted_tracker_faults_rank_first_with_their_symptom(spark):

@@ -78,9 +78,10 @@ def test_runs_equal_those_of_a_plain_scan(spark, width, min_rows):
     )
 
 
-def test_a_frozen_clock_does_not_make_one_large_slice(spark):
-    frozen = [("frozen", 5, 0, value) for value in range(3_000)]
-    rows = frame(spark, DDL, frozen * 2 + [("frozen", -1, 0, 0), ("frozen", 3_600, 0, 0)])
+@pytest.mark.parametrize(("key", "t"), [("frozen", 1_761_127_205), (None, 0)])
+def test_a_frozen_clock_does_not_make_one_large_slice(spark, key, t):
+    frozen = [(key, t, 0, value) for value in range(3_000)]
+    rows = frame(spark, DDL, frozen * 2 + [(key, t - 3_600, 0, 0), (key, t + 3_600, 0, 0)])
     timeline = Timeline.of_distinct(rows, ["key"], ["t", "value"], max_slice_rows=500)
     slices = [row[-1] for row in rows_of(timeline.rows, "t", "value", SLICE)]
     assert len(slices) == 3_002
