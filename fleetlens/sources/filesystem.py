@@ -1,12 +1,14 @@
 """Listing and small files on whatever file system Spark itself is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It offers no way to delete."""
+    """The Hadoop file system that holds ``location``. It deletes only what it made itself."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -24,6 +26,16 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new name under ``parent``, and remove it again after the block."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def glob(self, pattern: str) -> list[str]:
         """The qualified paths that match a pattern, in ascending order."""
         return [status.getPath().toString() for status in self._matches(pattern)]
@@ -41,13 +53,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -97,7 +97,7 @@ class LedgerTable:
             "folders": current,
         }
         path = self._entry_path(f"{number:012d}", quote(load_id, safe=""))
-        self._files.publish_text(path, json.dumps(record))
+        self._files.publish(path, json.dumps(record).encode())
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer current. A retention job may remove them between loads."""

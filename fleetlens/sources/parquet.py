@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fleetlens.session import temporary_conf
+from fleetlens.sources.filesystem import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
@@ -23,13 +29,7 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/fleetlens/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +46,30 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"] or 0
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the bulky steps of one computation, whose tables last for the block.
+
+    Each step's shuffle files are released as soon as its table is written, so the computation
+    needs the disk of its largest step, not that of all steps together.
+    """
+    root = _shared_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with temporary_conf(spark, _RELEASE_SHUFFLES):
+                return write_parquet(rows, f"{folder}/{uuid.uuid4().hex}", mode="error")
+
+        yield store
+
+
+def _shared_root(spark: SparkSession) -> str:
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/fleetlens"
