@@ -3,10 +3,22 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """A path of ``FileSystem.qualify`` as PyArrow spells it."""
+    return quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@")
+
+
+def open_in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The store that holds a path and the path within it, for Python code on an executor."""
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(qualified_path))
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. It deletes only what it made itself."""
 

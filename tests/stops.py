@@ -13,13 +13,13 @@ from fleetlens.sources.filesystem import FileSystem
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """Fail the block at its commit of this number, from 0, after the data has been written."""
-    publish, commits = FileSystem.publish_text, count()
+    publish, commits = FileSystem.publish, count()
 
-    def publish_or_stop(self, path: str, text: str) -> None:
+    def publish_or_stop(self, path: str, content: bytes) -> None:
         if next(commits) == number:
             raise OSError("stopped by the test")
-        publish(self, path, text)
+        publish(self, path, content)
 
-    with patch.object(FileSystem, "publish_text", publish_or_stop):
+    with patch.object(FileSystem, "publish", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
