@@ -20,7 +20,7 @@ def open_in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It deletes only what it made itself."""
+    """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -46,7 +46,11 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own_folder(folder)
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder. It must be one that the caller named and made in this run."""
+        self._fs.delete(self._path(folder), True)
 
     def glob(self, pattern: str) -> list[str]:
         """The qualified paths that match a pattern, in ascending order."""
@@ -65,15 +69,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish(self, path: str, content: bytes) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        target = self._path(path)
-        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+    def publish(self, path: str, content: bytes) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        target = self._path(path)
+        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        self.write(draft.toString(), content)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"could not publish {path}")
 

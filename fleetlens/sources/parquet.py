@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -49,18 +49,25 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``materialize`` for the bulky steps of one computation, whose tables last for the block.
+def scratch_tables(
+    spark: SparkSession, keep_last: int | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the steps of one computation, whose tables last only for the block.
 
-    Each step's shuffle files are released as soon as its table is written, so the computation
-    needs the disk of its largest step, not that of all steps together.
+    With ``keep_last``, each step also releases its shuffle files and all but that many tables. A
+    chain of bulky steps then needs the disk of its largest step, not that of all together.
     """
     root = _shared_root(spark)
-    with FileSystem(spark, root).temporary_folder(root) as folder:
+    files, tables = FileSystem(spark, root), []
+    with files.temporary_folder(root) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
-            with temporary_conf(spark, _RELEASE_SHUFFLES):
-                return write_parquet(rows, f"{folder}/{uuid.uuid4().hex}", mode="error")
+            tables.append(f"{folder}/{uuid.uuid4().hex}")
+            with temporary_conf(spark, _RELEASE_SHUFFLES) if keep_last else nullcontext():
+                stored = write_parquet(rows, tables[-1], mode="error")
+            if keep_last and len(tables) > keep_last:
+                files.remove_own_folder(tables.pop(0))
+            return stored
 
         yield store
 
