@@ -1,5 +1,5 @@
 """Analytics for shared scooter and bike fleets, from GBFS feeds to business answers, on Spark."""
 
-from fleetlens.settings import Settings, TripRules
+from fleetlens.settings import Settings, SpeedRules, TripRules
 
-__all__ = ["Settings", "TripRules"]
+__all__ = ["Settings", "SpeedRules", "TripRules"]

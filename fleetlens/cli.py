@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from fleetlens.operators.quality import WAREHOUSE_CHECKS, report_checks, run_checks
 from fleetlens.plans.catalog import all_jobs
 from fleetlens.session import build_session
-from fleetlens.settings import DEFAULTS, Settings, TripRules
+from fleetlens.settings import DEFAULTS, Settings, SpeedRules, TripRules
 from fleetlens.sources.parquet import materialize, write_parquet
 from fleetlens.sources.warehouse import Warehouse
 
@@ -32,6 +32,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     settings = Settings(
         time_zone=options.time_zone,
         trip_rules=TripRules(options.jitter_m, options.min_trip_m, options.min_speed_kmh),
+        speed_rules=SpeedRules(options.min_span_s, options.max_span_s, options.max_speed_kmh),
         snap_radius_m=options.snap_radius_m,
         low_battery=options.low_battery,
         history_from=options.history_from,
@@ -39,12 +40,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         output_root=options.output_root,
         warehouse_root=options.warehouse_root,
         stream_interval=options.stream_interval,
+        lateness_s=options.lateness_s,
+        station_name=options.station_name,
     )
     result = all_jobs()[options.job](spark, options.data_dir, settings)
     if options.save:
         result = write_parquet(result, options.save, mode="error")
     result.show(options.rows, truncate=False)
-    return 0
+    has_failed_checks = "passed" in result.columns and not result.where("NOT passed").isEmpty()
+    return int(has_failed_checks)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -65,17 +69,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", help="run a job")
+    run = commands.add_parser("run", help="run a job; exit with 1 if it reports a failed check")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="a folder of input tables, or a raw folder tree")
     run.add_argument("--output-root", help="where the job keeps its tables")
     run.add_argument("--warehouse-root", help="a built warehouse to read tables from")
     run.add_argument("--stream-interval", help="keep a stream running, e.g. '60 seconds'")
     run.add_argument("--save", help="a new folder for the job's result, as Parquet")
+    run.add_argument("--station-name", help="the one station whose series is wanted")
+    run.add_argument("--lateness-s", type=int, default=DEFAULTS.lateness_s)
     run.add_argument("--time-zone", default=DEFAULTS.time_zone)
     run.add_argument("--jitter-m", type=float, default=DEFAULTS.trip_rules.jitter_m)
     run.add_argument("--min-trip-m", type=float, default=DEFAULTS.trip_rules.min_trip_m)
     run.add_argument("--min-speed-kmh", type=float, default=DEFAULTS.trip_rules.min_speed_kmh)
+    run.add_argument("--min-span-s", type=int, default=DEFAULTS.speed_rules.min_span_s)
+    run.add_argument("--max-span-s", type=int, default=DEFAULTS.speed_rules.max_span_s)
+    run.add_argument("--max-speed-kmh", type=float, default=DEFAULTS.speed_rules.max_speed_kmh)
     run.add_argument("--snap-radius-m", type=float, default=DEFAULTS.snap_radius_m)
     run.add_argument("--low-battery", type=float, default=DEFAULTS.low_battery)
     run.add_argument("--history-from", type=datetime.fromisoformat, default=DEFAULTS.history_from)

@@ -24,7 +24,7 @@ def warehouse_quality_checks(
 ) -> DataFrame:
     """Build the tables that have declared checks, run all checks, and store their results.
 
-    Failed checks and the overall verdict are logged. ``quality.report_checks`` returns it.
+    Failed checks are logged, and make the command line exit with 1.
     """
     run = Run(spark, data_dir, settings)
     build = run.build

@@ -6,6 +6,7 @@ from datetime import datetime
 TIME_ZONE = "Europe/Warsaw"
 SNAP_RADIUS_M = 200.0
 LOW_BATTERY = 0.2
+LATENESS_S = 300
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,21 @@ class TripRules:
     min_speed_kmh: float = 1.0
 
 
+@dataclass(frozen=True)
+class SpeedRules:
+    """When two positions of a vehicle tell how fast it was ridden.
+
+    Attributes:
+        min_span_s: Shorter steps are joined until they span this long, to even out GPS noise.
+        max_span_s: Positions further apart in time give no speed.
+        max_speed_kmh: A faster movement is taken for a van or a GPS fault.
+    """
+
+    min_span_s: int = 20
+    max_span_s: int = 300
+    max_speed_kmh: float = 45.0
+
+
 @dataclass(frozen=True)
 class Settings:
     """The parameters shared by all jobs.
@@ -30,6 +46,7 @@ class Settings:
     Attributes:
         time_zone: The zone whose wall clock the tables use as local time.
         trip_rules: The thresholds of ride reconstruction.
+        speed_rules: The limits of measuring speeds.
         snap_radius_m: A position belongs to the nearest station strictly closer than this.
         low_battery: A charge strictly below this fraction is low.
         history_from: The local time at which the demand history begins.
@@ -40,10 +57,13 @@ class Settings:
             holds, such as the rides, instead of deriving them from the inputs again.
         stream_interval: If set, such as ``"60 seconds"``, streams keep running at this interval.
             Otherwise they work through what has landed and stop.
+        lateness_s: Live rides wait this long for an area whose files lag behind the others.
+        station_name: The one station whose availability series is wanted.
     """
 
     time_zone: str = TIME_ZONE
     trip_rules: TripRules = TripRules()
+    speed_rules: SpeedRules = SpeedRules()
     snap_radius_m: float = SNAP_RADIUS_M
     low_battery: float = LOW_BATTERY
     history_from: datetime = datetime(2025, 10, 22)
@@ -51,6 +71,8 @@ class Settings:
     output_root: str | None = None
     warehouse_root: str | None = None
     stream_interval: str | None = None
+    lateness_s: int = LATENESS_S
+    station_name: str | None = None
 
     def __post_init__(self) -> None:
         roots = [root.rstrip("/") for root in (self.output_root, self.warehouse_root) if root]
