@@ -1,7 +1,5 @@
 """Rides and vehicles attributed to stations, and the flows between stations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,12 @@ from fleetlens.functions import clock
 from fleetlens.operators.asof import join_recent_reading
 from fleetlens.operators.relational import top_k
 from fleetlens.operators.snapshots import dated, hour_as_time, measured_hour, measured_seconds
-from fleetlens.operators.spatial import nearness, snap_to_nearest_station, stations_within_radius
+from fleetlens.operators.spatial import (
+    nearness,
+    snap_positions,
+    snap_to_nearest_station,
+    stations_within_radius,
+)
 from fleetlens.operators.timeline import so_far
 from fleetlens.operators.trips import IN_SERVICE, TRIP_KEY
 from fleetlens.settings import SNAP_RADIUS_M
@@ -23,10 +26,10 @@ def snap_trip_end(
     return snap_to_nearest_station(trips, stations, radius_m, at, f"{end}_station_id")
 
 
-def trip_endpoints(trips: DataFrame, keep: Sequence[str] = TRIP_KEY) -> DataFrame:
+def trip_endpoints(trips: DataFrame) -> DataFrame:
     """Two points per trip, with ``endpoint`` saying which is the ``'start'`` and the ``'end'``."""
     return trips.selectExpr(
-        *keep,
+        *TRIP_KEY,
         "stack(2, 'start', start_lat, start_lon, 'end', end_lat, end_lon) AS (endpoint, lat, lon)",
     )
 
@@ -52,16 +55,8 @@ def snap_trip_endpoints(
         "CASE WHEN start_station_id = end_station_id THEN 'same_station' "
         "WHEN start_station_id != end_station_id THEN 'flow' ELSE 'unsnapped' END"
     )
-    points = trip_endpoints(identified(trips), keep=trips.columns)
-    return (
-        snap_to_nearest_station(points, stations, radius_m)
-        .groupBy(*trips.columns)
-        .agg(
-            F.expr("max(if(endpoint = 'start', station_id, NULL)) AS start_station_id"),
-            F.expr("max(if(endpoint = 'end', station_id, NULL)) AS end_station_id"),
-        )
-        .withColumn("kind", kind)
-    )
+    ends = {f"{end}_station_id": (f"{end}_lat", f"{end}_lon") for end in ("start", "end")}
+    return snap_positions(identified(trips), stations, radius_m, ends).withColumn("kind", kind)
 
 
 def trip_od_pairs(
@@ -131,11 +126,17 @@ def snap_vehicle_positions(
     snapshots: DataFrame, stations: DataFrame, radius_m: float = SNAP_RADIUS_M
 ) -> DataFrame:
     """The reports and vehicles per hour and nearest station, null for those away from any."""
-    located = dated(snapshots).where("lat IS NOT NULL AND lon IS NOT NULL")
-    return (
-        snap_to_nearest_station(located, stations, radius_m)
-        .groupBy("station_id", measured_hour(snapshots), "vehicle_id")
+    # A parked vehicle repeats its position in poll after poll, and is snapped once for all of them.
+    positions = (
+        dated(snapshots)
+        .where("lat IS NOT NULL AND lon IS NOT NULL")
+        .groupBy(measured_hour(snapshots), "vehicle_id", "lat", "lon")
         .agg(F.count("*").alias("reports"), F.expr(f"bool_or({IN_SERVICE}) AS available"))
+    )
+    return (
+        snap_to_nearest_station(positions, stations, radius_m)
+        .groupBy("station_id", "hour", "vehicle_id")
+        .agg(F.sum("reports").alias("reports"), F.bool_or("available").alias("available"))
         .groupBy("station_id", "hour")
         .agg(
             F.sum("reports").alias("reports"),

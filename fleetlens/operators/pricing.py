@@ -15,6 +15,7 @@ The tiers are joined without a hint. Spark broadcasts them while their size allo
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,24 @@ from pyspark.sql import functions as F
 from fleetlens.functions import clock
 from fleetlens.operators.asof import join_version_in_force
 from fleetlens.operators.listings import as_plans
+from fleetlens.operators.measures import Measure
 from fleetlens.operators.relational import latest_per_key
+from fleetlens.operators.runs import RunRule, collapse_runs, first_known
 from fleetlens.operators.snapshots import measured_seconds
-from fleetlens.operators.trips import TRIP_KEY, speed_kmh
-from fleetlens.settings import TIME_ZONE
+from fleetlens.operators.timeline import MAX_SLICE_ROWS
+from fleetlens.operators.trips import (
+    IN_SERVICE,
+    TRIP_COLUMNS,
+    TRIP_KEY,
+    filter_plausible_trips,
+    movement_rule,
+    observations_of,
+    speed_kmh,
+    vehicle_tracks,
+)
+from fleetlens.settings import TIME_ZONE, TripRules
+
+DEPARTURE_PLANS = "departure_plans"
 
 _TIER_ORDER = ("tier_start", "tier_interval", "tier_rate")
 
@@ -67,13 +82,42 @@ def reported_plans(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("vehicle_id", measured_seconds(snapshots), "pricing_plan_id").distinct()
 
 
+def segments_with_plans(
+    snapshots: DataFrame, rule: RunRule, max_slice_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
+    """Movement groups with ``DEPARTURE_PLANS``, gathered in the pass that forms the groups.
+
+    All reports of the second of departure count, also disabled ones and those of other groups.
+    """
+    plans = Measure(F.col("pricing_plan_id"), lambda name: F.collect_set(F.array(name)))
+    observations = observations_of(snapshots, "pricing_plan_id")
+    tracks = vehicle_tracks(observations, ["vehicle_id"], max_slice_rows, {"plans": plans})
+    at_departure = F.expr(f"if({IN_SERVICE} AND vehicle_id IS NOT NULL, flatten(plans), NULL)")
+    measures = {**rule.measures, DEPARTURE_PLANS: Measure(at_departure, first_known)}
+    return collapse_runs(tracks, replace(rule, measures=measures))
+
+
+def trips_with_plans(
+    snapshots: DataFrame, rules: TripRules = TripRules(), max_slice_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
+    """The rides with ``DEPARTURE_PLANS``, which spares pricing a second pass over the reports."""
+    segments = segments_with_plans(snapshots, movement_rule(rules.jitter_m), max_slice_rows)
+    return filter_plausible_trips(segments, rules).select(*TRIP_COLUMNS, DEPARTURE_PLANS)
+
+
 def attach_departure_plan(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per trip and plan that its vehicle reports at the very second of departure."""
-    return (
-        trips.withColumn("local_s", clock.wall_seconds("departed_at"))
-        .join(reported_plans(snapshots), ["vehicle_id", "local_s"], "left")
-        .select(*trips.columns, "local_s", "pricing_plan_id")
-    )
+    """One row per trip and plan that its vehicle reports at the very second of departure.
+
+    The snapshots are read only for trips that lack ``DEPARTURE_PLANS``, such as stored ones.
+    """
+    timed = trips.withColumn("local_s", clock.wall_seconds("departed_at"))
+    if DEPARTURE_PLANS in trips.columns:
+        planned = timed.withColumn("pricing_plan_id", F.explode_outer(DEPARTURE_PLANS))
+        return planned.drop(DEPARTURE_PLANS)
+    moment = ["vehicle_id", "local_s"]
+    reports = snapshots.select("vehicle_id", measured_seconds(snapshots), "pricing_plan_id")
+    plans = reported_plans(reports.join(timed.select(*moment), moment, "left_semi"))
+    return timed.join(plans, moment, "left").select(*timed.columns, "pricing_plan_id")
 
 
 def join_trip_tiers(planned_trips: DataFrame, tiers: DataFrame, how: str = "inner") -> DataFrame:
@@ -104,9 +148,10 @@ def tiered_fare(trip_tiers: DataFrame, keys: Sequence[str]) -> DataFrame:
 def attach_fare(trips: DataFrame, snapshots: DataFrame, tiers: DataFrame) -> DataFrame:
     """Each trip once, with its ``speed_kmh``, its ``fare_pln`` and its number of ``plans``."""
     charged = join_trip_tiers(attach_departure_plan(trips, snapshots), tiers, "left")
-    # With the join's own key among its keys, the grouping needs no further shuffle.
-    return tiered_fare(charged, ["local_s", *trips.columns]).select(
-        *trips.columns, speed_kmh().alias("speed_kmh"), "fare_pln", "plans"
+    columns = trips.drop(DEPARTURE_PLANS).columns
+    # With the key of the plans' join among its keys, the grouping needs no shuffle after that one.
+    return tiered_fare(charged, ["local_s", *columns]).select(
+        *columns, speed_kmh().alias("speed_kmh"), "fare_pln", "plans"
     )
 
 
@@ -118,7 +163,7 @@ def mart_trips_enriched(trips: DataFrame, snapshots: DataFrame, tiers: DataFrame
 
 def trip_fare_breakdown(trips: DataFrame, snapshots: DataFrame, tiers: DataFrame) -> DataFrame:
     """What each tier of each departure plan bills for a trip."""
-    planned = attach_departure_plan(trips.select(*TRIP_KEY, "duration_min"), snapshots)
+    planned = attach_departure_plan(trips, snapshots)
     return join_trip_tiers(planned, tiers).select(
         *TRIP_KEY,
         "pricing_plan_id",
@@ -146,7 +191,7 @@ def trip_fares_as_of(
         ["filename", "entry_pos"],
     )
     departures = (
-        attach_departure_plan(trips.select(*TRIP_KEY, "duration_min"), snapshots)
+        attach_departure_plan(trips, snapshots)
         .groupBy(*TRIP_KEY, "local_s", "duration_min")
         .agg(F.min("pricing_plan_id").alias("plan_id"))
         .withColumn("local_us", F.col("local_s") * clock.MICROS_PER_S)

@@ -7,11 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def is_smaller_than(rows: DataFrame, size_bytes: int) -> bool:
-    """Whether the optimizer estimates rows below a size. It costs no job; unknown means large."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < size_bytes
-
-
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, optionally filling the columns that one lacks with nulls."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -66,9 +66,7 @@ def open_ended_runs(timeline: Timeline, rule: RunRule) -> DataFrame:
     Each key's first and last run is flagged and always kept. Every run has the compared columns
     of its first row, and those of its last row as ``last_<column>``.
     """
-    # The hash in front of the keys lets the sort settle most comparisons on one number.
-    lanes = timeline.rows.withColumn("_hash", F.xxhash64(*timeline.keys, SLICE))
-    lane = ["_hash", *timeline.keys, SLICE]
+    lanes, lane = timeline.lanes()
     window = Window.partitionBy(*lane).orderBy(*timeline.sort_order)
     numbered = _number_runs(lanes, window, rule.breaks, {name: name for name in rule.compared})
     if not rule.keep_single_rows:

@@ -5,15 +5,16 @@ comes within the radius of it, and a point looks only in its own cube. A chord i
 than its arc, so no pair is missed, and neither the poles nor the 180th meridian are special. The
 exact distance then decides.
 
-No join is hinted. Spark broadcasts the listed stations while their size allows it; beyond that it
-shuffles by cube and splits the cubes in which points crowd.
+No join is hinted. The listed stations are stored first, which tells Spark their true size. It
+broadcasts them while that allows it; beyond that it shuffles by cube and splits crowded cubes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import geo
-from fleetlens.operators.relational import is_smaller_than
 from fleetlens.settings import SNAP_RADIUS_M
 from fleetlens.sources.parquet import materialize
 
@@ -21,8 +22,6 @@ from fleetlens.sources.parquet import materialize
 _MIN_SIDE_M = 8.0
 _INDEX_BITS = 21
 _ROUNDING_MARGIN_M = 0.001
-# Stations from an input this small are safe to broadcast however many cubes they are listed under.
-_SMALL_INPUT_BYTES = 256 << 10
 _AXES = ("_x", "_y", "_z")
 
 
@@ -42,7 +41,14 @@ def stations_within_radius(
     ``at`` names the points' coordinates. Stations have ``latitude`` and ``longitude``, and share
     no column name with the points.
     """
-    return _StationGrid(stations, radius_m).within_radius(points, at, "inner")
+    grid = _Grid(radius_m)
+    dist_m = geo.nearby_haversine_sql(*at, "latitude", "longitude")
+    return (
+        grid.with_own_cube(points, at)
+        .join(materialize(grid.list_under_cubes(stations)), "_cube")
+        .selectExpr("* EXCEPT (_cube)", f"{dist_m} AS dist_m")
+        .where(F.col("dist_m") < radius_m)
+    )
 
 
 def nearness(*point_key: str, station_id: str = "station_id") -> Column:
@@ -58,56 +64,50 @@ def snap_to_nearest_station(
     at: tuple[str, str] = ("lat", "lon"),
     name: str = "station_id",
 ) -> DataFrame:
-    """Add as ``name`` the id of the nearest station within the radius, or null.
+    """Add as ``name`` the id of the nearest station within the radius, or null."""
+    return snap_positions(points, stations, radius_m, {name: at})
+
+
+def snap_positions(
+    rows: DataFrame, stations: DataFrame, radius_m: float, positions: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """For each named pair of coordinates, add the id of the nearest station within the radius.
 
-    Ties go to the lowest id, null last. The nearest station is the one that no rival beats, and
-    asking that with an anti-join spares the points a sort and a regrouping. Stations that share a
-    position are first reduced to the one that would win, so a default position given to many
-    stations does not multiply the pairs.
+    Ties go to the lowest id, null last. A point meets one row, the list of its cube's stations,
+    and measures its distance to each of them once. So the work is linear in the stations nearby,
+    and the points need no regrouping. Stations that share a position are first reduced to the one
+    that would win, so a default position given to many stations makes no list long.
     """
-    sites = (
-        stations.groupBy("latitude", "longitude")
-        .agg(F.min("station_id").alias("id"))
-        .selectExpr("latitude", "longitude", "struct(isnull(id), id, latitude, longitude) AS _site")
-    )
-    grid = _StationGrid(sites, radius_m)
-    rivals = grid.listed.toDF("_rival_lat", "_rival_lon", "_rival", "_cube")
-    rival_m = geo.nearby_haversine_sql(*at, "_rival_lat", "_rival_lon")
-    is_beaten = f"struct({rival_m} AS dist_m, _rival AS _site) < struct(dist_m, _site)"
-    return (
-        grid.with_own_cube(grid.within_radius(points, at, "left"), at)
-        .join(rivals, F.expr(f"_own_cube = _cube AND {is_beaten}"), "left_anti")
-        .selectExpr(*points.columns, f"_site.id AS {name}")
-    )
+    grid = _Grid(radius_m)
+    sites = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias("id"))
+    lists = grid.list_under_cubes(sites).groupBy("_cube")
+    nearby = materialize(lists.agg(F.collect_list(F.struct(*sites.columns)).alias("_sites")))
+    for name, at in positions.items():
+        dist_m = geo.nearby_haversine_sql(*at, "_site.latitude", "_site.longitude")
+        rank = f"struct({dist_m} AS dist_m, isnull(_site.id), _site.id AS id)"
+        rows = (
+            grid.with_own_cube(rows, at)
+            .join(nearby, "_cube", "left")
+            .withColumn("_best", F.expr(f"array_min(transform(_sites, _site -> {rank}))"))
+            .selectExpr(*rows.columns, f"if(_best.dist_m < {radius_m}D, _best.id, NULL) AS {name}")
+        )
+    return rows
 
 
-class _StationGrid:
-    """Stations ``listed`` once for every ``_cube`` in which a point could be within the radius."""
+class _Grid:
+    """Cubes as wide as the radius, each known by the key ``_cube``."""
 
-    def __init__(self, stations: DataFrame, radius_m: float):
+    def __init__(self, radius_m: float):
         self._radius_m = radius_m
         self._side = f"{max(radius_m, _MIN_SIDE_M)}D"
-        self.listed = self._list_under_cubes(stations)
-        if not is_smaller_than(stations, _SMALL_INPUT_BYTES):
-            # Spark can foresee neither how listings collapse into stations nor how the cubes
-            # multiply them. Once they are stored, it decides on a broadcast by their true size.
-            self.listed = materialize(self.listed)
 
     def with_own_cube(self, points: DataFrame, at: tuple[str, str]) -> DataFrame:
-        """Add ``_own_cube``, the key of the cube that holds each point."""
+        """Add the cube that holds each point."""
         indexes = map(self._index, geo.earth_centred_sql(*at))
-        return points.selectExpr("*", f"{_cube_key(*indexes)} AS _own_cube")
-
-    def within_radius(self, points: DataFrame, at: tuple[str, str], how: str) -> DataFrame:
-        """Join points with the stations within the radius, and add ``dist_m``."""
-        dist_m = geo.nearby_haversine_sql(*at, "latitude", "longitude")
-        return (
-            self.with_own_cube(points, at)
-            .join(self.listed, F.expr(f"_own_cube = _cube AND {dist_m} < {self._radius_m}D"), how)
-            .selectExpr("* EXCEPT (_own_cube, _cube)", f"{dist_m} AS dist_m")
-        )
+        return points.selectExpr("*", f"{_cube_key(*indexes)} AS _cube")
 
-    def _list_under_cubes(self, stations: DataFrame) -> DataFrame:
+    def list_under_cubes(self, stations: DataFrame) -> DataFrame:
+        """Each station once for every cube in which a point could be within the radius of it."""
         reach = f"{self._radius_m + _ROUNDING_MARGIN_M}D"
         position = zip(_AXES, geo.earth_centred_sql("latitude", "longitude"))
         cubes = stations.where(geo.is_finite_sql("latitude", "longitude")).selectExpr(

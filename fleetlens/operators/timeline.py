@@ -10,19 +10,21 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from fleetlens.functions.clock import HOUR_S
-from fleetlens.operators.relational import is_smaller_than, join_null_safe
-from fleetlens.sources.parquet import materialize, materialize_measured
+from fleetlens.operators.measures import Measure, combined
+from fleetlens.operators.relational import join_null_safe
+from fleetlens.sources.parquet import materialize
 
 SLICE = "_slice"
+LANE_HASH = "_hash"
 MAX_SLICE_ROWS = 2_000_000
 
 _SAMPLED_ROWS_PER_FULL_SLICE = 200
-_MIN_STORED_BYTES_PER_ROW = 4
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -64,31 +66,48 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         max_slice_rows: int = MAX_SLICE_ROWS,
+        per_second: Mapping[str, Measure] | None = None,
     ) -> "Timeline":
         """The distinct rows, sliced by the hour of the seconds in the first order column.
 
         Time alone does not bound these slices: a frozen clock puts any number of different rows
-        into one second. So an input that is large enough for that to matter is sampled first,
-        and slices with more than about ``max_slice_rows`` rows are cut further, by range.
+        into one second. So the input is sampled first, and slices with more than about
+        ``max_slice_rows`` different rows are cut further, by range.
+
+        ``per_second`` adds columns that are measured over all rows of the same key and second.
+        They share the timeline's shuffle and sort, which a join with the input would repeat.
         """
-        repeated = rows.select(*keys, *order)
+        per_second = per_second or {}
+        values = (measure.value.alias(name) for name, measure in per_second.items())
+        repeated, slice_key = rows.select(*keys, *order, *values), [*keys, SLICE]
         distinct = cls.by_value(repeated.distinct(), keys, order)
-        if is_smaller_than(repeated, max_slice_rows * _MIN_STORED_BYTES_PER_ROW):
-            return distinct
-
-        slice_key = [*keys, SLICE]
-        sliced = cls.by_value(repeated, keys, order).rows
-        crowded, crowded_rows = _crowded_slices(sliced, slice_key, max_slice_rows)
-        if not crowded_rows:
-            return distinct
-        parts = math.ceil(4 * crowded_rows / max_slice_rows)
-        spaced_out = F.col(SLICE) * parts
+        sizes = _crowded_slices(cls.by_value(repeated, keys, order).rows, slice_key, max_slice_rows)
+        if not sizes.num_rows:
+            return distinct._measured_per_second(per_second)
+
+        parts = math.ceil(4 * sum(sizes["_rows"].to_pylist()) / max_slice_rows)
+        crowded, spaced_out = rows.sparkSession.createDataFrame(sizes), F.col(SLICE) * parts
         calm, flood = (
             join_null_safe(distinct.rows, crowded, slice_key, how).withColumn(SLICE, spaced_out)
             for how in ("left_anti", "left_semi")
         )
+        if per_second:
+            calm = cls(calm, keys, order)._measured_per_second(per_second).rows.drop(LANE_HASH)
+            second = [*keys, order[0]]
+            measured = flood.groupBy(*second).agg(*combined(per_second))
+            flood = join_null_safe(flood.drop(*per_second).distinct(), measured, second, "inner")
         return cls(calm.unionByName(_split_into_ranges(flood, keys, order, parts)), keys, order)
 
+    def lanes(self) -> tuple[DataFrame, list[str]]:
+        """The rows, and their columns to partition a window per slice by.
+
+        A hash in front of the keys lets the sort settle most comparisons on one number.
+        """
+        lane = [LANE_HASH, *self.keys, SLICE]
+        if LANE_HASH in self.rows.columns:
+            return self.rows, lane
+        return self.rows.withColumn(LANE_HASH, F.xxhash64(*self.keys, SLICE)), lane
+
     @property
     def sort_order(self) -> list[Column]:
         """The order as sort expressions."""
@@ -109,7 +128,7 @@ class Timeline:
                 to and including this one. An expression may use the ``prev_`` columns.
         """
         running = running or {}
-        values = [name for name in self.rows.columns if name not in (*self.keys, SLICE)]
+        values = [name for name in self.rows.columns if name not in (*self.keys, SLICE, LANE_HASH)]
         before = {f"prev_{name}": name for name in previous}
         after = {f"next_{name}": name for name in following}
 
@@ -130,6 +149,20 @@ class Timeline:
             *(f"_carried.{name} + {name} AS {name}" for name in running),
         )
 
+    def _measured_per_second(self, measures: Mapping[str, Measure]) -> "Timeline":
+        """Combine the measures over each second, and keep one of the rows that differed in them."""
+        if not measures:
+            return self
+        rows, lane = self.lanes()
+        window = Window.partitionBy(*lane).orderBy(*self.sort_order)
+        second = Window.partitionBy(*lane).orderBy(self.sort_order[0]).rangeBetween(0, 0)
+        measured = (
+            rows.withColumn("_leads", F.rank().over(window) == F.row_number().over(window))
+            .withColumns({name: m.combine(name).over(second) for name, m in measures.items()})
+            .where("_leads")
+        )
+        return Timeline(measured.drop("_leads"), self.keys, self.order)
+
     def _walk_within_slices(
         self,
         lanes: DataFrame,
@@ -188,21 +221,20 @@ class Timeline:
         )
 
 
-def _crowded_slices(
-    rows: DataFrame, slice_key: Sequence[str], max_slice_rows: int
-) -> tuple[DataFrame, float]:
-    """The slices that a sample shows to be overfull, and about how many rows they hold.
+def _crowded_slices(rows: DataFrame, slice_key: Sequence[str], max_slice_rows: int) -> pa.Table:
+    """The slices that a sample shows to be overfull, with about how many different rows they hold.
 
-    The sample only steers where rows are processed, never which.
+    There is at most one per ``max_slice_rows`` rows. The sample is drawn by hash, so the copies of
+    a row count once. It only steers where rows are processed, never which.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_FULL_SLICE / max_slice_rows)
+    one_in = max(1, max_slice_rows // _SAMPLED_ROWS_PER_FULL_SLICE)
     sizes = (
-        rows.select(*slice_key)
-        .sample(fraction, seed=0)
+        rows.select(*slice_key, F.xxhash64(*rows.columns).alias("_row"))
+        .where(F.col("_row") % one_in == 0)
         .groupBy(*slice_key)
-        .agg((F.count("*") / fraction).alias("_rows"))
+        .agg((F.approx_count_distinct("_row", 0.1) * one_in).alias("_rows"))
     )
-    return materialize_measured(sizes.where(F.col("_rows") > max_slice_rows), F.sum("_rows"))
+    return sizes.where(F.col("_rows") > max_slice_rows).toArrow()
 
 
 def _split_into_ranges(

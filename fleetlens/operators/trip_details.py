@@ -12,9 +12,8 @@ from pyspark.sql.window import WindowSpec
 
 from fleetlens.functions.geo import haversine_m
 from fleetlens.operators.measures import Measure
-from fleetlens.operators.pricing import attach_fare
-from fleetlens.operators.runs import collapse_runs, first_known, last_known
-from fleetlens.operators.snapshots import measured_seconds
+from fleetlens.operators.pricing import DEPARTURE_PLANS, attach_fare, segments_with_plans
+from fleetlens.operators.runs import RunRule, collapse_runs, first_known, last_known
 from fleetlens.operators.trips import (
     IN_SERVICE,
     TRIP_KEY,
@@ -31,8 +30,23 @@ from fleetlens.settings import TripRules
 
 def trip_path_and_battery(snapshots: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
     """Each ride's path along its located points, its detour, and the charge it used."""
+    return detailed_trips(snapshots, rules).selectExpr(
+        *TRIP_KEY,
+        "located_points AS points",
+        "path_m",
+        "try_divide(path_m, distance_m) AS detour_ratio",
+        "battery_start",
+        "battery_end",
+        "battery_start - battery_end AS battery_used",
+    )
+
+
+def detailed_trips(snapshots: DataFrame, rules: TripRules = TripRules()) -> DataFrame:
+    """The rides with their path, and the greatest charge reported at the second of either end."""
     located = f"{IN_SERVICE} AND lat IS NOT NULL AND lon IS NOT NULL"
     lat, lon = F.expr(f"if({located}, lat, NULL)"), F.expr(f"if({located}, lon, NULL)")
+    # An end without a reading counts as -1, so that no reading from further inside stands in.
+    charge = F.expr(f"if({IN_SERVICE}, coalesce(charge, -1), NULL)")
     measures = {
         "located_points": Measure(F.expr(f"if({located}, 1L, 0L)"), F.sum),
         "path_m": Measure(F.lit(0.0), F.sum),
@@ -40,27 +54,17 @@ def trip_path_and_battery(snapshots: DataFrame, rules: TripRules = TripRules())
         "entry_lon": Measure(lon, first_known),
         "exit_lat": Measure(lat, last_known),
         "exit_lon": Measure(lon, last_known),
+        "first_charge": Measure(charge, first_known),
+        "last_charge": Measure(charge, last_known),
     }
-    ends = _measured_trips(snapshots, rules, measures, _bridge_path).selectExpr(
-        *TRIP_KEY,
-        "located_points AS points",
-        "path_m",
-        "try_divide(path_m, distance_m) AS detour_ratio",
-        "stack(2, true, departed_s, false, arrived_s) AS (is_start, local_s)",
+    reading = F.expr("if(current_fuel_percent BETWEEN 0 AND 1, current_fuel_percent, NULL)")
+    tracks = vehicle_tracks(
+        observations_of(snapshots, "current_fuel_percent"),
+        per_second={"charge": Measure(F.when(F.isnotnull("vehicle_id"), reading), F.max)},
     )
-    charges = (
-        snapshots.where("current_fuel_percent BETWEEN 0 AND 1")
-        .groupBy("vehicle_id", measured_seconds(snapshots))
-        .agg(F.max("current_fuel_percent").alias("battery"))
-    )
-    return (
-        ends.join(charges, ["vehicle_id", "local_s"], "left")
-        .groupBy(*TRIP_KEY, "points", "path_m", "detour_ratio")
-        .agg(
-            F.expr("max(battery) FILTER (WHERE is_start) AS battery_start"),
-            F.expr("max(battery) FILTER (WHERE NOT is_start) AS battery_end"),
-        )
-        .selectExpr("*", "battery_start - battery_end AS battery_used")
+    segments = collapse_runs(tracks, _extended_rule(rules, measures, _bridge_path))
+    return filter_plausible_trips(segments, rules).selectExpr(
+        "*", "nullif(first_charge, -1) AS battery_start", "nullif(last_charge, -1) AS battery_end"
     )
 
 
@@ -79,8 +83,10 @@ def suspected_relocations(
         "second_disabled_s": Measure(no_seconds, F.min),
         "disabled_under_way_s": Measure(no_seconds, F.min),
     }
-    trips = _measured_trips(snapshots, rules, measures, _bridge_interruptions).selectExpr(
+    rule = _extended_rule(rules, measures, _bridge_interruptions)
+    trips = filter_plausible_trips(segments_with_plans(snapshots, rule), rules).selectExpr(
         *TRIP_KEY,
+        DEPARTURE_PLANS,
         "duration_min",
         "distance_m",
         f"longest_silence_s > {max_silence_s} AS long_silence",
@@ -136,16 +142,13 @@ def trip_threshold_sweep(
     )
 
 
-def _measured_trips(
-    snapshots: DataFrame,
+def _extended_rule(
     rules: TripRules,
     measures: Mapping[str, Measure],
     bridge: Callable[[DataFrame, WindowSpec], DataFrame],
-) -> DataFrame:
+) -> RunRule:
     movement = movement_rule(rules.jitter_m)
-    rule = replace(movement, measures={**movement.measures, **measures}, bridge=bridge)
-    tracks = vehicle_tracks(observations_of(snapshots))
-    return filter_plausible_trips(collapse_runs(tracks, rule), rules)
+    return replace(movement, measures={**movement.measures, **measures}, bridge=bridge)
 
 
 def _bridge_path(parts: DataFrame, run: WindowSpec) -> DataFrame:

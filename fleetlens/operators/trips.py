@@ -15,7 +15,7 @@ departs at the last report at rest and arrives at the last one in motion. Things
 reach the same rides row by row, to show why each movement was or was not counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -32,6 +32,8 @@ from fleetlens.operators.timeline import MAX_SLICE_ROWS, Timeline
 from fleetlens.settings import TripRules
 
 OBSERVED = ("lat", "lon", "is_disabled", "is_reserved")
+# What rides need of the reports. Spark cannot prune columns inside the batches of a stream.
+REPORT_COLUMNS = ("bike_id", "last_reported", "fetched_at", *OBSERVED)
 TRIP_KEY = ("vehicle_id", "departed_at")
 TRIP_COLUMNS = (
     "vehicle_id",
@@ -66,18 +68,21 @@ def dedupe_observations(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def observations_of(snapshots: DataFrame) -> DataFrame:
+def observations_of(snapshots: DataFrame, *further_columns: str) -> DataFrame:
     """What ride reconstruction needs of the dated snapshots, with their time as ``local_s``."""
-    return dated(snapshots).select("vehicle_id", measured_seconds(snapshots), *OBSERVED)
+    time = measured_seconds(snapshots)
+    return dated(snapshots).select("vehicle_id", time, *OBSERVED, *further_columns)
 
 
 def vehicle_tracks(
     observations: DataFrame,
     keys: Sequence[str] = ("vehicle_id",),
     max_slice_rows: int = MAX_SLICE_ROWS,
+    per_second: Mapping[str, Measure] | None = None,
 ) -> Timeline:
     """Each vehicle's distinct observations in order of time, then position and flags."""
-    return Timeline.of_distinct(observations, keys, ("local_s", *OBSERVED), max_slice_rows)
+    order = ("local_s", *OBSERVED)
+    return Timeline.of_distinct(observations, keys, order, max_slice_rows, per_second)
 
 
 def movement_rule(jitter_m: float | Column) -> RunRule:

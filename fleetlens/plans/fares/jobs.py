@@ -20,7 +20,7 @@ def trip_fare_breakdown(
 ) -> DataFrame:
     """Explain each ride's fare by the minutes, intervals and charge of every tier."""
     run = Run(spark, data_dir, settings)
-    return pricing.trip_fare_breakdown(run.trips, run.vehicle_snapshots, run.tiers)
+    return pricing.trip_fare_breakdown(run.trips_to_price, run.vehicle_snapshots, run.tiers)
 
 
 def trip_fares_as_of(
@@ -29,7 +29,7 @@ def trip_fares_as_of(
     """Price each ride under the tariff that was published when it departed."""
     run = Run(spark, data_dir, settings)
     return pricing.trip_fares_as_of(
-        run.trips, run.vehicle_snapshots, run.table("plan_listings"), settings.time_zone
+        run.trips_to_price, run.vehicle_snapshots, run.table("plan_listings"), settings.time_zone
     )
 
 

@@ -44,9 +44,17 @@ class Run:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
-        output_root = settings.output_root or new_shared_folder(spark, "run")
-        self.warehouse = tables.Warehouse(spark, output_root)
-        self.build = WarehouseBuild(self.warehouse, self.documents, settings)
+
+    @cached_property
+    def warehouse(self) -> tables.Warehouse:
+        """The tables under the output root. A job that writes nothing never asks for one."""
+        root = self.settings.output_root or new_shared_folder(self.spark, "run")
+        return tables.Warehouse(self.spark, root)
+
+    @cached_property
+    def build(self) -> WarehouseBuild:
+        """Writes those tables from the raw documents."""
+        return WarehouseBuild(self.warehouse, self.documents, self.settings)
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -112,15 +120,20 @@ class Run:
         """The reconstructed rides."""
         return trips.fct_vehicle_trips(self.vehicle_snapshots, self.settings.trip_rules)
 
+    @_warehouse_table(tables.FCT_VEHICLE_TRIPS)
+    def trips_to_price(self) -> DataFrame:
+        """The rides, which bring their plans along if they have to be reconstructed anyway."""
+        return pricing.trips_with_plans(self.vehicle_snapshots, self.settings.trip_rules)
+
     @cached_property
     def priced_trips(self) -> DataFrame:
         """Each ride once, with its fare."""
-        return pricing.attach_fare(self.trips, self.vehicle_snapshots, self.tiers)
+        return pricing.attach_fare(self.trips_to_price, self.vehicle_snapshots, self.tiers)
 
     @_warehouse_table(tables.MART_TRIPS_ENRICHED)
     def enriched_trips(self) -> DataFrame:
         """The ride mart, which lists a ride once per plan reported at its departure."""
-        return pricing.mart_trips_enriched(self.trips, self.vehicle_snapshots, self.tiers)
+        return pricing.mart_trips_enriched(self.trips_to_price, self.vehicle_snapshots, self.tiers)
 
     @cached_property
     def snapped_trips(self) -> DataFrame:

@@ -208,4 +208,4 @@ def _segments(run: Run) -> DataFrame:
 
 
 def _planned_trips(run: Run) -> DataFrame:
-    return pricing.attach_departure_plan(run.trips, run.vehicle_snapshots)
+    return pricing.attach_departure_plan(run.trips_to_price, run.vehicle_snapshots)

@@ -36,6 +36,13 @@ def test_rides_take_one_narrow_scan_and_three_shuffles(run):
     assert "Join" not in plan
 
 
+def test_pricing_reads_and_deduplicates_the_reports_only_once(run):
+    plan = physical_plan(run.enriched_trips)
+    assert sum("bike_id" in columns for columns in columns_read(plan)) == 1
+    [deduplication] = re.findall(r"hashpartitioning\(.*(?:plans|pricing_plan_id)#.*", plan)
+    assert all(column in deduplication for column in trips.OBSERVED)
+
+
 def test_the_station_mart_takes_one_narrow_scan_and_one_shuffle(run):
     plan = physical_plan(run.utilization)
     needed = {"station_id", "last_reported", "num_bikes_available", "is_renting"}

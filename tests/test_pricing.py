@@ -3,7 +3,7 @@
 from fleetlens.operators import listings, pricing, trips
 from fleetlens.operators.snapshots import vehicle_snapshots
 from tests.builders import input_frame, listing, report, tiers
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 
 TWO_TIERS = tiers((20, 1, 0.49), (0, 1, 0.99))
 
@@ -39,6 +39,10 @@ def fares(spark, reports: list[dict], plans: list[dict]) -> list[tuple]:
     rides, snapshots, listed = inputs(spark, reports, plans)
     current = pricing.plan_tiers(listings.current_plans(listed))
     mart = pricing.mart_trips_enriched(rides, snapshots, current)
+    # Rides that bring their plans along, here even across split slices, cost the same.
+    for slice_rows in (1, 1_000):
+        carried = pricing.trips_with_plans(snapshots, max_slice_rows=slice_rows)
+        assert_same(pricing.mart_trips_enriched(carried, snapshots, current), mart)
     return [(vehicle, round(fare, 6)) for vehicle, fare in rows_of(mart, "vehicle_id", "fare_pln")]
 
 
@@ -66,6 +70,19 @@ def test_several_departure_plans_repeat_the_ride_and_add_up(spark):
     assert fares(spark, reports, plans) == [("v", 2 + 5 + 0.5)] * 3
 
 
+def test_every_report_of_the_departure_second_supplies_its_plan(spark):
+    rates = {"a": 1.0, "disabled": 10.0, "apart": 100.0}
+    plans = [
+        listing(0, position, plan_id=name, price=0.0, per_min_pricing=tiers((0, 9, rate)))
+        for position, (name, rate) in enumerate(rates.items())
+    ]
+    same_second = [
+        report(0, 0, pricing_plan_id="apart", lon=14.9999),
+        report(0, 500, pricing_plan_id="disabled", is_disabled=True),
+    ]
+    assert fares(spark, ride("v", "a", 4) + same_second, plans) == [("v", 111.0)] * 3
+
+
 def test_the_latest_version_prices_history_unless_asked_as_of(spark):
     free_minutes = tiers((0, 1, 0.0))
     plans = [

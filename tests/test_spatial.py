@@ -2,13 +2,13 @@
 
 import math
 import random
+import re
 
 import pytest
 
-from fleetlens.operators import spatial
 from fleetlens.operators.spatial import snap_to_nearest_station, stations_within_radius
 from tests.builders import HOME, frame, great_circle_m, offset
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 
 POINTS = "point int, lat double, lon double"
 STATIONS = "station_id string, latitude double, longitude double"
@@ -16,10 +16,9 @@ AWKWARD_PLACES = [HOME, (0.0, 0.0), (-33.0, 180.0), (89.9999, 10.0), (-89.998, -
 
 
 @pytest.fixture(autouse=True, params=["few stations", "too many to broadcast"])
-def regime(request, monkeypatch):
+def regime(request):
     """Make the small inputs also take the way that large ones would."""
     if request.param != "few stations":
-        monkeypatch.setattr(spatial, "_SMALL_INPUT_BYTES", 0)
         request.getfixturevalue("nothing_is_small")
 
 
@@ -77,3 +76,16 @@ def test_snapping_rules(spark):
     points = frame(spark, POINTS, [(n, *position) for n, (position, _) in enumerate(expected)])
     snapped = snap_to_nearest_station(points, frame(spark, STATIONS, stations))
     assert rows_of(snapped, "point", "station_id") == list(enumerate(s for _, s in expected))
+
+
+def test_dense_stations_are_each_measured_once(spark):
+    rng = random.Random(5)
+    places = [offset(HOME, rng.uniform(-70, 70), rng.uniform(-70, 70)) for _ in range(600)]
+    sites = {f"s{number:03d}": place for number, place in enumerate(places[:400])}
+    points = frame(spark, POINTS, [(number, *place) for number, place in enumerate(places)])
+    stations = frame(spark, STATIONS, [(station, *site) for station, site in sites.items()])
+    snapped = snap_to_nearest_station(points, stations)
+    plan = physical_plan(snapped)
+    assert plan.count("ASIN(") == len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 1
+    nearest = [min(sites, key=lambda s: great_circle_m(place, sites[s])) for place in places]
+    assert rows_of(snapped, "point", "station_id") == list(enumerate(nearest))

@@ -12,7 +12,7 @@ from fleetlens.operators.measures import Measure
 from fleetlens.operators.runs import RunRule, collapse_runs, first_known, last_known
 from fleetlens.operators.timeline import SLICE, Timeline, so_far
 from tests.builders import frame
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, physical_plan, rows_of
 
 DDL = "key string, t bigint, state int, value int"
 
@@ -89,6 +89,12 @@ def test_a_frozen_clock_does_not_make_one_large_slice(spark, key, t):
     assert max(len(list(members)) for _, members in groupby(slices)) <= 500
 
 
+def test_copies_of_one_row_do_not_crowd_a_slice(spark):
+    rows = frame(spark, DDL, [("copied", 0, 0, 0)] * 3_000)
+    timeline = Timeline.of_distinct(rows, ["key"], ["t", "value"], max_slice_rows=500)
+    assert "Union" not in physical_plan(timeline.rows)
+
+
 @pytest.mark.parametrize("max_age", [0, 9, None])
 def test_as_of_joins_equal_a_search(spark, max_age):
     known = [row for row in random_rows(3) if row[0] is not None]
