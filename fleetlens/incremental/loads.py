@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
 from fleetlens.session import temporary_conf
-from fleetlens.sources.ledger import LedgerTable
+from fleetlens.sources.ledger import PART, LedgerTable
 
-_STRETCH = "fetched_"
 _COALESCE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -24,15 +23,11 @@ class LoadedTable(ABC):
 
     def __init__(self, path: str, ledger: LedgerTable):
         self.path = path
-        self._ledger = ledger
-
-    def loads(self) -> list[str]:
-        """The ids of the loads that have been applied in full, oldest first."""
-        return self._ledger.loads()
+        self.ledger = ledger
 
     def apply_load(self, load_id: str, rows: DataFrame) -> None:
         """Take in a load, or complete one that was stopped. An applied one changes nothing."""
-        if not self._ledger.has_load(load_id):
+        if not self.ledger.has_load(load_id):
             self._apply(load_id, rows)
 
     @abstractmethod
@@ -53,21 +48,14 @@ def split_by_fetch_time(rows: DataFrame, count: int) -> list[tuple[str, DataFram
     first, last = (bound or 0 for bound in rows.agg(F.min(fetched_us), F.max(fetched_us)).first())
     cuts = (first + (last + 1 - first) * index // count for index in range(count + 1))
     return [
-        (f"{_STRETCH}{start}_{end}", rows.where(_fetched_from(start) & ~_fetched_from(end)))
+        (f"fetched_{start}_{end}", rows.where(_fetched_from(start) & ~_fetched_from(end)))
         for start, end in pairwise(cuts)
     ]
 
 
-def backfill(table: LoadedTable, rows: DataFrame, loads: int = 3) -> DataFrame:
-    """Apply a backlog to a table in several loads, and return the table.
-
-    A later call goes on where the last applied stretch ended, so the input may grow in between.
-    """
-    ends = [int(load.rpartition("_")[2]) for load in table.loads() if load.startswith(_STRETCH)]
-    backlog = rows.where(_fetched_from(max(ends))) if ends else rows
-    for load_id, load in split_by_fetch_time(backlog, loads):
-        table.apply_load(load_id, load)
-    return table.read()
+def replace_all(table: LedgerTable, load_id: str, rows: DataFrame, part: str = "all") -> None:
+    """Replace the rows of a table that has a single partition, or those of one ``part``."""
+    table.commit(load_id, rows.withColumn(PART, F.lit(part)), replacing=[part])
 
 
 def day_part(seconds: Column | str) -> Column:
@@ -75,13 +63,19 @@ def day_part(seconds: Column | str) -> Column:
     return F.coalesce(clock.date_of(seconds).cast("string"), F.lit("undated"))
 
 
+def hour_part(seconds: Column | str) -> Column:
+    """The name of the partition for the hour of a time in seconds."""
+    hour = F.lpad(F.hour(clock.wall_time(seconds)).cast("string"), 2, "0")
+    return F.concat_ws("T", day_part(seconds), hour)
+
+
 def hash_part(key: str, buckets: int) -> Column:
     """The name of the partition for a key's hash bucket."""
     return F.concat(F.lit("bucket-"), F.pmod(F.xxhash64(key), buckets).cast("string"))
 
 
 def distinct_parts(rows: DataFrame, part: Column) -> list[str]:
-    """The partitions that rows fall into. There is at most one per day or bucket."""
+    """The partitions that rows fall into. There is at most one per hour, day or bucket."""
     return [row[0] for row in rows.select(part).distinct().collect()]
 
 

@@ -1,10 +1,10 @@
-"""Hourly marts that rewrite only the days which a load touches, late reports included."""
+"""Hourly marts that rewrite only the hours which a load touches, late reports included."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.incremental.loads import LoadedTable, day_part
+from fleetlens.incremental.loads import LoadedTable, hour_part
 from fleetlens.incremental.totals import StoredTotals
 from fleetlens.operators import marts, snapshots
 from fleetlens.operators.measures import Measure
@@ -23,7 +23,7 @@ class StationUtilization(LoadedTable):
             "last_fetched_at": Measure(F.col("fetched_at"), F.max),
         }
         self._totals = StoredTotals(
-            LedgerTable(spark, path), ["station_id", "hour"], measures, day_part("hour")
+            LedgerTable(spark, path), ["station_id", "hour"], measures, hour_part("hour")
         )
         super().__init__(path, self._totals.table)
 
@@ -46,7 +46,7 @@ class FleetHealth(LoadedTable):
             LedgerTable(spark, f"{path}/per_vehicle"),
             ["hour", "vehicle_type_id", "vehicle_id"],
             marts.fleet_health_measures(settings.low_battery),
-            day_part("hour"),
+            hour_part("hour"),
         )
         self._mart = LedgerTable(spark, f"{path}/mart")
         super().__init__(path, self._mart)
@@ -59,10 +59,10 @@ class FleetHealth(LoadedTable):
         """Add every report to the hour of its own time, however long ago that is."""
         rows = snapshots.bronze_vehicle_status(vehicle_reports, self._time_zone)
         hourly = rows.withColumn("hour", snapshots.measured_hour(rows))
-        days = self._per_vehicle.merge(load_id, hourly)
-        refreshed = marts.fleet_health_from_totals(self._per_vehicle.table.read(days))
-        day = day_part(clock.wall_seconds("hour"))
-        self._mart.commit(load_id, refreshed.withColumn(PART, day), replacing=days)
+        hours = self._per_vehicle.merge(load_id, hourly)
+        refreshed = marts.fleet_health_from_totals(self._per_vehicle.table.read(hours))
+        hour = hour_part(clock.wall_seconds("hour"))
+        self._mart.commit(load_id, refreshed.withColumn(PART, hour), replacing=hours)
 
 
 class LowBatteryList(LoadedTable):
@@ -71,12 +71,12 @@ class LowBatteryList(LoadedTable):
     def __init__(self, stations: DataFrame, path: str, settings: Settings = DEFAULTS):
         self._stations = stations
         self._settings = settings
-        self._day = day_part(F.unix_seconds("fetch_hour"))
+        self._hour = hour_part(F.unix_seconds("fetch_hour"))
         self._per_vehicle = StoredTotals(
             LedgerTable(stations.sparkSession, f"{path}/per_vehicle"),
             ["fetch_hour", "station_id", "bike_id"],
             {"battery": Measure(F.col("current_fuel_percent"), F.min)},
-            self._day,
+            self._hour,
         )
         self._list = LedgerTable(stations.sparkSession, f"{path}/list")
         super().__init__(path, self._list)
@@ -90,13 +90,14 @@ class LowBatteryList(LoadedTable):
         low = (
             vehicle_reports.where("bike_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
             .where(marts.is_low_battery(self._settings.low_battery))
-            .withColumn("fetch_hour", clock.utc_hour("fetched_at"))
+            .groupBy(clock.utc_hour("fetched_at").alias("fetch_hour"), "bike_id", "lat", "lon")
+            .agg(F.min("current_fuel_percent").alias("current_fuel_percent"))
         )
         snapped = snap_to_nearest_station(low, self._stations, self._settings.snap_radius_m)
-        days = self._per_vehicle.merge(load_id, snapped)
+        hours = self._per_vehicle.merge(load_id, snapped)
         refreshed = (
-            self._per_vehicle.table.read(days)
+            self._per_vehicle.table.read(hours)
             .groupBy("fetch_hour", "station_id")
             .agg(F.count("*").alias("vehicles"), F.min("battery").alias("min_battery_pct"))
         )
-        self._list.commit(load_id, refreshed.withColumn(PART, self._day), replacing=days)
+        self._list.commit(load_id, refreshed.withColumn(PART, self._hour), replacing=hours)

@@ -3,91 +3,97 @@
 A ride can span midnight and any silence, so a late report may change rides far from its own day.
 Each vehicle's day is therefore reduced to the rides that lie inside it, and its first and last
 movement group, which may continue on other days. A load redoes only the vehicle days that it
-touches, and then stitches the day ends of those vehicles, two small rows per day, together again.
-The observations of all other days are never read.
+touches, and stitches them to the day ends around them, as far as the ``calendar`` says that a ride
+can reach. That is usually one day, so a load costs the same however long the history is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.incremental.loads import LoadedTable, cached, day_part, distinct_parts
+from fleetlens.functions.clock import DAY_S
+from fleetlens.incremental import calendar
+from fleetlens.incremental.loads import LoadedTable, cached, day_part, distinct_parts, replace_all
 from fleetlens.operators import trips
-from fleetlens.operators.relational import join_null_safe, union_all
-from fleetlens.operators.runs import open_ended_runs, stitch_runs
+from fleetlens.operators.measures import Measure
+from fleetlens.operators.relational import join_null_safe
+from fleetlens.operators.runs import first_known, open_ended_runs, stitch_runs
 from fleetlens.operators.snapshots import vehicle_snapshots
 from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources.ledger import PART, LedgerTable
+from fleetlens.sources.parquet import scratch_tables
 
-_VEHICLE = ("vehicle_id",)
 _VEHICLE_DAY = ("vehicle_id", "day")
-_IS_DAY_END = "is_first OR is_last"
-# The partition of the rides that are stitched from day ends. All others are stored by day.
-_STITCHED = "stitched"
+# A ride is filed under the movement group in which it departs: its day, and its place in the day.
+_GROUP = (*_VEHICLE_DAY, "place")
+_PLACE = "CASE WHEN is_first THEN 'first' WHEN is_last THEN 'last' ELSE 'inside' END"
 
 
 class VehicleTrips(LoadedTable):
-    """The ride table. After each load it equals a full rebuild over all reports so far."""
+    """The ride table, stored by day of departure. After each load it equals a full rebuild."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
         self._settings = settings
         self._rule = trips.movement_rule(settings.trip_rules.jitter_m)
         self._observations = LedgerTable(spark, f"{path}/observations")
         self._day_ends = LedgerTable(spark, f"{path}/day_ends")
+        self._calendar = LedgerTable(spark, f"{path}/calendar")
         self._trips = LedgerTable(spark, f"{path}/trips")
         super().__init__(path, self._trips)
 
-    def read(self) -> DataFrame:
-        """One row per ride."""
-        return self._trips.read().select(*trips.TRIP_COLUMNS)
+    def read(self, days: list[str] | None = None) -> DataFrame:
+        """One row per ride, of all days or of some."""
+        return self._trips.read(days).select(*trips.TRIP_COLUMNS)
 
     def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Insert, replace and delete the rides of the vehicles that have new reports.
 
-        Each of the three stored tables is derived from the current state of the one before, so a
-        load that stopped between them is completed by applying it again.
+        Each of the stored tables is derived from the current state of those before it, so a load
+        that stopped between them is completed by applying it again.
         """
         snapshots = vehicle_snapshots(vehicle_reports, self._settings.time_zone)
-        observed = trips.observations_of(snapshots)
-        day = day_part("local_s")
-        self._observations.commit(load_id, observed.withColumn(PART, day), gather=False)
-
-        with cached(observed.select("vehicle_id", day.alias("day")).distinct()) as touched:
-            days = distinct_parts(touched, F.col("day"))
-            with cached(self._groups_per_day(touched, days)) as groups:
-                self._update_day_ends(load_id, groups, touched, days)
-                self._update_trips(load_id, groups, touched, days)
-
-    def _groups_per_day(self, touched: DataFrame, days: list[str]) -> DataFrame:
-        stored = self._observations.read(days).withColumn("day", day_part("local_s"))
-        relevant = join_null_safe(stored, touched, _VEHICLE_DAY, "left_semi")
-        return open_ended_runs(trips.vehicle_tracks(relevant, _VEHICLE_DAY), self._rule)
-
-    def _update_day_ends(
-        self, load_id: str, groups: DataFrame, touched: DataFrame, days: list[str]
-    ) -> None:
-        ends = groups.where(_IS_DAY_END)
+        observed = trips.observations_of(snapshots).selectExpr("*", f"floor(local_s / {DAY_S}) day")
+        self._observations.commit(load_id, observed.withColumn(PART, _part()), gather=False)
+
+        touched = observed.select(*_VEHICLE_DAY).distinct()
+        stored = self._observations.read(self._observations.parts_changed_by(load_id))
+        tracks = trips.vehicle_tracks(
+            join_null_safe(stored, touched, _VEHICLE_DAY, "left_semi"), _VEHICLE_DAY
+        )
+        with scratch_tables(vehicle_reports.sparkSession) as store:
+            groups = store(open_ended_runs(tracks, self._rule).withColumn("place", F.expr(_PLACE)))
+            changed_days = calendar.day_states(groups)
+            self._update_day_ends(load_id, groups.where("place != 'inside'"), changed_days)
+            overlaid = calendar.overlay(self._calendar.read(like=changed_days), changed_days)
+            replace_all(self._calendar, load_id, calendar.compacted(overlaid))
+            self._update_trips(load_id, groups, store(calendar.affected_places(overlaid)))
+
+    def _update_day_ends(self, load_id: str, ends: DataFrame, changed_days: DataFrame) -> None:
+        days = distinct_parts(changed_days, _part())
         stored = self._day_ends.read(days, like=ends)
-        rows = join_null_safe(stored, touched, _VEHICLE_DAY, "left_anti").unionByName(ends)
-        self._day_ends.commit(load_id, rows.withColumn(PART, F.col("day")), replacing=days)
-
-    def _update_trips(
-        self, load_id: str, groups: DataFrame, touched: DataFrame, days: list[str]
-    ) -> None:
-        vehicles = touched.select(*_VEHICLE)
-        ends = join_null_safe(self._day_ends.read(), vehicles, _VEHICLE, "left_semi")
-        stitched = stitch_runs(ends, _VEHICLE, "day", self._rule)
-        inside_days = groups.where(f"NOT ({_IS_DAY_END})")
-        segments = inside_days.unionByName(stitched.withColumn("day", F.lit(_STITCHED)))
+        rows = join_null_safe(stored, changed_days, _VEHICLE_DAY, "left_anti").unionByName(ends)
+        self._day_ends.commit(load_id, rows.withColumn(PART, _part()), replacing=days)
+
+    def _update_trips(self, load_id: str, groups: DataFrame, affected: DataFrame) -> None:
+        near_days = distinct_parts(affected, _part())
+        ends = join_null_safe(self._day_ends.read(near_days), affected, _GROUP, "inner")
+        segments = groups.where("place = 'inside'").unionByName(self._stitched(ends))
         rides = trips.filter_plausible_trips(segments, self._settings.trip_rules)
-        redone = rides.select(*trips.TRIP_COLUMNS, "day")
-
-        stored_inside = self._trips.read(days, like=redone)
-        stored_stitched = self._trips.read([_STITCHED], like=redone)
-        rows = union_all(
-            [
-                redone,
-                join_null_safe(stored_inside, touched, _VEHICLE_DAY, "left_anti"),
-                join_null_safe(stored_stitched, vehicles, _VEHICLE, "left_anti"),
-            ]
-        )
-        self._trips.commit(load_id, rows.withColumn(PART, F.col("day")), [*days, _STITCHED])
+        with cached(rides.select(*trips.TRIP_COLUMNS, "day", "place")) as redone:
+            nearby = self._trips.read(near_days, like=redone)
+            outdated = join_null_safe(nearby, affected, _GROUP, "left_semi")
+            days = distinct_parts(outdated.unionByName(redone), _part())
+            others = join_null_safe(self._trips.read(days, redone), affected, _GROUP, "left_anti")
+            self._trips.commit(load_id, others.unionByName(redone).withColumn(PART, _part()), days)
+
+    def _stitched(self, ends: DataFrame) -> DataFrame:
+        departure = F.expr("if(departed_s IS NULL, NULL, struct(day, place))")
+        measures = {**self._rule.measures, "departure": Measure(departure, first_known)}
+        rule, keys = replace(self._rule, measures=measures), ["vehicle_id", "stretch"]
+        runs = stitch_runs(ends.withColumn("departure", departure), keys, "day", rule)
+        return runs.selectExpr("* EXCEPT (stretch, departure)", "departure.*")
+
+
+def _part() -> Column:
+    return day_part(F.col("day") * DAY_S)

@@ -1,13 +1,14 @@
-"""Jobs that backfill an incrementally kept table from an input table, in three loads."""
+"""Jobs that bring a stored table up to date with the input files that it has not yet seen."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.incremental.latest import StationDimension
-from fleetlens.incremental.loads import backfill
 from fleetlens.incremental.marts import StationUtilization
 from fleetlens.incremental.trips import VehicleTrips
+from fleetlens.operators.trips import REPORT_COLUMNS
 from fleetlens.plans.run import Run
 from fleetlens.settings import DEFAULTS, Settings
+from fleetlens.streaming.runner import backfill
 
 
 def merge_station_dimension(
@@ -16,16 +17,16 @@ def merge_station_dimension(
     """Keep the stored station table current by merging in each load of listings."""
     run = Run(spark, data_dir, settings)
     table = StationDimension(spark, run.output("incremental/stations"))
-    return backfill(table, run.table("station_listings"))
+    return backfill(table, run.stream("station_listings"))
 
 
 def incremental_station_utilization(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the hourly station mart current, rewriting only the days that each load touches."""
+    """Keep the hourly station mart current, rewriting only the hours that each load touches."""
     run = Run(spark, data_dir, settings)
     table = StationUtilization(spark, run.output("incremental/station_utilization"), settings)
-    return backfill(table, run.table("station_reports"))
+    return backfill(table, run.stream("station_reports").drop("vehicle_types_available"))
 
 
 def incremental_vehicle_trips(
@@ -34,4 +35,4 @@ def incremental_vehicle_trips(
     """Keep the stored rides current load by load, repairing those that late reports change."""
     run = Run(spark, data_dir, settings)
     table = VehicleTrips(spark, run.output("incremental/vehicle_trips"), settings)
-    return backfill(table, run.table("vehicle_reports"))
+    return backfill(table, run.stream("vehicle_reports").select(*REPORT_COLUMNS))

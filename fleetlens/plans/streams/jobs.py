@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.incremental.latest import LatestVehicleState
 from fleetlens.incremental.marts import FleetHealth, LowBatteryList, StationUtilization
 from fleetlens.operators.snapshots import with_type_counts_as_text
+from fleetlens.operators.trips import REPORT_COLUMNS
 from fleetlens.plans.run import Run
 from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources import feeds
@@ -74,11 +75,12 @@ def stream_vehicle_trips(
 ) -> DataFrame:
     """Reconstruct rides live, storing each once it has ended or the input has."""
     run = Run(spark, data_dir, settings)
-    table = LiveTrips(spark, run.output("live/vehicle_trips"), settings.trip_rules)
+    path = run.output("live/vehicle_trips")
+    table = LiveTrips(spark, path, settings.trip_rules, lateness_s=settings.lateness_s)
     reports = run.stream("vehicle_reports", in_fetch_order=True)
-    await_all(stream_into(table, reports.select(*LiveTrips.COLUMNS), settings.stream_interval))
+    await_all(stream_into(table, reports.select(*REPORT_COLUMNS), settings.stream_interval))
     table.finish()
-    log.info("live trips: %d reports left out", table.rows_left_out())
+    log.info("live trips: %(untimely)d untimely reports, %(late)d late ones", table.rows_left_out())
     return table.read()
 
 
@@ -98,9 +100,8 @@ def stream_dry_station_alerts(
     """Raise an alert for each sliding two-hour window in which a renting station stayed empty."""
     run = Run(spark, data_dir, settings)
     alerts = DryStationAlerts(spark, run.output("live/dry_station_alerts"))
-    reports = run.stream("station_reports", in_fetch_order=True)
-    await_all(alerts.start(reports, settings.stream_interval))
-    alerts.finish()
+    reports = run.stream("station_reports").select(*DryStationAlerts.COLUMNS)
+    await_all(stream_into(alerts, reports, settings.stream_interval))
     return alerts.read()
 
 

@@ -22,6 +22,9 @@ SCHEMAS = {
     "zone_listings": f"{_ZONE}, {_LISTED_IN}",
 }
 
+# By default a file stream ignores files a week older than its newest, such as restored ones.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
@@ -36,7 +39,7 @@ def stream_input(
     Without ``batch_bytes`` a batch takes everything that has landed since the last one. Streams
     that rely on ``fetched_at`` order need that for a backlog, whose files are in no order.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**ANY_FILE_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream insists on a folder unless its path is a pattern, which the braces make it.

@@ -1,15 +1,20 @@
 """A Parquet table that takes each load exactly once.
 
 Plain Parquet cannot change several partitions and note the load in one step. So a load writes the
-partitions it changes to a new folder, and then publishes one small ledger entry that names the
-load and the current folders of all partitions. A load that stops earlier has changed nothing.
-There must be one writer at a time.
+partitions it changes to a new folder, and then publishes one small, numbered ledger entry that
+names the load and those partitions' folders. A load that stops earlier has changed nothing. There
+must be one writer at a time.
+
+The ledger is never listed. Its end is found by bisection, and every so often an entry names all
+partitions, so opening a table takes a few dozen reads however many loads it has had.
 """
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterable
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,48 +26,71 @@ PART = "part"
 
 # A partition that was appended to this often is rewritten as one folder.
 _MAX_FOLDERS_PER_PART = 32
+_LOADS_PER_FULL_ENTRY = 32
+# A replaced folder stays for this many further loads, for the queries that are still reading it.
+_GRACE_LOADS = 16
 
 
 class LedgerTable:
-    """The table at ``path``: data under ``data/``, and one entry per load under ``ledger/``."""
+    """The table at ``path``: its ``data``, its ``ledger``, and under ``loads`` an index of that.
+
+    An instance removes the folders that it wrote itself, some loads after it has replaced them.
+    What earlier runs left behind it only lists, as ``superseded_folders``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
+        self._count = 0
+        self._last: dict = {}
+        self._folders: dict[str, list[str]] = {}
+        self._written_here: set[str] = set()
+        self._expiring: deque[list[str]] = deque()
+
+    def load_count(self) -> int:
+        """The number of loads that have been applied."""
+        self._catch_up()
+        return self._count
 
     def is_new(self) -> bool:
         """Whether no load has been applied yet."""
-        return self._last_entry() is None
+        return not self.load_count()
 
     def loads(self) -> list[str]:
-        """The ids of the applied loads, oldest first."""
-        names = (path.rpartition("/")[2] for path in self._files.glob(self._entry_path("*", "*")))
-        return [unquote(name.removesuffix(".json").partition("@")[2]) for name in names]
+        """The ids of the applied loads, oldest first. This reads the whole ledger."""
+        return [self._entry(number)["load"] for number in range(self.load_count())]
+
+    def parts(self) -> list[str]:
+        """The partitions that hold rows."""
+        self._catch_up()
+        return sorted(self._folders)
 
     def parts_changed_by(self, load_id: str) -> list[str] | None:
         """The partitions that a load wrote or replaced, or None if it has not been applied."""
-        entry = self._last_entry(quote(load_id, safe=""))
-        return entry and entry["changed"]
+        self._catch_up()
+        if self._last.get("load") == load_id:
+            return self._last["changed"]
+        if self._files.exists(self._index_path(load_id)):
+            return self._entry(int(self._files.read_text(self._index_path(load_id))))["changed"]
+        return None
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load has been applied."""
         return self.parts_changed_by(load_id) is not None
 
     def read(self, parts: Iterable[str] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows of some or all partitions. Later loads do not affect the result.
+        """The current rows of some or all partitions. The next loads do not affect the result.
 
         A table without loads has no columns of its own yet, and takes those of ``like``.
         """
-        entry = self._last_entry()
-        if entry is None:
+        if self.is_new():
             if like is None:
                 raise FileNotFoundError(f"no load has been applied to {self.path}")
             return like.limit(0)
-        current = entry["folders"]
-        wanted = current if parts is None else parts
-        folders = [folder for part in wanted for folder in current.get(part, [])]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        wanted = self._folders if parts is None else parts
+        folders = [folder for part in wanted for folder in self._folders.get(part, [])]
+        reader = self.spark.read.schema(StructType.fromJson(self._last["schema"]))
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def commit(
@@ -76,33 +104,32 @@ class LedgerTable:
         """
         if self.has_load(load_id):
             return
-        entry = self._last_entry() or {"number": 0, "folders": {}}
-        replaced = set(replacing)
-        for part, folders in entry["folders"].items():
+        number, before, replaced = self._count, self._folders, set(replacing)
+        for part, folders in before.items():
             if len(folders) >= _MAX_FOLDERS_PER_PART and part not in replaced:
                 rows = rows.unionByName(self.read([part]).withColumn(PART, F.lit(part)))
                 replaced.add(part)
 
         if gather:
             rows = rows.hint("rebalance", PART)
-        number = entry["number"] + 1
-        written = self._write(rows, f"{number}-{uuid.uuid4().hex[:12]}")
-        current = {part: old for part, old in entry["folders"].items() if part not in replaced}
-        for part, folder in written.items():
-            current[part] = [*current.get(part, []), folder]
-        record = {
-            "number": number,
+        changes: dict[str, list[str]] = {part: [] for part in replaced}
+        for part, folder in self._write(rows, f"{number}-{uuid.uuid4().hex[:12]}").items():
+            changes[part] = [*changes.get(part, before.get(part, [])), folder]
+        entry = {
+            "load": load_id,
             "schema": rows.drop(PART).schema.jsonValue(),
-            "changed": sorted(replaced | set(written)),
-            "folders": current,
+            "changed": sorted(changes),
+            "folders": changes if number % _LOADS_PER_FULL_ENTRY else before | changes,
         }
-        path = self._entry_path(f"{number:012d}", quote(load_id, safe=""))
-        self._files.publish(path, json.dumps(record).encode())
+        if number:
+            # The last load is known by its entry, so it needs its index file only from now on.
+            self._files.write(self._index_path(self._last["load"]), str(number - 1).encode())
+        self._files.publish(self._entry_path(number), json.dumps(entry).encode())
+        self._expire([folder for part in replaced for folder in before.get(part, [])])
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer current. A retention job may remove them between loads."""
-        entry = self._last_entry() or {"folders": {}}
-        current = {folder for folders in entry["folders"].values() for folder in folders}
+        current = {folder for part in self.parts() for folder in self._folders[part]}
         stored = self._files.glob(f"{self.path}/data/*/{PART}=*")
         return [path for path in stored if "/".join(path.split("/")[-2:]) not in current]
 
@@ -111,11 +138,39 @@ class LedgerTable:
         target = f"{self.path}/data/{folder}"
         rows.write.partitionBy(PART).parquet(target)
         parts = (path.rpartition("=")[2] for path in self._files.glob(f"{target}/{PART}=*"))
-        return {part: f"{folder}/{PART}={part}" for part in parts}
-
-    def _entry_path(self, number: str, quoted_load_id: str) -> str:
-        return f"{self.path}/ledger/{number}@{quoted_load_id}.json"
-
-    def _last_entry(self, quoted_load_id: str = "*") -> dict | None:
-        path = self._files.last_match(self._entry_path("*", quoted_load_id))
-        return json.loads(self._files.read_text(path)) if path else None
+        written = {part: f"{folder}/{PART}={part}" for part in parts}
+        self._written_here.update(written.values())
+        return written
+
+    def _expire(self, replaced_folders: list[str]) -> None:
+        self._expiring.append([f for f in replaced_folders if f in self._written_here])
+        self._written_here.difference_update(replaced_folders)
+        while len(self._expiring) > _GRACE_LOADS:
+            for folder in self._expiring.popleft():
+                self._files.remove_own_folder(f"{self.path}/data/{folder}")
+
+    def _catch_up(self) -> None:
+        """Take in the entries that have been published since the last look."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._entry_path(number))
+
+        step = 1
+        while not is_missing(beyond := self._count + step - 1):
+            step *= 2
+        count = bisect_left(range(beyond), True, self._count, key=is_missing)
+        last_full = count - 1 - (count - 1) % _LOADS_PER_FULL_ENTRY
+        for number in range(max(self._count, last_full), count):
+            self._last = self._entry(number)
+            known = ({} if number == last_full else self._folders) | self._last["folders"]
+            self._folders = {part: folders for part, folders in known.items() if folders}
+        self._count = count
+
+    def _entry(self, number: int) -> dict:
+        return json.loads(self._files.read_text(self._entry_path(number)))
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self.path}/ledger/{number:012d}.json"
+
+    def _index_path(self, load_id: str) -> str:
+        return f"{self.path}/loads/{quote(load_id, safe='')}.txt"

@@ -2,109 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.incremental.loads import day_part
-from fleetlens.session import temporary_conf
+from fleetlens.incremental.loads import LoadedTable, hour_part
+from fleetlens.incremental.totals import StoredTotals
+from fleetlens.operators.measures import Measure
+from fleetlens.settings import LATENESS_S
 from fleetlens.sources.ledger import PART, LedgerTable
-from fleetlens.streaming import runner
 
-# The partition of alerts on windows that were still open when the input ended.
-_PROVISIONAL = "provisional"
 
-# The default store keeps all state on the heap, which the windows of a long backlog would exhaust.
-# These apply unless the session has settings of its own.
-_DISK_BACKED_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+class DryStationAlerts(LoadedTable):
+    """The windows that hold at least two polls of a renting station, all without a vehicle.
 
-
-class DryStationAlerts:
-    """Watches station reports that arrive in order of download.
-
-    A window is judged once the watermark has passed it. It raises an alert if it holds at least
-    two polls of a renting station and all of them report no vehicles.
+    Feed it with ``stream_into``. The windows' totals are stored by hour rather than kept behind a
+    watermark, so an area that lags is never dropped: its reports raise or withdraw their alerts
+    whenever they come.
     """
 
+    # Spark cannot prune columns inside a batch, so a stream should select these beforehand.
+    COLUMNS = ("station_id", "is_renting", "num_bikes_available", "fetched_at")
+
     def __init__(
         self, spark: SparkSession, path: str, length: str = "2 hours", slide: str = "30 minutes"
     ):
-        self._checkpoint = f"{path}/checkpoint"
-        self._spark = spark
         self._window = F.window("fetched_at", length, slide)
-        self._alerts = LedgerTable(spark, f"{path}/alerts")
-
-    def start(
-        self,
-        station_reports: DataFrame,
-        interval: str | None = None,
-        state_partitions: int | None = None,
-    ) -> StreamingQuery:
-        """Start storing alerts as their windows close.
-
-        The state is a few windows per station, and every state partition costs files in every
-        batch. So there is one per core by default, however many the session shuffles into. The
-        number is fixed when the stream first starts.
-        """
-        windows = (
-            station_reports.where(
-                "station_id IS NOT NULL AND is_renting AND num_bikes_available IS NOT NULL"
-            )
-            .withWatermark("fetched_at", "1 minute")
-            .groupBy("station_id", self._window)
-            .agg(
-                F.count("*").alias("reports"),
-                F.min("fetched_at").alias("first_poll"),
-                F.max("fetched_at").alias("last_poll"),
-                F.expr("sum(int(num_bikes_available != 0)) AS stocked_reports"),
-            )
+        measures = {
+            "reports": Measure(F.lit(1), F.sum),
+            "first_poll": Measure(F.col("fetched_at"), F.min),
+            "last_poll": Measure(F.col("fetched_at"), F.max),
+            "was_stocked": Measure(F.col("num_bikes_available") != 0, F.max),
+        }
+        self._windows = StoredTotals(
+            LedgerTable(spark, f"{path}/windows"),
+            ["station_id", "window_start", "window_end"],
+            measures,
+            hour_part(F.unix_seconds("window_start")),
         )
-        writer = windows.writeStream.foreachBatch(self._store)
-        conf = {key: self._spark.conf.get(key, value) for key, value in _DISK_BACKED_STATE.items()}
-        partitions = state_partitions or self._spark.sparkContext.defaultParallelism
-        with temporary_conf(self._spark, {**conf, "spark.sql.shuffle.partitions": str(partitions)}):
-            return runner.start(writer, self._checkpoint, interval)
-
-    def finish(self) -> None:
-        """After the input has ended, assess the open windows on what they hold.
-
-        The stream's state is only read, so the stream can still be resumed.
-        """
-        loads = self._alerts.loads()
-        if not loads:
-            return
-        state = self._spark.read.format("statestore").load(self._checkpoint)
-        open_windows = state.selectExpr(
-            "key.*",
-            "value.count AS reports",
-            "value.min AS first_poll",
-            "value.max AS last_poll",
-            "value.sum AS stocked_reports",
-        )
-        alerts = _dry_windows(open_windows).withColumn(PART, F.lit(_PROVISIONAL))
-        self._alerts.commit(f"finish-{len(loads)}", alerts, replacing=[_PROVISIONAL])
+        self._alerts = LedgerTable(spark, f"{path}/alerts")
+        super().__init__(path, self._alerts)
 
     def read(self) -> DataFrame:
-        """One row per station and window with an alert."""
+        """One row per station and window with an alert. Open windows are judged as they stand."""
         return self._alerts.read()
 
-    def _store(self, closed_windows: DataFrame, batch: int) -> None:
-        """Store the alerts of closed windows, and withdraw those that ``finish`` anticipated."""
-        load_id = f"batch-{batch}"
-        if self._alerts.has_load(load_id):
-            # A replayed batch must still be computed, or the stream's state would not advance.
-            closed_windows.write.format("noop").mode("overwrite").save()
-            return
-        day = day_part(F.unix_seconds("window_start"))
-        alerts = _dry_windows(closed_windows).withColumn(PART, day)
-        self._alerts.commit(load_id, alerts, replacing=[_PROVISIONAL])
-
-
-def _dry_windows(windows: DataFrame) -> DataFrame:
-    return windows.where("stocked_reports = 0 AND first_poll < last_poll").selectExpr(
-        "station_id", "window.start AS window_start", "window.end AS window_end", "reports"
-    )
+    def read_closed(self, lateness_s: int = LATENESS_S) -> DataFrame:
+        """The alerts to act on: those whose window ended ``lateness_s`` before the newest poll."""
+        newest_windows = self._windows.table.read(self._windows.table.parts()[-1:])
+        newest_poll_s = newest_windows.agg(F.max(F.unix_seconds("last_poll"))).scalar()
+        return self.read().where(F.unix_seconds("window_end") <= newest_poll_s - lateness_s)
+
+    def _apply(self, load_id: str, station_reports: DataFrame) -> None:
+        """Add reports to their windows, and judge those windows again."""
+        windowed = (
+            station_reports.where("station_id IS NOT NULL AND is_renting")
+            .where("num_bikes_available IS NOT NULL")
+            .withColumn("window", self._window)
+            .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        )
+        hours = self._windows.merge(load_id, windowed)
+        dry = self._windows.table.read(hours).where("NOT was_stocked AND first_poll < last_poll")
+        alerts = dry.select(*self._windows.keys, "reports", self._windows.part.alias(PART))
+        self._alerts.commit(load_id, alerts, replacing=hours)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetlens.incremental.loads import LoadedTable
+from fleetlens.incremental.loads import LoadedTable, split_by_fetch_time
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -20,6 +20,21 @@ def stream_into(table: LoadedTable, rows: DataFrame, interval: str | None = None
     return start(writer, f"{table.path}/checkpoint", interval)
 
 
+def backfill(table: LoadedTable, rows: DataFrame, loads: int = 3) -> DataFrame:
+    """Apply the files of a stream that are new to a table, in several loads, and return the table.
+
+    What is new is decided by file, so a file counts whatever its age or its ``fetched_at``. The
+    checkpoint fixes the files of a batch, so one that was stopped is cut into the same loads again.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        for stretch, load in split_by_fetch_time(batch, loads):
+            table.apply_load(f"batch-{number}-{stretch}", load)
+
+    await_all(start(rows.writeStream.foreachBatch(apply), f"{table.path}/checkpoint", None))
+    return table.read()
+
+
 def append_to_parquet(
     rows: DataFrame, path: str, partition_by: str, interval: str | None
 ) -> StreamingQuery:

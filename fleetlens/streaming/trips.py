@@ -7,19 +7,18 @@ group per vehicle that was still open. A per-key state function would do the sam
 a tracker that floods the feed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
-from fleetlens.incremental.loads import LoadedTable, cached, day_part
+from fleetlens.incremental.loads import LoadedTable, cached, day_part, replace_all
 from fleetlens.operators import trips
 from fleetlens.operators.runs import open_ended_runs, stitch_runs
-from fleetlens.settings import TripRules
+from fleetlens.settings import LATENESS_S, TripRules
 from fleetlens.sources.ledger import PART, LedgerTable
 from fleetlens.streaming.observations import is_timely
 
 _BEGINNING_S = -(2**63)
-_WHOLE = "all"
 # The partition of rides that were closed only because the input ended.
 _PROVISIONAL = "provisional"
 
@@ -28,19 +27,24 @@ class LiveTrips(LoadedTable):
     """Rides on the UTC clock, each stored once a report shows that it has ended.
 
     Feed it with ``stream_into``. Reports without a vehicle id, or dated more than ``tolerance_s``
-    from their download, are left out and counted. So are those that break the order of download
-    by more than the tolerance; ``VehicleTrips`` is the table that takes reports however late.
+    from their download, are left out and counted. A file may land up to ``lateness_s`` behind the
+    newest download. The reports of a later one can be too late for rides that are already stored.
+    They are kept in ``read_late``; ``VehicleTrips`` is the table that takes reports however late.
     """
 
-    # Spark cannot prune columns inside a batch, so a stream should select these beforehand.
-    COLUMNS = ("bike_id", "last_reported", "fetched_at", *trips.OBSERVED)
-
     def __init__(
-        self, spark: SparkSession, path: str, rules: TripRules = TripRules(), tolerance_s: int = 600
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: TripRules = TripRules(),
+        tolerance_s: int = 600,
+        lateness_s: int = LATENESS_S,
     ):
         self._rules = rules
         self._rule = trips.movement_rule(rules.jitter_m)
         self._tolerance_s = tolerance_s
+        self._wait_s = tolerance_s + lateness_s
+        self._late = LedgerTable(spark, f"{path}/late_reports")
         self._progress = LedgerTable(spark, f"{path}/progress")
         self._trips = LedgerTable(spark, f"{path}/trips")
         self._open_groups = LedgerTable(spark, f"{path}/open_groups")
@@ -52,18 +56,21 @@ class LiveTrips(LoadedTable):
 
         The state is only read. If the stream resumes, its next batch withdraws these rides.
         """
-        loads = self.loads()
-        if loads:
+        if loads := self.ledger.load_count():
             closed = self._as_trips(self._continue_groups(self._waiting.read()))
-            _replace(self._trips, f"finish-{len(loads)}", closed, _PROVISIONAL)
+            replace_all(self._trips, f"finish-{loads}", closed, _PROVISIONAL)
 
     def read(self) -> DataFrame:
         """One row per ride."""
         return self._trips.read()
 
-    def rows_left_out(self) -> int:
-        """The number of reports so far that had no vehicle id or were not timely."""
-        return self._progress.read().agg(F.sum("left_out")).first()[0]
+    def read_late(self) -> DataFrame:
+        """The timely reports that landed too late to be used, unchanged."""
+        return self._late.read()
+
+    def rows_left_out(self) -> dict[str, int]:
+        """How many reports so far were ``untimely`` or without an id, and how many ``late``."""
+        return self._progress.read().select("untimely", "late").first().asDict()
 
     def _apply(self, load_id: str, vehicle_reports: DataFrame) -> None:
         """Take in one batch.
@@ -71,18 +78,14 @@ class LiveTrips(LoadedTable):
         A table is committed before those that it is derived from. When a stopped batch is
         replayed, whatever remains to be written thus still finds its inputs unchanged.
         """
-        # Only a file that lands out of order can hold a timely report that is behind the horizon.
-        earlier_horizon_s = self._horizon_s(without=load_id)
-        usable = is_timely(self._tolerance_s) & (F.col("last_reported") >= earlier_horizon_s)
-        progress = vehicle_reports.agg(
-            F.lit(load_id).alias("load_id"),
-            F.count_if(~usable).alias("left_out"),
-            (F.max(F.unix_seconds("fetched_at")) - self._tolerance_s).alias("horizon_s"),
-        )
-        self._progress.commit(load_id, progress.withColumn(PART, F.lit(_WHOLE)), gather=False)
-        is_ripe = F.col("local_s") < self._horizon_s()
-
-        arrived = vehicle_reports.where(usable).selectExpr(
+        timely = is_timely(self._tolerance_s)
+        progress = self._advance(load_id, vehicle_reports)
+        is_late = timely & (F.col("last_reported") < progress.earlier_horizon_s)
+        late = vehicle_reports.where(is_late if progress.late_now else F.lit(False))
+        self._late.commit(load_id, late.withColumn(PART, day_part("last_reported")))
+        is_ripe = F.col("local_s") < progress.horizon_s
+
+        arrived = vehicle_reports.where(timely & ~is_late).selectExpr(
             "bike_id AS vehicle_id", "last_reported AS local_s", *trips.OBSERVED
         )
         observations = self._waiting.read(like=arrived).unionByName(arrived)
@@ -90,15 +93,27 @@ class LiveTrips(LoadedTable):
             ended = self._as_trips(groups.where("NOT is_last"))
             day = day_part(F.unix_seconds("departed_at"))
             self._trips.commit(load_id, ended.withColumn(PART, day), replacing=[_PROVISIONAL])
-            _replace(self._open_groups, load_id, groups.where("is_last"))
-        _replace(self._waiting, load_id, observations.where(~is_ripe).distinct())
-
-    def _horizon_s(self, without: str = "") -> int:
-        """The time before which no report can still arrive, going by all batches but one."""
-        if self._progress.is_new():
-            return _BEGINNING_S
-        batches = self._progress.read().where(F.col("load_id") != without)
-        return batches.agg(F.coalesce(F.max("horizon_s"), F.lit(_BEGINNING_S))).first()[0]
+            replace_all(self._open_groups, load_id, groups.where("is_last"))
+        replace_all(self._waiting, load_id, observations.where(~is_ripe).distinct())
+
+    def _advance(self, load_id: str, vehicle_reports: DataFrame) -> Row:
+        """Update the counts, and the horizon before which no further report is waited for."""
+        before = Row(untimely=0, late=0, horizon_s=_BEGINNING_S)
+        if not self._progress.is_new():
+            before = self._progress.read().first()
+        timely = is_timely(self._tolerance_s)
+        earlier_horizon_s = F.lit(before.horizon_s).cast("long")
+        late_now = F.count_if(timely & (F.col("last_reported") < earlier_horizon_s))
+        newest_s = F.max(F.unix_seconds("fetched_at"))
+        progress = vehicle_reports.agg(
+            (F.count_if(~timely) + before.untimely).alias("untimely"),
+            (late_now + before.late).alias("late"),
+            late_now.alias("late_now"),
+            earlier_horizon_s.alias("earlier_horizon_s"),
+            F.greatest(newest_s - self._wait_s, earlier_horizon_s).alias("horizon_s"),
+        )
+        replace_all(self._progress, load_id, progress)
+        return self._progress.read().first()
 
     def _continue_groups(self, observations: DataFrame) -> DataFrame:
         new = open_ended_runs(trips.vehicle_tracks(observations), self._rule)
@@ -113,7 +128,3 @@ class LiveTrips(LoadedTable):
         }
         rides = trips.filter_plausible_trips(groups, self._rules)
         return rides.withColumns(instants).select(*trips.TRIP_COLUMNS)
-
-
-def _replace(table: LedgerTable, load_id: str, rows: DataFrame, part: str = _WHOLE) -> None:
-    table.commit(load_id, rows.withColumn(PART, F.lit(part)), replacing=[part])

@@ -1,6 +1,7 @@
 """Building small inputs."""
 
 import math
+import os
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -30,14 +31,21 @@ def input_frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFr
     return frame(spark, SCHEMAS[table], rows)
 
 
-def write_input(data_dir: Path, table: str, rows: Iterable[dict]) -> None:
+def write_input(data_dir: Path, table: str, rows: Iterable[dict], days_old: int = 0) -> None:
     """Land rows as one more file of an input table. A stream sees it only when it is whole."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(SCHEMAS[table], rows), folder / ".landing")
+    backdate(folder / ".landing", days_old)
     (folder / ".landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def backdate(file: Path, days: int) -> None:
+    """Give a file an earlier modification time, as a restored one has."""
+    then = file.stat().st_mtime - 86_400 * days
+    os.utime(file, (then, then))
+
+
 def at(epoch_s: float) -> datetime:
     """Epoch seconds as an instant."""
     return datetime.fromtimestamp(epoch_s, UTC)

@@ -4,16 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.incremental.latest import StationDimension
-from fleetlens.incremental.loads import backfill, split_by_fetch_time
+from fleetlens.incremental.loads import split_by_fetch_time
 from fleetlens.incremental.marts import StationUtilization
 from fleetlens.incremental.trips import VehicleTrips
-from fleetlens.plans.catalog import expected_sql
+from fleetlens.plans.catalog import all_jobs, expected_sql
+from fleetlens.settings import Settings
 from fleetlens.sources import ledger
 from fleetlens.sources.inputs import read_input
 from fleetlens.sources.ledger import LedgerTable
-from tests.builders import NOON, at, frame, input_frame, report
+from tests.builders import NOON, frame, input_frame, report, write_input
 from tests.compare import assert_same, rows_of, run_duckdb
-from tests.messy_fleet import AUTUMN_CHANGE
+from tests.messy_fleet import messy_tables
 from tests.stops import stopped_at_commit
 
 MIDNIGHT = 12 * 3_600
@@ -50,6 +51,19 @@ def test_appends_are_folded_together(spark, tmp_path, monkeypatch):
     assert rows_of(table.read()) == [(n,) for n in range(5)]
 
 
+def test_replaced_folders_expire_but_only_those_of_this_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_GRACE_LOADS", 2)
+    monkeypatch.setattr(ledger, "_LOADS_PER_FULL_ENTRY", 3)
+    LedgerTable(spark, str(tmp_path)).commit("earlier run", parts(spark, a=0, b=0))
+    table = LedgerTable(spark, str(tmp_path))
+    for n in range(1, 8):
+        table.commit(str(n), parts(spark, a=n), replacing=["a"])
+    assert [path.split("/")[-2][0] for path in table.superseded_folders()] == ["0", "5", "6"]
+    reopened = LedgerTable(spark, str(tmp_path))
+    assert rows_of(reopened.read()) == [(0,), (7,)]
+    assert reopened.parts_changed_by("earlier run") == ["a", "b"] and not reopened.has_load("8")
+
+
 def test_loads_cover_a_backlog_exactly(spark, messy_dir):
     reports = read_input(spark, messy_dir, "vehicle_reports")
     counts = {load_id: load.count() for load_id, load in split_by_fetch_time(reports, 5)}
@@ -80,19 +94,40 @@ def test_order_repeats_and_stops_change_nothing(spark, messy_dir, tmp_path, kind
     assert_same(kind(spark, str(tmp_path)).read(), run_duckdb(expected_sql(job), messy_dir))
 
 
-def test_a_backfill_goes_on_after_a_stop_and_when_the_input_has_grown(spark, messy_dir, tmp_path):
-    reports = read_input(spark, messy_dir, "station_reports")
-    mart = StationUtilization(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    ("source", "job"),
+    [
+        ("station_listings", "merge_station_dimension"),
+        ("station_reports", "incremental_station_utilization"),
+    ],
+)
+def test_a_backfill_resumes_and_takes_old_files_with_old_downloads(
+    spark, messy_dir, tmp_path, source, job
+):
+    def run():
+        return all_jobs()[job](spark, str(tmp_path), Settings(output_root=str(tmp_path / "out")))
+
+    rows = sorted(messy_tables()[source], key=lambda row: row["fetched_at"], reverse=True)
+    write_input(tmp_path, source, rows[::2])
     with stopped_at_commit(1):
-        backfill(mart, reports.where(F.col("fetched_at") < at(AUTUMN_CHANGE)))
+        run()
+    write_input(tmp_path, source, rows[1::2], days_old=30)
     for _ in range(2):
-        stored = backfill(mart, reports)
-    assert_same(stored, run_duckdb(expected_sql("incremental_station_utilization"), messy_dir))
+        assert_same(run(), run_duckdb(expected_sql(job), messy_dir))
+
 
+def test_a_ride_is_whole_when_its_first_half_lands_last(spark, tmp_path):
+    ride = [report(60 * minute, 100 * minute) for minute in range(5)]
+    settings = Settings(output_root=str(tmp_path / "out"))
+    for half, days_old in ((ride[3:], 0), (ride[:3], 30)):
+        write_input(tmp_path, "vehicle_reports", half, days_old)
+        stored = all_jobs()["incremental_vehicle_trips"](spark, str(tmp_path), settings)
+    assert rows_of(stored, "duration_min", "distance_m") == [(4, pytest.approx(400))]
 
-def test_a_late_report_rewrites_only_its_own_day(spark, tmp_path):
-    def load(*days: int):
-        rows = [{"station_id": "s", "last_reported": NOON + DAY * day} for day in days]
+
+def test_a_late_report_rewrites_only_its_own_hour(spark, tmp_path):
+    def load(*hours: int):
+        rows = [{"station_id": "s", "last_reported": NOON + 3_600 * hour} for hour in hours]
         return input_frame(spark, "station_reports", rows)
 
     mart = StationUtilization(spark, str(tmp_path))
@@ -100,10 +135,36 @@ def test_a_late_report_rewrites_only_its_own_day(spark, tmp_path):
     files = set(mart.read().inputFiles())
     mart.apply_load("late", load(1))
     [replaced] = files - set(mart.read().inputFiles())
-    assert "2025-10-23" in replaced
+    assert "2025-10-22T13" in replaced
     assert [polls for _, polls in rows_of(mart.read(), "hour", "polls")] == [1, 2, 1]
 
 
+def test_a_load_of_rides_reads_no_more_after_30_days_than_after_3(spark, tmp_path, monkeypatch):
+    def rides_on(days: range):
+        moves = [(0, 0), (60, 0), (120, 300), (180, 300), (240, 0), (300, 0)]
+        rows = [report(day * DAY + second, metres) for day in days for second, metres in moves]
+        return input_frame(spark, "vehicle_reports", rows)
+
+    read, folders_read = LedgerTable.read, {}
+
+    def recording_read(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        stored = (path for path in rows.inputFiles() if table.path in path)
+        folders_read[history] |= {(table.path, path.split("/")[-2]) for path in stored}
+        return rows
+
+    for history in (3, 30):
+        table = VehicleTrips(spark, str(tmp_path / str(history)))
+        table.apply_load("history", rides_on(range(-history, 0)))
+        folders_read[history] = set()
+        with monkeypatch.context() as patch:
+            patch.setattr(LedgerTable, "read", recording_read)
+            table.apply_load("today", rides_on(range(1)))
+        assert table.read().count() == 2 * (history + 1)
+        assert table.ledger.parts_changed_by("today") == ["2025-10-22"]
+    assert len(folders_read[30]) == len(folders_read[3]) > 0
+
+
 def test_late_reports_extend_split_and_cancel_rides(spark, tmp_path):
     bystander = [report(0, 0, bike_id="other"), report(60, 70, bike_id="other")]
     steps = {

@@ -17,7 +17,7 @@ from fleetlens.streaming.bronze import SnapshotStream
 from fleetlens.streaming.observations import TimelyObservations
 from fleetlens.streaming.runner import await_all, stream_into
 from fleetlens.streaming.trips import LiveTrips
-from tests.builders import NOON, at, input_frame, report, write_input
+from tests.builders import NOON, at, backdate, input_frame, report, write_input
 from tests.compare import assert_same, rows_of, run_duckdb
 from tests.messy_fleet import messy_tables
 from tests.stops import stopped_at_commit
@@ -51,9 +51,10 @@ def test_batches_restarts_and_replays_change_nothing(spark, messy_dir, tmp_path,
     rows = sorted(messy_tables()[SOURCES[name]], key=lambda row: row["fetched_at"])
     first, second = len(rows) * 4 // 7, len(rows) * 3 // 4
 
-    for load in (rows[:first], rows[first:second], rows[second:]):
+    # The last file was restored, and has kept an old modification time.
+    for load, days_old in ((rows[:first], 0), (rows[first:second], 0), (rows[second:], 30)):
         forget_last_batch(root)
-        write_input(landed, SOURCES[name], load)
+        write_input(landed, SOURCES[name], load, days_old)
         result = all_jobs()[name](spark, str(landed), settings)
     assert_same(result, run_duckdb(expected_sql(name), messy_dir))
     assert not spark.streams.active
@@ -89,13 +90,38 @@ def test_alerts_are_stored_as_windows_close(spark, tmp_path):
     polls = [{**empty, "fetched_at": at(NOON + second)} for second in (0, 60, 4_000, 4_060)]
     write_input(tmp_path, "station_reports", polls)
     alerts = DryStationAlerts(spark, str(tmp_path / "out"), length="1 hour", slide="1 hour")
-    conf = spark.conf.getAll
-    await_all(alerts.start(stream_input(spark, str(tmp_path), "station_reports"), None, 2))
-    assert spark.conf.getAll == conf
-    assert rows_of(alerts.read(), "window_start") == [(at(NOON),)]
-    alerts.finish()
+    await_all(stream_into(alerts, stream_input(spark, str(tmp_path), "station_reports")))
+    assert rows_of(alerts.read_closed(), "window_start") == [(at(NOON),)]
     assert rows_of(alerts.read(), "window_start") == [(at(NOON),), (at(NOON + 3_600),)]
 
+    lagging_area = [{**poll, "station_id": "lagging"} for poll in polls[:2]]
+    refuting = {**polls[0], "num_bikes_available": 1}
+    write_input(tmp_path, "station_reports", [*lagging_area, refuting])
+    await_all(stream_into(alerts, stream_input(spark, str(tmp_path), "station_reports")))
+    assert rows_of(alerts.read_closed(), "station_id", "window_start") == [("lagging", at(NOON))]
+
+
+@pytest.mark.parametrize(("lateness_s", "rides", "late"), [(0, 0, 2), (7_200, 1, 0)])
+def test_a_lagging_area_is_waited_for_or_kept_apart(spark, tmp_path, lateness_s, rides, late):
+    live = LiveTrips(spark, str(tmp_path), lateness_s=lateness_s)
+    batches = [[report(3_600, 0, bike_id="ahead")], [report(0, 0), report(60, 200)]]
+    for number, reports in enumerate(batches):
+        live.apply_load(str(number), input_frame(spark, "vehicle_reports", reports))
+    live.finish()
+    assert (live.read().count(), live.read_late().count()) == (rides, late)
+    assert live.rows_left_out() == {"untimely": 0, "late": late}
+
+
+def test_the_folder_stream_takes_the_files_that_a_scan_takes(spark, tmp_path):
+    day = tmp_path / "raw/free_bike_status/2025-10-22"
+    day.mkdir(parents=True)
+    settings = replace(DEFAULTS, output_root=str(tmp_path / "out"))
+    for name, days_old in (("free_bike_status_20251022T100000.json", 0), ("any.json", 30)):
+        (day / name).write_text(json.dumps({"data": {"bikes": [{"bike_id": name}]}}, indent=2))
+        backdate(day / name, days_old)
+        streamed = all_jobs()["stream_vehicle_snapshots"](spark, str(tmp_path / "raw"), settings)
+    assert streamed.count() == 2
+
 
 def test_live_rides_are_stored_once_ended_wherever_a_batch_stops(spark, tmp_path):
     batches = [
@@ -104,20 +130,20 @@ def test_live_rides_are_stored_once_ended_wherever_a_batch_stops(spark, tmp_path
         ([report(1_060, 2_001), report(900, 1_800, fetched_at=at(NOON + 1_065))], []),
         ([report(1_700, 3_001), report(30, 9_000)], [2_000]),
     ]
-    live = LiveTrips(spark, str(tmp_path))
+    live = LiveTrips(spark, str(tmp_path), lateness_s=0)
 
     def stored_metres() -> list[int]:
         return [round(distance_m) for (distance_m,) in rows_of(live.read(), "distance_m")]
 
     for number, (reports, metres) in enumerate(batches):
         batch = input_frame(spark, "vehicle_reports", reports)
-        with stopped_at_commit(3 - number):
+        with stopped_at_commit(4 - number):
             live.apply_load(str(number), batch)
         live.apply_load(str(number), batch)
         assert stored_metres() == metres
     live.finish()
     assert stored_metres() == [1_000, 2_000]
-    assert live.rows_left_out() == 3
+    assert live.rows_left_out() == {"untimely": 2, "late": 1}
 
 
 def test_a_stream_on_an_interval_keeps_running(spark, tmp_path):
