@@ -4,50 +4,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
+from fleetlens.functions.clock import HOUR_S
+from fleetlens.operators.asof import join_recent_reading
+from fleetlens.operators.availability import station_readings, station_time_weighted_availability
 from fleetlens.operators.snapshots import hour_as_time
 from fleetlens.operators.timeline import Timeline
+from fleetlens.settings import TIME_ZONE
 
 
 def concurrent_rides_hourly(trips: DataFrame) -> DataFrame:
-    """The most rides under way at once, for each local hour in which a ride starts or ends.
+    """The most rides under way at once, for each local hour that a ride touches.
 
     This peak, not the number of rides, is what the fleet has to be sized for. A ride is under way
-    from its departure up to, but not at, its arrival.
+    from its departure up to, but not at, its arrival. An hour without a row had no ride.
     """
     changes = (
         trips.selectExpr("stack(2, departed_at, 1, arrived_at, -1) AS (moment, change)")
         .groupBy(clock.wall_seconds("moment").alias("local_s"))
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS departures"))
     )
-    # The rides that were under way as the hour began count too, unless they ended just then.
-    peak = "max(greatest(under_way, if(local_s > hour, under_way - change, 0)))"
+    # A count holds until the next change, and so in every hour that begins before that.
+    until_s = "if(under_way > 0, next_local_s - 1, local_s)"
+    hours = F.sequence(clock.floor_to("local_s", HOUR_S), F.expr(until_s), F.lit(HOUR_S))
     return (
         Timeline.by_value(changes, keys=[], order=["local_s"])
-        .walk(running={"under_way": F.col("change")})
-        .withColumn("hour", clock.floor_to("local_s", clock.HOUR_S))
+        .walk(following=["local_s"], running={"under_way": F.col("change")})
+        .withColumn("hour", F.explode(hours))
         .groupBy("hour")
-        .agg(F.sum("departures").alias("departures"), F.expr(peak).alias("peak_rides"))
+        .agg(
+            F.expr("sum(if(hour <= local_s, departures, 0)) AS departures"),
+            F.max("under_way").alias("peak_rides"),
+        )
         .transform(hour_as_time)
     )
 
 
 def station_lost_demand(
-    departures: DataFrame, weighted_availability: DataFrame, min_stocked_s: int = 6 * clock.HOUR_S
+    departures: DataFrame,
+    station_reports: DataFrame,
+    time_zone: str = TIME_ZONE,
+    min_stocked_s: int = 6 * HOUR_S,
+    max_hold_s: int = HOUR_S,
 ) -> DataFrame:
     """The rides that each station lost by standing empty, had demand been as when it was stocked.
 
-    This ranks stations by what refilling them would gain, which their empty share alone does not.
-    A station that was stocked for less than ``min_stocked_s`` gives no estimate.
+    Demand is the rate of the departures made while the station reported vehicles. The loss is that
+    rate over the time it reported none, less the departures made then anyway, and never below 0. A
+    departure that no report of the last ``max_hold_s`` covers counts as neither. This ranks
+    stations by what refilling them would gain, which their empty share alone does not. A station
+    that was stocked for less than ``min_stocked_s`` gives no estimate.
     """
-    time = weighted_availability.groupBy("station_id").agg(
-        F.expr("sum(covered_s - empty_s) AS stocked_s"), F.sum("empty_s").alias("empty_s")
+    time = station_time_weighted_availability(station_reports, max_hold_s).groupBy("station_id")
+    local_s = clock.local_seconds(clock.instant("last_reported"), time_zone).alias("local_s")
+    readings = station_readings(station_reports).groupBy("station_id", local_s)
+    events = departures.select(
+        F.col("start_station_id").alias("station_id"),
+        clock.wall_seconds("departed_at").alias("local_s"),
     )
-    rides = departures.groupBy(F.col("start_station_id").alias("station_id")).agg(
-        F.count("*").alias("departures")
+    counts = readings.agg(F.min("bikes").alias("bikes"))
+    rides = (
+        join_recent_reading(events, counts, "station_id", "local_s", max_hold_s - 1)
+        .groupBy("station_id")
+        .agg(
+            F.expr("count_if(as_of.bikes > 0) AS stocked_departures"),
+            F.expr("count_if(as_of.bikes = 0) AS empty_departures"),
+        )
     )
-    lost = F.expr("try_divide(departures, stocked_s) * empty_s")
+    lost = "greatest(try_divide(stocked_departures, stocked_s) * empty_s - empty_departures, 0)"
     return (
-        time.join(rides, "station_id", "left")
-        .fillna(0, ["departures"])
-        .withColumn("lost_rides", F.when(F.col("stocked_s") >= min_stocked_s, lost))
+        time.agg(F.expr("sum(covered_s - empty_s) AS stocked_s"), F.sum("empty_s").alias("empty_s"))
+        .join(rides, "station_id", "left")
+        .fillna(0)
+        .withColumn("lost_rides", F.when(F.col("stocked_s") >= min_stocked_s, F.expr(lost)))
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_m, inside_ring, is_finite_sql, ring_edges
+from fleetlens.operators.asof import join_recent_reading
 from fleetlens.operators.listings import latest_by_fetch_time
-from fleetlens.operators.trips import IN_SERVICE, observations_of, vehicle_tracks
-from fleetlens.settings import TripRules
+from fleetlens.operators.timeline import Timeline
+from fleetlens.operators.trips import IN_SERVICE, observations_of
+from fleetlens.settings import SpeedRules, TripRules
 from fleetlens.sources.parquet import materialize
 
 # Grid cells are 4 ** level degrees wide. The finest are about 100 m.
@@ -80,24 +82,37 @@ def slow_zone_speeding(
     snapshots: DataFrame,
     zone_listings: DataFrame,
     jitter_m: float = TripRules.jitter_m,
-    step_s: tuple[int, int] = (20, 300),
-    max_speed_kmh: float = 45.0,
+    rules: SpeedRules = SpeedRules(),
 ) -> DataFrame:
-    """For each zone with a speed limit, the ridden steps that ended in it and those too fast.
+    """For each zone with a speed limit, the steps that ended in it and those too fast.
 
-    A step is ridden if the vehicle is in service and moves more than jitter. Only steps that take
-    a number of seconds within ``step_s`` measure a speed, and none above ``max_speed_kmh``, which
-    is a van or a GPS fault.
+    A step is a move of more than jitter by a vehicle in service. It is measured from the last
+    position at least ``rules.min_span_s`` earlier, so frequent reports are joined, not dropped.
+    Every step counts in one of three columns: ``untimed_steps`` if there is no such position
+    within ``rules.max_span_s``, ``implausible_steps`` if it is too fast for a ride, and otherwise
+    ``steps``. Of the last, ``speeding_steps`` are over the zone's limit.
     """
+    positions = (
+        observations_of(snapshots)
+        .where(f"vehicle_id IS NOT NULL AND {is_finite_sql('lat', 'lon')}")
+        .groupBy("vehicle_id", "local_s")
+        .agg(F.expr("max(struct(lat, lon)) AS place"), F.expr(f"bool_or({IN_SERVICE}) in_service"))
+        .select("vehicle_id", "local_s", "place.*", "in_service")
+    )
+    ends = (
+        Timeline.by_value(positions, ["vehicle_id"], ["local_s"])
+        .walk(previous=["lat", "lon"])
+        .where("in_service")
+        .withColumns({"end_s": F.col("local_s"), "local_s": F.col("local_s") - rules.min_span_s})
+    )
+    slack_s = rules.max_span_s - rules.min_span_s
     steps = (
-        vehicle_tracks(observations_of(snapshots.where("vehicle_id IS NOT NULL")))
-        .walk(previous=["local_s", "lat", "lon"])
-        .where(IN_SERVICE)
-        .where(F.expr("local_s - prev_local_s").between(*step_s))
-        .withColumn("step_m", haversine_m("prev_lat", "prev_lon", "lat", "lon"))
+        join_recent_reading(ends, positions, "vehicle_id", "local_s", slack_s)
+        .withColumns({f"from_{c}": F.coalesce(f"as_of.{c}", f"prev_{c}") for c in ("lat", "lon")})
+        .withColumn("step_m", haversine_m("from_lat", "from_lon", "lat", "lon"))
         .where(F.col("step_m") > jitter_m)
-        .selectExpr("lat", "lon", "try_divide(3.6D * step_m, local_s - prev_local_s) AS speed_kmh")
-        .where(F.col("speed_kmh") <= max_speed_kmh)
+        .selectExpr("lat", "lon", "try_divide(3.6D * step_m, end_s - as_of.local_s) AS speed_kmh")
+        .withColumn("plausible", F.col("speed_kmh") <= rules.max_speed_kmh)
     )
     zones = materialize(current_zones(zone_listings).where("maximum_speed_kph IS NOT NULL"))
     limits = zones.select("zone_id", "zone_name", "maximum_speed_kph")
@@ -106,8 +121,10 @@ def slow_zone_speeding(
         .join(limits, "zone_id")
         .groupBy("zone_id")
         .agg(
-            F.count("*").alias("steps"),
-            F.expr("count_if(speed_kmh > maximum_speed_kph) AS speeding_steps"),
+            F.expr("count_if(plausible) AS steps"),
+            F.expr("count_if(plausible AND speed_kmh > maximum_speed_kph) AS speeding_steps"),
+            F.expr("count_if(NOT plausible) AS implausible_steps"),
+            F.expr("count_if(plausible IS NULL) AS untimed_steps"),
         )
     )
     return limits.join(counts, "zone_id", "left").fillna(0)

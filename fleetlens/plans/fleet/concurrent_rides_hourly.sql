@@ -2,7 +2,10 @@ WITH events AS (
     SELECT unnest([departed_at, arrived_at]) AS moment FROM fct_vehicle_trips
 ),
 moments AS (
-    SELECT moment FROM events UNION SELECT date_trunc('hour', moment) FROM events
+    SELECT moment FROM events
+    UNION
+    SELECT unnest(generate_series(date_trunc('hour', departed_at), arrived_at, INTERVAL 1 HOUR))
+    FROM fct_vehicle_trips
 ),
 counted AS (
     SELECT

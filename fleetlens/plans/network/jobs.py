@@ -69,9 +69,8 @@ def slow_zone_speeding(
 ) -> DataFrame:
     """Count how often riders go faster than allowed in each zone with a speed limit."""
     run = Run(spark, data_dir, settings)
-    return zones.slow_zone_speeding(
-        run.vehicle_snapshots, run.table("zone_listings"), settings.trip_rules.jitter_m
-    )
+    listed, jitter_m = run.table("zone_listings"), settings.trip_rules.jitter_m
+    return zones.slow_zone_speeding(run.vehicle_snapshots, listed, jitter_m, settings.speed_rules)
 
 
 def station_flow_rank(

@@ -37,9 +37,11 @@ def station_picker(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def station_availability_series(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the hourly availability behind every station name."""
+    """Give the hourly availability behind every station name, or behind the one that is set."""
     run = Run(spark, data_dir, settings)
-    return insights.station_availability_series(run.utilization, run.stations)
+    return insights.station_availability_series(
+        run.utilization, run.stations, settings.station_name
+    )
 
 
 def driest_stations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,8 +78,8 @@ def station_lost_demand(
 ) -> DataFrame:
     """Estimate the rides that each station lost while it stood empty."""
     run = Run(spark, data_dir, settings)
-    weighted = availability.station_time_weighted_availability(run.table("station_reports"))
-    return demand.station_lost_demand(run.departures, weighted)
+    reports = run.table("station_reports")
+    return demand.station_lost_demand(run.departures, reports, settings.time_zone)
 
 
 def rebalancing_donors(
