@@ -14,20 +14,25 @@ def with_parsed_json(rows: DataFrame, text: Column, schema: str, name: str) -> D
     """Add ``text`` parsed to the struct type ``schema``; null unless it is valid JSON as a whole.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of broken
-    text. So the text is parsed inside an envelope, whose closing field is reached only if the
-    text is one complete value. Spark flags syntax errors and wrongly typed fields alike. Only
-    flagged texts are scanned again, for syntax alone, so that a wrongly typed field becomes null
-    without costing the rest of its document.
+    text. So the text is parsed as the middle of an array, between two seals. They hold the text's
+    own hash, which the text cannot imitate, so both are found only if it is one complete value.
+    Spark flags syntax errors and wrongly typed fields alike. Only flagged texts are scanned again,
+    for syntax alone, so that a wrongly typed field becomes null without costing its document.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text), F.lit("}"))
+    array = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal)
+    envelope = F.concat(array, F.lit('],"complete":true}'))
+    sealed = f"{schema.removesuffix('>')}, _seal: bigint>"
     parsed = F.from_json(
-        envelope, f"values array<{schema}>, complete boolean, flawed string", _STRICT
+        envelope, f"values array<{sealed}>, complete boolean, flawed string", _STRICT
     )
     well_formed = F.from_json(envelope, "complete boolean", _STRICT)["complete"]
-    one_value = F.expr("_parsed.complete AND size(_parsed.values) = 1")
+    one_value = F.col("_parsed.values._seal") == F.array(
+        F.xxhash64(text), F.get("_parsed.values._seal", 1), F.xxhash64(text)
+    )
     valid = one_value & (F.isnull("_parsed.flawed") | well_formed)
     return (
         rows.withColumn("_parsed", parsed)
-        .withColumn(name, F.when(valid, F.get("_parsed.values", 0)))
+        .withColumn(name, F.when(valid, F.get("_parsed.values", 1).dropFields("_seal")))
         .drop("_parsed")
     )

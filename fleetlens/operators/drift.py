@@ -16,9 +16,13 @@ def merge_by_field_name(
 
     Declared fields get typed columns, null where absent. Other fields are kept as JSON text in
     the map ``extra_fields``, and get a column too if they are named in ``promote``. The arrays
-    ``field_names`` and ``null_fields`` tell an absent field from a null one.
+    ``field_names`` and ``null_fields`` tell an absent field from a null one. An element that is no
+    object has no fields, and is kept as ``other_value``.
     """
-    entries = explode_entries(parse_documents(documents, feed, "map<string, string>"))
+    # Each element is converted on its own, so that an odd one cannot spoil its whole array.
+    elements = explode_entries(parse_documents(documents, feed, "string"))
+    as_map = F.when(F.col("entry").startswith("{"), F.from_json("entry", "map<string, string>"))
+    entries = elements.withColumns({"element": F.col("entry"), "entry": as_map})
     entry = F.col("entry")
     return entries.select(
         F.lit(feed.name).alias("feed"),
@@ -30,6 +34,7 @@ def merge_by_field_name(
         F.map_filter(entry, lambda name, _: ~name.isin(*feed.fields)).alias("extra_fields"),
         F.map_keys(entry).alias("field_names"),
         F.map_keys(F.map_filter(entry, lambda _, value: value.isNull())).alias("null_fields"),
+        F.when(entry.isNull(), F.col("element")).alias("other_value"),
     )
 
 

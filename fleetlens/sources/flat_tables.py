@@ -1,6 +1,6 @@
 """The flat input tables, made from raw documents for collectors that deliver nothing else."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +20,19 @@ FEED_OF_TABLE = {
 
 
 def flat_table(documents: DataFrame, table: str) -> DataFrame:
-    """An input table from the documents of its feed, one row per entry."""
+    """An input table from the documents of its feed, one row per entry.
+
+    Where several documents share a file, ``entry_pos`` counts on through them, so that the entries
+    of a later one rank as later.
+    """
     feed = FEED_OF_TABLE[table]
     parsed = parse_documents(documents, feed).withColumn("filename", file_name())
-    entries = flatten_entries(parsed, "filename")
+    in_file = Window.partitionBy("filename").orderBy("fetched_at", "fetch_id")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.sum(F.array_size("entries")).over(earlier)
+    # The status tables have no positions, so for them Spark prunes the window and its shuffle.
+    entries = flatten_entries(parsed.withColumn("skipped", skipped), "filename", "skipped")
+    entries = entries.withColumn("entry_pos", F.expr("entry_pos + coalesce(skipped, 0)"))
     if feed == feeds.GEOFENCING_ZONES:
         entries = _features_as_zones(entries)
     return entries.to(StructType.fromDDL(SCHEMAS[table]))

@@ -1,10 +1,11 @@
-"""The raw folder tree: JSON files with one document per line.
+"""The raw folder tree: JSON files named after the second of their download.
 
     <root>/<area>/<dynamic feed>/<UTC day>/<feed>_<UTC stamp>.json
     <root>/<area>/static/<UTC day>/<static feed>_<UTC stamp>.json
 
-A collector for a single area may leave out the ``<area>`` level. Files are read as lines of text
-and parsed like any other document, so a broken line hides no other.
+A collector for a single area may leave out the ``<area>`` level. A file that is one JSON value is
+one document, however many lines it spans. Any other file holds a document on each line, so a
+broken line hides no other.
 """
 
 import re
@@ -13,38 +14,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clock
+from fleetlens.functions.json_text import with_parsed_json
 from fleetlens.operators.relational import union_all
 from fleetlens.sources.archive import of_known_feeds, path_within_area
 from fleetlens.sources.documents import count_entries
 from fleetlens.sources.feeds import STAMP_PATTERN, WAREHOUSE_FEEDS, Feed
-from fleetlens.sources.filesystem import FileSystem
+from fleetlens.sources.filesystem import FileSystem, arrow_uri
+from fleetlens.sources.inputs import ANY_FILE_AGE
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-def scan_snapshots(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """The documents in all JSON files below a dynamic feed's folders, at any depth."""
-    return _scan(spark, root, feed, "*.json")
 
+def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """A feed's documents, each tagged with its ``path``, ``area_id`` and ``fetch_date``.
 
-def scan_static_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """The documents of one static feed, picked out of the shared folders by file name."""
-    return _scan(spark, root, feed, f"{feed.name}_*.json")
+    A dynamic feed has all JSON files below its folders, at any depth. A static feed is picked out
+    of the shared folders by file name.
+    """
+    lines = _documents_in(feed_files(spark, root, feed))
+    # A file has no download ids. The place of a line in the tree orders documents just as well.
+    return describe(lines.withColumn("fetch_id", F.struct("uri", "line")), root, feed)
 
 
-def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """A feed's documents, each tagged with its ``path``, ``area_id`` and ``fetch_date``."""
-    return (scan_static_feed if feed.is_static else scan_snapshots)(spark, root, feed)
+def stream_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """The same documents as a stream of newly landed files, whatever their age."""
+    reader = spark.readStream.options(**_file_options(feed), **ANY_FILE_AGE)
+    lines = _documents_in(_with_uri(reader.load(_folders(root, feed), "binaryFile", _FILES)))
+    return describe(lines.withColumn("fetch_id", F.struct("uri", "line")), root, feed)
 
 
-def stream_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
-    """A feed's documents as a stream of newly landed files. Their ``fetch_id`` is their path."""
-    lines = spark.readStream.text(
-        _folders(root, feed),
-        lineSep="\n",
-        pathGlobFilter=f"{feed.name}_*.json",
-        recursiveFileLookup=True,
-    )
-    tagged = lines.selectExpr("value AS payload", "_metadata.file_path AS uri")
-    return _describe(tagged.selectExpr("*", "uri AS fetch_id"), root, feed)
+def feed_files(
+    spark: SparkSession, root: str, feed: Feed, folders: list[str] | None = None
+) -> DataFrame:
+    """The ``uri`` and whole ``payload`` of a feed's non-empty files, in all folders or in some."""
+    files = FileSystem(spark, root)
+    if not files.exists(root):
+        raise FileNotFoundError(f"no raw folder tree at {root}")
+    folders = files.glob(_folders(root, feed)) if folders is None else folders
+    return _with_uri(spark.read.options(**_file_options(feed)).load(folders, "binaryFile", _FILES))
 
 
 def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -59,23 +66,36 @@ def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_folders(payloads: DataFrame, root: str, hours_per_file: int = 6) -> int:
+def write_folders(payloads: DataFrame, root: str) -> int:
     """Lay downloads out as the raw folder tree, and return the number of files.
 
-    A feed's documents are bundled per area and stretch of hours, in order of download, in a file
-    named after the first. A line feed inside a document is written as a carriage return, which
-    means the same to JSON. The executors write the files, because Spark's own writers cannot name
-    them. A file appears only when complete, and a retried task writes the same files again.
+    A file's name depends on nothing but its own download, so writing a grown table again only adds
+    and replaces files. Downloads of the same second share a file, one to a line. A line feed inside
+    a document is therefore written as a carriage return, which means the same to JSON.
+    """
+    line = F.concat(F.replace("payload", F.lit("\n"), F.lit("\r")), F.lit("\n")).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct("fetched_at", "fetch_id", line)))
+    files = (
+        of_known_feeds(payloads)
+        .where("payload IS NOT NULL")
+        .groupBy("area_id", path_within_area().alias("path"))
+        .agg(F.array_join(lines["line"], "").alias("content"))
+    )
+    return write_files(files, root)
+
+
+def write_files(files: DataFrame, root: str) -> int:
+    """Write each row's ``content`` to ``<root>/<area_id>/<path>``, and return the number of files.
+
+    The executors write the files, because Spark's own writers cannot name them. A file appears
+    only when complete, and a retried task writes the same files again.
     """
-    if 24 % hours_per_file:
-        raise ValueError("hours_per_file must divide a day")
-    file_system = FileSystem(payloads.sparkSession, root)
+    file_system = FileSystem(files.sparkSession, root)
     file_system.make_folder(root)
-    root_uri = file_system.qualify(root).replace("s3a://", "s3://", 1)
+    root_uri = arrow_uri(file_system.qualify(root))
 
     # Self-contained, so that executors need no copy of this package.
-    def write_bundles(batches):
-        import itertools
+    def write(batches):
         import posixpath
         import uuid
         from urllib.parse import quote
@@ -83,74 +103,66 @@ def write_folders(payloads: DataFrame, root: str, hours_per_file: int = 6) -> in
         import pyarrow as pa
         from pyarrow import fs
 
-        files, base = fs.FileSystem.from_uri(quote(root_uri, safe=":/@"))
-        rows = (row for batch in batches for row in batch.to_pylist())
-        written = 0
-        for _, bundle in itertools.groupby(rows, key=lambda row: row["bundle"]):
-            first = next(bundle)
-            area = quote(first["bundle"]["area_id"], safe="").replace(".", "%2E")
-            target = posixpath.join(base, area, first["path"])
-            draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
-            files.create_dir(posixpath.dirname(target))
-            with files.open_output_stream(draft, compression=None) as file:
-                for row in itertools.chain([first], bundle):
-                    file.write(row["payload"].replace(b"\n", b"\r") + b"\n")
-            files.move(draft, target)
-            written += 1
-        yield pa.record_batch({"files": pa.array([written], pa.int64())})
-
-    stretch = clock.floor_to(F.unix_seconds("fetched_at"), hours_per_file * clock.HOUR_S)
-    written = (
-        of_known_feeds(payloads)
-        .where("payload IS NOT NULL")
-        .withColumn("bundle", F.struct("area_id", "feed", stretch.alias("stretch")))
-        .repartition("bundle")
-        .sortWithinPartitions("bundle", "fetched_at", "fetch_id")
-        .select("bundle", path_within_area().alias("path"), F.col("payload").cast("binary"))
-        .mapInArrow(write_bundles, "files bigint")
-    )
-    return written.agg(F.sum("files")).first()[0] or 0
+        store, base = fs.FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                area = quote(row["area_id"], safe="").replace(".", "%2E")
+                target = posixpath.join(base, area, row["path"])
+                draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
+                store.create_dir(posixpath.dirname(target))
+                with store.open_output_stream(draft, compression=None) as file:
+                    file.write(row["content"])
+                store.move(draft, target)
+            yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+
+    contents = files.select("area_id", "path", F.col("content").cast("binary"))
+    return contents.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def describe(documents: DataFrame, root: str, feed: Feed) -> DataFrame:
+    """Replace the ``uri`` of a document's file by what it tells, such as the area and the time."""
+    depth = len(re.findall("[^/]+", FileSystem(documents.sparkSession, root).qualify(root)))
+    path = _percent_decoded(F.col("uri"))
+    below_root = F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "")
+    area_folder = F.regexp_extract(below_root, f"^([^/]+)/{feed.folder}/", 1)
+    day_folder = F.regexp_extract(path, "^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    stamp = F.regexp_extract(path, f"({STAMP_PATTERN})[^/]*$", 1)
+    described = {
+        "area_id": _percent_decoded(area_folder),
+        "feed": F.lit(feed.name),
+        "fetched_at": clock.parse_utc_stamp(stamp),
+        "path": path,
+        "filename": _percent_decoded(below_root),
+        "fetch_date": day_folder.try_cast("date"),
+    }
+    return documents.withColumns(described).drop("uri")
 
 
 def _folders(root: str, feed: Feed) -> str:
     return f"{root.rstrip('/')}/{{{feed.folder},*/{feed.folder}}}"
 
 
-def _scan(spark: SparkSession, root: str, feed: Feed, file_pattern: str) -> DataFrame:
-    files = FileSystem(spark, root)
-    if not files.exists(root):
-        raise FileNotFoundError(f"no raw folder tree at {root}")
-    lines = spark.read.text(
-        files.glob(_folders(root, feed)),
-        lineSep="\n",
-        pathGlobFilter=file_pattern,
-        recursiveFileLookup=True,
-    )
-    # A file has no download ids. The place of a line in the tree orders documents just as well.
-    tagged = lines.selectExpr(
-        "value AS payload",
-        "_metadata.file_path AS uri",
-        "struct(_metadata.file_path, _metadata.file_block_start, "
-        "monotonically_increasing_id() AS line) AS fetch_id",
-    )
-    return _describe(tagged, root, feed)
-
-
-def _describe(lines: DataFrame, root: str, feed: Feed) -> DataFrame:
-    """Add what a file's ``uri`` tells about the documents in it."""
-    depth = len(re.findall("[^/]+", FileSystem(lines.sparkSession, root).qualify(root)))
-    area_folder = F.regexp_extract("path", f"^(?:[^/]+/+){{{depth}}}([^/]+)/{feed.folder}/", 1)
-    day_folder = F.regexp_extract("path", "^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    stamp = F.regexp_extract("path", f"({STAMP_PATTERN})[^/]*$", 1)
-    return lines.withColumn("path", _percent_decoded(F.col("uri"))).select(
-        "fetch_id",
-        _percent_decoded(area_folder).alias("area_id"),
-        F.lit(feed.name).alias("feed"),
-        clock.parse_utc_stamp(stamp).alias("fetched_at"),
-        "payload",
-        "path",
-        day_folder.try_cast("date").alias("fetch_date"),
-    )
+def _file_options(feed: Feed) -> dict[str, str]:
+    pattern = f"{feed.name}_*.json" if feed.is_static else "*.json"
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files.selectExpr("_metadata.file_path AS uri", "string(content) AS payload")
+
+
+def _documents_in(files: DataFrame) -> DataFrame:
+    """Each document of each file, with the number of its ``line``.
+
+    Only a file with a line feed inside is parsed here. One that is broken but starts like indented
+    JSON is a single unreadable document, not one for each of its lines.
+    """
+    texts = files.withColumn("payload", F.regexp_replace("payload", "^\ufeff|\n\\z", ""))
+    spans_lines = F.when(F.col("payload").contains("\n"), F.col("payload"))
+    is_whole = F.isnotnull("_value") | F.col("payload").rlike(r"\A\{\r?\n[ \t]")
+    lines = F.when(is_whole, F.array("payload")).otherwise(F.split("payload", "\n"))
+    checked = with_parsed_json(texts, spans_lines, "struct<data: struct<>>", "_value")
+    return checked.select("uri", F.posexplode_outer(lines).alias("line", "payload"))
 
 
 def _percent_decoded(text: Column) -> Column:

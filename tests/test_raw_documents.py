@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from fleetlens.operators.drift import merge_by_field_name
+from fleetlens.operators.listings import current_stations
 from fleetlens.operators.zones import current_zones, points_in_zones
 from fleetlens.plans.catalog import all_jobs, expected_sql
-from fleetlens.sources import archive, feeds, folders
+from fleetlens.sources import archive, compaction, feeds, folders
+from fleetlens.sources.documents import count_entries
 from fleetlens.sources.flat_tables import flat_table
 from fleetlens.sources.inputs import read_input
-from tests.builders import NOON, at, frame, input_frame
+from tests.builders import NOON, at, backdate, frame, input_frame
 from tests.compare import assert_same, records, rows_of, run_duckdb, utc
 
 
@@ -68,6 +70,75 @@ def test_writing_the_tree_again_changes_nothing(spark, tmp_path):
     assert rows_of(inventory) == [("a", "station_status", date(2025, 10, 22), 1, 2)]
 
 
+def test_an_earlier_download_that_is_added_doubles_nothing(spark, tmp_path):
+    payloads = downloads(spark, *['{"data": {"stations": []}}'] * 3).selectExpr(
+        "* EXCEPT (fetched_at)", f"timestamp_seconds({NOON} + 60 * fetch_id) AS fetched_at"
+    )
+    for grown in (payloads.where("fetch_id > 0"), payloads):
+        folders.write_folders(grown, str(tmp_path))
+    scanned = folders.scan_feed(spark, str(tmp_path), feeds.STATION_STATUS)
+    assert rows_of(scanned, "fetched_at") == rows_of(payloads, "fetched_at")
+
+
+def test_a_document_may_span_lines(spark, tmp_path):
+    document = {"data": {"stations": [{}, {}]}}
+    indented = json.dumps(document, indent=2)
+    # The last two files hold text that is cut off on purpose.
+    texts = [indented, json.dumps(document, indent=0), indented[:-9], "{\n" + json.dumps(document)]
+    (tmp_path / "station_status").mkdir()
+    for number, text in enumerate(texts):
+        (tmp_path / f"station_status/{number}.json").write_text(text)
+    scanned = folders.scan_feed(spark, str(tmp_path), feeds.STATION_STATUS)
+    counted = rows_of(count_entries(scanned, feeds.STATION_STATUS), "path", "entry_count")
+    assert [entries for _, entries in counted] == [2, 2, None, 2, None]
+
+
+def test_compaction_adds_just_the_new_files_and_can_stand_in_for_the_tree(spark, tmp_path):
+    day = tmp_path / "a tree/north/station_status/2025-10-22"
+    day.mkdir(parents=True)
+    indented = json.dumps({"data": {"stations": [{"station_id": "ż"}, {}]}}, indent=1) + "\n"
+    # The second file is cut off on purpose.
+    texts, path = [indented, indented[:-5], "", indented], tmp_path / "out/feed_payloads.parquet"
+    for numbers, archived, unreadable in ([0, 1, 2], 2, 1), ([3], 1, 0), ([], 0, 0):
+        for number in numbers:
+            file = day / f"station_status_20251022T10000{number}.json"
+            file.write_text(texts[number])
+            backdate(file, 30 * number)
+        table, counts = compaction.compact_files(spark, str(tmp_path / "a tree"), str(path))
+        assert counts == {"archived": archived, "unreadable": unreadable, "empty": 1}
+    assert rows_of(table, "fetched_at", "area_id", "payload", "entries") == [
+        (at(NOON + number), "north", texts[number], entries)
+        for number, entries in ((0, 2), (1, None), (3, 2))
+    ]
+    bronze = all_jobs()["bronze_station_status"]
+    assert_same(bronze(spark, str(path.parent)), bronze(spark, str(tmp_path / "a tree")))
+
+
+def test_nothing_may_follow_a_document(spark):
+    good = '{"data": {"stations": [{}]}}'
+    # Each ending is made up to look like the rest of some enclosing text.
+    endings = ['],"x":[1', f'],"values":[{good}', '],"complete":true}', f",{good}", ",{}]}"]
+    payloads = downloads(spark, good, *(good + ending for ending in endings))
+    counted = rows_of(count_entries(payloads, feeds.STATION_STATUS), "entry_count")
+    assert counted == [(1,)] + [(None,)] * len(endings)
+
+
+def test_the_later_of_two_documents_in_a_file_is_the_latest(spark, tmp_path):
+    old, new = [{}, {"station_id": "s", "name": "old"}], [{"station_id": "s", "name": "new"}]
+    name = "static/2024-01-02/station_information_20240102T000000.json"
+    put(tmp_path, name, "stations", old, new)
+    documents = folders.scan_feed(spark, str(tmp_path), feeds.STATION_INFORMATION)
+    stations = current_stations(flat_table(documents, "station_listings"))
+    assert rows_of(stations, "station_name") == [("new",), (None,)]
+
+
+def test_an_element_that_is_no_object_hides_no_other(spark):
+    documents = downloads(spark, '{"data": {"bikes": [{"bike_id": "x"}, 5, [{"a":1}], "t"]}}')
+    merged = merge_by_field_name(documents, feeds.VEHICLE_STATUS)
+    expected = [("x", None), (None, "5"), (None, '[{"a":1}]'), (None, "t")]
+    assert rows_of(merged, "bike_id", "other_value") == expected
+
+
 def test_a_single_area_s_tree_needs_no_area_folder(spark, tmp_path):
     oldest = "static/restored/station_information_20240101T220000.json"
     newest = "static/2024-01-02/station_information_20240102T000000.json"
@@ -78,12 +149,12 @@ def test_a_single_area_s_tree_needs_no_area_folder(spark, tmp_path):
     put(tmp_path, "station_status/2024-01-02/deeper/any.json", "stations", versions[0])
     put(tmp_path, "station_status/2024-01-02/notes.txt", "stations", versions[0])
 
-    listed = folders.scan_static_feed(spark, str(tmp_path), feeds.STATION_INFORMATION)
+    listed = folders.scan_feed(spark, str(tmp_path), feeds.STATION_INFORMATION)
     assert rows_of(listed, "fetched_at", "area_id", "fetch_date", "path")[1:] == 2 * [
         (utc("2024-01-02T00:00"), "", date(2024, 1, 2), f"file:{tmp_path}/{newest}")
     ]
-    assert folders.scan_snapshots(spark, str(tmp_path), feeds.STATION_STATUS).count() == 1
-    assert folders.scan_snapshots(spark, str(tmp_path), feeds.VEHICLE_STATUS).count() == 0
+    assert folders.scan_feed(spark, str(tmp_path), feeds.STATION_STATUS).count() == 1
+    assert folders.scan_feed(spark, str(tmp_path), feeds.VEHICLE_STATUS).count() == 0
     assert rows_of(all_jobs()["dim_stations"](spark, str(tmp_path)), "station_name") == [("new",)]
 
 
