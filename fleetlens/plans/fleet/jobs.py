@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import batteries, demand, insights, revenue, sketches, vehicles
+from fleetlens.operators import absences, batteries, demand, insights, revenue, sketches, vehicles
+from fleetlens.operators.trip_details import detailed_trips
 from fleetlens.plans.run import Run
 from fleetlens.settings import DEFAULTS, Settings
 
@@ -60,6 +61,23 @@ def concurrent_rides_hourly(
     return demand.concurrent_rides_hourly(Run(spark, data_dir, settings).trips)
 
 
+def vehicle_feed_absences(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List every period in which a vehicle was missing from the feed, and where it came back."""
+    return absences.vehicle_feed_absences(Run(spark, data_dir, settings).table("vehicle_reports"))
+
+
+def time_to_next_ride(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Estimate how long a parked vehicle waits for a rider, with and without a low battery."""
+    snapshots = Run(spark, data_dir, settings).vehicle_snapshots
+    rides = detailed_trips(snapshots, settings.trip_rules)
+    waits = absences.waits_for_riders(rides, snapshots, settings.low_battery)
+    return absences.waiting_curves(waits)
+
+
 def battery_recharge_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
