@@ -4,29 +4,54 @@ The bronze tables, the station dimension and the full build start from raw docum
 jobs write the same silver and gold tables for feeds that are delivered as flat report tables.
 """
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.concurrency import concurrently
+from fleetlens.incremental.warehouse import LiveWarehouse
 from fleetlens.operators import quality, snapshots
 from fleetlens.operators.relational import union_all
 from fleetlens.plans.run import Run
+from fleetlens.plans.warehouse import dashboard
 from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources import warehouse as tables
+from fleetlens.sources.feeds import WAREHOUSE_FEEDS
+from fleetlens.streaming.runner import await_all, stream_into
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild all eleven tables from the raw documents, and count the rows stored in each."""
     run = Run(spark, data_dir, settings)
     run.build.all_tables()
-    return union_all(
-        spark.table(table.name).agg(
-            F.lit(table.layer).alias("layer"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for table in tables.TABLES
-    )
+    rows = [(table.layer, table.name, run.warehouse.rows_written(table)) for table in tables.TABLES]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["layer", "table_name", "row_count"]))
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring all eleven tables up to date with the newly landed documents, and total each table."""
+    run = Run(spark, data_dir, settings)
+    warehouse = LiveWarehouse(spark, run.output("live/warehouse"), settings)
+    documents = union_all(run.document_stream(feed) for feed in WAREHOUSE_FEEDS)
+    await_all(stream_into(warehouse, documents, settings.stream_interval))
+    return warehouse.read()
+
+
+def export_dashboard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the dashboard's panels for one station, building the warehouse unless one is given."""
+    run = Run(spark, data_dir, settings)
+    if not settings.warehouse_root:
+        run.build.all_tables()
+    built = tables.Warehouse(spark, settings.warehouse_root or run.warehouse.root)
+    panels = dashboard.dashboard_tables(built, settings.station_name)
+    writes = (partial(run.store, f"dashboard/{name}", rows) for name, rows in panels.items())
+    return dashboard.as_figures(dict(zip(panels, concurrently(spark, *writes))))
 
 
 def raw_feeds_to_priced_trips(

@@ -4,8 +4,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.sources.counters import Counted
 from fleetlens.sources.filesystem import FileSystem
 from fleetlens.sources.parquet import write_parquet
 
@@ -124,6 +126,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[Table, Counted] = {}
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -131,7 +134,12 @@ class Warehouse:
 
     def write_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table in full with the declared columns of ``rows``, and read it back."""
-        return write_parquet(rows.to(table.schema), self.path(table), table.partition_by)
+        counted = self._written[table] = Counted(rows.to(table.schema), rows_written=F.lit(True))
+        return write_parquet(counted.rows, self.path(table), table.partition_by)
+
+    def rows_written(self, table: Table) -> int:
+        """The rows that ``write_table`` last stored in a table, as counted on the way."""
+        return self._written[table].report(table.name)["rows_written"]
 
     def read_table(self, table: Table) -> DataFrame:
         """Scan a stored table. Filters on ``dt`` skip the folders of other days."""

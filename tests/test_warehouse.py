@@ -1,21 +1,25 @@
 """The full build from raw documents, its checks and the command line."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import cli
+from fleetlens.incremental.warehouse import LiveWarehouse
 from fleetlens.plans.catalog import all_jobs, expected_sql
 from fleetlens.plans.monitoring.jobs import warehouse_quality_checks
 from fleetlens.plans.run import Run
 from fleetlens.plans.warehouse import jobs
 from fleetlens.settings import DEFAULTS
-from fleetlens.sources import feeds
+from fleetlens.sources import feeds, parquet
 from fleetlens.sources.warehouse import TABLES, Warehouse
-from tests.builders import NOON, at, report, write_input
+from tests.builders import HOME, NOON, at, listing, offset, report, tiers, write_input
 from tests.compare import assert_same, physical_plan, rows_of, run_duckdb
+from tests.stops import stopped_at_commit
 
 # The flat input tables with the feed that fills each, and the nested fields' types in DuckDB.
 FLAT_TABLES = {
@@ -99,6 +103,70 @@ def test_questions_are_answered_from_a_built_warehouse_alone(spark, rebuilt, fla
     assert_same(answer, run_duckdb(expected_sql(name), flattened_dir))
 
 
+def test_scattered_stopped_and_repeated_loads_equal_a_rebuild(spark, rebuilt, messy_dir, tmp_path):
+    payloads = Run(spark, messy_dir).table("feed_payloads")
+
+    def apply(number: int) -> None:
+        scattered = payloads.where(F.pmod(F.xxhash64("fetch_id"), 2) == number)
+        LiveWarehouse(spark, str(tmp_path)).apply_load(str(number), scattered)
+
+    apply(0)
+    with stopped_at_commit(7):
+        apply(1)
+    for number in (1, 0):
+        apply(number)
+    live = LiveWarehouse(spark, str(tmp_path))
+    for table in TABLES:
+        both = live.read_table(table), rebuilt[0].read_table(table)
+        as_text = {name: F.to_json(name) for name, kind in both[0].dtypes if "<" in kind}
+        assert_same(*(rows.withColumns(as_text) for rows in both))
+
+
+def test_new_listings_in_a_folder_tree_reach_back_to_old_rides(spark, tmp_path):
+    def land(feed: feeds.Feed, day: int, *entries: dict) -> None:
+        file = tmp_path / f"raw/{feed.folder}/2025-10-{day}/{feed.name}_202510{day}T100000.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json.dumps({"data": {feed.array: entries}}, default=str))
+
+    def refresh(day: int, price: float, north_m: float) -> tuple[float, float]:
+        plan = {"plan_id": "basic", "price": price, "per_min_pricing": tiers((0, 1, 0.0))}
+        sites = {"from": HOME, "to": offset(HOME, north_m, 0)}
+        land(feeds.PRICING_PLANS, day, plan)
+        listed = ({"station_id": s, "lat": lat, "lon": lon} for s, (lat, lon) in sites.items())
+        land(feeds.STATION_INFORMATION, day, *listed)
+        settings = replace(DEFAULTS, output_root=str(tmp_path / "out"))
+        result = jobs.refresh_warehouse(spark, str(tmp_path / "raw"), settings)
+        totals = dict(rows_of(result, "table_name", "control_total"))
+        return totals["mart_trips_enriched"], totals["mart_station_od_flows_hourly"]
+
+    land(feeds.VEHICLE_STATUS, 22, report(0, 0), report(240, 1_000))
+    assert refresh(22, price=1.0, north_m=5_000) == (1.0, 0)
+    assert refresh(25, price=2.0, north_m=1_000) == (2.0, 1)
+
+
+def test_the_dashboard_of_a_stored_warehouse(spark, rebuilt, flattened_dir, tmp_path):
+    settings = replace(DEFAULTS, warehouse_root=rebuilt[0].root, output_root=str(tmp_path))
+    series = run_duckdb(expected_sql("station_availability_series"), flattened_dir)
+    name = max(series["station_name"].to_pylist())
+    figures = jobs.export_dashboard(spark, "no inputs here", replace(settings, station_name=name))
+    for panel, job, key, measure in [
+        ("map", "station_status_map", "station_id", "is_empty"),
+        ("station", "station_availability_series", "hour", "avg_bikes_available"),
+        ("battery", "fleet_battery_weighted", "hour", "low_battery_share"),
+        ("revenue", "revenue_by_hour_of_day", "hour_of_day", "revenue_pln"),
+    ]:
+        chosen = f"WHERE station_name = '{name}'" if panel == "station" else ""
+        sql = f"SELECT {key}, {measure}::DOUBLE AS value FROM ({expected_sql(job)}) {chosen}"
+        shown = figures.where(f"panel = '{panel}' AND measure = '{measure}'").select(key, "value")
+        assert_same(shown, run_duckdb(sql, flattened_dir))
+    assert (tmp_path / "dashboard/station_names/_SUCCESS").exists()
+
+    with pytest.raises(LookupError, match="Nowhere"):
+        jobs.export_dashboard(spark, "", replace(settings, station_name="Nowhere"))
+    with pytest.raises(FileNotFoundError, match="lacks dim_stations"):
+        jobs.export_dashboard(spark, "", replace(settings, warehouse_root=str(tmp_path / "none")))
+
+
 def test_a_job_cannot_overwrite_the_warehouse_it_reads():
     with pytest.raises(ValueError, match="cannot write"):
         replace(DEFAULTS, warehouse_root="s3a://lake/fleet", output_root="s3a://lake/fleet/")
@@ -159,3 +227,19 @@ def test_the_command_line_runs_a_job_with_settings_and_queries_it(spark, tmp_pat
 
 def test_the_command_line_fails_a_warehouse_with_violations(spark, rebuilt):
     assert cli.main(["check", rebuilt[0].root], spark) == 1
+
+
+def test_running_the_checks_as_a_job_fails_too(spark, messy_dir):
+    assert cli.main(["run", "warehouse_quality_checks", messy_dir], spark) == 1
+
+
+def test_one_station_s_series_needs_no_place_to_write(spark, tmp_path, capsys, monkeypatch):
+    names = {"n": "North Gate", "s": "South Gate"}
+    listed = [listing(0, n, station_id=s, name=names[s]) for n, s in enumerate(names)]
+    write_input(tmp_path, "station_listings", listed)
+    write_input(tmp_path, "station_reports", [{"station_id": station} for station in names])
+    monkeypatch.setattr(parquet, "_shared_root", lambda _: pytest.fail("asked for a folder"))
+    command = ["run", "station_availability_series", str(tmp_path), "--station-name", "South Gate"]
+    assert cli.main(command, spark) == 0
+    printed = capsys.readouterr().out
+    assert "South Gate" in printed and "North Gate" not in printed
