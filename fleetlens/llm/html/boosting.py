@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
-_SHRINKAGE = 0.3
+_SHRINKAGE = 0.2
 _L2 = 1.0
 _MAX_STEP = 3.0
 _FEATURE_SHARE = 0.6
@@ -45,7 +45,7 @@ class BoostedTrees:
 
 
 def fit_trees(
-    matrix: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 6, seed: int = 0
+    matrix: np.ndarray, labels: np.ndarray, rounds: int = 140, depth: int = 6, seed: int = 0
 ) -> BoostedTrees:
     """Minimize the log loss by Newton steps.
 
@@ -74,7 +74,7 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
     """The inclusive upper ends of the bins; the last is infinite."""
     distinct = np.unique(values)
     if len(distinct) >= _BINS:
-        distinct = np.unique(np.quantile(values, np.arange(_BINS - 1) / (_BINS - 1), method="lower"))
+        distinct = np.unique(np.sort(values)[np.arange(_BINS - 1) * len(values) // (_BINS - 1)])
     return np.pad(distinct, (0, _BINS - len(distinct)), constant_values=np.inf)
 
 
@@ -94,8 +94,8 @@ def _grow(
             for values in weights
         )
         all_g, all_h = left_g[..., -1:], left_h[..., -1:]
-        gain = _merit(left_g, left_h) + _merit(all_g - left_g, all_h - left_h) - _merit(all_g, all_h)
-        gain = gain.reshape(width, -1)
+        gain = _merit(left_g, left_h) + _merit(all_g - left_g, all_h - left_h)
+        gain = (gain - _merit(all_g, all_h)).reshape(width, -1)
         feature, last_left = np.divmod(gain.argmax(axis=1), _BINS)
         last_left[gain.max(axis=1) < 1e-6] = _BINS - 1
         features[width : 2 * width], bins[width : 2 * width] = feature, last_left

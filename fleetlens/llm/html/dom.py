@@ -10,8 +10,8 @@ TEXT = "#text"
 # The HTML elements that start a new block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog dir div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre "
-    "search section summary table tbody td tfoot th thead tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
+    "pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 # Those that have no content, those whose content is not page text, and the controls of forms.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +45,7 @@ class Node:
         names: The element's id, classes and role. For text, those of its inline elements.
         text: For text, with references decoded and white space reduced to single spaces.
         link_chars: For text, about how much of it lies in links.
+        starts_marked: For text, whether it begins in an inline element, as a writer's name may.
         controls: The form controls directly in the element.
     """
 
@@ -54,6 +55,7 @@ class Node:
     names: str = ""
     text: str = ""
     link_chars: int = 0
+    starts_marked: bool = False
     controls: int = 0
 
 
@@ -90,7 +92,7 @@ class _TreeBuilder(HTMLParser):
         self._run: list[str] = []
         self._run_names: list[str] = []
         self._link_chars = 0
-        self._after_break = False
+        self._after_break = self._starts_marked = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _CONTROLS and self._hidden_from is None:
@@ -127,6 +129,10 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._hidden_from is None:
+            if not self._run:
+                if data.isspace():
+                    return
+                self._starts_marked = len(self._stack) - 1 > self._blocks[-1][0]
             self._run.append(data)
             self._after_break &= data.isspace()
             if self._places["a"]:
@@ -184,9 +190,9 @@ class _TreeBuilder(HTMLParser):
 
     def _end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
-            nodes, names = self.page.nodes, " ".join(self._run_names)
-            link_chars = min(self._link_chars, len(text))
-            nodes.append(Node(TEXT, self._blocks[-1][1], len(nodes) + 1, names, text, link_chars))
+            place = (self._blocks[-1][1], len(self.page.nodes) + 1)
+            names, link_chars = " ".join(self._run_names), min(self._link_chars, len(text))
+            self.page.nodes.append(Node(TEXT, *place, names, text, link_chars, self._starts_marked))
         self._run, self._run_names, self._link_chars, self._after_break = [], [], 0, False
 
 

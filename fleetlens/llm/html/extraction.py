@@ -1,8 +1,8 @@
 """Extracting the article from web pages with boosted trees over the nodes of each page.
 
-The trees give every node the odds that it holds main text. Taken one by one, those could keep a
-paragraph inside a comment section that is dropped. So the choice is made for the whole tree: the
-likeliest set of nodes in which every kept node's parent is kept too.
+The trees give every node the odds that it holds main text, given that its parent does. The choice
+is then decoded from the root down, so that no paragraph is kept inside a comment section that is
+dropped, and no element is kept while all of its content is dropped.
 """
 
 from collections.abc import Iterable, Sequence
@@ -20,7 +20,7 @@ from fleetlens.llm.html.features import Forest, node_features
 from fleetlens.llm.html.layouts import composed_pages
 from fleetlens.llm.workers import with_batch_results
 
-_COMPOSED_PAGES = 1200
+_COMPOSED_PAGES = 2000
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -72,16 +72,12 @@ def main_texts(htmls: Sequence[str], model: BoostedTrees) -> list[str]:
 
 
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
-    """The nodes to keep: the set with the greatest sum of log-odds that holds all its ancestors.
-
-    From the leaves up, a node is worth its own log-odds plus its children that are worth keeping.
-    It is kept if it and all its ancestors are worth something.
-    """
-    worth, parents = log_odds.tolist(), forest.parent.tolist()
-    for index in reversed(range(len(worth))):
-        if worth[index] > 0 and parents[index] != index:
-            worth[parents[index]] += worth[index]
-    return forest.above(np.array(worth) <= 0) == 0
+    """The nodes to keep. A kept element keeps its likely children, and at least the likeliest."""
+    is_child = forest.parent != forest.index
+    best_child = np.full(len(log_odds), -np.inf)
+    np.maximum.at(best_child, forest.parent[is_child], log_odds[is_child])
+    chosen = (log_odds > 0) | is_child & (log_odds == best_child[forest.parent])
+    return forest.above(~chosen) == 0
 
 
 def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
@@ -91,4 +87,6 @@ def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
         blocks = set(text.split("\n")) - {""}
         is_main += [node.text in blocks for node in pages[-1].nodes]
     forest = Forest(pages)
-    return fit_trees(node_features(forest), forest.within(np.array(is_main)) > 0)
+    holds_main = forest.within(np.array(is_main)) > 0
+    in_question = holds_main[forest.parent] | (forest.index == forest.root)
+    return fit_trees(node_features(forest).compress(in_question, axis=1), holds_main[in_question])

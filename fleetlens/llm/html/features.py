@@ -15,14 +15,14 @@ from fleetlens.llm.html.dom import TEXT, Page
 # Words that page authors put in ids, classes, roles and tag names, by what they say of an element.
 HINTS = {
     "content": "article articlebody blog body content entry main post prose story text",
-    "header": "banner brand head header hdr logo masthead top topbar",
+    "header": "brand head header hdr logo masthead top topbar",
     "navigation": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager "
     "pagination skip tabs toc toolbar topnav",
     "footer": "bottom colophon contentinfo copyright foot footer ftr imprint legal",
     "sidebar": "aside complementary more popular rail recommended related side sidebar teaser "
     "trending widget widgets",
-    "advert": "ad ads adsense adslot adv advert advertisement advertising adverts commercial offer "
-    "promo promoted promotion sponsor sponsored",
+    "advert": "ad ads adsense adslot adv advert advertisement advertising adverts banner "
+    "commercial offer promo promoted promotion sponsor sponsored",
     "comment": "cmt comment commentlist comments discuss discussion disqus feedback reactions "
     "replies reply respond response responses reviews thread",
     "notice": "alert alertdialog announcement consent cookie cookies dialog disclaimer gdpr login "
@@ -55,6 +55,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"(?:\b|_)(?:has|with|no|category|tag)[-_]\S+|\S+[-_](?:open|free)\b")
 _TITLE_PREFIX_CHARS = 30
 _LAYOUT_TABLE_SHARE = 0.7
+_WRAPPER_SHARE = 0.9
 
 
 class Forest:
@@ -105,18 +106,25 @@ def node_features(forest: Forest) -> np.ndarray:
     tags = [group == each for each in range(len(_TAG_GROUPS))]
     bits = np.array([_hint_bits(node.tag, node.names) for node in nodes])
     hints = [bits >> each & 1 for each in range(len(HINTS))]
-    # All hints but the first two speak against a node.
-    warned = bits >> 2 > 0
-    warnings_above = forest.above(warned)
 
     own_chars = np.array([len(node.text) for node in nodes])
     own_links = np.array([node.link_chars for node in nodes])
+    # All hints but the first two speak against a node.
+    warned = _heeded_warnings(forest, bits >> 2 > 0, group, own_chars - own_links)
+    warnings_above = forest.above(warned)
     own_prose = (own_chars - own_links) * (warnings_above == 0)
     chars, prose, runs = (forest.within(values) for values in (own_chars, own_prose, tags[_RUN]))
     link_density = _ratio(forest.within(own_links), chars)
     prose_share = _ratio(prose, prose[root])
     controls = forest.within(np.array([node.controls for node in nodes]))
+    marked_share = _ratio(forest.within(np.array([node.starts_marked for node in nodes])), runs)
+    legal_share = _ratio(forest.within(np.array(["©" in node.text for node in nodes])), runs)
+    free_prose = forest.within(own_prose * (forest.above(hints[1] | tags[_FORM]) == 0))
     densities = [
+        free_prose > 0,
+        _ratio(free_prose, free_prose[root]),
+        marked_share,
+        legal_share,
         chars,
         runs,
         _ratio(chars, runs),
@@ -144,6 +152,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *(forest.above(tags[each]) for each in (_ARTICLE, _MAIN, _CHROME, _FORM)),
         *(forest.within(each & (warnings_above == 0))[root] for each in (tags[_ARTICLE], hints[0])),
         *(values[box] for values in (runs, link_density, prose_share, _ratio(controls, runs))),
+        marked_share[box],
     ]
 
     siblings = forest.among_children(np.ones(len(nodes)))[parent]
@@ -163,6 +172,22 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(rows, np.float32)
 
 
+def _heeded_warnings(
+    forest: Forest, warned: np.ndarray, group: np.ndarray, unlinked_chars: np.ndarray
+) -> np.ndarray:
+    """The nodes whose hints speak against them, except wrappers named after something inside.
+
+    A warning is doubted on a node with the headline or nearly all of the text, if the page has no
+    headline outside of warnings.
+    """
+    chars = forest.within(unlinked_chars)
+    in_headline = (unlinked_chars > 0) & (group[forest.parent] == _H1)
+    is_large = _ratio(chars, chars[forest.root]) > _WRAPPER_SHARE
+    is_wrapper = (is_large | (forest.within(in_headline) > 0)) & (group != _CHROME)
+    free_headlines = forest.within(in_headline & (forest.above(warned) == 0))[forest.root]
+    return warned & ~(is_wrapper & (free_headlines == 0))
+
+
 def _landmark_features(
     forest: Forest,
     group: np.ndarray,
@@ -171,7 +196,7 @@ def _landmark_features(
     own_prose: np.ndarray,
     prose: np.ndarray,
 ) -> list[np.ndarray]:
-    """Where a node lies from the likely headline, the prose after it, and the box with most prose."""
+    """Where a node lies from the likely headline, the prose after it, and the fullest box."""
     index, in_tag = forest.index, group[forest.parent]
     in_heading = (in_tag == _H1) | (in_tag == _HEADING)
     titles = (page.title for page in forest.pages for _ in page.nodes)
@@ -196,7 +221,12 @@ def _landmark_features(
         _ratio(prose_before - prose_before[headline], prose[forest.root]),
         _ratio(box_prose[box], box_prose[fullest]),
     ]
-    kinds = np.unique([hash((n.tag, n.names)) for n in forest.nodes], return_inverse=True)[1]
+    numbers: dict[tuple, int] = {}
+    described = ((at, n.tag, n.names) for at, n in zip(forest.parent.tolist(), forest.nodes))
+    kinds = np.array([numbers.setdefault(kind, len(numbers)) for kind in described])
+    like_siblings = np.bincount(kinds)[kinds]
+    is_named = np.array([bool(node.names) for node in forest.nodes])
+    features += [like_siblings, like_siblings[box], is_named[box]]
     for landmark in (scope, box[lead], fullest):
         features += [
             forest.holds(landmark, index),

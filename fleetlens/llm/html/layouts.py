@@ -1,8 +1,8 @@
 """Composed pages with known main text, to train on where nobody has labelled real ones.
 
 The model reads structure and not words, so the text is filler. What varies is what varies between
-sites: semantic tags, telling classes or meaningless ones; which furniture surrounds and interrupts
-the article; and how long the article is beside its comments.
+sites: semantic tags, and classes that tell, mislead or mean nothing; which furniture surrounds and
+interrupts the article; and how long the article is beside its comments.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,6 +12,10 @@ from fleetlens.llm.html.features import HINTS
 
 _NEUTRAL_NAMES = ("wrap", "container", "row", "col", "inner", "box", "grid", "page", "layout")
 _SEMANTIC_TAGS = {"header": "header", "navigation": "nav", "footer": "footer", "sidebar": "aside"}
+_PARAGRAPHS = {"<p>{}</p>": 8, "<div>{}</div>": 2, "{}<br><br>": 1, "<div><p>{}</p></div>": 1}
+_SITE_NAMES = ("<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>")
+_CLASS_NAMES = ("{}", "{}", "site-{}", "{}-content", "post-{}")
+_WRITERS = ("<div>{}</div>", "<b>{}</b>", "<a>{}</a>", "<h4>{}</h4>", "")
 _FILLER = "lorem ipsum dolor sit amet, elit sed do tempor ut labore et magna aliqua. enim".split()
 
 
@@ -32,15 +36,21 @@ class _Site:
         self._semantic = self._chance(0.45)
         self._tabular = not self._semantic and self._chance(0.2)
         self._telling = random.choice((0, 0, 0.5, 0.9, 1, 1))
-        self._paragraph = random.choice(("<p>{}</p>",) * 5 + ("<div>{}</div>", "{}<br><br>"))
+        self._misleading = random.choice((0,) * 9 + (0.3,))
+        [self._paragraph] = random.choices(list(_PARAGRAPHS), _PARAGRAPHS.values())
         self._longest_paragraph = random.choice((6, 30, 60, 120, 300))
         self._texts = 0
 
     def page(self) -> str:
         """The whole HTML. Composing it fills ``main_blocks``."""
         headline, site_name = self._words(1, 12), self._words(1, 3)
-        title = self._random.choice((headline, headline, f"{headline} | {site_name}", site_name))
+        title = self._random.choice((headline, f"{headline} | {site_name}", site_name, ""))
+        if self._chance(0.03):
+            return self._article(headline, "") if self._chance(0.5) else self._section(False)
         after = self._some((self._comments, 0.5), (self._teasers, 0.3), (self._form, 0.2))
+        is_candid = self._telling == 1 and not (self._misleading or self._tabular)
+        if is_candid and self._chance(0.1):
+            return self._page_without_article(site_name)
         if (self._semantic or self._telling) and self._chance(0.25):
             column = self._article(headline, after)
         else:
@@ -53,8 +63,10 @@ class _Site:
         top = self._some((self._notice, 0.3), (lambda: self._header(site_name), 0.7))
         top += self._some((self._menu, 0.6))
         bottom = self._some((self._advert, 0.2), (self._footer, 0.85), (self._notice, 0.2))
+        if self._chance(0.05):
+            top = bottom = ""
         if self._tabular:
-            rows = ("".join(f"<td>{c}</td>" for c in row if c) for row in ([top], columns, [bottom]))
+            rows = ("".join(f"<td>{c}" for c in row if c) for row in ([top], columns, [bottom]))
             body = f"<table><tr>{'<tr>'.join(rows)}</table>"
         else:
             body = top + self._wrapped("".join(columns)) + bottom
@@ -62,19 +74,27 @@ class _Site:
             body = f"<form><input type=hidden>{body}</form>"
         return f"<html><head><title>{title}</title></head><body>{self._wrapped(body)}</body></html>"
 
+    def _page_without_article(self, site_name: str) -> str:
+        top = self._some((lambda: self._header(site_name), 0.5), (self._menu, 0.9))
+        others = (self._form, self._notice, self._advert, self._sidebar, self._footer)
+        return top + self._some(*((make, 0.3) for make in others))
+
     def _article(self, headline: str, appendix: str) -> str:
         head = ""
-        if self._chance(0.88):
+        if self._chance(0.8):
             tag = self._random.choice(("h1", "h1", "h1", "h2"))
             head = f"<{tag}>{self._main(headline)}</{tag}>"
             if self._chance(0.25):
                 head = self._box("header", head + self._some((self._share_bar, 0.4)))
-        sections = [self._section(n > 0) for n in range(self._random.choice((1, 1, 1, 2, 4)))]
-        if self._chance(0.25):
+        count, headed = self._random.choice((1, 1, 2, 2, 4)), self._chance(0.5)
+        sections = [self._section(headed and number > 0) for number in range(count)]
+        if self._chance(0.3):
             start = self._random.choice(("<section>", "<div>", '<div class="part">'))
             end = "</section>" if "section" in start else "</div>"
             sections = [start + each + end + self._some((self._advert, 0.2)) for each in sections]
         body = "".join(sections)
+        if self._tabular and self._chance(0.3):
+            body = f"<font>{body}</font>"
         if self._chance(0.4):
             body = self._box("content", body)
         body += self._some((self._share_bar, 0.25), (self._footer, 0.1 * self._semantic)) + appendix
@@ -83,11 +103,14 @@ class _Site:
         tag = "article" if self._semantic and self._chance(0.85) else "div"
         if self._chance(0.1):
             return head + self._box("content", body, tag)
+        if self._telling == 1 and self._chance(0.2):
+            box, interruption = self._box("content", "{}", tag), self._advert()
+            return box.format(head + body) + interruption + box.format(self._section(False))
         return self._box("content", head + body, tag)
 
     def _section(self, headed: bool) -> str:
-        parts = [f"<h2>{self._main(self._words(1, 8))}</h2>"] if headed and self._chance(0.8) else []
-        for _ in range(self._random.choice((1, 1, 2, 3, 5, 9))):
+        parts = [f"<h2>{self._main(self._words(1, 8))}</h2>"] if headed else []
+        for _ in range(self._random.choice((1, 1, 2, 2, 3, 5, 12))):
             parts.append(self._paragraph.format(self._main_prose(self._longest_paragraph)))
             parts.append(self._some((self._inset, 0.15)))
             if self._telling or self._chance(0.3):
@@ -116,6 +139,8 @@ class _Site:
         for _ in range(self._random.choice((0, 0, 0, 1, 2, len(words) // 3)) * (len(words) > 3)):
             at = self._random.randrange(len(words))
             words[at] = f"<a href=x>{words[at]}</a>"
+        if self._chance(0.08):
+            words[0] = f"<b>{words[0]}</b>"
         return " ".join(words)
 
     def _main(self, text: str) -> str:
@@ -123,7 +148,7 @@ class _Site:
         return text
 
     def _header(self, site_name: str) -> str:
-        name = self._random.choice(("<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>"))
+        name = self._random.choice(_SITE_NAMES)
         extras = self._some((lambda: self._blurb(12), 0.4), (self._menu, 0.6), (self._form, 0.2))
         return self._box("header", name.format(site_name) + extras)
 
@@ -134,7 +159,8 @@ class _Site:
         return self._box("social", self._links(2))
 
     def _footer(self) -> str:
-        return self._box("footer", self._some((self._menu, 0.5)) + self._blurb(40))
+        sign = "© " * self._chance(0.5)
+        return self._box("footer", self._some((self._menu, 0.5)) + self._blurb(40, sign))
 
     def _sidebar(self) -> str:
         def about() -> str:
@@ -165,11 +191,14 @@ class _Site:
         return f"<form>{self._heading()}{self._some((lambda: self._blurb(25), 0.5))}{fields}</form>"
 
     def _comments(self) -> str:
-        author = self._random.choice(("<div>{}</div>", "<b>{}</b>", "<a>{}</a>", "<h4>{}</h4>", ""))
+        author = self._random.choice(_WRITERS)
         tag = self._random.choice(("div", "div", "li", "article" if self._semantic else "div"))
         reply, longest = self._chance(0.4), self._random.choice((15, 50, 150))
+        one_line = author.startswith(("<a>", "<b>")) and self._chance(0.5)
 
         def comment() -> str:
+            if one_line:
+                return f"<p>{author.format(self._words(1, 3))}: {self._words(3, longest)}</p>"
             text = author.format(self._words(1, 4)) + f"<p>{self._words(3, longest)}</p>"
             return self._box("comment", text + f"<a>{self._words(1, 1)}</a>" * reply, tag)
 
@@ -191,15 +220,17 @@ class _Site:
         tag = self._random.choice(("h2", "h3", "h4"))
         return f"<{tag}>{self._words(1, 4)}</{tag}>" if self._chance(0.6) else ""
 
-    def _blurb(self, longest: int) -> str:
-        return self._random.choice(("<p>{}</p>", "{} ")).format(self._words(2, longest))
+    def _blurb(self, longest: int, start: str = "") -> str:
+        return self._random.choice(("<p>{}</p>", "{} ")).format(start + self._words(2, longest))
 
     def _box(self, hint: str, inner: str, tag: str = "div") -> str:
         if self._semantic and self._chance(0.85):
             tag = _SEMANTIC_TAGS.get(hint, tag)
+        if self._chance(self._misleading):
+            hint = self._random.choice(list(HINTS))
         if self._chance(self._telling):
             name = self._random.choice(HINTS[hint].split())
-            name = self._random.choice(("{}", "{}", "site-{}", "{}-content", "post-{}")).format(name)
+            name = self._random.choice(_CLASS_NAMES).format(name)
         elif self._tabular and hint in ("content", *_SEMANTIC_TAGS) and self._chance(0.6):
             return f"<hr>{inner}<hr>"
         else:

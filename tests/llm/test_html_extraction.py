@@ -2,7 +2,6 @@
 
 import html
 import re
-from itertools import product
 
 import numpy as np
 import pytest
@@ -24,6 +23,7 @@ from fleetlens.llm.html.layouts import composed_pages
 from tests.compare import rows_of
 from tests.llm.texts import in_order, prose, stored, with_clashes
 
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <x-y> </x-y> <svg> < &# w".split()
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(5))
 # Written by hand, apart from the composed layouts. {a} is the article; {x}, {y} and {z} are not.
 LAYOUTS = {
@@ -67,18 +67,22 @@ def test_blocks_of_text(page, blocks):
     assert blocks_of(page) == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <x-y> </x-y> <svg> < &# w".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_tree(parts):
     nodes = parse_page("".join(parts)).nodes
     assert all(n.parent < at < n.end <= nodes[n.parent].end for at, n in enumerate(nodes) if at)
 
 
-def test_decoding_finds_the_best_consistent_choice():
-    forest = Forest([parse_page("<div><p>a</p><p>b</p></div><div>c</div>")])
-    choices = [np.array(c) for c in product([False, True], repeat=len(forest.nodes))]
-    consistent = [choice for choice in choices if choice[forest.parent[choice]].all()]
+def test_decoded_choices_never_contradict_each_other():
+    forest = Forest([parse_page("<div><p>a</p><p>b</p></div><div>c</div>")] * 2)
+    is_element = np.array([not node.text for node in forest.nodes])
     for log_odds in np.random.default_rng(0).normal(size=(200, len(forest.nodes))):
-        assert (decode(forest, log_odds) == max(consistent, key=log_odds.dot)).all()
+        kept = decode(forest, log_odds)
+        assert kept[forest.parent[kept]].all()
+        assert forest.among_children(kept)[kept & is_element].all()
+        assert kept[kept[forest.parent] & (log_odds > 0)].all()
+        assert (kept[forest.roots] == (log_odds[forest.roots] > 0)).all()
+        assert (forest.among_children(kept)[forest.parent[kept & (log_odds < 0)]] == 1).all()
 
 
 def test_trees_learn_an_interaction():
