@@ -40,7 +40,7 @@ class ChatFormat:
             raise ValueError("a control string needs two characters and may hold no backslash")
 
     def escape(self, text: str) -> str:
-        """Double each backslash, and break each control string with one after its first character."""
+        """Double each backslash, and put one after the first character of each control string."""
         return self._to_escape.sub(lambda found: found[0] + "\\", text)
 
     @staticmethod
@@ -101,8 +101,8 @@ def format_conversations(
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, rows in groupby(tuples(batches), itemgetter(0)):
-            fragments = render({"role": escape(role), "text": escape(text)} for _, role, text in rows)
-            bundled = bundles(fragments, lambda fragment: len(fragment[0]), part_chars)
+            messages = ({"role": escape(role), "text": escape(text)} for _, role, text in rows)
+            bundled = bundles(render(messages), lambda fragment: len(fragment[0]), part_chars)
             yield conv_id, 0, *_join(next(bundled, []))
             yield from ((conv_id, part, *_join(more)) for part, more in enumerate(bundled, 1))
 

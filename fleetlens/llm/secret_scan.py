@@ -67,7 +67,9 @@ _FINDINGS = "array<struct<start: int, rule: int, kind: string, end: int, secret_
 _STRETCH_CHARS = 1024
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets"
+) -> DataFrame:
     """Add or replace the column ``name``: all findings in the whole ``text``.
 
     A finding has ``start``, ``rule`` (its index), ``kind``, ``end`` and ``secret_start``, in code

@@ -179,13 +179,13 @@ def _value_closure(node: ast.expr, names: frozenset[str]) -> Callable[[dict], ob
         case ast.Name(name) if name in names:
             return operator.itemgetter(name)
         case ast.Attribute(owner, field) if not field.startswith("_"):
-            return applied(lambda fields: fields.get(field) if type(fields) is dict else None, owner)
+            return applied(lambda value: value.get(field) if type(value) is dict else None, owner)
         case ast.List(items) | ast.Tuple(items):
             return applied(lambda *values: values, *items)
         case ast.UnaryOp(op, operand) if type(op) in _OPERATORS:
             return applied(_OPERATORS[type(op)], operand)
-        case ast.BinOp(left, op, right) | ast.Compare(left, [op], [right]) if type(op) in _OPERATORS:
-            return applied(_OPERATORS[type(op)], left, right)
+        case ast.BinOp(a, op, b) | ast.Compare(a, [op], [b]) if type(op) in _OPERATORS:
+            return applied(_OPERATORS[type(op)], a, b)
         case ast.Call(ast.Name(name), [argument], []) if name in FUNCTIONS:
             return applied(FUNCTIONS[name], argument)
         case ast.IfExp(test, then, otherwise):

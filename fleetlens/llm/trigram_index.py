@@ -9,6 +9,7 @@ import string
 from collections.abc import Collection, Mapping
 from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def search(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
 
     bitmaps = F.struct(*(bitmap(query).alias(name) for name, query in queries.items()))
     found = blocks.select("block", bitmaps.alias("candidates"))
-    return found.where(reduce(lambda a, b: a | b, (found.candidates[name] != 0 for name in queries)))
+    return found.where(reduce(or_, (found.candidates[name] != 0 for name in queries)))
 
 
 def _slot() -> Column:

@@ -39,7 +39,7 @@ def rendered(source, **constants):
     [
         ("{{ upper(m.role) + ':' + trim(m.text) }}", "USER:HiASSISTANT:Yes"),
         ("{{ loop.index + 1 }}{{ '.' if loop.last else ',' }}", "1,2."),
-        ("{% if loop.first %}a{% elif m.role in ['x', 'assistant'] %}b{% else %}c{% endif %}", "ab"),
+        ("{% if loop.first %}a{% elif m.role in [1, 'assistant'] %}b{% else %}c{% endif %}", "ab"),
         ("{% set n = length(m.text) % 3 %}{{ -n }}", "-10"),
         ("{{ loop.previous.role or 'none' }}{{ m.missing }}", "noneuser"),
         ("  {#- note -#}  {{ '}}' }} {{- not loop.first and 1 < 2 }}", "}}False}}True"),
@@ -51,7 +51,8 @@ def test_the_language(body, expected):
 
 
 def test_constants_fold_into_one_piece_of_text():
-    source = "a{% set x = bos + '!' %}{% if length(x) > 9 %}{{ 1 % 0 }}{% else %}{{ x }}{% endif %}z"
+    source = "a{% set x = bos + '!' %}"
+    source += "{% if length(x) > 9 %}{{ 1 % 0 }}{% else %}{{ x }}{% endif %}z"
     (only,) = fold(parse(source), {"bos": "<s>"})
     assert isinstance(only, Output) and ast.literal_eval(only.value) == "a<s>!z"
 
@@ -120,5 +121,6 @@ def test_odd_rows_are_read_back_exactly(spark, part_chars):
 def test_the_sample_conversations_and_none(spark, sample_dir):
     turns = read_table(spark, sample_dir, "conversations")
     expected = expected_summaries(stored(sample_dir, "conversations", *turns.columns))
-    assert rows_of(read_back(format_conversations(turns)).drop("formatted_chars")) == sorted(expected)
+    summaries = read_back(format_conversations(turns))
+    assert rows_of(summaries.drop("formatted_chars")) == sorted(expected)
     assert read_back(format_conversations(turns.limit(0))).count() == 0

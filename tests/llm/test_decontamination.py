@@ -83,7 +83,8 @@ def test_spans_are_cut_out_and_leave_no_new_window(spark):
 
 def test_a_share_of_an_item_can_be_enough(spark):
     benchmark = documents(spark, [(1, "a b c d e f")], "item_id")
-    report = decontaminate(documents(spark, [(1, "b c d"), (2, "b c")]), benchmark, min_coverage=0.5)
+    docs = documents(spark, [(1, "b c d"), (2, "b c")])
+    report = decontaminate(docs, benchmark, min_coverage=0.5)
     assert rows_of(report, "doc_id", "n_hit") == [(1, 3), (2, 0)]
 
 

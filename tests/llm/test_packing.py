@@ -79,7 +79,8 @@ def test_odd_rows_and_a_very_common_length_round_trip(spark, plain_ids):
     assert set(rows_of(packed, "number", "part", "first")) == {("mine",) * 3}
     count_gapless_sequences(packed, 128)
 
-    sequences = dict(rows_of(assemble_sequences(spark.createDataFrame(packed)), "sequence_id", "ids"))
+    assembled = assemble_sequences(spark.createDataFrame(packed))
+    sequences = dict(rows_of(assembled, "sequence_id", "ids"))
     for piece in records(packed):
         assert sequences[piece["sequence_id"]].startswith(piece["ids"], 4 * piece["offset"])
 

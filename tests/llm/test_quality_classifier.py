@@ -40,7 +40,8 @@ def test_held_out_and_odd_labels_do_not_shape_the_network(spark, tables, network
     docs, labels = tables
     flipped = labels.withColumn("quality", F.abs(is_held_out().cast("int") - F.col("quality")))
     odd = spark.sql("VALUES (NULL, 1, 0), (1, NULL, 0), (2, 7, 0), (-77, 0, 0)")
-    other = fit_classifier(docs.union(docs).repartition(5), flipped.union(odd).union(flipped), steps=60)
+    repeated = docs.union(docs).repartition(5)
+    other = fit_classifier(repeated, flipped.union(odd).union(flipped), steps=60)
     assert all(map(np.array_equal, vars(network).values(), vars(other).values()))
 
 

@@ -19,7 +19,8 @@ def plain_counts(doc_id, text):
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
     seen = Counter(windows)
     repeats = len({at + k for at, w in enumerate(windows) if seen[w] > 1 for k in range(3)})
-    symbols, failed = len(re.findall("[#*$%&|<>]", text)), len(words) < 50 or 2 * repeats > len(words)
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    failed = len(words) < 50 or 2 * repeats > len(words)
     chars, repeated_lines = sum(map(len, words)), len(lines) - len(set(lines))
     return doc_id, len(words), chars, symbols, repeated_lines, repeats, failed
 
@@ -59,7 +60,8 @@ def test_failures_are_removed_and_too_many_reject_the_document(spark):
 
 def test_odd_rows_and_the_edges_of_the_limits(spark):
     half_repeated = "a b c d e " * 5 + " ".join(f"w{n}" for n in range(25)) + "."
-    texts = [prose(1, 49), prose(1, 50), half_repeated, "e " + half_repeated, "a\n \na\n \na\r\n\xa0"]
+    texts = [prose(1, 49), prose(1, 50), half_repeated, "e " + half_repeated]
+    texts.append("a\n \na\n \na\r\n\xa0")
     rows = odd_rows() + list(enumerate(texts))
     judged = apply_quality_rules(with_clashes(documents(spark, rows), "kept n_words clean_text"))
     assert rows_of(judged, *BASE) == in_order([plain_counts(*row) for row in rows])

@@ -64,7 +64,7 @@ PATTERNS = st.recursive(
     st.sampled_from(["a", "bc", "Abc", "cab", "[ab]", "[^a]", ".", "é"]),
     lambda inner: st.builds(
         str.format,
-        st.sampled_from(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}{}", "({})*{}"]),
+        st.sampled_from("{}{} {}{} ({}|{}) ({})?{} ({})+{} ({}){{2}}{} ({})*{}".split()),
         inner,
         inner,
     ),
@@ -93,7 +93,8 @@ def test_odd_rows_every_kind_and_edge_cases(spark, nothing_is_small):
     result = records(find_secrets(docs))
     assert len(result) == len(rows)
     for row in result:
-        assert [tuple(finding.values()) for finding in row["secrets"]] == plain_findings(row["text"])
+        found = [tuple(finding.values()) for finding in row["secrets"]]
+        assert found == plain_findings(row["text"])
         assert row["secrets_candidates"] == row["block"] == "mine"
     assert {finding["kind"] for row in result for finding in row["secrets"]} == set(MADE_UP)
 

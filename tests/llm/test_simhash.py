@@ -4,7 +4,6 @@ import re
 from random import Random
 
 import numpy as np
-import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
