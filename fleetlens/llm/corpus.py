@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROW_KEY_BYTES = 16
+KEY_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,10 +21,14 @@ def utf8(column: str = "text") -> Column:
     return text_or_empty(column).cast("binary")
 
 
+def digest(value: Column) -> Column:
+    """The first 128 bits of a value's SHA-256, which stand for it as a key."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 2 * KEY_BYTES))
+
+
 def row_key() -> Column:
     """A digest of ``doc_id`` and ``text``, to join on where ids may be null or repeated."""
-    identity = F.concat(text_or_empty("doc_id"), F.lit(":"), text_or_empty())
-    return F.unhex(F.substring(F.sha2(identity, 256), 1, 2 * ROW_KEY_BYTES))
+    return digest(F.concat(text_or_empty("doc_id"), F.lit(":"), text_or_empty()))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

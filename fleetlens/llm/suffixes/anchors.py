@@ -6,16 +6,23 @@ of the suffix array loses nothing. Neighbouring windows mostly share an anchor,
 test ten times smaller than the text. It decides nothing about the windows that pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetlens.llm.corpus import ROW_KEY_BYTES
+from fleetlens.llm.corpus import KEY_BYTES
 from fleetlens.llm.suffixes.exchange import Questions, block_id, exchange
-from fleetlens.llm.suffixes.records import runs_of, to_indexes, to_numbers, to_records
+from fleetlens.llm.suffixes.records import (
+    pack_indexes,
+    runs_of,
+    to_indexes,
+    to_numbers,
+    to_records,
+    unpack_indexes,
+)
 from fleetlens.llm.workers import bundles, tuples
 
 WORD_BYTES = 8
@@ -25,14 +32,21 @@ _HALF = np.uint64(32)
 _CANDIDATES = "key binary, starts array<long>, ends array<long>, anchors array<long>"
 
 
-def candidate_passages(texts: DataFrame, window: int, total_bytes: int, size: int) -> DataFrame:
+def candidate_passages(
+    texts: DataFrame,
+    window: int,
+    total_bytes: int,
+    size: int,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The byte ranges of each text that hold all windows which another text may also have.
 
     Args:
-        texts: Rows of ``key`` and ``data``, with at least ``window`` bytes each.
+        texts: Rows of a unique ``key`` and ``data``, with at least ``window`` bytes each.
         window: The bytes in a window.
         total_bytes: The bytes of all texts.
         size: The bytes per block, and roughly the anchors per bucket.
+        store: Writes a step to shared storage and reads it back.
 
     Returns:
         One row per ``key`` that has such passages, with their ``starts``, ``ends`` and least
@@ -47,8 +61,12 @@ def candidate_passages(texts: DataFrame, window: int, total_bytes: int, size: in
 
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
     ordered = texts.select("key", "data").sortWithinPartitions("key")
-    passages = exchange(ordered, ask, _echo_repeated, partial(_passages, window), _CANDIDATES)
-    return passages.dropDuplicates(["key"])
+    return exchange(ordered, ask, _echo_repeated, partial(_passages, window), _CANDIDATES, store)
+
+
+def keys_at(keys: bytes, indexes: np.ndarray) -> list[bytes]:
+    """Some of the keys that were joined into ``keys``."""
+    return [keys[at : at + KEY_BYTES] for at in (indexes * KEY_BYTES).tolist()]
 
 
 def _window_anchors(data: bytes, window: int, gram: int) -> np.ndarray:
@@ -95,8 +113,7 @@ def _ask_about_anchors(
     answer_of = np.zeros(len(starts), np.int64)
     answer_of[whole] = np.cumsum(copies)[which]
 
-    key_records = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, ROW_KEY_BYTES)
-    notes = [key_records, *map(to_records, (ends, np.diff(edges), answer_of))]
+    notes = [b"".join(keys), *map(pack_indexes, (ends, np.diff(edges), answer_of))]
     return Questions(block, to_records(sent, 4), (sent >> _HALF).astype(np.int64), notes)
 
 
@@ -107,10 +124,8 @@ def _echo_repeated(_bucket: int, records: np.ndarray) -> np.ndarray:
     return to_records((anchors | np.uint64(1)) * (counts[which] > 1), 4)
 
 
-def _passages(
-    window: int, _block: int, answers: np.ndarray, keys: np.ndarray, *notes: np.ndarray
-) -> list:
-    text_ends, stretch_lengths, answer_of = map(to_indexes, notes)
+def _passages(window: int, _block: int, answers: np.ndarray, keys: bytes, *notes: bytes) -> list:
+    text_ends, stretch_lengths, answer_of = map(unpack_indexes, notes)
     anchors = np.append(0, to_indexes(answers))[answer_of]
     edges = np.append(0, np.cumsum(stretch_lengths))
     first, last = runs_of(anchors > 0)
@@ -121,4 +136,4 @@ def _passages(
     offsets = np.append(offsets, len(text_of))
     columns = (edges[first] - origin, edges[last] + window - 1 - origin, least)
     lists = (pa.ListArray.from_arrays(offsets, values) for values in columns)
-    return [[key.tobytes() for key in keys[texts]], *lists]
+    return [keys_at(keys, texts), *lists]

@@ -1,6 +1,7 @@
 """Removing text that an earlier document already has.
 
-1. ``anchors`` sets aside text that provably occurs nowhere else.
+1. Copies of a text are reduced to the earliest, and ``anchors`` sets aside what provably occurs in
+   no other text.
 2. The other passages are laid out in blocks, similar ones together.
 3. ``difference_cover`` sorts all their suffixes. Adjacent suffixes with the same prefix form a
    run, and every suffix of a run that is not from its earliest document starts a repeat.
@@ -14,26 +15,36 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import ROW_KEY_BYTES, look_up, row_key, unused_name, utf8
+from fleetlens.llm.corpus import digest, look_up, unused_name, utf8
 from fleetlens.llm.spans import SPANS, merge_spans, outside
-from fleetlens.llm.suffixes.anchors import WORD_BYTES, candidate_passages
+from fleetlens.llm.suffixes.anchors import WORD_BYTES, candidate_passages, keys_at
 from fleetlens.llm.suffixes.difference_cover import Keys, SuffixSorter, block_rows, deal
 from fleetlens.llm.suffixes.exchange import Questions, block_id, block_size, exchange
 from fleetlens.llm.suffixes.keys import Letters
-from fleetlens.llm.suffixes.records import pack, runs_of, to_indexes, to_records, unpack
+from fleetlens.llm.suffixes.records import (
+    pack,
+    pack_indexes,
+    runs_of,
+    to_indexes,
+    to_records,
+    unpack,
+    unpack_indexes,
+)
 from fleetlens.llm.workers import bundles, map_batches, tuples, with_row_results
 from fleetlens.sources.parquet import materialize, scratch_tables
 
 _LAST_OWNER = np.iinfo(np.int64).max
 _OWNER_BYTES = 8
+# Most positions of a block repeat another or start no window, so a bucket can take several blocks.
+_BLOCKS_PER_BUCKET = 3
 # UTF-8 never uses this byte. A letter is its byte plus 1, which turns it into the separator 0.
 _SEPARATOR = b"\xff"
 
 _PASSAGES = "anchor long, key binary, owner long, start long, data binary"
-_BLOCKS = "block long, letters binary, row_keys binary, owners binary, starts binary"
+_BLOCKS = "block long, letters binary, text_keys binary, owners binary, starts binary"
 _REPEATS = "key binary, start long, end long"
 
 
@@ -52,41 +63,47 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 1 <<
     A null text is empty. Rows with the same ``doc_id`` take nothing from each other, and neither
     does a text from itself. A null ``doc_id`` counts as the greatest. No rows give no rows.
     """
-    spans = unused_name(docs, "spans")
-    repeats = find_repeats(docs, min_bytes, block_bytes)
-    per_row = repeats.groupBy("key").agg(F.collect_set(F.array("start", "end")))
-    marked = look_up(docs, row_key(), per_row, spans)
+    if min_bytes < WORD_BYTES:
+        raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
+    texts = (
+        docs.where(F.length(utf8()) >= min_bytes)
+        .groupBy(digest(utf8()).alias("key"))
+        .agg(F.min(_owner()).alias("owner"), F.any_value(utf8()).alias("data"))
+    )
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    repeats = _find_repeats(texts, min_bytes, total_bytes, block_size(total_bytes, block_bytes))
+    spans = repeats.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    per_text = texts.join(spans, "key", "left").select("key", F.struct("owner", "spans"))
+
+    # Stored, so that adaptive execution is free to split the join where a text has many copies.
+    first = unused_name(docs, "first_copy")
+    marked = look_up(docs, digest(utf8()), materialize(per_text), first)
+    everything = F.array(F.array(F.lit(0), F.octet_length("text")))
+    removed = F.when(_owner() > F.col(first)["owner"], everything).otherwise(F.col(first)["spans"])
     schema = f"removed_spans {SPANS}, kept_bytes binary"
-    return with_row_results(marked, _cut, [utf8(), F.col(spans)], schema).drop(spans)
+    return with_row_results(marked, _cut, [utf8(), removed], schema).drop(first)
 
 
-def find_repeats(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
-    """The byte ranges that ``remove_repeats`` removes, by ``row_key``. They may overlap."""
-    if min_bytes < WORD_BYTES:
-        raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
-    spark = docs.sparkSession
-    owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_OWNER))
-    texts = docs.select(row_key().alias("key"), owner.alias("owner"), utf8().alias("data"))
-    texts = texts.where(F.length("data") >= min_bytes)
-    total_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    size = block_size(total_bytes, block_bytes)
-
-    with scratch_tables(spark) as store:
-        candidates = store(candidate_passages(texts, min_bytes, total_bytes, size))
+def _owner() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_OWNER))
+
+
+def _find_repeats(texts: DataFrame, window: int, total_bytes: int, size: int) -> DataFrame:
+    """The byte ranges, possibly overlapping, that each text shares with a lesser ``owner``."""
+    with scratch_tables(texts.sparkSession, keep_last=1) as store:
+        candidates = candidate_passages(texts, window, total_bytes, size, store)
         if candidates.isEmpty():
-            return spark.createDataFrame([], _REPEATS)
-        blocks = store(_lay_out(texts.join(candidates, "key"), min_bytes, size))
-        sorter = SuffixSorter(2 * size, store)
-        letters = Letters(_letters, 1)
-        keyed, keys = sorter.prefix_keys(blocks.select("block", "letters"), letters, min_bytes)
-        splitters = sorter.splitters(keyed, keys)
+            return texts.sparkSession.createDataFrame([], _REPEATS)
+        blocks = store(_lay_out(texts.join(candidates, "key"), window, size))
+        sorter = SuffixSorter(_BLOCKS_PER_BUCKET * size, store)
+        blocks, keys = sorter.prefix_keys(blocks, Letters(_letters, 1), window)
+        splitters = sorter.splitters(blocks, keys)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Questions]:
             return (_ask_for_earlier(row, keys, splitters.value) for row in block_rows(batches))
 
-        described = keyed.join(blocks.drop("letters").hint("merge"), "block")
-        answer, conclude = partial(_has_earlier, keys), partial(_repeats, min_bytes)
-        return materialize(store(exchange(described, ask, answer, conclude, _REPEATS)))
+        answer, conclude = partial(_has_earlier, keys), partial(_repeats, window)
+        return materialize(exchange(blocks, ask, answer, conclude, _REPEATS, store))
 
 
 def _lay_out(texts: DataFrame, window: int, size: int) -> DataFrame:
@@ -100,7 +117,8 @@ def _lay_out(texts: DataFrame, window: int, size: int) -> DataFrame:
         for key, owner, data, starts, ends, anchors in tuples(batches):
             for first, end, anchor in zip(starts, ends, anchors):
                 for start in range(first, end - window + 1, size):
-                    yield anchor, key, owner, start, data[start : min(end, start + size + window - 1)]
+                    stop = min(end, start + size + window - 1)
+                    yield anchor, key, owner, start, data[start:stop]
 
     def passage_size(passage: tuple) -> int:
         return len(passage[-1])
@@ -112,13 +130,9 @@ def _lay_out(texts: DataFrame, window: int, size: int) -> DataFrame:
         for number, bundle in enumerate(bundles(tuples(batches), passage_size, size)):
             _, keys, owners, starts, data = zip(*bundle)
             letters = np.frombuffer(_SEPARATOR.join([*data, b""]), np.uint8) + np.uint8(1)
-            fields = [
-                letters[:, None],
-                np.frombuffer(b"".join(keys), np.uint8).reshape(-1, ROW_KEY_BYTES),
-                to_records(np.array(owners), _OWNER_BYTES),
-                to_records(np.array(starts)),
-            ]
-            yield [[block_id(number)], *([pack(field)] for field in fields)]
+            owner_records = to_records(np.array(owners), _OWNER_BYTES)
+            described = (b"".join(keys), pack(owner_records), pack_indexes(np.array(starts)))
+            yield [[value] for value in (block_id(number), pack(letters[:, None]), *described)]
 
     order = ["anchor", "key", "start"]
     passages = map_batches(texts, cut, _PASSAGES).repartitionByRange(*order)
@@ -134,12 +148,12 @@ def _ask_for_earlier(row: dict, keys: Keys, splitters: np.ndarray) -> Questions:
     length, positions, records = keys.extract(row)
     distinct, buckets, which = deal(keys, records, splitters)
     ends = np.flatnonzero(_letters(row) == 0) + 1
-    owners = np.repeat(to_indexes(unpack([row["owners"]])), np.diff(ends, prepend=0))[positions]
+    owners = np.repeat(unpack_indexes(row["owners"]), np.diff(ends, prepend=0))[positions]
     earliest = _least_per_group(owners, which, len(distinct))
     # 0: no prefix starts here. 1: the block itself has an earlier one. Above that: an answer.
     verdict_of = np.zeros(length, np.int64)
     verdict_of[positions] = np.where(owners > earliest[which], 1, which + 2)
-    notes = [unpack([row["row_keys"]]), unpack([row["starts"]]), *map(to_records, (ends, verdict_of))]
+    notes = [row["text_keys"], row["starts"], pack_indexes(ends), pack_indexes(verdict_of)]
     questions = np.hstack([distinct, to_records(earliest, _OWNER_BYTES)])
     return Questions(row["block"], questions, buckets, notes)
 
@@ -157,14 +171,12 @@ def _least_per_group(values: np.ndarray, groups: np.ndarray, count: int) -> np.n
     return least
 
 
-def _repeats(
-    window: int, _block: int, answers: np.ndarray, row_keys: np.ndarray, *notes: np.ndarray
-) -> list:
-    starts, ends, verdict_of = map(to_indexes, notes)
+def _repeats(window: int, _block: int, answers: np.ndarray, keys: bytes, *notes: bytes) -> list:
+    starts, ends, verdict_of = map(unpack_indexes, notes)
     first, last = runs_of(np.append([False, True], answers.ravel() > 0)[verdict_of])
     passage = np.searchsorted(ends, first, side="right")
     shift = starts[passage] - np.append(0, ends)[passage]
-    return [[key.tobytes() for key in row_keys[passage]], first + shift, last + shift + window - 1]
+    return [keys_at(keys, passage), first + shift, last + shift + window - 1]
 
 
 def _cut(data: bytes, spans: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:

@@ -22,10 +22,11 @@ from fleetlens.llm.suffixes.exchange import Questions, exchange
 from fleetlens.llm.suffixes.keys import Letters, MergeKeys, TupleKeys, sample_of
 from fleetlens.llm.suffixes.records import (
     pack,
+    pack_indexes,
     to_indexes,
-    to_numbers,
     to_records,
     unpack,
+    unpack_indexes,
     width_of,
 )
 from fleetlens.llm.workers import map_batches
@@ -41,7 +42,9 @@ _RANK_HEADROOM = 8
 
 @dataclass(frozen=True)
 class SuffixSorter:
-    """Sorts the suffixes of a table of blocks.
+    """Sorts the suffixes of a table of blocks: an id, ``block``, and any binary columns.
+
+    A step hands on all columns that are still needed, so it reads only the table before it.
 
     Attributes:
         bucket_size: The keys that a task should have to sort at once.
@@ -51,22 +54,28 @@ class SuffixSorter:
     bucket_size: int
     store: Callable[[DataFrame], DataFrame]
 
-    def prefix_keys(self, blocks: DataFrame, letters: Letters, depth: int) -> tuple[DataFrame, Keys]:
+    def prefix_keys(
+        self, blocks: DataFrame, letters: Letters, depth: int
+    ) -> tuple[DataFrame, Keys]:
         """Keys that order all suffixes by ``depth`` letters, and the blocks to take them from."""
         if depth <= _DIRECT_DEPTH:
             return blocks, TupleKeys(letters, depth)
-        named_blocks, names = self._name_sampled_triples(blocks, letters, f"names_{depth}")
+        named_blocks, names = self._name_sampled_triples(blocks, letters)
         name_depth = (depth - 2) // 3
+        if name_depth > _DIRECT_DEPTH:
+            # Names are wider than letters, so leave as few as possible to be spelled out.
+            name_depth -= (name_depth - 2) % 3
         sample_keys = self.prefix_keys(named_blocks, names, name_depth)
-        ranked_blocks, sample_ranks = self.rank(*sample_keys, f"ranks_{depth}")
-        keys = MergeKeys(letters, sample_ranks, 3 * name_depth, depth)
-        return blocks.join(ranked_blocks.hint("merge"), "block"), keys
+        ranked_blocks, sample_ranks = self.rank(*sample_keys, keep=blocks.columns)
+        return ranked_blocks, MergeKeys(letters, sample_ranks, 3 * name_depth, depth)
 
-    def rank(self, blocks: DataFrame, keys: Keys, column: str) -> tuple[DataFrame, Letters]:
-        """Sort keys across all blocks, and give each block the string of its positions' ranks.
+    def rank(self, blocks: DataFrame, keys: Keys, keep: list[str]) -> tuple[DataFrame, Letters]:
+        """Sort keys across all blocks, and add to ``keep`` the string of each position's rank.
 
         Equal keys get equal ranks, and a position without a key gets the separator 0.
         """
+        kept = [name for name in keep if name != "block"]
+        column = f"ranks_{len(kept)}"
         splitters = self.splitters(blocks, keys)
         stride = _RANK_HEADROOM * self.bucket_size
         width = width_of((len(splitters.value) + 1) * stride)
@@ -77,7 +86,8 @@ class SuffixSorter:
                 distinct, buckets, which = deal(keys, records, splitters.value)
                 answer_of = np.zeros(length, np.int64)
                 answer_of[positions] = which + 1
-                yield Questions(row["block"], distinct, buckets, [to_records(answer_of)])
+                notes = [pack_indexes(answer_of), *(row[name] for name in kept)]
+                yield Questions(row["block"], distinct, buckets, notes)
 
         def answer(bucket: int, records: np.ndarray) -> np.ndarray:
             _, ranks = _close_gaps(keys.ranks(records))
@@ -85,12 +95,13 @@ class SuffixSorter:
                 raise OverflowError(f"bucket {bucket} has more than {stride} different keys")
             return to_records(bucket * stride + ranks + 1, width)
 
-        def conclude(block: int, answers: np.ndarray, answer_of: np.ndarray) -> list:
-            ranks = np.append(np.uint64(0), to_numbers(answers))[to_indexes(answer_of)]
-            return [[block], [pack(to_records(ranks, width))]]
+        def conclude(block: int, answers: np.ndarray, answer_of: bytes, *others: bytes) -> list:
+            ranks = np.append(0, to_indexes(answers))[unpack_indexes(answer_of)]
+            return [[value] for value in (block, *others, pack_indexes(ranks))]
 
-        ranked = self.store(exchange(blocks, ask, answer, conclude, f"block long, {column} binary"))
-        return ranked, Letters(lambda row: to_numbers(unpack([row[column]])), width)
+        schema = ", ".join(["block long", *(f"{name} binary" for name in (*kept, column))])
+        ranked = exchange(blocks, ask, answer, conclude, schema, self.store)
+        return ranked, Letters(lambda row: unpack_indexes(row[column]), width)
 
     def splitters(self, blocks: DataFrame, keys: Keys) -> Broadcast:
         """Keys that cut the order into buckets: one per bucket, chosen among 16 per bucket.
@@ -110,13 +121,13 @@ class SuffixSorter:
         return blocks.sparkSession.sparkContext.broadcast(chosen)
 
     def _name_sampled_triples(
-        self, blocks: DataFrame, letters: Letters, column: str
+        self, blocks: DataFrame, letters: Letters
     ) -> tuple[DataFrame, Letters]:
         """The string of two thirds the length whose letters name the sampled triples in order."""
         if letters.width == 1:
             # Three bytes are their own name, and a shorter one than a rank would be.
             return blocks, Letters(lambda row: sample_of(_byte_triples(letters.of(row))), 3)
-        named_blocks, names = self.rank(blocks, TupleKeys(letters, 3, sampled=True), column)
+        named_blocks, names = self.rank(blocks, TupleKeys(letters, 3, sampled=True), blocks.columns)
         return named_blocks, Letters(lambda row: sample_of(names.of(row)), names.width)
 
 

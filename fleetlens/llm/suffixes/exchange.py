@@ -28,13 +28,13 @@ class Questions(NamedTuple):
         block: The id of the block.
         records: One record per question.
         buckets: The bucket of each record, in ascending order.
-        notes: Record arrays that the block gets back unchanged, to make sense of the answers.
+        notes: Packed records that the block gets back unchanged, to make sense of the answers.
     """
 
     block: int
     records: np.ndarray
     buckets: np.ndarray
-    notes: list[np.ndarray]
+    notes: list[bytes]
 
 
 def block_size(total_bytes: int, least: int) -> int:
@@ -57,8 +57,9 @@ def exchange(
     answer: Callable[[int, np.ndarray], np.ndarray],
     conclude: Callable[..., list],
     schema: str,
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Run one round trip.
+    """Run one round trip, and return its stored result.
 
     Args:
         rows: What the blocks are made from.
@@ -66,17 +67,18 @@ def exchange(
         answer: Maps a bucket's number and all its records to one answer record for each.
         conclude: Maps a block's id, its answers and its notes to the columns of ``schema``.
         schema: The columns of the result.
+        store: Writes a step to shared storage, after which the disk of the step before is free.
     """
     messages, results = arrow_schema(_MESSAGES), arrow_schema(schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block, records, buckets, notes in ask(batches):
             firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-            parts = [*notes, *np.split(records, firsts)[1:]]
+            parts = np.split(records, firsts)[1:]
             # Notes pass through a bucket of their own, with a negative number.
             targets = [-1 - block] * len(notes) + buckets[firsts].tolist()
-            sizes, payloads = [len(part) for part in parts], [pack(part) for part in parts]
-            yield [targets, [block] * len(parts), range(len(parts)), sizes, payloads]
+            sizes, payloads = [0] * len(notes) + list(map(len, parts)), [*notes, *map(pack, parts)]
+            yield [targets, [block] * len(targets), range(len(targets)), sizes, payloads]
 
     def reply(received: pa.Table) -> pa.Table:
         bucket = received["bucket"][0].as_py()
@@ -91,8 +93,7 @@ def exchange(
         note_count = np.count_nonzero(received["bucket"].to_numpy() < 0)
         notes, replies = payloads[:note_count], payloads[note_count:]
         answers = unpack(replies) if replies else np.empty((0, 1), np.uint8)
-        columns = conclude(received["block"][0].as_py(), answers, *(unpack([n]) for n in notes))
-        return pa.table(columns, schema=results)
+        return pa.table(conclude(received["block"][0].as_py(), answers, *notes), schema=results)
 
     answered = map_batches(rows, send, _MESSAGES).groupBy("bucket").applyInArrow(reply, _MESSAGES)
-    return answered.groupBy("block").applyInArrow(receive, schema)
+    return store(store(answered).groupBy("block").applyInArrow(receive, schema))

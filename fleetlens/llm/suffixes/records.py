@@ -76,6 +76,16 @@ def unpack(payloads: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(rows, payloads)), np.uint8).reshape(-1, width)
 
 
+def pack_indexes(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 up as one payload."""
+    return pack(to_records(numbers))
+
+
+def unpack_indexes(payload: bytes) -> np.ndarray:
+    """Undo ``pack_indexes``."""
+    return to_indexes(unpack([payload]))
+
+
 def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

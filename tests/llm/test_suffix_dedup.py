@@ -70,12 +70,14 @@ def test_texts_of_two_letters_over_many_blocks_and_buckets(spark, window):
     source = "".join(random.choices("ab", k=3000))
     rows = [(100 + number, source[:150]) for number in range(60)]
     for doc_id in range(120):
-        starts = random.choices(range(2900), k=3)
-        rows.append((doc_id * 7 % 200, "".join(source[s : s + random.randint(1, 99)] for s in starts)))
+        parts = (source[at : at + random.randint(1, 99)] for at in random.choices(range(2900), k=3))
+        rows.append((doc_id * 7 % 200, "".join(parts)))
     assert_matches_brute_force(spark, rows, window, 1024)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [(1, prose(1, 99)), (2, prose(2, 99))]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None), (2, "short")], [(1, prose(1, 99)), (2, prose(2, 99))]]
+)
 def test_nothing_to_remove(spark, rows):
     assert_matches_brute_force(spark, rows, 50, 4096)
 
@@ -96,7 +98,7 @@ def test_ranks_are_those_of_the_suffix_array(spark):
     blocks = spark.createDataFrame(packed, "block long, letters binary")
     letters = Letters(lambda row: unpack([row["letters"]]).ravel(), 1)
     sorter = SuffixSorter(200, materialize)
-    ranked, ranks = sorter.rank(*sorter.prefix_keys(blocks, letters, depth), "ranks")
+    ranked, ranks = sorter.rank(*sorter.prefix_keys(blocks, letters, depth), keep=[])
     pairs = {
         (int(rank), strings[row["block"]][at : at + depth])
         for row in records(ranked)
