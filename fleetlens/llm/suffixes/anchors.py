@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlens.llm.corpus import KEY_BYTES
-from fleetlens.llm.suffixes.exchange import Questions, block_id, exchange
+from fleetlens.llm.suffixes.exchange import Questions, block_id, bucket_size, exchange
 from fleetlens.llm.suffixes.records import (
     pack_indexes,
     runs_of,
@@ -45,7 +45,7 @@ def candidate_passages(
         texts: Rows of a unique ``key`` and ``data``, with at least ``window`` bytes each.
         window: The bytes in a window.
         total_bytes: The bytes of all texts.
-        size: The bytes per block, and roughly the anchors per bucket.
+        size: The bytes per block.
         store: Writes a step to shared storage and reads it back.
 
     Returns:
@@ -53,7 +53,8 @@ def candidate_passages(
         ``anchors``. Passages with the same least anchor are likely to be alike.
     """
     gram = max(WORD_BYTES, 2 * window // 3 // WORD_BYTES * WORD_BYTES)
-    bucket_count = 1 + 2 * total_bytes // (window - gram + 2) // size
+    anchor_count = 2 * total_bytes // (window - gram + 2)
+    bucket_count = 1 + anchor_count // bucket_size(texts.sparkSession, anchor_count, 2 * size)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Questions]:
         for number, rows in enumerate(bundles(tuples(batches), lambda row: len(row[1]), size)):
@@ -119,9 +120,12 @@ def _ask_about_anchors(
 
 def _echo_repeated(_bucket: int, records: np.ndarray) -> np.ndarray:
     """Answer a repeated anchor with itself, made odd so that it is not 0, and others with 0."""
-    anchors = to_numbers(records)
-    _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-    return to_records((anchors | np.uint64(1)) * (counts[which] > 1), 4)
+    # With its index in its low half, each anchor can be sorted by value, which is fastest.
+    tagged = np.sort(to_numbers(records) << _HALF | np.arange(len(records), dtype=np.uint64))
+    pairs = np.flatnonzero((tagged[1:] ^ tagged[:-1]) >> _HALF == 0)
+    repeated, answers = tagged[np.append(pairs, pairs + 1)], np.zeros(len(records), np.uint64)
+    answers[repeated.astype(np.uint32)] = repeated >> _HALF | np.uint64(1)
+    return to_records(answers, 4)
 
 
 def _passages(window: int, _block: int, answers: np.ndarray, keys: bytes, *notes: bytes) -> list:

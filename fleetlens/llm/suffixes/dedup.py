@@ -18,16 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.arrays import total
 from fleetlens.llm.corpus import digest, look_up, unused_name, utf8
 from fleetlens.llm.spans import SPANS, merge_spans, outside
 from fleetlens.llm.suffixes.anchors import WORD_BYTES, candidate_passages, keys_at
 from fleetlens.llm.suffixes.difference_cover import Keys, SuffixSorter, block_rows, deal
-from fleetlens.llm.suffixes.exchange import Questions, block_id, block_size, exchange
+from fleetlens.llm.suffixes.exchange import Questions, block_id, block_size, bucket_size, exchange
 from fleetlens.llm.suffixes.keys import Letters
 from fleetlens.llm.suffixes.records import (
     pack,
     pack_indexes,
     runs_of,
+    side_by_side,
     to_indexes,
     to_records,
     unpack,
@@ -90,12 +92,16 @@ def _owner() -> Column:
 
 def _find_repeats(texts: DataFrame, window: int, total_bytes: int, size: int) -> DataFrame:
     """The byte ranges, possibly overlapping, that each text shares with a lesser ``owner``."""
-    with scratch_tables(texts.sparkSession, keep_last=1) as store:
+    spark = texts.sparkSession
+    with scratch_tables(spark, keep_last=1) as store:
         candidates = candidate_passages(texts, window, total_bytes, size, store)
-        if candidates.isEmpty():
-            return texts.sparkSession.createDataFrame([], _REPEATS)
-        blocks = store(_lay_out(texts.join(candidates, "key"), window, size))
-        sorter = SuffixSorter(_BLOCKS_PER_BUCKET * size, store)
+        lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
+        letter_count = candidates.agg(F.sum(total(lengths, lambda length: length))).first()[0]
+        if not letter_count:
+            return spark.createDataFrame([], _REPEATS)
+        passages = store(_cut_passages(texts.join(candidates, "key"), window, size))
+        blocks = store(_gather_blocks(passages, size))
+        sorter = SuffixSorter(bucket_size(spark, letter_count, _BLOCKS_PER_BUCKET * size), store)
         blocks, keys = sorter.prefix_keys(blocks, Letters(_letters, 1), window)
         splitters = sorter.splitters(blocks, keys)
 
@@ -106,12 +112,8 @@ def _find_repeats(texts: DataFrame, window: int, total_bytes: int, size: int) ->
         return materialize(exchange(blocks, ask, answer, conclude, _REPEATS, store))
 
 
-def _lay_out(texts: DataFrame, window: int, size: int) -> DataFrame:
-    """Gather candidate passages into blocks.
-
-    Ordering them by anchor brings copies into one block, which then sends their keys only once.
-    It is a range order that includes the document, so a passage with very many copies is split.
-    """
+def _cut_passages(texts: DataFrame, window: int, size: int) -> DataFrame:
+    """The bytes of the candidate passages. One that exceeds a block is cut with an overlap."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, owner, data, starts, ends, anchors in tuples(batches):
@@ -120,14 +122,21 @@ def _lay_out(texts: DataFrame, window: int, size: int) -> DataFrame:
                     stop = min(end, start + size + window - 1)
                     yield anchor, key, owner, start, data[start:stop]
 
-    def passage_size(passage: tuple) -> int:
-        return len(passage[-1])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return (zip(*bundle) for bundle in bundles(pieces(batches), passage_size, size))
+        return (zip(*bundle) for bundle in bundles(pieces(batches), _passage_bytes, size))
+
+    return map_batches(texts, cut, _PASSAGES)
+
+
+def _gather_blocks(passages: DataFrame, size: int) -> DataFrame:
+    """Join passages into blocks.
+
+    Ordering them by anchor brings copies into one block, which then sends their keys only once.
+    It is a range order that includes the document, so a passage with very many copies is split.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for number, bundle in enumerate(bundles(tuples(batches), passage_size, size)):
+        for number, bundle in enumerate(bundles(tuples(batches), _passage_bytes, size)):
             _, keys, owners, starts, data = zip(*bundle)
             letters = np.frombuffer(_SEPARATOR.join([*data, b""]), np.uint8) + np.uint8(1)
             owner_records = to_records(np.array(owners), _OWNER_BYTES)
@@ -135,8 +144,12 @@ def _lay_out(texts: DataFrame, window: int, size: int) -> DataFrame:
             yield [[value] for value in (block_id(number), pack(letters[:, None]), *described)]
 
     order = ["anchor", "key", "start"]
-    passages = map_batches(texts, cut, _PASSAGES).repartitionByRange(*order)
-    return map_batches(passages.sortWithinPartitions(*order), gather, _BLOCKS)
+    ordered = passages.repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_batches(ordered, gather, _BLOCKS)
+
+
+def _passage_bytes(passage: tuple) -> int:
+    return len(passage[-1])
 
 
 def _letters(row: dict) -> np.ndarray:
@@ -154,7 +167,7 @@ def _ask_for_earlier(row: dict, keys: Keys, splitters: np.ndarray) -> Questions:
     verdict_of = np.zeros(length, np.int64)
     verdict_of[positions] = np.where(owners > earliest[which], 1, which + 2)
     notes = [row["text_keys"], row["starts"], pack_indexes(ends), pack_indexes(verdict_of)]
-    questions = np.hstack([distinct, to_records(earliest, _OWNER_BYTES)])
+    questions = side_by_side(distinct, to_records(earliest, _OWNER_BYTES))
     return Questions(row["block"], questions, buckets, notes)
 
 

@@ -144,14 +144,18 @@ def deal(keys: Keys, records: np.ndarray, splitters: np.ndarray) -> tuple[np.nda
     distinct_ranks, which = _close_gaps(ranks[: len(records)])
     example = np.empty(len(distinct_ranks), np.int64)
     example[which] = np.arange(len(records))
-    buckets = np.searchsorted(ranks[len(records) :], distinct_ranks)
+    ends = np.searchsorted(distinct_ranks, ranks[len(records) :], side="right")
+    buckets = np.repeat(np.arange(len(ends) + 1), np.diff(ends, prepend=0, append=len(example)))
     return records.take(example, axis=0), buckets, which
 
 
 def _close_gaps(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ranks that occur, and the index of each rank among them."""
-    occurs = np.bincount(ranks) > 0
-    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[ranks]
+    occurs = np.zeros(ranks.max(initial=0) + 1, bool)
+    occurs[ranks] = True
+    distinct, index = np.flatnonzero(occurs), np.empty(len(occurs), np.int64)
+    index[distinct] = np.arange(len(distinct))
+    return distinct, index.take(ranks)
 
 
 def _sample(rate: float, seed: int, positions: np.ndarray) -> np.ndarray:

@@ -13,12 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.suffixes.records import pack, unpack
 from fleetlens.llm.workers import arrow_schema, map_batches
 
 _MESSAGES = "bucket long, block long, part long, size long, payload binary"
+_MIN_BUCKET_SIZE = 4096
 
 
 class Questions(NamedTuple):
@@ -38,7 +39,7 @@ class Questions(NamedTuple):
 
 
 def block_size(total_bytes: int, least: int) -> int:
-    """The bytes per block and records per bucket.
+    """The bytes per block.
 
     Their size and their number both grow with the square root of a very large corpus, to about
     20 million and 5 million at 100 TB.
@@ -46,6 +47,12 @@ def block_size(total_bytes: int, least: int) -> int:
     return max(least, 2 * math.isqrt(total_bytes))
 
 
+def bucket_size(spark: SparkSession, records: int, greatest: int) -> int:
+    """The records per bucket: at most ``greatest``, and few enough to give every task a bucket."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(greatest, max(_MIN_BUCKET_SIZE, records // tasks))
+
+
 def block_id(number: int) -> int:
     """An id for the running task's block of that number, the same in every attempt."""
     return TaskContext.get().partitionId() << 32 | number

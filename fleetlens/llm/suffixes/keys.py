@@ -8,13 +8,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetlens.llm.suffixes.records import dense_ranks, to_records
+from fleetlens.llm.suffixes.records import dense_ranks, side_by_side, to_records
 
 # The sample is the positions 1 and 2 modulo 3. For each shift, these are the two residues that it
 # moves into the sample. Every pair of residues occurs, which makes {1, 2} a difference cover.
-_RESIDUES_BY_SHIFT = ((1, 2), (0, 1), (0, 2))
+_RESIDUES_BY_SHIFT = ((1, 2), (0, 1), (2, 0))
 # For each residue, the two shifts that move it into the sample.
 _SHIFTS_BY_RESIDUE = np.array([(1, 2), (0, 1), (0, 2)])
 
@@ -34,7 +33,7 @@ def sample_of(values: np.ndarray) -> np.ndarray:
 
 def whole_prefixes(letters: np.ndarray, depth: int) -> np.ndarray:
     """The positions at which ``depth`` letters follow without a separator."""
-    separators = np.append(0, np.cumsum(letters == 0))
+    separators = np.cumsum(np.append(False, letters == 0), dtype=np.int32)
     return np.flatnonzero(separators[depth:] == separators[:-depth])
 
 
@@ -76,8 +75,8 @@ class MergeKeys:
     def extract(self, row: dict, choose: Callable = np.asarray) -> tuple:
         """A block's length, the positions that ``choose`` leaves, and their keys."""
         letters = self.letters.of(row)
-        ranks = np.zeros(len(letters), np.uint64)
-        ranks[sample_of(np.arange(len(letters)))] = self.sample_ranks.of(row)
+        ranks = np.zeros(len(letters), np.int64)
+        ranks[1::3], ranks[2::3] = np.split(self.sample_ranks.of(row), [len(ranks[1::3])])
         positions = choose(whole_prefixes(letters, self.depth))
         residues = positions % 3
         spelled = _Spelled(letters, self.letters.width)
@@ -88,23 +87,22 @@ class MergeKeys:
             *(to_records(rank, self.sample_ranks.width) for rank in reached),
             spelled.at(positions + self.ranked, self.depth - self.ranked),
         ]
-        return len(letters), positions, np.hstack(fields)
+        return len(letters), positions, side_by_side(*fields)
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
         """Merge the three residues: a key's rank is the count of smaller keys in all of them."""
         members = [np.flatnonzero(keys[:, 0] == residue) for residue in range(3)]
         by_residue = [keys.take(indexes, axis=0) for indexes in members]
-        smaller = {}
-        for shift, pair in enumerate(_RESIDUES_BY_SHIFT):
-            joint = dense_ranks(np.vstack([self._shifted(by_residue[r], r, shift) for r in pair]))
-            sides = dict(zip(pair, np.split(joint, [len(members[pair[0]])])))
-            for other, theirs in sides.items():
-                counts = np.bincount(theirs, minlength=joint.max(initial=0) + 1)
-                below = np.cumsum(counts) - counts
-                smaller |= {(residue, other): below[own] for residue, own in sides.items()}
+        smaller = [np.zeros(len(indexes), np.int64) for indexes in members]
+        for shift, (own, other) in enumerate(_RESIDUES_BY_SHIFT):
+            both = np.vstack([self._shifted(by_residue[r], r, shift) for r in (own, other)])
+            ours, theirs = np.split(dense_ranks(both), [len(members[own])])
+            below_ours, below_theirs = (_below(side, len(both)) for side in (ours, theirs))
+            smaller[own] += (below_ours + below_theirs).take(ours)
+            smaller[other] += below_ours.take(theirs)
         merged = np.empty(len(keys), np.int64)
-        for residue, indexes in enumerate(members):
-            merged[indexes] = sum(smaller[residue, other] for other in range(3))
+        for indexes, counts in zip(members, smaller):
+            merged[indexes] = counts
         return merged
 
     def _shifted(self, keys: np.ndarray, residue: int, shift: int) -> np.ndarray:
@@ -114,17 +112,23 @@ class MergeKeys:
         rank_at = ranks_at + rank_width * list(_SHIFTS_BY_RESIDUE[residue]).index(shift)
         rest_at = ranks_at + 2 * rank_width + skipped
         rank = keys[:, rank_at : rank_at + rank_width]
-        return np.hstack([keys[:, 1 : 1 + skipped], rank, keys[:, rest_at:]])
+        return side_by_side(keys[:, 1 : 1 + skipped], rank, keys[:, rest_at:])
+
+
+def _below(ranks: np.ndarray, size: int) -> np.ndarray:
+    """For each rank up to ``size``, how many of ``ranks`` are less."""
+    return np.cumsum(np.bincount(ranks + 1, minlength=size + 1))
 
 
 class _Spelled:
     """A string as bytes, from which runs of letters are cut as records."""
 
     def __init__(self, letters: np.ndarray, width: int):
-        self._bytes = to_records(letters, width).ravel()
+        self._bytes = side_by_side(to_records(letters, width)).ravel()
         self._width = width
 
     def at(self, positions: np.ndarray, count: int) -> np.ndarray:
-        if not len(positions):
-            return np.empty((0, count * self._width), np.uint8)
-        return sliding_window_view(self._bytes, count * self._width)[positions * self._width]
+        size = count * self._width
+        fitting = max(0, len(self._bytes) // self._width - count + 1)
+        runs = np.ndarray(fitting, f"V{size}", self._bytes, strides=(self._width,))
+        return runs[positions].view(np.uint8).reshape(-1, size)

@@ -20,11 +20,18 @@ def to_records(numbers: np.ndarray, width: int | None = None) -> np.ndarray:
     return numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
 
 
+def side_by_side(*fields: np.ndarray) -> np.ndarray:
+    """Join records field by field, like ``np.hstack`` but copying whole fields, not bytes."""
+    fields = [field for field in fields if field.shape[1]]
+    joined = np.empty(len(fields[0]), [("", f"V{field.shape[1]}") for field in fields])
+    for name, field in zip(joined.dtype.names, fields):
+        joined[name] = field.view(joined.dtype[name])[:, 0]
+    return joined.view(np.uint8).reshape(-1, joined.itemsize)
+
+
 def to_numbers(records: np.ndarray) -> np.ndarray:
     """Records of at most eight bytes as unsigned numbers."""
-    padded = np.zeros((len(records), 8), np.uint8)
-    padded[:, 8 - records.shape[1] :] = records
-    return padded.view(">u8").ravel().astype(np.uint64)
+    return _widened(records).view(">u8")[:, 0].astype(np.uint64)
 
 
 def to_indexes(records: np.ndarray) -> np.ndarray:
@@ -38,20 +45,25 @@ def dense_ranks(records: np.ndarray) -> np.ndarray:
     Each pass sorts one machine word, made of the rank so far and the next few bytes, and starts
     a new rank wherever adjacent words differ.
     """
-    count, width = records.shape
-    order, ranks, done = np.arange(count), np.zeros(count, np.uint64), 0
-    while count and done < width:
-        step = min(8 - width_of(ranks[-1]), width - done)
-        words = to_numbers(records[:, done : done + step])
-        if done:
-            words = ranks << np.uint64(8 * step) | words[order]
-        # After the first pass the words are nearly in order, which suits the stable sort.
-        moves = np.argsort(words, kind="stable" if done else None)
-        order, words = order[moves], words[moves]
-        np.cumsum(words[1:] != words[:-1], dtype=np.uint64, out=ranks[1:])
+    records = _widened(records)
+    words = to_numbers(records[:, :8])
+    order, ranks, done = np.argsort(words), np.zeros(len(records), np.uint64), 8
+    words = words.take(order)
+    while True:
+        ranks[1:] = words[1:] != words[:-1]
+        np.cumsum(ranks, out=ranks)
+        step = min(8 - width_of(len(records)), records.shape[1] - done)
+        if not step:
+            break
         done += step
-    result = np.empty(count, np.int64)
-    result[order] = ranks
+        words = to_numbers(records[:, done - 8 : done]).take(order)
+        words &= np.uint64(256**step - 1)
+        words |= ranks << np.uint64(8 * step)
+        # The words are nearly in order already, which suits the stable sort.
+        moves = np.argsort(words, kind="stable")
+        order, words = order.take(moves), words.take(moves)
+    result = np.empty(len(records), np.int64)
+    result[order] = ranks.view(np.int64)
     return result
 
 
@@ -90,3 +102,13 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]
+
+
+def _widened(records: np.ndarray) -> np.ndarray:
+    """Records with zeros in front, if they are narrower than a machine word."""
+    count, width = records.shape
+    if width >= 8:
+        return records
+    wide = np.zeros((count, 8), np.uint8)
+    wide[:, 8 - width :].view(f"V{width}")[:] = records.view(f"V{width}")
+    return wide
