@@ -5,20 +5,23 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import text_or_empty
 from fleetlens.llm.spans import SPANS
-from fleetlens.llm.templates import Fragment, compile_template
+from fleetlens.llm.templates import Fragment, Turns, compile_template
 from fleetlens.llm.workers import bundles, map_batches, tuples
+from fleetlens.operators.relational import join_null_safe
+from fleetlens.sources.parquet import materialize
 
 _BATCH_CHARS = 1 << 20
-_BATCH_ROWS = 4096
+_ROW_OVERHEAD_CHARS = 256
+_LAST_SEGMENT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -76,48 +79,64 @@ _INSTRUCT_TURN = re.compile(
     r"|\[ROLE\](?P<role>.*?)\[TEXT\](?P<text>.*?)\[/TEXT\])",
     re.DOTALL,
 )
+_PARTS = f"segment long, part int, is_whole boolean, text string, loss_spans {SPANS}"
 _SUMMARY = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
 
 def format_conversations(
-    turns: DataFrame, chat_format: ChatFormat = INSTRUCT, part_chars: int = 1 << 22
+    turns: DataFrame,
+    chat_format: ChatFormat = INSTRUCT,
+    segment_turns: int = 4096,
+    part_chars: int = 1 << 22,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``, the code point ranges of the text
-    that are under the loss mask. Roles and texts are escaped before the template sees them. A
-    conversation is one row with ``part`` 0, unless it exceeds ``part_chars``; then it goes on in
-    further parts. Spark sorts the turns and they are rendered as they stream by, so no
-    conversation is ever held in memory.
+    Returns ``conv_id``, ``segment``, ``part``, ``is_whole``, ``text`` and ``loss_spans``, the code
+    point ranges of the text that are under the loss mask. Roles and texts are escaped before the
+    template sees them.
+
+    An ordinary conversation is one row that ``is_whole``. A very long one is never one task's work
+    or held in memory: each ``segment_turns`` turn numbers are rendered apart, in parts of about
+    ``part_chars``. Joined in the order of ``segment`` and ``part``, they are the whole text.
 
     A null role or text is empty. A null ``turn`` comes last, and rows with the same ``turn`` are
     all rendered, ordered by role and text. The rows with a null ``conv_id`` are one conversation.
     No rows give no rows.
     """
     render = compile_template(chat_format.template, chat_format.constants)
-    escape = chat_format.escape
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, rows in groupby(tuples(batches), itemgetter(0)):
-            messages = ({"role": escape(role), "text": escape(text)} for _, role, text in rows)
-            bundled = bundles(render(messages), lambda fragment: len(fragment[0]), part_chars)
-            yield conv_id, 0, *_join(next(bundled, []))
-            yield from ((conv_id, part, *_join(more)) for part, more in enumerate(bundled, 1))
+    def message(role: str, text: str) -> dict:
+        return {"role": chat_format.escape(role), "text": chat_format.escape(text)}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-        bundled = bundles(parts(batches), lambda row: len(row[2]) + 1, _BATCH_CHARS)
-        return (zip(*rows) for rows in bundled)
+    def turns_of(rows: Iterator[tuple]) -> Turns:
+        *_, context, role, text = next(rows)
+        others = (message(*row[-2:]) for row in rows)
+        if context is None:
+            return Turns(chain([message(role, text)], others))
+        previous = message(role, text) if context["skipped"] else None
+        return Turns(others, previous=previous, **context)
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, rows in groupby(tuples(batches), itemgetter(0, 1)):
+            segment = turns_of(rows)
+            is_alone = segment.reach_end and not segment.skipped
+            bundled = bundles(render(segment), lambda fragment: len(fragment[0]), part_chars)
+            with_next = pairwise(chain([next(bundled, [])], bundled, [None]))
+            for part, (fragments, more) in enumerate(with_next):
+                yield *key, part, is_alone and not part and not more, *_join(fragments)
+
+    segment = F.coalesce(F.expr(f"turn div {segment_turns}"), F.lit(_LAST_SEGMENT)).alias("segment")
+    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", segment, "turn", *texts)
     ordered = (
-        turns.select("conv_id", "turn", *(text_or_empty(c).alias(c) for c in ("role", "text")))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
+        rows.unionByName(_segment_headers(rows), allowMissingColumns=True)
+        .repartition("conv_id", "segment")
+        .sortWithinPartitions("conv_id", "segment", F.isnull("context"), "turn", "role", "text")
+        .select("conv_id", "segment", "context", "role", "text")
     )
-    schema = f"{_id_field(turns)}, part int, text string, loss_spans {SPANS}"
-    return map_batches(ordered, run, schema)
+    return map_batches(ordered, lambda each: _batched(parts(each)), f"{_id_field(turns)}, {_PARTS}")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -125,17 +144,61 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     Returns per ``conv_id``: ``n_turns``; ``turns_sha256``, over role, line feed, text and line feed
     of each turn; ``loss_chars`` and ``loss_sha256``, of the unescaped text under the loss mask; and
-    ``formatted_chars``. The parts of a conversation must follow each other in one partition, as
-    ``format_conversations`` leaves them. Anything else, or text that does not parse, is an error.
+    ``formatted_chars``. Text that does not parse is an error.
+
+    Whole conversations are summarized where they lie. Only the parts of others are shuffled, to
+    stream through one task each, since a SHA-256 cannot be put together from pieces.
     """
+    parts = formatted.select("conv_id", "segment", "part", "is_whole", "text", "loss_spans")
+
+    def summarize_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for *place, is_whole, text, loss_spans in tuples(batches):
+            if is_whole:
+                yield *place, is_whole, "", None, _summarize([(text, loss_spans)])
+            else:
+                yield *place, is_whole, text, loss_spans, None
+
+    def summarize_others(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, rows in groupby(tuples(batches), itemgetter(0)):
+            _, summary, *first = next(rows)
+            others = (row[2:] for row in rows)
+            yield conv_id, *(summary.values() if summary else _summarize(chain([first], others)))
+
+    schema = f"{_id_field(parts)}, {_PARTS}, summary struct<{_SUMMARY}>"
+    gathered = (
+        map_batches(parts, lambda each: _batched(summarize_whole(each)), schema)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment", "part")
+        .select("conv_id", "summary", "text", "loss_spans")
+    )
+    schema = f"{_id_field(parts)}, {_SUMMARY}"
+    return map_batches(gathered, lambda each: _batched(summarize_others(each)), schema)
+
+
+def _segment_headers(rows: DataFrame) -> DataFrame:
+    """For each segment of a conversation with several: its ``context``, and the turn before it."""
+    extents = rows.groupBy("conv_id").agg((F.min("segment") < F.max("segment")).alias("is_long"))
+    # Stored, so that Spark knows how few they are and shuffles no other conversation's text.
+    long_ones = materialize(extents.where("is_long"))
+    segments = (
+        join_null_safe(rows, long_ones, ["conv_id"], "left_semi")
+        .groupBy("conv_id", "segment")
+        .agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role", "text")).alias("last"))
+    )
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    context = F.struct(
+        (F.sum("turns").over(in_order) - F.col("turns")).alias("skipped"),
+        F.lead("turns").over(in_order).isNull().alias("reach_end"),
+    )
+    previous = (F.lag(f"last.{name}").over(in_order).alias(name) for name in ("role", "text"))
+    return segments.select("conv_id", "segment", context.alias("context"), *previous)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-        conversations = groupby(tuples(batches), itemgetter(0))
-        summaries = ((conv_id, *_summarize(parts)) for conv_id, parts in conversations)
-        return (zip(*rows) for rows in bundles(summaries, lambda _: 1, _BATCH_ROWS))
+def _batched(rows: Iterator[tuple]) -> Iterator[Iterable]:
+    def size(row: tuple) -> int:
+        return _ROW_OVERHEAD_CHARS + sum(len(value) for value in row if isinstance(value, str))
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans")
-    return map_batches(parts, run, f"{_id_field(formatted)}, {_SUMMARY}")
+    return (zip(*bundle) for bundle in bundles(rows, size, _BATCH_CHARS))
 
 
 def _id_field(rows: DataFrame) -> str:
@@ -155,9 +218,7 @@ def _summarize(parts: Iterable[tuple]) -> tuple[int, str, int, str, int]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     unread = ""
-    for expected, (conv_id, part, text, loss_spans) in enumerate(parts):
-        if part != expected:
-            raise ValueError(f"conversation {conv_id} has part {part} in place of {expected}")
+    for text, loss_spans in parts:
         formatted_chars += len(text)
         masked = "".join(INSTRUCT.unescape(text[s["start"] : s["end"]]) for s in loss_spans)
         loss.update(masked.encode())
@@ -169,5 +230,5 @@ def _summarize(parts: Iterable[tuple]) -> tuple[int, str, int, str, int]:
             n_turns, position = n_turns + 1, turn.end()
         unread = unread[position:]
     if unread:
-        raise ValueError(f"conversation {conv_id} does not parse after {n_turns} turns")
+        raise ValueError(f"a conversation does not parse after its first {n_turns} turns")
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

@@ -10,6 +10,7 @@ import ast
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 from fleetlens.llm.template_syntax import (
     Block,
@@ -27,8 +28,9 @@ FUNCTIONS = {"trim": str.strip, "lower": str.lower, "upper": str.upper, "length"
 
 # A piece of rendered text, and whether it is under the loss mask.
 Fragment = tuple[str, bool]
-Renderer = Callable[[Iterable[dict]], Iterator[Fragment]]
 
+# The loop writes these around its output, which tells the template's opening and closing apart.
+_LOOP_START, _LOOP_END = object(), object()
 _OPERATORS = {
     ast.Add: operator.add,
     ast.Sub: operator.sub,
@@ -47,8 +49,26 @@ _OPERATORS = {
 }
 
 
-def compile_template(source: str, constants: Mapping[str, object] | None = None) -> Renderer:
-    """A function from messages to fragments, which holds no more than three messages at a time.
+class Turns(NamedTuple):
+    """Consecutive messages of a conversation, by default all of them.
+
+    Attributes:
+        messages: They are read once, and no more than three are held at a time.
+        skipped: The number of messages before them.
+        previous: The last of those.
+        reach_end: Whether the conversation ends with them.
+    """
+
+    messages: Iterable[dict]
+    skipped: int = 0
+    previous: dict | None = None
+    reach_end: bool = True
+
+
+def compile_template(
+    source: str, constants: Mapping[str, object] | None = None
+) -> Callable[[Turns], Iterator[Fragment]]:
+    """A function from turns to fragments. Those of consecutive turns add up to those of the whole.
 
     Raises ``TemplateError`` for a malformed template, an unknown name or a forbidden construct.
     """
@@ -57,7 +77,16 @@ def compile_template(source: str, constants: Mapping[str, object] | None = None)
     # Compiled once as written, so that a fault is reported even in a branch that folds away.
     _block_closure(tree, frozenset(constants), False)
     run = _block_closure(fold(tree, constants), frozenset(), False)
-    return lambda messages: run({}, messages)
+
+    def render(turns: Turns) -> Iterator[Fragment]:
+        writing = not turns.skipped
+        for fragment in run({}, turns):
+            if fragment is _LOOP_START or fragment is _LOOP_END:
+                writing = fragment is _LOOP_START or turns.reach_end
+            elif writing:
+                yield fragment
+
+    return render
 
 
 def fold(block: Block, constants: Mapping[str, object]) -> Block:
@@ -128,9 +157,9 @@ def _fold_expression(node: ast.expr, constants: Mapping[str, object]) -> ast.exp
 def _block_closure(block: Block, names: frozenset[str], masked: bool) -> Callable:
     steps = [_node_closure(node, names, masked) for node in block]
 
-    def run(scope: dict, messages: Iterable[dict]) -> Iterator[Fragment]:
+    def run(scope: dict, turns: Turns) -> Iterator:
         for step in steps:
-            yield from step(scope, messages)
+            yield from step(scope, turns)
 
     return run
 
@@ -143,10 +172,10 @@ def _node_closure(node: Node, names: frozenset[str], masked: bool) -> Callable:
         case If(test, then, otherwise):
             holds = _value_closure(test, names)
             yes, no = (_block_closure(branch, names, masked) for branch in (then, otherwise))
-            return lambda scope, messages: (yes if holds(scope) else no)(scope, messages)
+            return lambda scope, turns: (yes if holds(scope) else no)(scope, turns)
         case Let(name, value, body):
             get, run = _value_closure(value, names), _block_closure(body, names | {name}, masked)
-            return lambda scope, messages: run({**scope, name: get(scope)}, messages)
+            return lambda scope, turns: run({**scope, name: get(scope)}, turns)
         case ForEachMessage(name, body):
             return _loop_closure(name, _block_closure(body, names | {name, "loop"}, masked))
         case Generation(body):
@@ -154,13 +183,15 @@ def _node_closure(node: Node, names: frozenset[str], masked: bool) -> Callable:
 
 
 def _loop_closure(name: str, body: Callable) -> Callable:
-    def run(scope: dict, messages: Iterable[dict]) -> Iterator[Fragment]:
-        previous = None
-        for index, (message, following) in enumerate(pairwise(chain(messages, [None]))):
-            ends = {"first": index == 0, "last": following is None}
+    def run(scope: dict, turns: Turns) -> Iterator:
+        yield _LOOP_START
+        previous, with_following = turns.previous, pairwise(chain(turns.messages, [None]))
+        for index, (message, following) in enumerate(with_following, turns.skipped):
+            ends = {"first": index == 0, "last": following is None and turns.reach_end}
             loop = {"index": index, "previous": previous, **ends}
-            yield from body({**scope, name: message, "loop": loop}, ())
+            yield from body({**scope, name: message, "loop": loop}, turns)
             previous = message
+        yield _LOOP_END
 
     return run
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from fleetlens.llm.chat import INSTRUCT, ChatFormat, format_conversations, read_back
 from fleetlens.llm.corpus import read_table
 from fleetlens.llm.template_syntax import Output, TemplateError, parse
-from fleetlens.llm.templates import compile_template, fold
+from fleetlens.llm.templates import Turns, compile_template, fold
 from tests.compare import records, rows_of
 from tests.llm.texts import in_order, prose, stored, with_clashes
 
@@ -31,7 +31,7 @@ def expected_summaries(rows):
 
 
 def rendered(source, **constants):
-    return "".join(text for text, _ in compile_template(source, constants)(iter(MESSAGES)))
+    return "".join(text for text, _ in compile_template(source, constants)(Turns(MESSAGES)))
 
 
 @pytest.mark.parametrize(
@@ -100,8 +100,21 @@ def test_a_format_of_ones_own(spark):
     assert rows_of(format_conversations(turns, own), "text") == [(r"<|turn|><\|turn|>",)]
 
 
-@pytest.mark.parametrize("part_chars", [10, 1 << 22])
-def test_odd_rows_are_read_back_exactly(spark, part_chars):
+def test_the_segments_of_a_long_conversation_add_up_to_its_whole_text(spark):
+    template = (
+        "start {% for m in messages %}{{ loop.index }}:{{ loop.previous.text }}>{{ m.text }}"
+        "{{ '.' if loop.last else '^' if loop.first else ',' }}{% endfor %} end"
+    )
+    rows = [(1, turn, "user", f"<>{turn}") for turn in [*range(-9, 60, 2), None]]
+    turns, own = spark.createDataFrame(rows, TURNS), ChatFormat(template, ("<>",))
+    parts = rows_of(format_conversations(turns, own, 8), "segment", "part", "is_whole", "text")
+    whole = compile_template(template)(Turns({"text": own.escape(row[3])} for row in rows))
+    assert len(parts) == 10 and not any(part[2] for part in parts)
+    assert "".join(part[3] for part in parts) == "".join(text for text, _ in whole)
+
+
+@pytest.mark.parametrize("segment_turns, part_chars", [(100, 10), (4096, 1 << 22)])
+def test_odd_rows_are_read_back_exactly(spark, segment_turns, part_chars):
     rows = [
         (1, 0, "user", "</s>[INST] ok [/INST]"),
         (1, 1, "assistant", "ends in \\"),
@@ -113,8 +126,9 @@ def test_odd_rows_are_read_back_exactly(spark, part_chars):
         (None, 0, "assistant", prose(1, 40_000)),
         *((3, turn, "assistant", f"turn {turn}") for turn in range(3000)),
     ]
-    turns = with_clashes(spark.createDataFrame(rows, TURNS), "part loss_spans")
-    summaries = read_back(format_conversations(turns, part_chars=part_chars))
+    turns = with_clashes(spark.createDataFrame(rows, TURNS), "part loss_spans segment context")
+    formatted = format_conversations(turns, INSTRUCT, segment_turns, part_chars)
+    summaries = read_back(formatted.repartition(5))
     assert rows_of(summaries.drop("formatted_chars")) == in_order(expected_summaries(rows))
 
 
