@@ -197,4 +197,6 @@ class _TreeBuilder(HTMLParser):
 
 
 def _hides(key: str, value: str | None) -> bool:
-    return key == "hidden" or key == "style" and bool(_HIDING_STYLE.search(value or ""))
+    if key == "style":
+        return bool(_HIDING_STYLE.search(value or ""))
+    return key == "hidden" or (key, value) == ("aria-hidden", "true")
