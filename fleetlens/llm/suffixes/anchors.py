@@ -29,6 +29,7 @@ WORD_BYTES = 8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+_WINDOWS_PER_PASS = 1 << 15
 _CANDIDATES = "key binary, starts array<long>, ends array<long>, anchors array<long>"
 
 
@@ -86,23 +87,35 @@ def _window_anchors(data: bytes, window: int, gram: int) -> np.ndarray:
     return hashes
 
 
+def _stretches(data: bytes, cuts: np.ndarray, window: int, gram: int) -> Iterator[np.ndarray]:
+    """The starts and anchors of the runs of windows with one anchor, divided also at ``cuts``.
+
+    The data is hashed a little at a time, so a very long text takes little more than its own size.
+    """
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[cuts] = True
+    found = []
+    for first in range(0, len(data), _WINDOWS_PER_PASS):
+        count = min(_WINDOWS_PER_PASS, len(data) - first)
+        reach = count + window - 1
+        anchors = _window_anchors(data[first : first + reach].ljust(reach), window, gram)
+        changes = np.append(True, anchors[1:] != anchors[:-1])
+        starts = np.flatnonzero(changes | is_start[first : first + count])
+        found.append((first + starts, anchors[starts]))
+    return map(np.concatenate, zip(*found))
+
+
 def _ask_about_anchors(
     block: int, rows: list[tuple[bytes, bytes]], window: int, gram: int, bucket_count: int
 ) -> Questions:
     keys, texts = zip(*rows)
     ends = np.cumsum([len(text) for text in texts])
-    anchors = _window_anchors(b"".join(texts), window, gram)
-
-    # A stretch is a run of windows with one anchor, or of windows that overrun their text.
-    is_edge = np.zeros(ends[-1] + 1, bool)
-    is_edge[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-    is_edge[0] = is_edge[ends] = is_edge[ends - window + 1] = True
-    edges = np.flatnonzero(is_edge)
-    starts = edges[:-1]
+    cuts = np.append(ends, ends - window + 1)
+    starts, anchors = _stretches(b"".join(texts), cuts, window, gram)
     text_of = np.searchsorted(ends, starts, side="right")
     whole = starts + window <= ends[text_of]
 
-    hashes, text_of = anchors[starts[whole]], text_of[whole]
+    hashes, text_of = anchors[whole], text_of[whole]
     addresses = (hashes >> _HALF) % np.uint64(bucket_count) << _HALF | hashes.astype(np.uint32)
     addresses, which = np.unique(addresses, return_inverse=True)
     some_text = np.empty(len(addresses), np.int64)
@@ -114,7 +127,8 @@ def _ask_about_anchors(
     answer_of = np.zeros(len(starts), np.int64)
     answer_of[whole] = np.cumsum(copies)[which]
 
-    notes = [b"".join(keys), *map(pack_indexes, (ends, np.diff(edges), answer_of))]
+    lengths = np.diff(starts, append=ends[-1])
+    notes = [b"".join(keys), *map(pack_indexes, (ends, lengths, answer_of))]
     return Questions(block, to_records(sent, 4), (sent >> _HALF).astype(np.int64), notes)
 
 

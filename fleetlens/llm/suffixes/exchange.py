@@ -8,6 +8,7 @@ the corpus from overloading its bucket.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -81,23 +82,24 @@ def exchange(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block, records, buckets, notes in ask(batches):
             firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-            parts = np.split(records, firsts)[1:]
-            # Notes pass through a bucket of their own, with a negative number.
-            targets = [-1 - block] * len(notes) + buckets[firsts].tolist()
+            parts, targets = np.split(records, firsts)[1:], buckets[firsts].tolist()
+            # Notes ask nothing, so they have the size 0. Any one bucket can hand them back.
+            targets = [Random(block).choice(targets or [0])] * len(notes) + targets
             sizes, payloads = [0] * len(notes) + list(map(len, parts)), [*notes, *map(pack, parts)]
             yield [targets, [block] * len(targets), range(len(targets)), sizes, payloads]
 
     def reply(received: pa.Table) -> pa.Table:
-        bucket = received["bucket"][0].as_py()
-        if bucket < 0:
-            return received
-        answers = answer(bucket, unpack(received["payload"].to_pylist()))
-        parts = np.split(answers, np.cumsum(received["size"].to_numpy())[:-1])
-        return pa.table([*received.columns[:-1], [pack(part) for part in parts]], schema=messages)
+        sizes, payloads = received["size"].to_numpy(), received["payload"].to_numpy()
+        asking = sizes > 0
+        if asking.any():
+            answers = answer(received["bucket"][0].as_py(), unpack(payloads[asking]))
+            parts = np.split(answers, np.cumsum(sizes[asking])[:-1])
+            payloads[asking] = np.array([pack(part) for part in parts], object)
+        return pa.table([*received.columns[:-1], payloads], schema=messages)
 
     def receive(received: pa.Table) -> pa.Table:
         payloads = received.sort_by("part")["payload"].to_pylist()
-        note_count = np.count_nonzero(received["bucket"].to_numpy() < 0)
+        note_count = np.count_nonzero(received["size"].to_numpy() == 0)
         notes, replies = payloads[:note_count], payloads[note_count:]
         answers = unpack(replies) if replies else np.empty((0, 1), np.uint8)
         return pa.table(conclude(received["block"][0].as_py(), answers, *notes), schema=results)
