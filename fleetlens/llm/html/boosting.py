@@ -11,8 +11,8 @@ _BINS = 32
 _SHRINKAGE = 0.2
 _L2 = 1.0
 _MAX_STEP = 3.0
-_FEATURE_SHARE = 0.6
-_EXAMPLES_PER_TREE = 6000
+_FEATURE_SHARE = 0.3
+_EXAMPLES_PER_TREE = 12_000
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,9 @@ from fleetlens.llm.html.boosting import BoostedTrees, fit_trees
 from fleetlens.llm.html.dom import parse_page
 from fleetlens.llm.html.features import Forest, node_features
 from fleetlens.llm.html.layouts import composed_pages
-from fleetlens.llm.workers import with_batch_results
+from fleetlens.llm.workers import SLICE_BYTES, bundles, with_batch_results
 
-_COMPOSED_PAGES = 2000
+_COMPOSED_PAGES = 3000
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -80,13 +80,20 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return forest.above(~chosen) == 0
 
 
-def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
+def _fit(labelled: Iterable[tuple[str, str]]) -> BoostedTrees:
+    batches = bundles(labelled, lambda pair: len(pair[0]), SLICE_BYTES)
+    features, labels = zip(*map(_examples, batches))
+    return fit_trees(np.hstack(features), np.concatenate(labels))
+
+
+def _examples(labelled: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels of the roots, and of the nodes whose parent holds main text."""
     pages, is_main = [], []
-    for html, text in examples:
+    for html, text in labelled:
         pages.append(parse_page(html))
         blocks = set(text.split("\n")) - {""}
         is_main += [node.text in blocks for node in pages[-1].nodes]
     forest = Forest(pages)
     holds_main = forest.within(np.array(is_main)) > 0
     in_question = holds_main[forest.parent] | (forest.index == forest.root)
-    return fit_trees(node_features(forest).compress(in_question, axis=1), holds_main[in_question])
+    return node_features(forest).compress(in_question, axis=1), holds_main[in_question]

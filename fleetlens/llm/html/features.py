@@ -5,12 +5,12 @@ ancestors are then differences of running sums, computed for all pages of a batc
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
 
-from fleetlens.llm.html.dom import TEXT, Page
+from fleetlens.llm.html.dom import TEXT, Node, Page
 
 # Words that page authors put in ids, classes, roles and tag names, by what they say of an element.
 HINTS = {
@@ -29,31 +29,33 @@ HINTS = {
     "modal newsletter notice notification overlay paywall popup search signup subscribe",
     "social": "author bio byline follow meta share sharing social tags",
 }
-_TAG_GROUPS = (
-    TEXT,
-    "p",
-    "h1",
-    "h2 h3 h4 h5 h6",
-    "li dd dt",
-    "ul ol dl",
-    "blockquote pre figure figcaption",
-    "td th",
-    "table tbody thead tr",
-    "article",
-    "main",
-    "header",
-    "nav aside footer dialog menu",
-    "form",
-)
-_GROUP_OF_TAG = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
-_RUN, _PARAGRAPH, _H1, _HEADING, _CELL, _ARTICLE, _MAIN, _CHROME, _FORM = (
-    _GROUP_OF_TAG[tag] for tag in (TEXT, "p", "h1", "h2", "td", "article", "main", "nav", "form")
-)
+# The hints that speak against an element. A header may well hold the article's own headline.
+_WARNINGS = HINTS.keys() - {"content", "header"}
+_TAG_GROUPS = {
+    "run": TEXT,
+    "paragraph": "p",
+    "headline": "h1",
+    "heading": "h2 h3 h4 h5 h6",
+    "item": "li dd dt",
+    "list": "ul ol dl",
+    "inset": "blockquote pre figure figcaption",
+    "cell": "td th",
+    "table": "table tbody thead tr",
+    "article": "article",
+    "main": "main",
+    "header": "header",
+    "chrome": "nav aside footer dialog menu",
+    "form": "form",
+}
+# These and all tags without a group are boxes, as opposed to the parts of running text.
+_BOX_GROUPS = ("article", "main", "header", "chrome", "form")
+_GROUP_OF_TAG = {tag: i for i, tags in enumerate(_TAG_GROUPS.values()) for tag in tags.split()}
 _BIT_OF_WORD = {word: 1 << i for i, words in enumerate(HINTS.values()) for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as has-sidebar or comments-open tell what is near an element, not what it is.
 _STATE_NAME = re.compile(r"(?:\b|_)(?:has|with|no|category|tag)[-_]\S+|\S+[-_](?:open|free)\b")
 _TITLE_PREFIX_CHARS = 30
+_LEAD_CHARS = 80
 _LAYOUT_TABLE_SHARE = 0.7
 _WRAPPER_SHARE = 0.9
 
@@ -101,141 +103,172 @@ class Forest:
 
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with one row per feature and one column per node."""
-    nodes, parent, root = forest.nodes, forest.parent, forest.root
-    group = np.array([_GROUP_OF_TAG.get(node.tag, -1) for node in nodes])
-    tags = [group == each for each in range(len(_TAG_GROUPS))]
-    bits = np.array([_hint_bits(node.tag, node.names) for node in nodes])
-    hints = [bits >> each & 1 for each in range(len(HINTS))]
-
-    own_chars = np.array([len(node.text) for node in nodes])
-    own_links = np.array([node.link_chars for node in nodes])
-    # All hints but the first two speak against a node.
-    warned = _heeded_warnings(forest, bits >> 2 > 0, group, own_chars - own_links)
-    warnings_above = forest.above(warned)
-    own_prose = (own_chars - own_links) * (warnings_above == 0)
-    chars, prose, runs = (forest.within(values) for values in (own_chars, own_prose, tags[_RUN]))
-    link_density = _ratio(forest.within(own_links), chars)
-    prose_share = _ratio(prose, prose[root])
-    controls = forest.within(np.array([node.controls for node in nodes]))
-    marked_share = _ratio(forest.within(np.array([node.starts_marked for node in nodes])), runs)
-    legal_share = _ratio(forest.within(np.array(["©" in node.text for node in nodes])), runs)
-    free_prose = forest.within(own_prose * (forest.above(hints[1] | tags[_FORM]) == 0))
-    densities = [
-        free_prose > 0,
-        _ratio(free_prose, free_prose[root]),
-        marked_share,
-        legal_share,
-        chars,
-        runs,
-        _ratio(chars, runs),
-        _ratio(chars, forest.end - forest.index),
-        link_density,
-        _ratio(forest.within(2 * own_links > own_chars), runs),
-        _ratio(chars, chars[root]),
-        prose_share,
-        _ratio(prose, chars),
-        _ratio(controls, runs),
-    ]
-
-    depth = forest.above(np.ones(len(nodes)))
-    # The nearest box around a node, as opposed to the paragraphs, lists and cells of running text.
-    # The cells of a table that holds most of its page are boxes, since they only lay it out.
-    table = _nearest_above(forest, np.array([node.tag == "table" for node in nodes]))
-    lays_out = tags[_CELL] & (_ratio(chars, chars[root])[table] > _LAYOUT_TABLE_SHARE)
-    box = _nearest_above(forest, (group < 0) | (group >= _ARTICLE) | lays_out)
-    context = [
-        depth,
-        group[parent],
-        warned,
-        warnings_above,
-        *(forest.above(hint) for hint in hints[:2]),
-        *(forest.above(tags[each]) for each in (_ARTICLE, _MAIN, _CHROME, _FORM)),
-        *(forest.within(each & (warnings_above == 0))[root] for each in (tags[_ARTICLE], hints[0])),
-        *(values[box] for values in (runs, link_density, prose_share, _ratio(controls, runs))),
-        marked_share[box],
-    ]
-
-    siblings = forest.among_children(np.ones(len(nodes)))[parent]
-    following = np.where(forest.end < forest.end[parent], forest.end, forest.index)
-    among_siblings = [
-        siblings,
-        _ratio(forest.among_children(tags[_PARAGRAPH])[parent], siblings),
-        _ratio(chars, chars[parent]),
-        _ratio(forest.index - parent, forest.end[parent] - parent),
-        link_density[parent],
-        prose_share[parent],
-        link_density[following],
-        link_density[following[parent]],
-    ]
-    landmarks = _landmark_features(forest, group, box, depth, own_prose, prose)
-    rows = [*tags, *hints, *densities, *context, *among_siblings, *landmarks]
-    return np.array(rows, np.float32)
-
-
-def _heeded_warnings(
-    forest: Forest, warned: np.ndarray, group: np.ndarray, unlinked_chars: np.ndarray
-) -> np.ndarray:
-    """The nodes whose hints speak against them, except wrappers named after something inside.
-
-    A warning is doubted on a node with the headline or nearly all of the text, if the page has no
-    headline outside of warnings.
-    """
-    chars = forest.within(unlinked_chars)
-    in_headline = (unlinked_chars > 0) & (group[forest.parent] == _H1)
-    is_large = _ratio(chars, chars[forest.root]) > _WRAPPER_SHARE
-    is_wrapper = (is_large | (forest.within(in_headline) > 0)) & (group != _CHROME)
-    free_headlines = forest.within(in_headline & (forest.above(warned) == 0))[forest.root]
-    return warned & ~(is_wrapper & (free_headlines == 0))
-
-
-def _landmark_features(
-    forest: Forest,
-    group: np.ndarray,
-    box: np.ndarray,
-    depth: np.ndarray,
-    own_prose: np.ndarray,
-    prose: np.ndarray,
-) -> list[np.ndarray]:
-    """Where a node lies from the likely headline, the prose after it, and the fullest box."""
-    index, in_tag = forest.index, group[forest.parent]
-    in_heading = (in_tag == _H1) | (in_tag == _HEADING)
-    titles = (page.title for page in forest.pages for _ in page.nodes)
-    is_title = [n.text[:_TITLE_PREFIX_CHARS] in title for n, title in zip(forest.nodes, titles)]
-    strength = (own_prose > 0) * in_heading * (1 + 2 * (in_tag == _H1) + 3 * np.array(is_title))
-    own_body = own_prose * ~in_heading
-    box_prose = np.bincount(box, own_body, len(index))
-    # Of equally likely headings, such as a site's name and an article's, take the nearest to prose.
-    nearness = _ratio(prose[box], prose[forest.root]) + _ratio(depth, depth + 1)
-    headline = forest.best_of_page(strength * 2 + (strength > 0) * nearness)
-    lead = forest.best_of_page(1.0 * (index > headline) * np.minimum(own_body, 80))
-    around_lead = forest.holds(index, headline) & forest.holds(index, lead)
-    scope = forest.best_of_page(around_lead * depth)
-    fullest = forest.best_of_page(box_prose)
-
-    prose_before = forest.before(own_prose)
-    features = [
-        strength[headline],
-        np.sign(index - headline),
-        forest.holds(index, headline),
-        forest.holds(box, headline),
-        _ratio(prose_before - prose_before[headline], prose[forest.root]),
-        _ratio(box_prose[box], box_prose[fullest]),
-    ]
-    numbers: dict[tuple, int] = {}
-    described = ((at, n.tag, n.names) for at, n in zip(forest.parent.tolist(), forest.nodes))
-    kinds = np.array([numbers.setdefault(kind, len(numbers)) for kind in described])
-    like_siblings = np.bincount(kinds)[kinds]
-    is_named = np.array([bool(node.names) for node in forest.nodes])
-    features += [like_siblings, like_siblings[box], is_named[box]]
-    for landmark in (scope, box[lead], fullest):
-        features += [
-            forest.holds(landmark, index),
-            forest.holds(index, landmark),
-            box == landmark,
-            (forest.parent[box] == forest.parent[landmark]) * (1 + (kinds[box] == kinds[landmark])),
-            depth[box] - depth[landmark],
+    nodes = _Measures(forest)
+    families = (nodes.names(), nodes.densities(), nodes.ancestry(), nodes.siblings(), nodes.place())
+    return np.array([feature for family in families for feature in family], np.float32)
+
+
+class _Measures:
+    """The families of features. *Prose* is text outside of links and of elements warned against."""
+
+    def __init__(self, forest: Forest):
+        self.forest = forest
+        self.group = self._each(lambda node: _GROUP_OF_TAG.get(node.tag, -1))
+        self.tags = {name: self.group == number for number, name in enumerate(_TAG_GROUPS)}
+        bits = self._each(lambda node: _hint_bits(node.tag, node.names))
+        self.hints = {name: bits >> number & 1 == 1 for number, name in enumerate(HINTS)}
+
+        self.own_chars = self._each(lambda node: len(node.text))
+        self.own_links = self._each(lambda node: node.link_chars)
+        self.warned = self._heeded_warnings()
+        self.warnings_above = forest.above(self.warned)
+        self.own_prose = (self.own_chars - self.own_links) * (self.warnings_above == 0)
+
+        self.chars, self.prose = forest.within(self.own_chars), forest.within(self.own_prose)
+        self.runs = forest.within(self.tags["run"])
+        self.link_density = _ratio(forest.within(self.own_links), self.chars)
+        self.prose_share = self._share_of_page(self.prose)
+        self.controls = self._per_run(self._each(lambda node: node.controls))
+        self.marked_share = self._per_run(self._each(lambda node: node.starts_marked))
+        self.depth = forest.above(np.ones(len(forest.nodes)))
+        self.box = self._nearest_boxes()
+
+        # Siblings with the same tag and names are of one kind, as the comments of a list are.
+        kinds: dict[tuple, int] = {}
+        described = zip(forest.parent.tolist(), ((node.tag, node.names) for node in forest.nodes))
+        self.kind = np.array([kinds.setdefault(kind, len(kinds)) for kind in described])
+
+    def names(self) -> list[np.ndarray]:
+        """What a node's tag and attributes say of it."""
+        is_named = self._each(lambda node: bool(node.names))
+        return [*self.tags.values(), *self.hints.values(), self.warned, is_named[self.box]]
+
+    def densities(self) -> list[np.ndarray]:
+        """How much text a subtree holds, and of what sort."""
+        forest = self.forest
+        is_free = forest.above(self.hints["header"] | self.tags["form"]) == 0
+        free_prose = forest.within(self.own_prose * is_free)
+        return [
+            self.chars,
+            self.runs,
+            _ratio(self.chars, self.runs),
+            _ratio(self.chars, forest.end - forest.index),
+            _ratio(self.prose, self.chars),
+            self.link_density,
+            self._per_run(2 * self.own_links > self.own_chars),
+            self._per_run(self._each(lambda node: "©" in node.text)),
+            self._per_run(self.tags["paragraph"]),
+            self.marked_share,
+            self.controls,
+            self._share_of_page(self.chars),
+            self.prose_share,
+            self._share_of_page(free_prose),
         ]
-    return features
+
+    def ancestry(self) -> list[np.ndarray]:
+        """What a node lies in, and whether its page marks any content."""
+        forest = self.forest
+        marks = [self.tags["article"], self.hints["content"]]
+        others = [self.hints["header"], *(self.tags[name] for name in ("main", "chrome", "form"))]
+        of_box = (self.runs, self.link_density, self.prose_share, self.controls, self.marked_share)
+        return [
+            self.depth,
+            self.group[forest.parent],
+            self.warnings_above,
+            *map(forest.above, marks + others),
+            *(forest.within(mark & (self.warnings_above == 0))[forest.root] for mark in marks),
+            *(values[self.box] for values in of_box),
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        """How a node compares with those beside it."""
+        forest, parent = self.forest, self.forest.parent
+        count = forest.among_children(np.ones(len(parent)))[parent]
+        following = np.where(forest.end < forest.end[parent], forest.end, forest.index)
+        alike = np.bincount(self.kind)[self.kind]
+        return [
+            count,
+            alike,
+            alike[self.box],
+            _ratio(forest.among_children(self.tags["paragraph"])[parent], count),
+            _ratio(self.chars, self.chars[parent]),
+            _ratio(forest.index - parent, forest.end[parent] - parent),
+            self.prose_share[parent],
+            *(self.link_density[other] for other in (parent, following, following[parent])),
+        ]
+
+    def place(self) -> list[np.ndarray]:
+        """Where a node lies from the likely headline, the prose after it, and the fullest box."""
+        forest, index, box = self.forest, self.forest.index, self.box
+        headline, strength = self._headline()
+        own_body = self.own_prose * ~(self.tags["headline"] | self.tags["heading"])[forest.parent]
+        box_prose = np.bincount(box, own_body, len(index))
+        lead = forest.best_of_page((index > headline) * np.minimum(own_body, _LEAD_CHARS))
+        holds_both = forest.holds(index, headline) & forest.holds(index, lead)
+        scope, fullest = map(forest.best_of_page, (holds_both * self.depth, box_prose))
+
+        prose_before = forest.before(self.own_prose)
+        features = [
+            strength,
+            np.sign(index - headline),
+            forest.holds(index, headline),
+            forest.holds(box, headline),
+            _ratio(prose_before - prose_before[headline], self.prose[forest.root]),
+            _ratio(box_prose[box], box_prose[fullest]),
+        ]
+        for landmark in (scope, box[lead], fullest):
+            features += [
+                forest.holds(landmark, index),
+                forest.holds(index, landmark),
+                box == landmark,
+                forest.parent[box] == forest.parent[landmark],
+                self.kind[box] == self.kind[landmark],
+                self.depth[box] - self.depth[landmark],
+            ]
+        return features
+
+    def _headline(self) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest headline of each node's page, and how strongly it is indicated."""
+        forest = self.forest
+        in_h1, in_other = (self.tags[name][forest.parent] for name in ("headline", "heading"))
+        titles = (page.title for page in forest.pages for _ in page.nodes)
+        is_title = [n.text[:_TITLE_PREFIX_CHARS] in title for n, title in zip(forest.nodes, titles)]
+        is_candidate = (self.own_prose > 0) & (in_h1 | in_other)
+        strength = is_candidate * (1 + 2 * in_h1 + 3 * np.array(is_title))
+        # Of equally likely headings, such as a site's and an article's, take the nearest to prose.
+        nearness = self.prose_share[self.box] + _ratio(self.depth, self.depth + 1)
+        headline = forest.best_of_page(2 * strength + is_candidate * nearness)
+        return headline, strength[headline]
+
+    def _heeded_warnings(self) -> np.ndarray:
+        """The nodes whose hints speak against them, except wrappers named after something inside.
+
+        A warning is doubted on a node with the headline or nearly all of the text, if the page has
+        no headline outside of warnings.
+        """
+        forest, unlinked = self.forest, self.own_chars - self.own_links
+        warned = np.any([self.hints[name] for name in _WARNINGS], axis=0)
+        in_headline = (unlinked > 0) & self.tags["headline"][forest.parent]
+        is_large = self._share_of_page(forest.within(self.own_chars)) > _WRAPPER_SHARE
+        is_wrapper = (is_large | (forest.within(in_headline) > 0)) & ~self.tags["chrome"]
+        free_headlines = forest.within(in_headline & (forest.above(warned) == 0))[forest.root]
+        return warned & ~(is_wrapper & (free_headlines == 0))
+
+    def _nearest_boxes(self) -> np.ndarray:
+        """The box around each node. The cells of a table that lays out the page count as boxes."""
+        table = _nearest_above(self.forest, self._each(lambda node: node.tag == "table"))
+        lays_out = self._share_of_page(self.chars)[table] > _LAYOUT_TABLE_SHARE
+        boxes = [self.group < 0, self.tags["cell"] & lays_out, *map(self.tags.get, _BOX_GROUPS)]
+        return _nearest_above(self.forest, np.any(boxes, axis=0))
+
+    def _each(self, measure: Callable[[Node], int]) -> np.ndarray:
+        return np.array([measure(node) for node in self.forest.nodes])
+
+    def _per_run(self, values: np.ndarray) -> np.ndarray:
+        return _ratio(self.forest.within(values), self.runs)
+
+    def _share_of_page(self, totals: np.ndarray) -> np.ndarray:
+        return _ratio(totals, totals[self.forest.root])
 
 
 def _nearest_above(forest: Forest, wanted: np.ndarray) -> np.ndarray:

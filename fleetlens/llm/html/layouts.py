@@ -34,7 +34,7 @@ class _Site:
         self.main_blocks: list[str] = []
         self._random = random
         self._semantic = self._chance(0.45)
-        self._tabular = not self._semantic and self._chance(0.2)
+        self._tabular = not self._semantic and self._chance(0.25)
         self._telling = random.choice((0, 0, 0.5, 0.9, 1, 1))
         self._misleading = random.choice((0,) * 9 + (0.3,))
         [self._paragraph] = random.choices(list(_PARAGRAPHS), _PARAGRAPHS.values())
@@ -83,7 +83,7 @@ class _Site:
         head = ""
         if self._chance(0.8):
             tag = self._random.choice(("h1", "h1", "h1", "h2"))
-            head = f"<{tag}>{self._main(headline)}</{tag}>"
+            head = f"<{tag}>{'<a>' * self._chance(0.1)}{self._main(headline)}</{tag}>"
             if self._chance(0.25):
                 head = self._box("header", head + self._some((self._share_bar, 0.4)))
         count, headed = self._random.choice((1, 1, 2, 2, 4)), self._chance(0.5)
@@ -115,6 +115,7 @@ class _Site:
             parts.append(self._some((self._inset, 0.15)))
             if self._telling or self._chance(0.3):
                 parts.append(self._some((self._advert, 0.06), (self._teasers, 0.02)))
+                parts.append(self._some((self._notice, 0.02 * (self._telling == 1))))
             parts.append(self._some((self._form, 0.01), (self._sidebar, 0.03 * self._semantic)))
         return "".join(parts)
 
@@ -136,11 +137,12 @@ class _Site:
 
     def _main_prose(self, longest: int) -> str:
         words = self._main(self._words(1, longest)).split()
-        for _ in range(self._random.choice((0, 0, 0, 1, 2, len(words) // 3)) * (len(words) > 3)):
+        for _ in range(self._random.choice((0, 0, 0, 1, 2, len(words) // 3))):
             at = self._random.randrange(len(words))
             words[at] = f"<a href=x>{words[at]}</a>"
         if self._chance(0.08):
-            words[0] = f"<b>{words[0]}</b>"
+            tag, count = self._random.choice("abb"), self._random.randint(1, 4)
+            words[:count] = [f"<{tag}>{' '.join(words[:count])}</{tag}>"]
         return " ".join(words)
 
     def _main(self, text: str) -> str:
@@ -153,7 +155,9 @@ class _Site:
         return self._box("header", name.format(site_name) + extras)
 
     def _menu(self) -> str:
-        return self._box("navigation", self._links(3))
+        links = self._links(3)
+        is_bare = links.startswith("<ul>") and self._chance(0.3)
+        return links if is_bare else self._box("navigation", links)
 
     def _share_bar(self) -> str:
         return self._box("social", self._links(2))
@@ -178,6 +182,9 @@ class _Site:
         return self._box("sidebar", self._heading() + items)
 
     def _advert(self) -> str:
+        if self._telling == 1 and not self._misleading and self._chance(0.3):
+            name = self._random.choice(HINTS[self._random.choice(("advert", "notice"))].split())
+            return f'<p class="{name}">{self._words(2, 40)}</p>'
         link = f"<a href=x>{self._words(2, 10)}</a>"
         choices = (link, self._blurb(12) + link, *[self._blurb(40)] * 2 * (self._telling > 0.5))
         return self._box("advert", self._random.choice(choices))
