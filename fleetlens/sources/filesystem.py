@@ -1,8 +1,6 @@
 """Listing and small files on whatever file system Spark itself is configured to reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -20,11 +18,12 @@ def open_in_task(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``."""
+    """The Hadoop file system that holds ``location``. It removes only folders that it named."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -38,28 +37,26 @@ class FileSystem:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a folder of a new name under ``parent``, and remove it again after the block."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        try:
-            yield folder
-        finally:
-            self.remove_own_folder(folder)
+    def name_own_folder(self, prefix: str) -> str:
+        """A new, random path that starts with ``prefix``, for ``remove_own_folder`` to accept."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def is_own_folder(self, folder: str) -> bool:
+        """Whether this instance named a folder, or the one that it lies in."""
+        return folder in self._own_folders or folder.rpartition("/")[0] in self._own_folders
 
     def remove_own_folder(self, folder: str) -> None:
-        """Remove a folder. It must be one that the caller named and made in this run."""
+        """Remove a folder of this instance's own. Any other path is refused."""
+        if not self.is_own_folder(folder):
+            raise PermissionError(f"{folder} was not made in this run")
         self._fs.delete(self._path(folder), True)
 
     def glob(self, pattern: str) -> list[str]:
         """The qualified paths that match a pattern, in ascending order."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a pattern, if any does."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in matches]
 
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -84,6 +81,3 @@ class FileSystem:
         self.write(draft.toString(), content)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"could not publish {path}")
-
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []

@@ -10,7 +10,6 @@ partitions, so opening a table takes a few dozen reads however many loads it has
 """
 
 import json
-import uuid
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable
@@ -45,7 +44,6 @@ class LedgerTable:
         self._count = 0
         self._last: dict = {}
         self._folders: dict[str, list[str]] = {}
-        self._written_here: set[str] = set()
         self._expiring: deque[list[str]] = deque()
 
     def load_count(self) -> int:
@@ -113,7 +111,7 @@ class LedgerTable:
         if gather:
             rows = rows.hint("rebalance", PART)
         changes: dict[str, list[str]] = {part: [] for part in replaced}
-        for part, folder in self._write(rows, f"{number}-{uuid.uuid4().hex[:12]}").items():
+        for part, folder in self._write(rows, number).items():
             changes[part] = [*changes.get(part, before.get(part, [])), folder]
         entry = {
             "load": load_id,
@@ -133,21 +131,19 @@ class LedgerTable:
         stored = self._files.glob(f"{self.path}/data/*/{PART}=*")
         return [path for path in stored if "/".join(path.split("/")[-2:]) not in current]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
         """Write rows to a new folder, and return the folder of each partition among them."""
-        target = f"{self.path}/data/{folder}"
+        target = self._files.name_own_folder(f"{self.path}/data/{number}")
         rows.write.partitionBy(PART).parquet(target)
         parts = (path.rpartition("=")[2] for path in self._files.glob(f"{target}/{PART}=*"))
-        written = {part: f"{folder}/{PART}={part}" for part in parts}
-        self._written_here.update(written.values())
-        return written
+        return {part: f"{target.rpartition('/')[2]}/{PART}={part}" for part in parts}
 
     def _expire(self, replaced_folders: list[str]) -> None:
-        self._expiring.append([f for f in replaced_folders if f in self._written_here])
-        self._written_here.difference_update(replaced_folders)
-        while len(self._expiring) > _GRACE_LOADS:
-            for folder in self._expiring.popleft():
-                self._files.remove_own_folder(f"{self.path}/data/{folder}")
+        paths = (f"{self.path}/data/{folder}" for folder in replaced_folders)
+        self._expiring.append(list(filter(self._files.is_own_folder, paths)))
+        if len(self._expiring) > _GRACE_LOADS:
+            for path in self._expiring.popleft():
+                self._files.remove_own_folder(path)
 
     def _catch_up(self) -> None:
         """Take in the entries that have been published since the last look."""

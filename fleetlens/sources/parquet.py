@@ -59,17 +59,20 @@ def scratch_tables(
     """
     root = _shared_root(spark)
     files, tables = FileSystem(spark, root), []
-    with files.temporary_folder(root) as folder:
+    folder = files.name_own_folder(f"{root}/scratch")
 
-        def store(rows: DataFrame) -> DataFrame:
-            tables.append(f"{folder}/{uuid.uuid4().hex}")
-            with temporary_conf(spark, _RELEASE_SHUFFLES) if keep_last else nullcontext():
-                stored = write_parquet(rows, tables[-1], mode="error")
-            if keep_last and len(tables) > keep_last:
-                files.remove_own_folder(tables.pop(0))
-            return stored
+    def store(rows: DataFrame) -> DataFrame:
+        tables.append(f"{folder}/{uuid.uuid4().hex}")
+        with temporary_conf(spark, _RELEASE_SHUFFLES) if keep_last else nullcontext():
+            stored = write_parquet(rows, tables[-1], mode="error")
+        if keep_last and len(tables) > keep_last:
+            files.remove_own_folder(tables.pop(0))
+        return stored
 
+    try:
         yield store
+    finally:
+        files.remove_own_folder(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,5 +1,8 @@
 """Incrementally kept tables equal a rebuild, whatever happens to the loads."""
 
+import random
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from fleetlens.incremental.latest import StationDimension
 from fleetlens.incremental.loads import split_by_fetch_time
 from fleetlens.incremental.marts import StationUtilization
 from fleetlens.incremental.trips import VehicleTrips
+from fleetlens.operators.snapshots import vehicle_snapshots
+from fleetlens.operators.trips import fct_vehicle_trips
 from fleetlens.plans.catalog import all_jobs, expected_sql
 from fleetlens.settings import Settings
 from fleetlens.sources import ledger
@@ -178,3 +183,19 @@ def test_late_reports_extend_split_and_cancel_rides(spark, tmp_path):
         table.apply_load(load_id, input_frame(spark, "vehicle_reports", reports))
         stored = rows_of(table.read(), "departed_at", "distance_m")
         assert [round(distance_m) for _, distance_m in stored] == [70, *metres], load_id
+
+
+def test_sparse_reports_in_any_order_give_the_rides_of_a_rebuild(spark, tmp_path):
+    """With a few far-flung reports a day, rides run through whole days and across absences."""
+    rng, rows = random.Random(7), []
+    for vehicle in [*"abcdefghijkl", None]:
+        north_m = 0
+        for second in sorted(rng.sample(range(0, 12 * DAY, 600), rng.choice([6, 15, 40]))):
+            north_m += rng.choice([0, 60_000, 60_000])
+            rows.append(report(second, north_m, bike_id=vehicle, is_disabled=rng.random() < 0.15))
+    rng.shuffle(rows)
+    table, cuts = VehicleTrips(spark, str(tmp_path)), [0, len(rows) - 40, -25, -10, len(rows)]
+    for start, stop in pairwise(cuts):
+        table.apply_load(str(stop), input_frame(spark, "vehicle_reports", rows[start:stop]))
+        so_far = vehicle_snapshots(input_frame(spark, "vehicle_reports", rows[:stop]))
+        assert_same(table.read(), fct_vehicle_trips(so_far))
