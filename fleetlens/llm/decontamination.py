@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.corpus import look_up, row_key, text_or_empty, unused_name, utf8
 from fleetlens.llm.spans import SPANS, merge_spans, outside
 from fleetlens.llm.suffix_automaton import Item, SuffixAutomaton
-from fleetlens.llm.workers import bundles, ship_library, with_row_results
+from fleetlens.llm.workers import bundles, with_row_results
 from fleetlens.operators.relational import union_all
 from fleetlens.sources.parquet import materialize
 
@@ -51,7 +51,6 @@ def decontaminate(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    ship_library(docs.sparkSession)
     items = _items(benchmark, min_words, min_coverage)
     blocks = bundles(items, lambda item: len(item.words), block_words)
     earlier_hits = []

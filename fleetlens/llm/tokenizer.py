@@ -54,6 +54,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
 def encode(texts: pa.Array, vocabulary: Vocabulary, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each text closed by ``end_id``, and their number per text."""
     ids, ends = _encoder(vocabulary).encode(texts)
+    # Arrow would otherwise hold on to the memory of its hash tables and word lists.
+    pa.default_memory_pool().release_unused()
     return np.insert(ids, ends, end_id).astype(ID, copy=False), np.diff(ends, prepend=0) + 1
 
 
@@ -89,7 +91,10 @@ class _Encoder:
         return lists.values.to_numpy(), lists.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument, so that is the smaller array.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         is_new = places < 0
         new_words = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))

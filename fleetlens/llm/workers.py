@@ -26,10 +26,21 @@ T = TypeVar("T")
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit Arrow batches to 8 MB unless the session has its own limit.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed. Acts once."""
     context = spark.sparkContext
     if context in _contexts_with_library:
@@ -54,7 +65,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields each output batch as a list of its columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     output = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +86,7 @@ def with_batch_results(
     Only the inputs travel to Python. The first must be a text, of which each call gets about
     ``slice_bytes``. Other columns are kept, unless a new one takes their name.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     output = arrow_schema(schema)
 
     def compute(*arrays: pa.Array) -> pa.Array:
