@@ -15,10 +15,10 @@ from fleetlens.llm.workers import with_batch_results
 
 # A column of ids is binary: little-endian unsigned 32-bit integers, one after the other.
 ID = np.dtype("<u4")
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
 
 
@@ -67,7 +67,7 @@ def id_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer, and the ids of the first million different words that it has met."""
+    """A tokenizer, and the ids of a bounded number of words: the first, and so the common ones."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs a task on every core.

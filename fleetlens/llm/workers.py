@@ -31,12 +31,12 @@ _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Ship the library, and limit Arrow batches to 8 MB unless the session has its own limit.
+    """Ship the library, and limit Arrow batches to 4 MB unless the session has its own limit.
 
     Spark's default of 64 MB is held several times over, outside the heap, by every running task.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "8m")
+        spark.conf.set(_BATCH_LIMIT, "4m")
     _ship_library(spark)
 
 
