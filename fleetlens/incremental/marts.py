@@ -8,7 +8,7 @@ from fleetlens.incremental.loads import LoadedTable, hour_part
 from fleetlens.incremental.totals import StoredTotals
 from fleetlens.operators import marts, snapshots
 from fleetlens.operators.measures import Measure
-from fleetlens.operators.spatial import snap_to_nearest_station
+from fleetlens.operators.spatial import NearestStations
 from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources.ledger import PART, LedgerTable
 
@@ -69,7 +69,7 @@ class LowBatteryList(LoadedTable):
     """The work list of battery crews: low vehicles per UTC hour of download and nearest station."""
 
     def __init__(self, stations: DataFrame, path: str, settings: Settings = DEFAULTS):
-        self._stations = stations
+        self._stations = NearestStations(stations, settings.snap_radius_m)
         self._settings = settings
         self._hour = hour_part(F.unix_seconds("fetch_hour"))
         self._per_vehicle = StoredTotals(
@@ -93,8 +93,7 @@ class LowBatteryList(LoadedTable):
             .groupBy(clock.utc_hour("fetched_at").alias("fetch_hour"), "bike_id", "lat", "lon")
             .agg(F.min("current_fuel_percent").alias("current_fuel_percent"))
         )
-        snapped = snap_to_nearest_station(low, self._stations, self._settings.snap_radius_m)
-        hours = self._per_vehicle.merge(load_id, snapped)
+        hours = self._per_vehicle.merge(load_id, self._stations.snap(low))
         refreshed = (
             self._per_vehicle.table.read(hours)
             .groupBy("fetch_hour", "station_id")

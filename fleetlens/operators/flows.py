@@ -8,8 +8,8 @@ from fleetlens.operators.asof import join_recent_reading
 from fleetlens.operators.relational import top_k
 from fleetlens.operators.snapshots import dated, hour_as_time, measured_hour, measured_seconds
 from fleetlens.operators.spatial import (
+    NearestStations,
     nearness,
-    snap_positions,
     snap_to_nearest_station,
     stations_within_radius,
 )
@@ -55,8 +55,10 @@ def snap_trip_endpoints(
         "CASE WHEN start_station_id = end_station_id THEN 'same_station' "
         "WHEN start_station_id != end_station_id THEN 'flow' ELSE 'unsnapped' END"
     )
-    ends = {f"{end}_station_id": (f"{end}_lat", f"{end}_lon") for end in ("start", "end")}
-    return snap_positions(identified(trips), stations, radius_m, ends).withColumn("kind", kind)
+    nearest, snapped = NearestStations(stations, radius_m), identified(trips)
+    for end in ("start", "end"):
+        snapped = nearest.snap(snapped, (f"{end}_lat", f"{end}_lon"), f"{end}_station_id")
+    return snapped.withColumn("kind", kind)
 
 
 def trip_od_pairs(

@@ -9,8 +9,6 @@ No join is hinted. The listed stations are stored first, which tells Spark their
 broadcasts them while that allows it; beyond that it shuffles by cube and splits crowded cubes.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,33 +63,39 @@ def snap_to_nearest_station(
     name: str = "station_id",
 ) -> DataFrame:
     """Add as ``name`` the id of the nearest station within the radius, or null."""
-    return snap_positions(points, stations, radius_m, {name: at})
+    return NearestStations(stations, radius_m).snap(points, at, name)
 
 
-def snap_positions(
-    rows: DataFrame, stations: DataFrame, radius_m: float, positions: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """For each named pair of coordinates, add the id of the nearest station within the radius.
+class NearestStations:
+    """Stations prepared once, to snap any number of points to the nearest within the radius.
 
     Ties go to the lowest id, null last. A point meets one row, the list of its cube's stations,
     and measures its distance to each of them once. So the work is linear in the stations nearby,
     and the points need no regrouping. Stations that share a position are first reduced to the one
     that would win, so a default position given to many stations makes no list long.
     """
-    grid = _Grid(radius_m)
-    sites = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias("id"))
-    lists = grid.list_under_cubes(sites).groupBy("_cube")
-    nearby = materialize(lists.agg(F.collect_list(F.struct(*sites.columns)).alias("_sites")))
-    for name, at in positions.items():
+
+    def __init__(self, stations: DataFrame, radius_m: float = SNAP_RADIUS_M):
+        self._radius_m = radius_m
+        self._grid = _Grid(radius_m)
+        sites = stations.groupBy("latitude", "longitude").agg(F.min("station_id").alias("id"))
+        cubes = self._grid.list_under_cubes(sites).groupBy("_cube")
+        nearby = F.collect_list(F.struct(*sites.columns)).alias("_sites")
+        self._lists = materialize(cubes.agg(nearby))
+
+    def snap(
+        self, points: DataFrame, at: tuple[str, str] = ("lat", "lon"), name: str = "station_id"
+    ) -> DataFrame:
+        """Add as ``name`` the id of the station nearest to the coordinates ``at``, or null."""
         dist_m = geo.nearby_haversine_sql(*at, "_site.latitude", "_site.longitude")
         rank = f"struct({dist_m} AS dist_m, isnull(_site.id), _site.id AS id)"
-        rows = (
-            grid.with_own_cube(rows, at)
-            .join(nearby, "_cube", "left")
+        nearest = f"if(_best.dist_m < {self._radius_m}D, _best.id, NULL)"
+        return (
+            self._grid.with_own_cube(points, at)
+            .join(self._lists, "_cube", "left")
             .withColumn("_best", F.expr(f"array_min(transform(_sites, _site -> {rank}))"))
-            .selectExpr(*rows.columns, f"if(_best.dist_m < {radius_m}D, _best.id, NULL) AS {name}")
+            .selectExpr(*points.columns, f"{nearest} AS {name}")
         )
-    return rows
 
 
 class _Grid:

@@ -23,6 +23,7 @@ from fleetlens.sources.filesystem import FileSystem, arrow_uri
 from fleetlens.sources.inputs import ANY_FILE_AGE
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
@@ -32,15 +33,14 @@ def scan_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     of the shared folders by file name.
     """
     lines = _documents_in(feed_files(spark, root, feed))
-    # A file has no download ids. The place of a line in the tree orders documents just as well.
-    return describe(lines.withColumn("fetch_id", F.struct("uri", "line")), root, feed)
+    return describe(lines, root, feed)
 
 
 def stream_feed(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """The same documents as a stream of newly landed files, whatever their age."""
     reader = spark.readStream.options(**_file_options(feed), **ANY_FILE_AGE)
     lines = _documents_in(_with_uri(reader.load(_folders(root, feed), "binaryFile", _FILES)))
-    return describe(lines.withColumn("fetch_id", F.struct("uri", "line")), root, feed)
+    return describe(lines, root, feed)
 
 
 def feed_files(
@@ -152,17 +152,20 @@ def _with_uri(files: DataFrame) -> DataFrame:
 
 
 def _documents_in(files: DataFrame) -> DataFrame:
-    """Each document of each file, with the number of its ``line``.
+    """Each document of each file. Its place in the tree serves as its ``fetch_id``.
 
     Only a file with a line feed inside is parsed here. One that is broken but starts like indented
     JSON is a single unreadable document, not one for each of its lines.
     """
-    texts = files.withColumn("payload", F.regexp_replace("payload", "^\ufeff|\n\\z", ""))
+    text = F.ltrim("payload", F.lit(_BYTE_ORDER_MARK))
+    unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    texts = files.withColumn("payload", unterminated)
     spans_lines = F.when(F.col("payload").contains("\n"), F.col("payload"))
     is_whole = F.isnotnull("_value") | F.col("payload").rlike(r"\A\{\r?\n[ \t]")
     lines = F.when(is_whole, F.array("payload")).otherwise(F.split("payload", "\n"))
     checked = with_parsed_json(texts, spans_lines, "struct<data: struct<>>", "_value")
-    return checked.select("uri", F.posexplode_outer(lines).alias("line", "payload"))
+    documents = checked.select("uri", F.posexplode_outer(lines).alias("line", "payload"))
+    return documents.selectExpr("struct(uri, line) AS fetch_id", "uri", "payload")
 
 
 def _percent_decoded(text: Column) -> Column:
