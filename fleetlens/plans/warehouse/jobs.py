@@ -16,6 +16,7 @@ from fleetlens.operators import quality, snapshots
 from fleetlens.operators.relational import union_all
 from fleetlens.plans.run import Run
 from fleetlens.plans.warehouse import dashboard
+from fleetlens.plans.warehouse.build import WarehouseBuild
 from fleetlens.settings import DEFAULTS, Settings
 from fleetlens.sources import warehouse as tables
 from fleetlens.sources.feeds import WAREHOUSE_FEEDS
@@ -25,8 +26,9 @@ from fleetlens.streaming.runner import await_all, stream_into
 def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild all eleven tables from the raw documents, and count the rows stored in each."""
     run = Run(spark, data_dir, settings)
-    run.build.all_tables()
-    rows = [(table.layer, table.name, run.warehouse.rows_written(table)) for table in tables.TABLES]
+    warehouse = tables.CountingWarehouse(spark, run.warehouse.root)
+    WarehouseBuild(warehouse, run.documents, settings).all_tables()
+    rows = [(table.layer, table.name, warehouse.rows_written(table)) for table in tables.TABLES]
     return spark.createDataFrame(pa.table(list(zip(*rows)), ["layer", "table_name", "row_count"]))
 
 

@@ -126,7 +126,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[Table, Counted] = {}
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
@@ -134,12 +133,7 @@ class Warehouse:
 
     def write_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table in full with the declared columns of ``rows``, and read it back."""
-        counted = self._written[table] = Counted(rows.to(table.schema), rows_written=F.lit(True))
-        return write_parquet(counted.rows, self.path(table), table.partition_by)
-
-    def rows_written(self, table: Table) -> int:
-        """The rows that ``write_table`` last stored in a table, as counted on the way."""
-        return self._written[table].report(table.name)["rows_written"]
+        return write_parquet(rows.to(table.schema), self.path(table), table.partition_by)
 
     def read_table(self, table: Table) -> DataFrame:
         """Scan a stored table. Filters on ``dt`` skip the folders of other days."""
@@ -167,3 +161,20 @@ class Warehouse:
         """Run SQL text that refers to the stored tables by name."""
         self.register_views()
         return self.spark.sql(sql)
+
+
+class CountingWarehouse(Warehouse):
+    """A warehouse that counts rows while it writes them, which spares reading them again."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._written: dict[Table, Counted] = {}
+
+    def write_table(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace a table, and note the number of its rows."""
+        self._written[table] = Counted(rows.to(table.schema), rows_written=F.lit(True))
+        return super().write_table(table, self._written[table].rows)
+
+    def rows_written(self, table: Table) -> int:
+        """The rows that were last stored in a table."""
+        return self._written[table].report(table.name)["rows_written"]
