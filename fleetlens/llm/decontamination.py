@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterator
+from functools import cache, partial
 from itertools import chain, pairwise
 
 from pyspark import Broadcast
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.corpus import look_up, row_key, text_or_empty, unused_name, utf8
 from fleetlens.llm.spans import SPANS, merge_spans, outside
 from fleetlens.llm.suffix_automaton import Item, SuffixAutomaton
+from fleetlens.llm.window_screen import WindowScreen
 from fleetlens.llm.workers import bundles, with_row_results
 from fleetlens.operators.relational import union_all
 from fleetlens.sources.parquet import materialize
@@ -43,7 +45,8 @@ def decontaminate(
     and ``clean_text``, in which ``CUT_MARK`` stands for each run.
 
     Items are taken in blocks of ``block_words`` words plus at most one item, which bounds what is
-    broadcast. Each block costs one pass over the documents, and the last pass needs no shuffle.
+    broadcast. The last block reads all documents, without a shuffle. Any others read only those
+    that a ``WindowScreen`` of fixed size suspects, so the documents are read twice at most.
 
     A null text has no words and stays null, and an item without words hits nothing. A repeated
     ``item_id`` counts once, and a null one is listed as the empty string. Each row is judged by
@@ -51,13 +54,14 @@ def decontaminate(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    items = _items(benchmark, min_words, min_coverage)
-    blocks = bundles(items, lambda item: len(item.words), block_words)
+    items = partial(_items, benchmark, min_words, min_coverage)
+    blocks = bundles(items(), lambda item: len(item.words), block_words)
+    suspects = cache(lambda: _stored_suspects(docs, WindowScreen(items())))
     earlier_hits = []
     for block, following in pairwise(chain([next(blocks, [])], blocks, [None])):
         automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block))
         if following:
-            earlier_hits.append(materialize(_hits(docs, automaton)))
+            earlier_hits.append(materialize(_hits(suspects(), automaton)))
             automaton.destroy()
 
     def report(text: bytes, earlier: dict | None) -> tuple:
@@ -88,6 +92,19 @@ def _items(benchmark: DataFrame, min_words: int, min_coverage: float) -> Iterato
             yield Item(item_id, words, min(min_words, math.ceil(min_coverage * len(words))))
 
 
+def _stored_suspects(docs: DataFrame, screen: WindowScreen) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the documents that the screen cannot clear."""
+    shared = docs.sparkSession.sparkContext.broadcast(screen)
+
+    def look(text: bytes) -> tuple[bool]:
+        return (shared.value.suspects(normalized_words(text)),)
+
+    screened = with_row_results(docs.select("doc_id", "text"), look, [utf8()], "suspect boolean")
+    suspects = materialize(screened.where("suspect").drop("suspect"))
+    shared.destroy()
+    return suspects
+
+
 def _hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
     """The documents that one block of items hits, by ``row_key``."""
 
@@ -95,7 +112,7 @@ def _hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
         spans, item_ids = automaton.value.scan(normalized_words(text))
         return merge_spans(spans), list(item_ids)
 
-    scanned = with_row_results(docs.select("doc_id", "text"), scan, [utf8()], _HITS)
+    scanned = with_row_results(docs, scan, [utf8()], _HITS)
     return scanned.where("size(spans) > 0").select(row_key().alias("key"), "spans", "item_ids")
 
 

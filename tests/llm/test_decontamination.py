@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from fleetlens.llm import jobs
 from fleetlens.llm.decontamination import CUT_MARK, decontaminate
 from fleetlens.llm.suffix_automaton import Item, SuffixAutomaton
+from fleetlens.llm.window_screen import WindowScreen
 from tests.compare import physical_plan, rows_of
 from tests.llm.texts import documents, in_order, odd_rows, prose, stored, with_clashes
 
@@ -57,6 +58,37 @@ def test_the_automaton_finds_exactly_the_windows(specs, text):
     assert (hit, item_ids) == plain_hits(text, window_table(items))
 
 
+@given(
+    st.lists(st.tuples(st.text("ab", min_size=1, max_size=12), st.integers(1, 6)), max_size=6),
+    st.text("aabbc", max_size=60),
+)
+def test_a_roomy_screen_is_exact_and_a_full_one_misses_nothing(specs, text):
+    def as_words(letters):
+        return [letter.encode() for letter in letters]
+
+    items = [Item(n, as_words(word), min(size, len(word))) for n, (word, size) in enumerate(specs)]
+    is_hit = bool(plain_hits(as_words(text), window_table(items))[0])
+    assert WindowScreen(items, address_bits=20).suspects(as_words(text)) == is_hit
+    assert WindowScreen(items, address_bits=5).suspects(as_words(text)) >= is_hit
+
+
+def test_the_documents_are_read_twice_however_many_blocks_there_are(spark):
+    benchmark = [(number, prose(number, 20)) for number in range(6)]
+    rows = [(number, prose(number, 40)) for number in range(3, 30)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, rows).mapInArrow(counted, "doc_id long, text string")
+    report = decontaminate(docs, documents(spark, benchmark, "item_id"), block_words=20)
+    found = rows_of(report, "doc_id", "n_words", "n_hit", "item_ids")
+    assert found == in_order(brute_force(rows, benchmark))
+    assert reads.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize("block_words", [25, 200_000])
 def test_odd_rows_and_odd_items_in_one_block_or_many(spark, block_words):
     item = prose(1, 30).split()
