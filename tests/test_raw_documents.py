@@ -1,6 +1,7 @@
 """The archive, the raw folder tree and drifting schemas."""
 
 import json
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from fleetlens.sources.flat_tables import flat_table
 from fleetlens.sources.inputs import read_input
 from tests.builders import NOON, at, backdate, frame, input_frame
 from tests.compare import assert_same, records, rows_of, run_duckdb, utc
+from tests.traffic import task_results
 
 
 def downloads(spark, *payloads: str | None, feed: str = "station_status"):
@@ -114,6 +116,51 @@ def test_compaction_adds_just_the_new_files_and_can_stand_in_for_the_tree(spark,
     assert_same(bronze(spark, str(path.parent)), bronze(spark, str(tmp_path / "a tree")))
 
 
+@pytest.fixture(scope="module")
+def crowded_tree(tmp_path_factory) -> str:
+    """Forty areas with a hundred files each, and one station in every file."""
+    root = tmp_path_factory.mktemp("crowded")
+    for number in range(4_000):
+        name = f"area{number % 40}/station_status/2025-10-22/{number}.json"
+        put(root, name, "stations", [{"station_id": str(number), "last_reported": NOON}])
+    return str(root)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The temporary folder under a name that only Spark can open."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
+def test_compaction_sends_the_driver_nothing_per_file(spark, crowded_tree, tmp_path):
+    with task_results(spark) as of_one_area:
+        compaction.compact_files(spark, f"{crowded_tree}/area0", str(tmp_path / "one"))
+    with task_results(spark) as of_all:
+        _, counts = compaction.compact_files(spark, crowded_tree, str(tmp_path / "all"))
+    assert counts == {"archived": 4_000, "unreadable": 0, "empty": 0}
+    assert sum(of_all) - sum(of_one_area) < 100 * 4_000
+
+
+@pytest.mark.parametrize("only_spark", [False, True])
+def test_compaction_takes_odd_names_and_skips_hidden_ones(spark, tmp_path, mounted, only_spark):
+    root = f"{mounted if only_spark else tmp_path}/raw"
+    shown = ["2025-10-22/a b+ż#[1].json", "2025-10-22/x/y/z.json", "_hour=1/a.json", "loose.json"]
+    hidden = ["2025-10-22/.draft.json", "2025-10-22/_a.json", "_temporary/a.json", "a.txt"]
+    for name in hidden:
+        put(tmp_path / "raw/_north/station_status", name, "stations", [])
+    put(tmp_path / "raw/_north/station_status", "empty.json", "stations")
+    for names in (shown[:1], shown[1:]):
+        for name in names:
+            put(tmp_path / "raw/_north/station_status", name, "stations", [{}])
+        table, counts = compaction.compact_files(spark, root, str(tmp_path / "out"))
+        assert counts == {"archived": len(names), "unreadable": 0, "empty": 1}
+    expected = [(f"_north/station_status/{name}", 1) for name in shown]
+    assert rows_of(table, "filename", "entries") == expected
+
+
 def test_nothing_may_follow_a_document(spark):
     good = '{"data": {"stations": [{}]}}'
     # Each ending is made up to look like the rest of some enclosing text.
