@@ -135,7 +135,7 @@ def mounted(spark, tmp_path) -> str:
     return f"viewfs://{table}/data"
 
 
-def test_compaction_sends_the_driver_nothing_per_file(spark, crowded_tree, tmp_path):
+def test_compaction_gathers_nothing_per_file(spark, crowded_tree, tmp_path):
     with task_results(spark) as of_one_area:
         compaction.compact_files(spark, f"{crowded_tree}/area0", str(tmp_path / "one"))
     with task_results(spark) as of_all:
@@ -161,6 +161,21 @@ def test_compaction_takes_odd_names_and_skips_hidden_ones(spark, tmp_path, mount
     assert rows_of(table, "filename", "entries") == expected
 
 
+def test_the_inventory_gathers_nothing_per_file(spark, crowded_tree):
+    with task_results(spark) as of_one_area:
+        folders.folder_inventory(spark, f"{crowded_tree}/area0").collect()
+    with task_results(spark) as of_all:
+        counted = rows_of(folders.folder_inventory(spark, crowded_tree), "documents", "entries")
+    assert counted == [(100, 100)] * 40
+    assert sum(of_all) - sum(of_one_area) < 100 * 4_000
+
+
+def test_a_tree_that_only_spark_can_open_is_scanned_too(spark, tmp_path, mounted):
+    put(tmp_path, "a/station_status/2025-10-22/any.json", "stations", [{}], [{}, {}])
+    inventory = folders.folder_inventory(spark, mounted)
+    assert rows_of(inventory) == [("a", "station_status", date(2025, 10, 22), 2, 3)]
+
+
 def test_nothing_may_follow_a_document(spark):
     good = '{"data": {"stations": [{}]}}'
     # Each ending is made up to look like the rest of some enclosing text.
