@@ -116,7 +116,7 @@ def stream_low_battery_by_station(
 
 
 def _stream_snapshots(run: Run, feed: feeds.Feed) -> DataFrame:
-    path = run.output(f"live/{feed.name}")
-    stream = SnapshotStream(run.document_stream(feed), feed, path, run.settings.time_zone)
-    await_all(*stream.start(run.settings.stream_interval))
+    path, interval = run.output(f"live/{feed.name}"), run.settings.stream_interval
+    stream = SnapshotStream(run.document_stream(feed, path), feed, path, run.settings.time_zone)
+    await_all(*stream.start(interval), *run.watcher.start(interval))
     return stream.read()

@@ -38,8 +38,9 @@ def refresh_warehouse(
     """Bring all eleven tables up to date with the newly landed documents, and total each table."""
     run = Run(spark, data_dir, settings)
     warehouse = LiveWarehouse(spark, run.output("live/warehouse"), settings)
-    documents = union_all(run.document_stream(feed) for feed in WAREHOUSE_FEEDS)
-    await_all(stream_into(warehouse, documents, settings.stream_interval))
+    documents = union_all(run.document_stream(feed, warehouse.path) for feed in WAREHOUSE_FEEDS)
+    interval = settings.stream_interval
+    await_all(stream_into(warehouse, documents, interval), *run.watcher.start(interval))
     return warehouse.read()
 
 

@@ -1,6 +1,7 @@
 """Streams reach the batch result across batches, restarts and replays."""
 
 import json
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from tests.builders import NOON, at, backdate, input_frame, report, write_input
 from tests.compare import assert_same, rows_of, run_duckdb
 from tests.messy_fleet import messy_tables
 from tests.stops import stopped_at_commit
+from tests.traffic import task_results
 
 SOURCES = {
     "stream_vehicle_snapshots": "feed_payloads",
@@ -123,6 +125,69 @@ def test_the_folder_stream_takes_the_files_that_a_scan_takes(spark, tmp_path):
     assert streamed.count() == 2
 
 
+def land(root: Path, *vehicles: str) -> None:
+    """Put a file with one vehicle into the tree, for each of the vehicles."""
+    day = root / "free_bike_status/2025-10-22"
+    day.mkdir(parents=True, exist_ok=True)
+    for vehicle in vehicles:
+        bikes = [{"bike_id": vehicle, "last_reported": NOON}]
+        (day / f"{vehicle}.json").write_text(json.dumps({"data": {"bikes": bikes}}))
+
+
+def test_the_folder_stream_gathers_nothing_per_file(spark, tmp_path):
+    sent = []
+    for files in (10, 2_000):
+        land(tmp_path / str(files), *map(str, range(files)))
+        with task_results(spark) as sizes:
+            streamed = all_jobs()["stream_vehicle_snapshots"](spark, str(tmp_path / str(files)))
+        assert rows_of(streamed, "vehicle_id") == sorted((str(n),) for n in range(files))
+        sent.append(sum(sizes))
+    assert sent[1] - sent[0] < 100 * 2_000
+
+
+@pytest.mark.parametrize("began_without_register", [False, True])
+def test_a_restarted_folder_stream_takes_each_file_once(spark, tmp_path, began_without_register):
+    raw, out = tmp_path / "raw", tmp_path / "out"
+    settings = replace(DEFAULTS, output_root=str(out))
+    land(raw, "a")
+    if began_without_register:
+        documents = folders.stream_feed(spark, str(raw), feeds.VEHICLE_STATUS)
+        path = str(out / "live/free_bike_status")
+        await_all(*SnapshotStream(documents, feeds.VEHICLE_STATUS, path).start())
+    for vehicle in "bc":
+        forget_last_batch(out)
+        land(raw, vehicle)
+        streamed = all_jobs()["stream_vehicle_snapshots"](spark, str(raw), settings)
+    assert rows_of(streamed, "vehicle_id") == [("a",), ("b",), ("c",)]
+
+
+def test_a_running_folder_stream_takes_later_files_and_passes_removed_ones(spark, tmp_path):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    land(raw, "early", "removed")
+    watcher = Run(spark, str(raw)).watcher
+    stream = SnapshotStream(watcher.documents(feeds.VEHICLE_STATUS, out), feeds.VEHICLE_STATUS, out)
+    next(raw.rglob("removed.json")).unlink()
+    queries = [*stream.start("1 second"), *watcher.start("1 second")]
+    try:
+        for count, vehicle in enumerate(["later", "latest"], 2):
+            land(raw, vehicle)
+            deadline = time.monotonic() + 60
+            while stream.read().count() < count and time.monotonic() < deadline:
+                time.sleep(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(stream.read(), "vehicle_id") == [("early",), ("later",), ("latest",)]
+
+
+def test_the_live_warehouse_follows_a_folder_tree(spark, tmp_path):
+    settings = replace(DEFAULTS, output_root=str(tmp_path / "out"))
+    land(tmp_path / "raw", "a", "b")
+    totals = all_jobs()["refresh_warehouse"](spark, str(tmp_path / "raw"), settings)
+    assert dict(rows_of(totals, "table_name", "row_count"))["fct_vehicle_snapshots"] == 2
+    assert (tmp_path / "out/live/warehouse/landed/free_bike_status").is_dir()
+
+
 def test_live_rides_are_stored_once_ended_wherever_a_batch_stops(spark, tmp_path):
     batches = [
         ([report(0, 0), report(60, 200), report(60, 0, bike_id=None)], []),
