@@ -170,6 +170,29 @@ def test_the_inventory_gathers_nothing_per_file(spark, crowded_tree):
     assert sum(of_all) - sum(of_one_area) < 100 * 4_000
 
 
+def test_a_scan_reads_many_files_in_each_task(spark, crowded_tree):
+    scanned = folders.scan_feed(spark, crowded_tree, feeds.STATION_STATUS)
+    assert scanned.rdd.getNumPartitions() <= 4_000 / 200
+    files = Path(crowded_tree).rglob("*.json")
+    assert rows_of(scanned, "path", "payload") == sorted(
+        (f"file:{file}", file.read_text()) for file in files
+    )
+
+
+def test_files_are_named_and_read_as_by_spark_s_own_source(spark, tmp_path):
+    day = tmp_path / "a tree/station_status/2025-10-22"
+    day.mkdir(parents=True)
+    # The contents are made up for the test, and on purpose not UTF-8.
+    for name in ("plain", "a b+c", "100%", "%20", "ż\u00a0ó", "#?[1]{2}", "a=b&c;d,e'(f)~@!$"):
+        (day / f"{name}.json").write_bytes(b"\xff\x00" + name.encode())
+    read = folders.feed_files(spark, str(tmp_path / "a tree"), feeds.STATION_STATUS)
+    files = spark.read.load(str(day), "binaryFile")
+    assert_same(
+        read.selectExpr("uri", "hex(payload) AS content"),
+        files.selectExpr("_metadata.file_path AS uri", "hex(content) AS content"),
+    )
+
+
 def test_a_tree_that_only_spark_can_open_is_scanned_too(spark, tmp_path, mounted):
     put(tmp_path, "a/station_status/2025-10-22/any.json", "stations", [{}], [{}, {}])
     inventory = folders.folder_inventory(spark, mounted)
