@@ -20,10 +20,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     outgoing edges spread evenly only scales that solution, so it is left to the final division
     by the sum. No ``x`` is relatively further from the solution than the greatest change of the
     last iteration, which gives a stopping rule that holds for every single node.
+
+    The joins shuffle. Stored links repeat their node ids and so look far smaller than they are,
+    and Spark would otherwise collect and broadcast all of them again after every stored state.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total")).hint("shuffle_hash")
     passed = edges.join(totals, "src").selectExpr("src", "dst", "weight / total AS share")
     # A link to itself that passes nothing keeps each node in the state, and hands it its own value.
     nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
@@ -34,7 +37,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     while change > tolerance / (2 + tolerance):
         for _ in range(_ITERATIONS_PER_STORE):
             state = (
-                links.join(state, "src")
+                links.join(state.hint("shuffle_hash"), "src")
                 .groupBy("dst")
                 .agg(
                     F.expr(f"1 + {damping}D * sum(x * share) AS x"),

@@ -12,8 +12,10 @@ from fleetlens.operators.spatial import stations_within_radius
 from fleetlens.plans.catalog import expected_sql
 from fleetlens.plans.network import jobs as network
 from fleetlens.plans.stations import jobs as stations
+from fleetlens.session import temporary_conf
 from tests.builders import frame, great_circle_m
 from tests.compare import assert_same, records, rows_of, run_duckdb
+from tests.traffic import task_results
 
 
 def flows_in(data_dir: str) -> Counter:
@@ -51,6 +53,22 @@ def test_page_rank_with_a_hub_a_dead_end_a_chain_and_a_trap(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_page_rank_leaves_the_links_on_the_executors(spark):
+    # Every task sends its metrics, so both graphs are given as many tasks.
+    as_many_tasks, sent = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}, []
+    for links_per_node in (20, 400):
+        edges = spark.range(500 * links_per_node).selectExpr(
+            "md5(string(id % 500)) AS src",
+            "md5(string((id + 1 + id DIV 500) % 500)) AS dst",
+            "1 AS weight",
+        )
+        with temporary_conf(spark, as_many_tasks), task_results(spark) as sizes:
+            scores = dict(rows_of(graph.page_rank(edges)))
+        assert list(scores.values()) == pytest.approx([1 / 500] * 500)
+        sent.append(sum(sizes))
+    assert sent[1] < 1.5 * sent[0]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_station_flow_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
